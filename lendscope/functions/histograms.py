@@ -1,11 +1,9 @@
 """Bins, and the distances between two histograms over them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendscope.functions.sql import double, quoted
+from lendscope.functions.sql import double
 
 # The share that stands in for an empty bin in each measure.
 PSI_EMPTY_SHARE = 0.0001
@@ -16,32 +14,25 @@ KS_NO_DRIFT = 0.10
 KS_MODERATE_DRIFT = 0.20
 
 
-def bin_between(value: str, edges: str, bins: int) -> Column:
-    """The value's bin between an array of at most ``bins + 1`` ascending edges.
+def bin_between(value: str, edges: str) -> Column:
+    """The value's bin between an array of ascending edges.
 
     Bins count from 1 and are closed on the left, the last on both ends. Values below the first edge
     get 0, and values above the last get the number of edges.
     """
-    reached = " + ".join(f"IF({value} >= get({edges}, {index}), 1, 0)" for index in range(bins + 1))
-    return F.expr(f"{reached} - IF({value} = get({edges}, size({edges}) - 1), 1, 0)")
+    on_last_edge = f"{value} = try_element_at({edges}, -1)"
+    return F.expr(f"IF({on_last_edge}, size({edges}) - 1, size(filter({edges}, edge -> edge <= {value})))")
 
 
-def equal_width_bin(value: str, low: str, high: str, bins: int) -> Column:
-    """The value's bin, from 1, among equally wide bins over a range; a single point is widened by 0.5.
+def equal_width_edges(low: str, high: str, bins: int) -> Column:
+    """The edges of equally wide bins over a range; a single point is widened by 0.5 on both sides.
 
-    Values are compared with the edges. Dividing by the width would misplace those that lie on an edge.
+    Values have to be compared with these. Dividing by the width would misplace those on an edge.
     """
     margin = f"IF({low} = {high}, 0.5D, 0D)"
     start, end = f"({low} - {margin})", f"({high} + {margin})"
-    reached = [f"int({value} >= {start} + {step} * (({end} - {start}) / {bins}))" for step in range(1, bins)]
-    return F.expr(" + ".join(["1", *reached]))
-
-
-def open_ended_bin(name: str, edges: Sequence[float]) -> Column:
-    """1 plus the number of edges at or below a finite value; 0 for null, NaN and infinities."""
-    value = f"double({quoted(name)})"
-    reached = " + ".join(["1", *(f"int({value} >= {double(edge)})" for edge in edges)])
-    return F.expr(f"IF(abs({value}) < double('inf'), {reached}, 0)")
+    lower_edges = f"transform(sequence(0, {bins - 1}), step -> {start} + step * (({end} - {start}) / {bins}))"
+    return F.expr(f"array_append({lower_edges}, {end})")
 
 
 def psi_term(expected: str, actual: str) -> str:

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendscope.functions.codegen import in_short_methods
 from lendscope.functions.numeric import sigmoid
 from lendscope.functions.sql import double, quoted
-from lendscope.sources.stored_models import Fork, Leaf, StoredModel
+from lendscope.sources.stored_models import Fork, Leaf, StoredModel, Term
 
 
 def margin(model: StoredModel) -> Column:
     """The model's log-odds of default, from the columns that bear its features' names."""
-    return F.expr(_sum([_linear_part(model), *map(_tree, model.trees.values())]))
+    total = F.expr(_sum(_parts(model)))
+    return in_short_methods(total) if model.trees else total
 
 
 def probability(model: StoredModel) -> Column:
@@ -22,21 +24,17 @@ def probability(model: StoredModel) -> Column:
 
 def margin_parts(model: StoredModel) -> Column:
     """The array of what adds up to the margin: first intercept and terms, then one leaf value per tree."""
-    return F.expr(f"array({', '.join([_linear_part(model), *map(_tree, model.trees.values())])})")
-
-
-def _linear_part(model: StoredModel) -> str:
-    terms = [
-        f"coalesce({double(term.weight)} * ({quoted(term.feature)} - {double(term.center)}), 0D)"
-        for term in model.terms
-    ]
-    intercept = double(model.intercept)
-    if model.trees:
-        # Whole-stage code generation would put all trees into one Java method, too long for the JVM to
-        # compile, which scores about eight times slower. A higher-order function in the expression makes
-        # Spark generate it apart from the stage, in methods of a size that does get compiled.
-        intercept = f"aggregate(array({intercept}), 0D, (total, part) -> total + part)"
-    return _sum([intercept, *terms])
+    return in_short_methods(F.expr(f"array({', '.join(_parts(model))})"))
+
+
+def term_value(term: Term) -> str:
+    """SQL for what a linear term adds to the margin."""
+    return f"coalesce({double(term.weight)} * ({quoted(term.feature)} - {double(term.center)}), 0D)"
+
+
+def _parts(model: StoredModel) -> list[str]:
+    linear = _sum([double(model.intercept), *map(term_value, model.terms)])
+    return [linear, *map(_tree, model.trees.values())]
 
 
 def _tree(node: Fork | Leaf) -> str:

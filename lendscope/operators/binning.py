@@ -1,5 +1,7 @@
 """Quantile bins and weights of evidence, learned on training rows and applied to any rows."""
 
+import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,15 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.functions.histograms import open_ended_bin
+from lendscope.functions.numeric import finite_or_null
 from lendscope.functions.sql import double, quoted
 from lendscope.operators.distributions import exact_quantiles
 from lendscope.operators.joins import lookup_join
+from lendscope.operators.ordering import with_ranges
 
 MISSING_BIN = "missing"
 # Added to both counts of a bin, so that a bin of one class has a finite weight.
 SMOOTHING = 0.5
 
+_NUMBER = "_bin_number"
+
 
 @dataclass(frozen=True)
 class QuantileBins:
@@ -39,13 +44,18 @@ class QuantileBins:
         """Keep the edges as a JSON file."""
         storage.write_document(spark, path, dict(self.edges))
 
-    def number(self, feature: str) -> Column:
-        """The number of the bin in which a row's value falls."""
-        return open_ended_bin(feature, self.edges[feature])
-
-    def transform(self, frame: DataFrame) -> DataFrame:
-        """Add ``<feature>_bin`` for every feature."""
-        return frame.withColumns({f"{name}_bin": self.number(name) for name in self.edges})
+    def transform(self, frame: DataFrame, suffix: str = "_bin") -> DataFrame:
+        """Add each feature's bin number, 1 plus the edges at or below its value, as ``<feature><suffix>``."""
+        if not self.edges:
+            return frame
+        # Missing values are sought at minus infinity, below an extra edge that all others reach.
+        sought = frame.withColumns(
+            {name + suffix: F.coalesce(finite_or_null(name), F.lit(-math.inf)) for name in self.edges}
+        )
+        return with_ranges(
+            sought,
+            {name + suffix: (name + suffix, [-sys.float_info.max, *edges]) for name, edges in self.edges.items()},
+        )
 
 
 @dataclass(frozen=True)
@@ -74,7 +84,8 @@ class EvidenceWeights:
         names = {name: _quantile_bin_name(quantile_bins, name) for name in numeric}
         names |= {name: _text_bin_name(name) for name in text}
         tallies = (
-            labelled.withColumns(names)
+            quantile_bins.transform(labelled, _NUMBER)
+            .withColumns(names)
             .unpivot("_label", list(names), "feature", "bin")
             .groupBy("feature", "bin")
             .agg(*counts)
@@ -111,7 +122,8 @@ class EvidenceWeights:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``<feature>_woe`` for every feature; a bin without training rows weighs 0."""
-        encoded = frame.withColumns(self._numeric_weights())
+        encoded = self.numeric.transform(frame, _NUMBER).withColumns(self._numeric_weights())
+        encoded = encoded.drop(*(name + _NUMBER for name in self.numeric.edges))
         for name in self.text:
             weights = self.table.where(F.col("feature") == name).select(
                 F.col("bin").alias("_bin"), F.col("woe").alias(f"{name}_woe")
@@ -128,7 +140,7 @@ class EvidenceWeights:
         columns = {}
         for feature, bins in names.items():
             weights = ", ".join(double(woe.get((feature, name), 0.0)) for name in bins)
-            columns[f"{feature}_woe"] = F.expr(f"array({weights})")[self.numeric.number(feature)]
+            columns[f"{feature}_woe"] = F.expr(f"array({weights})")[F.col(feature + _NUMBER)]
         return columns
 
 
@@ -138,7 +150,7 @@ def _quantile_bin_names(edges: Sequence[float]) -> list[str]:
 
 def _quantile_bin_name(bins: QuantileBins, feature: str) -> Column:
     names = ", ".join(f"'{name}'" for name in _quantile_bin_names(bins.edges[feature]))
-    return F.expr(f"array({names})")[bins.number(feature)]
+    return F.expr(f"array({names})")[F.col(feature + _NUMBER)]
 
 
 def _text_bin_name(feature: str) -> Column:

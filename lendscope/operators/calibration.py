@@ -18,7 +18,7 @@ from lendscope.concurrency import map_concurrently
 from lendscope.functions.numeric import log_odds, sigmoid
 from lendscope.functions.sql import double
 from lendscope.operators.joins import lookup_join
-from lendscope.operators.ordering import balanced_cuts, with_range
+from lendscope.operators.ordering import balanced_cuts, with_ranges
 from lendscope.sources.registry import MAX_MODELS
 
 MIN_TEMPERATURE = 0.05
@@ -101,10 +101,10 @@ def apply_temperature(scores: DataFrame, temperatures: Mapping[int, float]) -> D
 def apply_isotonic(scores: DataFrame, pieces: DataFrame) -> DataFrame:
     """The scores of the fitted models, with ``calibrated`` read off the stored curve."""
     cuts = balanced_cuts(pieces, "score_from", CURVE_RANGES)
-    spans = with_range(with_range(pieces, "score_from", cuts, "_first"), "score_to", cuts, "_last")
+    spans = with_ranges(pieces, {"_first": ("score_from", cuts), "_last": ("score_to", cuts)})
     by_range = spans.select(*pieces.columns, F.explode(F.sequence("_first", "_last")).alias("_range"))
     nearby = lookup_join(
-        with_range(scores, "score", cuts, "_range"), storage.materialize(by_range), ["model_id", "_range"]
+        with_ranges(scores, {"_range": ("score", cuts)}), storage.materialize(by_range), ["model_id", "_range"]
     )
     along = "value_from + (value_to - value_from) * ((score - score_from) / (score_to - score_from))"
     return nearby.where("score >= score_from AND score < score_to").selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.functions.numeric import is_finite
-from lendscope.functions.sql import exact, quoted
+from lendscope.functions.sql import quoted
 from lendscope.operators.ordering import running_totals
 from lendscope.schema import require_columns
 
@@ -56,11 +56,10 @@ def describe(
 def largest_gap(one: str, other: str) -> Column:
     """The Kolmogorov-Smirnov statistic of two samples, as a figure for :func:`describe`.
 
-    It is found as an exact fraction and divided once, so a gap of one tenth compares equal to 0.1.
+    The gap is found in whole numbers and divided once, so that one tenth compares equal to 0.1.
     """
-    size, other_size = exact(f"total_{one}"), exact(f"total_{other}")
-    gap = f"abs({exact(f'cum_{one}')} * {other_size} - {exact(f'cum_{other}')} * {size})"
-    return F.expr(f"try_divide(double(max({gap})), double(sum({one})) * sum({other}))")
+    gap = f"abs(double(cum_{one}) * total_{other} - double(cum_{other}) * total_{one})"
+    return F.expr(f"try_divide(max({gap}), double(sum({one})) * sum({other}))")
 
 
 def exact_quantiles(frame: DataFrame, features: Sequence[str], parts: int, by: Sequence[str] = ()) -> DataFrame:

@@ -60,12 +60,14 @@ def drift_report(
         for end in ("min", "max")
     ]
     summary = _summarize(counts, keys, _SIDES, bins, largest_gap(*_SIDES).alias("ks"), *extremes)
+    summary = summary.withColumns(
+        {f"{side}_edges": histograms.equal_width_edges(f"min_{side}", f"max_{side}", bins) for side in _SIDES}
+    )
     slots = {
-        f"{side}_slot": histograms.equal_width_bin("value", f"min_{side}", f"max_{side}", bins)
-        for side in _SIDES
+        f"{side}_slot": F.when(F.col(side) > 0, histograms.bin_between("value", f"{side}_edges")) for side in _SIDES
     }
     psi_bin = "least(greatest(cell.bin, 1), size(edges) - 1)" if shared_bins else "cell.bin"
-    filled = _fill_bins(counts, summary, keys, _SIDES, bins, slots).withColumns(
+    filled = _fill_bins(counts, summary, keys, _SIDES, slots).withColumns(
         {f"{side}_bins": _histogram(psi_bin, side, "size(edges) - 1") for side in _SIDES}
         | {f"{side}_slots": _histogram(f"cell.{side}_slot", side, str(bins)) for side in _SIDES}
     )
@@ -90,7 +92,7 @@ def psi_by_bin(
     Features with fewer than two bins of their own, or without actual values, have no rows.
     """
     counts = _count_sides(expected, actual, features, ())
-    filled = _fill_bins(counts, _summarize(counts, ["feature"], _SIDES, bins), ["feature"], _SIDES, bins)
+    filled = _fill_bins(counts, _summarize(counts, ["feature"], _SIDES, bins), ["feature"], _SIDES)
     per_bin = (
         filled.where("size(edges) > 2 AND n_actual > 0")
         .withColumn("bin", F.expr("explode(sequence(0, size(edges)))"))
@@ -176,7 +178,7 @@ def fit_baseline(expected: DataFrame, features: Sequence[str], bins: int = 10) -
     """All that later PSI checks need, one row per feature: ``n_expected``, ``edges``, ``expected_bins``."""
     keys, samples = ["feature"], ["expected"]
     counts = count_values(finite_values(expected, features), keys, {"expected": F.lit(True)})
-    filled = _fill_bins(counts, _summarize(counts, keys, samples, bins), keys, samples, bins)
+    filled = _fill_bins(counts, _summarize(counts, keys, samples, bins), keys, samples)
     in_bins = _histogram("cell.bin", "expected", "size(edges) - 1")
     return filled.select("feature", "n_expected", "edges", in_bins.alias("expected_bins"))
 
@@ -206,7 +208,7 @@ def psi_against_baseline(
     located = (
         finite_values(actual, features, by)
         .join(frozen, "feature")
-        .withColumn("bin", histograms.bin_between("value", "edges", bins))
+        .withColumn("bin", histograms.bin_between("value", "edges"))
     )
     counters = ", ".join(f"count_if(bin = {number})" for number in range(1, bins + 1))
     counted = located.groupBy(*by, "feature").agg(
@@ -252,15 +254,14 @@ def _fill_bins(
     summary: DataFrame,
     keys: Sequence[str],
     samples: Sequence[str],
-    bins: int,
     slots: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add to the summary the array ``cells``: each sample's count per quantile ``bin`` and other slots.
 
-    All bins and slots rise with the value, so a group has no more cells than bins and slots together.
+    All bins and slots rise with the value, so the number of cells is linear in the number of bins.
     """
     places = {
-        "bin": histograms.bin_between("value", "edges", bins),
+        "bin": histograms.bin_between("value", "edges"),
         "outside": F.expr("value < get(edges, 0) OR value > get(edges, size(edges) - 1)"),
         **(slots or {}),
     }
@@ -305,7 +306,7 @@ def _compare_months(values: DataFrame, keys: Sequence[str], months: Sequence[dat
     ]
     counts = count_values(values, keys, conditions)
     summary = _summarize(counts, keys, list(conditions), bins, F.array(*gaps).alias("months"))
-    filled = _fill_bins(counts, summary, keys, list(conditions), bins)
+    filled = _fill_bins(counts, summary, keys, list(conditions))
     of_month = f"array({', '.join(f'cell.{sample(month)}' for month in months)})[turn]"
     per_month = filled.selectExpr("*", "posexplode(months) AS (turn, month)").selectExpr(
         *keys,

@@ -7,13 +7,15 @@ does the work.
 """
 
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope import storage
+from lendscope.functions.sql import quoted
 from lendscope.operators.joins import lookup_join
 
 # Size of a range on disk: it grows from the first value to the second once all cores have work.
@@ -66,7 +68,7 @@ def running_totals(
             | _sums(counts, "total_", _whole(ordered))
         )
 
-    ranged = with_range(frame, value, cuts, _RANGE)
+    ranged = with_ranges(frame, {_RANGE: (value, cuts)})
     subtotals = ranged.groupBy(*by, _RANGE).agg(*(F.sum(name).alias(name) for name in counts))
     across = Window.partitionBy(*by).orderBy(direction(_RANGE))
     carried = subtotals.withColumns(
@@ -80,6 +82,7 @@ def running_totals(
     totals = {f"total_{name}": F.first(f"total_{name}").over(inside) for name in counts}
     return (
         ranged.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(len(cuts) + 1, _RANGE)
         .withColumns(_sums(counts, "cum_", inside) | totals)
         .where(F.col(value).isNotNull())
         .drop(_RANGE)
@@ -125,15 +128,18 @@ def balanced_cuts(frame: DataFrame, value: str, ranges: int) -> list[float]:
     return sorted({cut + 0.0 for cut in frame.approxQuantile(value, shares, 0.25 / ranges) if math.isfinite(cut)})
 
 
-def with_range(frame: DataFrame, value: str, cuts: Sequence[float], name: str) -> DataFrame:
-    """Add the number of ascending ``cuts`` at or below the value, found by binary search."""
-    if not cuts:
-        return frame.withColumn(name, F.lit(0))
-    search = Bucketizer(
-        splits=[-math.inf, *cuts, math.inf], inputCol="_sought", outputCol=name, handleInvalid="keep"
-    )
-    found = search.transform(frame.withColumn("_sought", F.col(value) + 0.0))
-    return found.withColumn(name, F.col(name).cast("int").alias(name, metadata={})).drop("_sought")
+def with_ranges(frame: DataFrame, searches: Mapping[str, tuple[str, Sequence[float]]]) -> DataFrame:
+    """For each new column name: how many of the ascending cuts are at or below a column's value.
+
+    This is a binary search, so it is equally cheap for ten cuts and for thousands. Null stays null.
+    """
+    sought = {f"_sought_{name}": F.expr(f"{quoted(value)} + 0D") for name, (value, _) in searches.items()}
+    # A bucketizer wants at least one cut; the largest double serves where there is none.
+    splits = [[-math.inf, *(cuts or [sys.float_info.max]), math.inf] for _, cuts in searches.values()]
+    search = Bucketizer(splitsArray=splits, inputCols=list(sought), outputCols=list(searches), handleInvalid="keep")
+    found = search.transform(frame.withColumns(sought).drop(*searches))
+    kept = [quoted(name) for name in frame.columns if name not in searches]
+    return found.selectExpr(*kept, *(f"int({name}) AS {name}" for name in map(quoted, searches)))
 
 
 def _range_count(stored: DataFrame) -> int:

@@ -60,7 +60,7 @@ class AllFeatures:
 
         numbers = [*NUMERIC_INPUTS, *NUMERIC_FEATURES]
         shares = f"array({double(OUTLIER_SHARE)}, 0.5D, {double(1 - OUTLIER_SHARE)})"
-        found = enriched.selectExpr(*(f"percentile_approx(double({x}), {shares})" for x in numbers)).first()
+        found = enriched.selectExpr(*(f"percentile_approx(double({x}), {shares}, 2000)" for x in numbers)).first()
         ranges = {name: points or [0.0] * 3 for name, points in zip(numbers, found, strict=True)}
 
         texts = [*TEXT_INPUTS, *BANDS]

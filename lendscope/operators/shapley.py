@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from lendscope.functions.margins import term_value
 from lendscope.functions.sql import double
 from lendscope.sources.stored_models import Fork, Leaf, StoredModel
 
@@ -59,11 +60,7 @@ def with_contributions(inputs: DataFrame, models: Sequence[StoredModel]) -> Data
         base = double(base_value(model))
         for feature in model.features:
             parts = [columns.get((model.model_id, feature), "0D")]
-            parts += [
-                f"coalesce({double(term.weight)} * ({feature} - {double(term.center)}), 0D)"
-                for term in model.terms
-                if term.feature == feature
-            ]
+            parts += [term_value(term) for term in model.terms if term.feature == feature]
             entries.append(f"{model.model_id}L, '{feature}', {feature}, {' + '.join(parts)}, {base}")
     fields = "model_id: bigint, feature: string, feature_value: double, contribution: double, base_value: double"
     return effects.select(*inputs.columns, _structs(entries, fields).alias("contributions"))

@@ -12,11 +12,12 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.functions import confusion
+from lendscope.functions.codegen import in_short_methods
 from lendscope.operators.preparation import PREPARATIONS, Preparation
 from lendscope.operators.ranking import ranking_metrics
 from lendscope.schema import EmptyDatasetError
@@ -56,9 +57,9 @@ class TrainingSet:
         class_size = F.when(F.col(label) == 1, positives).otherwise(negatives)
         weight = total / (2.0 * class_size) if balance_classes else F.lit(1.0)
         prepared, predictors = preparation.prepare(training)
-        sources, values = zip(*predictors, strict=True)
+        sources = [source for source, _ in predictors]
         rows = prepared.select(
-            F.col(label).cast("double").alias("label"), weight.alias("weight"), F.array(*values).alias("features")
+            F.col(label).cast("double").alias("label"), weight.alias("weight"), _as_array(predictors).alias("features")
         ).withColumn("draw", F.xxhash64("features", "label"))
 
         spark = training.sparkSession
@@ -132,7 +133,7 @@ class Classifier:
     def predict(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the ``probability`` of class 1, whatever is missing or unseen."""
         prepared, predictors = self.preparation.prepare(loans)
-        rows = prepared.select(*keep, F.array(*(value for _, value in predictors)).alias("features"))
+        rows = prepared.select(*keep, _as_array(predictors).alias("features"))
         vectors = rows.withColumn("features", _as_vector("features", len(predictors)))
         only_probability = {self.model.rawPredictionCol: "", self.model.predictionCol: ""}
         scored = self.model.transform(vectors, only_probability)
@@ -160,6 +161,10 @@ def held_out_metrics(predictions: DataFrame, label: str, probability: str = "pro
     return ranking_metrics(cases).withColumns(derived).first().asDict()
 
 
-def _as_vector(array: str, size: int):
+def _as_array(predictors: Sequence[tuple[str, Column]]) -> Column:
+    return in_short_methods(F.array(*(value for _, value in predictors)))
+
+
+def _as_vector(array: str, size: int) -> Column:
     """An array as a vector whose size Spark ML can read from the schema, without running a job."""
     return array_to_vector(F.col(array)).alias(array, metadata={"ml_attr": {"num_attrs": size}})

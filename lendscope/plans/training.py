@@ -64,7 +64,7 @@ def train_logistic_model(
     if not all(class_sizes(rows, TARGET)):
         return storage.local_frame(spark, [], f"{KEY} bigint, probability double")
     training = TrainingSet.build(rows, TARGET, Standardized.fit(rows, predictors))
-    model = Classifier.fit(training, Backend("logistic", penalty=penalty), tolerance=1e-12)
+    model = Classifier.fit(training, Backend("logistic", penalty=penalty), tolerance=1e-15)
     _register(spark, settings, "train_logistic_model", "approval_logistic", model, converged=model.converged)
     return model.predict(later, [KEY])
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
+from lendscope.functions.codegen import in_short_methods
 from lendscope.functions.parsing import has_unclosed_quote, split_fields, typed_field, unquoted
 from lendscope.functions.sql import quoted
 from lendscope.operators.joins import lookup_join
@@ -105,9 +106,8 @@ class Delivery:
             *(f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(names)),
         )
         text = picked.selectExpr(*kept, *(f"{unquoted(name)} AS {name}" for name in names))
-        return storage.materialize(
-            text.withColumns({name: typed_field(name, kind) for name, kind in self.types.items()})
-        )
+        typed = {name: typed_field(name, kind) for name, kind in self.types.items()}
+        return storage.materialize(text.withColumns({**typed, "line": in_short_methods(F.col("line"))}))
 
     def _statuses(self, records: DataFrame) -> DataFrame:
         counts = records.groupBy("file_id").agg(
