@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.codegen import in_short_methods
 from lendscope.functions.numeric import sigmoid
-from lendscope.functions.sql import double, quoted
+from lendscope.functions.sql import balanced_sum, double, quoted
 from lendscope.sources.stored_models import Fork, Leaf, StoredModel, Term
 
 
 def margin(model: StoredModel) -> Column:
     """The model's log-odds of default, from the columns that bear its features' names."""
-    total = F.expr(_sum(_parts(model)))
+    total = F.expr(balanced_sum(_parts(model)))
     return in_short_methods(total) if model.trees else total
 
 
@@ -33,7 +33,7 @@ def term_value(term: Term) -> str:
 
 
 def _parts(model: StoredModel) -> list[str]:
-    linear = _sum([double(model.intercept), *map(term_value, model.terms)])
+    linear = balanced_sum([double(model.intercept), *map(term_value, model.terms)])
     return [linear, *map(_tree, model.trees.values())]
 
 
@@ -45,11 +45,3 @@ def _tree(node: Fork | Leaf) -> str:
     if node.missing_left:
         return f"IF({feature} >= {threshold}, {_tree(node.right)}, {_tree(node.left)})"
     return f"IF({feature} < {threshold}, {_tree(node.left)}, {_tree(node.right)})"
-
-
-def _sum(parts: Sequence[str]) -> str:
-    """A balanced sum, which keeps the expression shallow for hundreds of trees."""
-    if len(parts) == 1:
-        return parts[0]
-    middle = len(parts) // 2
-    return f"({_sum(parts[:middle])} + {_sum(parts[middle:])})"

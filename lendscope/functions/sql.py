@@ -1,5 +1,7 @@
 """Names and numbers as Spark SQL text, for expressions that are generated from a schema or a model."""
 
+from collections.abc import Sequence
+
 
 def quoted(name: str) -> str:
     """A column name that is safe whatever dots, spaces or backticks it holds."""
@@ -14,3 +16,11 @@ def double(value: float | None) -> str:
 def exact(count: str) -> str:
     """A count widened so that its product with another count is exact and cannot overflow."""
     return f"CAST({count} AS DECIMAL(19, 0))"
+
+
+def balanced_sum(parts: Sequence[str]) -> str:
+    """A sum in halves, which keeps the expression shallow for hundreds of parts."""
+    if len(parts) == 1:
+        return parts[0]
+    middle = len(parts) // 2
+    return f"({balanced_sum(parts[:middle])} + {balanced_sum(parts[middle:])})"

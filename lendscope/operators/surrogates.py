@@ -39,7 +39,9 @@ def explain_locally(
     """
     features = model.features
     if not features:
-        raise ValueError(f"model {model.model_id} uses no feature, so there is nothing to explain")
+        numbers = ("feature_value", "weight", "slope", "intercept", "probability", "fidelity")
+        blanks = ["string(NULL) AS feature", *(f"double(NULL) AS {name}" for name in numbers)]
+        return inputs.where("false").selectExpr(key, *blanks)
     spreads = _spreads(inputs, features)
     offsets, weights = _design(len(features), neighbours, seed)
     points = [[0.0] * (len(features) + 1), *np.column_stack([weights, offsets]).tolist()]

@@ -1,152 +1,97 @@
-"""Binary classifiers on Spark ML, kept together with the preparation of their inputs."""
+"""Binary classifiers that are fitted, saved and applied together with the preparation of their inputs."""
 
-import math
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.functions import confusion
 from lendscope.functions.codegen import in_short_methods
+from lendscope.operators.learners import BoostedTrees, LogisticModel
 from lendscope.operators.preparation import PREPARATIONS, Preparation
 from lendscope.operators.ranking import ranking_metrics
 from lendscope.schema import EmptyDatasetError
 from lendscope.settings import Backend
 
-# Rows per training task: the first value until all cores have work, and never more than the second.
-MIN_ROWS_PER_TASK = 2_500
-MAX_ROWS_PER_TASK = 500_000
-
-MAX_LOGISTIC_ITERATIONS = 500
-LOGISTIC_TOLERANCE = 1e-8
-
-_MODEL_TYPES = {"logistic": LogisticRegressionModel, "boosted_trees": GBTClassificationModel}
+_FAMILIES = {"logistic": LogisticModel, "boosted_trees": BoostedTrees}
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared rows with ``label``, ``weight`` and ``features``, which any number of fits can share."""
+    """``size`` prepared ``rows``, which any number of fits can share.
+
+    ``sources`` names the loan column or feature behind each predictor.
+    """
 
     preparation: Preparation
     sources: Sequence[str]
     rows: DataFrame
+    size: int
 
     @classmethod
-    def build(
-        cls, training: DataFrame, label: str, preparation: Preparation, *, balance_classes: bool = False
-    ) -> "TrainingSet":
-        """Prepare rows whose ``label`` is 0 or 1, optionally giving both classes the same total weight.
-
-        The rows are laid out by a hash of their content and checkpointed. Row sampling then picks the
-        same rows in every run, also when a lost executor's partitions have to be read again.
-        """
-        negatives, positives = class_sizes(training, label)
-        total = negatives + positives
-        if not total:
+    def build(cls, loans: DataFrame, label: str, preparation: Preparation, *, balance_classes: bool = False) -> Self:
+        """Prepare loans whose ``label`` is 0 or 1, optionally giving both classes the same total weight."""
+        negatives, positives = class_sizes(loans, label)
+        size = negatives + positives
+        if not size:
             raise EmptyDatasetError("the training set")
         class_size = F.when(F.col(label) == 1, positives).otherwise(negatives)
-        weight = total / (2.0 * class_size) if balance_classes else F.lit(1.0)
-        prepared, predictors = preparation.prepare(training)
-        sources = [source for source, _ in predictors]
-        rows = prepared.select(
-            F.col(label).cast("double").alias("label"), weight.alias("weight"), _as_array(predictors).alias("features")
-        ).withColumn("draw", F.xxhash64("features", "label"))
-
-        spark = training.sparkSession
-        to_fill_cores = min(total / MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-        tasks = math.ceil(max(to_fill_cores, total / MAX_ROWS_PER_TASK))
-        storage.shared_folder(spark)
-        settled = rows.repartition(tasks, "draw").sortWithinPartitions("draw").drop("draw").checkpoint()
-        return cls(preparation, sources, settled.withColumn("features", _as_vector("features", len(sources))))
+        weight = size / (2.0 * class_size) if balance_classes else F.lit(1.0)
+        prepared, predictors = preparation.prepare(loans)
+        rows = prepared.select(F.col(label).alias("label"), weight.alias("weight"), _features(predictors))
+        return cls(preparation, [source for source, _ in predictors], rows, size)
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model. ``sources`` names the column behind each of its predictors."""
+    """A fitted model with all that it takes to score loans."""
 
     preparation: Preparation
     sources: Sequence[str]
     backend: Backend
-    model: LogisticRegressionModel | GBTClassificationModel
+    model: LogisticModel | BoostedTrees
 
     @classmethod
-    def fit(
-        cls, training: TrainingSet, backend: Backend, seed: int = 42, tolerance: float = LOGISTIC_TOLERANCE
-    ) -> "Classifier":
-        """Fit a backend. A logistic one minimises the mean log loss plus ``penalty`` times the squared weights.
-
-        Predictors of very different sizes are standardised for that penalty; those of a preparation that
-        has already put them on one scale are taken as they are.
-        """
+    def fit(cls, training: TrainingSet, backend: Backend, seed: int = 42) -> Self:
+        """Fit a backend to a training set."""
+        width = len(training.sources)
         if backend.kind == "logistic":
-            estimator = LogisticRegression(
-                regParam=2 * backend.penalty,
-                standardization=not training.preparation.on_one_scale,
-                maxIter=MAX_LOGISTIC_ITERATIONS,
-                tol=tolerance,
-            )
+            standardize = not training.preparation.on_one_scale
+            model = LogisticModel.fit(training.rows, width, backend.penalty, standardize=standardize)
         else:
-            estimator = GBTClassifier(
-                maxIter=backend.trees,
-                maxDepth=backend.depth,
-                stepSize=backend.learning_rate,
-                subsamplingRate=backend.row_share,
-                featureSubsetStrategy=repr(float(backend.feature_share)),
-                minInstancesPerNode=backend.min_leaf_rows,
-                seed=seed,
-            )
-        model = estimator.setWeightCol("weight").fit(training.rows)
+            model = BoostedTrees.fit(training.rows, width, training.size, backend, seed)
         return cls(training.preparation, training.sources, backend, model)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Classifier":
-        """Read a saved classifier, which gives the same probabilities as the one that was saved."""
-        manifest = storage.read_document(spark, f"{folder}/classifier.json")
-        backend = Backend(**manifest["backend"])
-        preparation = PREPARATIONS[manifest["preparation"]].load(spark, folder)
-        return cls(preparation, manifest["sources"], backend, _MODEL_TYPES[backend.kind].load(f"{folder}/model"))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Keep the model with its preparation; a logistic model's coefficients also as readable JSON."""
-        self.preparation.save(spark, folder)
-        self.model.write().overwrite().save(f"{folder}/model")
-        manifest = {"preparation": self.preparation.kind, "backend": asdict(self.backend), "sources": self.sources}
-        if self.backend.kind == "logistic":
-            manifest |= {"intercept": self.model.intercept, "weights": self.model.coefficients.toArray().tolist()}
-        storage.write_document(spark, f"{folder}/classifier.json", manifest)
-
-    @property
-    def converged(self) -> bool:
-        """Whether a logistic model that was just fitted met its tolerance before the last iteration."""
-        return self.model.summary.totalIterations < MAX_LOGISTIC_ITERATIONS
-
     def predict(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the ``probability`` of class 1, whatever is missing or unseen."""
         prepared, predictors = self.preparation.prepare(loans)
-        rows = prepared.select(*keep, _as_array(predictors).alias("features"))
-        vectors = rows.withColumn("features", _as_vector("features", len(predictors)))
-        only_probability = {self.model.rawPredictionCol: "", self.model.predictionCol: ""}
-        scored = self.model.transform(vectors, only_probability)
-        return scored.select(*keep, vector_to_array("probability")[1].alias("probability"))
+        return self.model.with_probability(prepared.select(*keep, _features(predictors))).select(*keep, "probability")
 
     def importances(self) -> dict[str, float]:
-        """Each column's share of the trees' impurity gain, largest first; empty for a logistic model."""
-        if self.backend.kind == "logistic":
-            return {}
-        gains = defaultdict(float)
-        for source, gain in zip(self.sources, self.model.featureImportances.toArray().tolist(), strict=True):
+        """Each source's share of a tree model's gain, largest first."""
+        gains = Counter()
+        for source, gain in zip(self.sources, self.model.importances()):
             gains[source] += gain
-        return dict(sorted(gains.items(), key=lambda entry: -entry[1]))
+        return dict(gains.most_common())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model with its preparation."""
+        self.preparation.save(spark, folder)
+        self.model.save(spark, folder)
+        manifest = {"preparation": self.preparation.kind, "backend": asdict(self.backend), "sources": self.sources}
+        storage.write_document(spark, f"{folder}/classifier.json", manifest)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a saved classifier, which gives the same probabilities as the one that was saved."""
+        manifest = storage.read_document(spark, f"{folder}/classifier.json")
+        backend = Backend(**manifest["backend"])
+        preparation = PREPARATIONS[manifest["preparation"]].load(spark, folder)
+        return cls(preparation, manifest["sources"], backend, _FAMILIES[backend.kind].load(spark, folder))
 
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
@@ -154,17 +99,12 @@ def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
     return tuple(rows.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first())
 
 
-def held_out_metrics(predictions: DataFrame, label: str, probability: str = "probability") -> dict:
+def held_out_metrics(predictions: DataFrame, label: str) -> dict:
     """Ranking, probability and confusion metrics over the labelled rows, at a threshold of 0.5."""
-    cases = predictions.select(F.col(probability).alias("score"), F.col(label).alias("label"))
+    cases = predictions.select(F.col("probability").alias("score"), F.col(label).alias("label"))
     derived = confusion.metrics("precision", "recall", "balanced_accuracy", "mcc")
     return ranking_metrics(cases).withColumns(derived).first().asDict()
 
 
-def _as_array(predictors: Sequence[tuple[str, Column]]) -> Column:
-    return in_short_methods(F.array(*(value for _, value in predictors)))
-
-
-def _as_vector(array: str, size: int) -> Column:
-    """An array as a vector whose size Spark ML can read from the schema, without running a job."""
-    return array_to_vector(F.col(array)).alias(array, metadata={"ml_attr": {"num_attrs": size}})
+def _features(predictors: Sequence[tuple[str, Column]]) -> Column:
+    return in_short_methods(F.array(*(value for _, value in predictors))).alias("features")

@@ -92,12 +92,12 @@ def stored_models(spark: SparkSession, data_dir: str) -> list[StoredModel]:
     return load_stored_models(*(read_table(spark, data_dir, name) for name in names))
 
 
-def stored_model(spark: SparkSession, data_dir: str, model_id: int | None = None) -> StoredModel:
-    """The stored model with the given id, or else the newest one."""
-    matches = [model for model in stored_models(spark, data_dir) if model_id in (None, model.model_id)]
-    if not matches:
-        raise LookupError("no model is stored" if model_id is None else f"model {model_id} is not stored")
-    return matches[-1]
+def stored_model(spark: SparkSession, data_dir: str, model_id: int | None = None) -> StoredModel | None:
+    """The stored model with the given id, which has to exist; or else the newest one, if there is any."""
+    models = {model.model_id: model for model in stored_models(spark, data_dir)}
+    if model_id is not None and model_id not in models:
+        raise LookupError(f"model {model_id} is not stored")
+    return models.get(max(models, default=None) if model_id is None else model_id)
 
 
 def inputs_for(spark: SparkSession, data_dir: str, models: Sequence[StoredModel]) -> DataFrame:

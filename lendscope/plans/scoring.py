@@ -67,9 +67,8 @@ def ice_curves(
     grid: Sequence[float] | None = None,
 ) -> DataFrame:
     """Give each application's probability along a grid of one feature, by default for the newest model."""
-    models = [inputs.stored_model(spark, data_dir, model_id)]
-    grids = {feature: grid or DEFAULT_GRIDS.get(feature, ())}
-    scored = scoring.score_on_grid(inputs.inputs_for(spark, data_dir, models), models, grids, [KEY])
+    model, rows = _model_and_rows(spark, data_dir, model_id)
+    scored = scoring.score_on_grid(rows, [model], {feature: grid or DEFAULT_GRIDS.get(feature, ())}, [KEY])
     return scored.select(KEY, "grid_value", "probability")
 
 
@@ -107,8 +106,7 @@ def refusal_reasons(
     reasons: int = 3,
 ) -> DataFrame:
     """Name the features that counted most against each applicant whom the newest stored model refuses."""
-    model = inputs.stored_model(spark, data_dir, model_id)
-    rows = inputs.inputs_for(spark, data_dir, [model])
+    model, rows = _model_and_rows(spark, data_dir, model_id)
     return explanations.reasons_for_refusal(rows, model, KEY, settings.refusal_threshold, reasons)
 
 
@@ -122,11 +120,17 @@ def lime_explanations(
     radius: float = 0.5,
 ) -> DataFrame:
     """Explain the newest stored model's prediction for each application by a linear fit around it."""
-    model = inputs.stored_model(spark, data_dir, model_id)
-    rows = inputs.inputs_for(spark, data_dir, [model])
+    model, rows = _model_and_rows(spark, data_dir, model_id)
     return explain_locally(rows, model, KEY, neighbours=neighbours, radius=radius, seed=settings.seed)
 
 
+def _model_and_rows(spark: SparkSession, data_dir: str, model_id: int | None) -> tuple[StoredModel, DataFrame]:
+    """The model to explain and its inputs. While no model is stored, there are no rows to explain."""
+    stored = inputs.stored_model(spark, data_dir, model_id)
+    model = stored or StoredModel(0, 0.0, (), {})
+    return model, inputs.inputs_for(spark, data_dir, [model]).where(F.lit(stored is not None))
+
+
 def _contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     models = inputs.stored_models(spark, data_dir)
     return shapley.contributions(inputs.inputs_for(spark, data_dir, models), models, [KEY])

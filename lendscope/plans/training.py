@@ -1,7 +1,7 @@
 """Jobs that train models, judge them on rows they have not seen, and register them."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +64,10 @@ def train_logistic_model(
     if not all(class_sizes(rows, TARGET)):
         return storage.local_frame(spark, [], f"{KEY} bigint, probability double")
     training = TrainingSet.build(rows, TARGET, Standardized.fit(rows, predictors))
-    model = Classifier.fit(training, Backend("logistic", penalty=penalty), tolerance=1e-15)
-    _register(spark, settings, "train_logistic_model", "approval_logistic", model, converged=model.converged)
+    close = Classifier.fit(training, Backend("logistic", penalty=penalty))
+    optimum = close.model.refined(training.rows, penalty)
+    model = replace(close, model=optimum)
+    _register(spark, settings, "train_logistic_model", "approval_logistic", model, converged=optimum.converged)
     return model.predict(later, [KEY])
 
 

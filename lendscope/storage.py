@@ -25,9 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lendscope-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-"))
+        folder = context.getCheckpointDir()
     return folder
 
 
@@ -55,6 +54,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut a frame's lineage in the shared folder, keeping its partitions and the order of their rows."""
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def stored_bytes(frame: DataFrame) -> int:
     """The size on disk of a stored table, or of the share of its columns that the frame selects."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

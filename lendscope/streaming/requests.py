@@ -25,6 +25,8 @@ def score_requests(
     """
     arriving = stream_table(spark, data_dir, "scoring_requests", files_per_batch=settings.files_per_batch)
     model = inputs.stored_model(spark, data_dir, model_id)
+    if model is None:
+        raise LookupError("requests cannot be answered while no model is stored")
     answered = answer_requests(arriving.select("request_id", "payload"), model, settings.refusal_threshold)
     # Only refused payloads are needed again, so only they enter the state.
     answered = answered.withColumn("payload", F.when(F.col("decision").isNull(), F.col("payload")))

@@ -59,7 +59,12 @@ def check(spark, job, folder: str, refusing: set[str]) -> None:
 
 @every_job
 def test_on_empty_tables(spark, job, empty_tables):
-    check(spark, job, empty_tables, NEED_ROWS | NEED_LABELS | NEED_TRAINING_ROWS)
+    if job.__name__ == "score_requests":
+        # A request is answered only once, so it must not be answered without a model.
+        with pytest.raises(LookupError, match="no model"):
+            job(spark, empty_tables)
+    else:
+        check(spark, job, empty_tables, NEED_ROWS | NEED_LABELS | NEED_TRAINING_ROWS)
 
 
 @every_job

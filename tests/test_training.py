@@ -58,7 +58,7 @@ def test_boosted_trees_learn_approval_and_reload_exactly(spark, settings):
     reloaded = model.predict(spark.read.parquet(f"{folder}/loan_applications.parquet"), ["application_id"])
     assert result.join(reloaded, ["application_id", "probability"], "left_anti").isEmpty()
     assert record["metrics"]["auc"] == pytest.approx(auc)
-    assert model.model.getNumTrees == record["parameters"]["trees"] == 300
+    assert model.model.ensemble.getNumTrees == record["parameters"]["trees"] == 300
     assert sum(record["importances"].values()) == pytest.approx(1)
 
     odd = [application(1, **dict.fromkeys(INPUTS)), application(2, person_age=NAN, loan_amnt=INF, loan_intent="new")]
