@@ -58,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = replace(settings, output_dir=output or settings.output_dir)
         rows = job(build_session(master), data, settings, **options)
         (storage.write_table(rows, result) if result else rows).show(show, truncate=40)
-    except (FileNotFoundError, LookupError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, LookupError, ValueError) as error:
         print(f"lendscope: {error}", file=sys.stderr)
         return 1
     return 0
@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder of the input tables")
+    common.add_argument("--data", default=".", help="folder of the input tables (default: the current one)")
     common.add_argument("--config", help="settings file in TOML, JSON or YAML")
     common.add_argument("--output", help="folder for saved tables, models and reports")
     common.add_argument("--result", help="also save the whole result here, as Parquet")

@@ -14,3 +14,8 @@ def map_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: I
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of steps that take no arguments, in their order."""
+    return map_concurrently(spark, lambda step: step(), steps)

@@ -6,7 +6,7 @@ A zero divisor gives null. Counts are multiplied as decimals, so billions of cas
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendscope.functions.sql import double, exact
+from lendscope.functions.sql import double, exact, quoted
 
 CELLS = ("tp", "fp", "fn", "tn")
 
@@ -47,9 +47,12 @@ def metrics(*names: str) -> dict[str, Column]:
     return {name: metric(name) for name in names}
 
 
-def count_cells(threshold: float) -> list[Column]:
-    """Aggregates that fill the matrix from ``score`` and ``label``; the threshold itself is positive."""
-    flagged = f"score >= {double(threshold)}"
+def count_cells(threshold: float | str) -> list[Column]:
+    """Aggregates that fill the matrix from ``score`` and ``label``.
+
+    The threshold is a number or the name of a column; a score that equals it predicts the positive class.
+    """
+    flagged = f"score >= {quoted(threshold) if isinstance(threshold, str) else double(threshold)}"
     return [
         F.expr(f"count_if({flagged} AND label = 1) AS tp"),
         F.expr(f"count_if({flagged} AND label = 0) AS fp"),

@@ -1,14 +1,12 @@
 """Stored models as Spark expressions, so that scoring is a projection that runs inside the JVM."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendscope.functions.codegen import in_short_methods
 from lendscope.functions.numeric import sigmoid
 from lendscope.functions.sql import balanced_sum, double, quoted
-from lendscope.sources.stored_models import Fork, Leaf, StoredModel, Term
+from lendscope.models import Fork, Leaf, StoredModel, Term
 
 
 def margin(model: StoredModel) -> Column:

@@ -1,5 +1,7 @@
 """Arithmetic that gives the same answer with ANSI mode on or off."""
 
+from statistics import NormalDist
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,13 @@ def squared_error(probability: str, label: str) -> Column:
     return F.expr(f"{error} * {error}")
 
 
+def critical_z(confidence: float) -> float:
+    """How many standard errors on either side of the mean hold that share of a normal distribution."""
+    if not 0 < confidence < 1:
+        raise ValueError(f"the confidence must lie between 0 and 1, not {confidence}")
+    return NormalDist().inv_cdf((1 + confidence) / 2)
+
+
 def percent_half_even(part: str, whole: str) -> Column:
     """``100 * part / whole`` to two decimals, in integers so that exact halves go to the even digit."""
     scaled, divisor = f"10000 * {quoted(part)}", quoted(whole)

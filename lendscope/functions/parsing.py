@@ -36,6 +36,15 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "seal"
 
 
+def place_in_files() -> list[Column]:
+    """``file_name``, ``split_start`` and ``order_in_split``, which order the rows of a scan as the files do."""
+    return [
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("order_in_split"),
+    ]
+
+
 def split_fields(line: str, separator: str) -> Column:
     """A line's fields, cut at a one-character separator outside double quotes; quotes stay in place."""
     line, separator = quoted(line), quoted(separator)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.sql import quoted
 
+# The calendar bounds every list of months.
+MAX_MONTHS = 12 * date.max.year
+
 
 def before(timestamp: str, day: date) -> Column:
     """True before the start of ``day``; a plain comparison that reaches the Parquet scan."""

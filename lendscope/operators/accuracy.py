@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions import confusion
-from lendscope.functions.numeric import grid_step, log_loss, squared_error
+from lendscope.functions.numeric import critical_z, grid_step, log_loss, squared_error
+from lendscope.functions.sql import double
 
 # A Brier score is excellent below the first value and bad above the second.
 BRIER_EXCELLENT = 0.1
@@ -73,6 +74,28 @@ def probability_quality(cases: DataFrame, by: Sequence[str] = (), bins: int = 10
     return quality.withColumn("brier_grade", grade)
 
 
+def backtest_grades(cases: DataFrame, by: Sequence[str], edges: Sequence[float], confidence: float = 0.99) -> DataFrame:
+    """Per rating ``grade``: predicted and observed defaults, and whether chance explains the gap.
+
+    A case's grade is 1 plus the number of ``edges`` at or below its score. ``z`` is the gap in standard
+    deviations of the number of defaults, were the scores right and the loans independent. The ``verdict``
+    is 'consistent', 'risk_understated' or 'risk_overstated'.
+    """
+    grade = " + ".join(["1", *(f"int(score >= {double(edge)})" for edge in edges)])
+    grades = cases.groupBy(*by, F.expr(f"{grade} AS grade")).agg(
+        F.expr("count(*) AS n"),
+        F.expr("sum(score) AS predicted"),
+        F.expr("sum(label) AS observed"),
+        F.expr("sqrt(sum(score * (1 - score))) AS deviation"),
+    )
+    allowed = f"{double(critical_z(confidence))} * deviation"
+    verdict = f"""CASE WHEN observed - predicted > {allowed} THEN 'risk_understated'
+                       WHEN predicted - observed > {allowed} THEN 'risk_overstated'
+                       ELSE 'consistent' END"""
+    tested = grades.selectExpr("*", "try_divide(observed - predicted, deviation) AS z", f"{verdict} AS verdict")
+    return tested.drop("deviation")
+
+
 def _sum_by_bin(cases: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     number = F.least(grid_step("score", bins) + 1, F.lit(bins))
     return cases.groupBy(*by, number.alias("bin")).agg(

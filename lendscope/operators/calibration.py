@@ -17,9 +17,9 @@ from lendscope import storage
 from lendscope.concurrency import map_concurrently
 from lendscope.functions.numeric import log_odds, sigmoid
 from lendscope.functions.sql import double
+from lendscope.models import MAX_MODELS
 from lendscope.operators.joins import lookup_join
 from lendscope.operators.ordering import balanced_cuts, with_ranges
-from lendscope.sources.registry import MAX_MODELS
 
 MIN_TEMPERATURE = 0.05
 MAX_TEMPERATURE = 20.0

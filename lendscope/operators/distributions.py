@@ -13,7 +13,6 @@ from lendscope import storage
 from lendscope.functions.numeric import is_finite
 from lendscope.functions.sql import quoted
 from lendscope.operators.ordering import running_totals
-from lendscope.schema import require_columns
 
 
 def finite_values(frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@
 * The Kolmogorov-Smirnov statistic (KS) is the largest gap between the two distribution functions.
 * The Hellinger distance compares shares in equally wide bins.
 
-All three are exact, and come from one scan of the data for any number of features and groups.
+All three are exact, and come from one scan of each sample for any number of features and groups.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +12,13 @@ from datetime import date
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.functions import histograms
-from lendscope.functions.periods import before, shift_months, since, start_of
+from lendscope.functions.numeric import finite_or_null
+from lendscope.functions.periods import MAX_MONTHS, before, shift_months, since, start_of
 from lendscope.functions.sql import quoted
 from lendscope.operators.distributions import count_values, describe, finite_values, largest_gap
 from lendscope.operators.joins import lookup_join
@@ -135,9 +136,9 @@ def category_drift(expected: DataFrame, actual: DataFrame, features: Sequence[st
 
 
 def months_since(frame: DataFrame, timestamp: str, start: date) -> list[date]:
-    """The first days of the months that have rows from ``start`` on; the calendar bounds their number."""
+    """The first days of the months that have rows from ``start`` on."""
     months = frame.where(since(timestamp, start)).select(start_of("month", timestamp)).distinct()
-    return sorted(month for (month,) in months.collect())
+    return sorted(month for (month,) in storage.collect_bounded(months, MAX_MONTHS, "months"))
 
 
 def drift_by_month(
@@ -166,6 +167,39 @@ def drift_by_month(
     return reduce(DataFrame.unionByName, passes).where("n_expected > 0 AND n_actual > 0")
 
 
+def missing_by_month(frame: DataFrame, features: Sequence[str], timestamp: str, start: date) -> DataFrame:
+    """Per month from ``start`` on and feature: the share of null, NaN and infinite values, and its change.
+
+    The other measures leave these values out. ``expected_share`` is the share before ``start``, and ``z``
+    the change in standard errors, which is null if nothing or everything is missing.
+    """
+    require_columns(frame.columns, [timestamp, *features])
+    numeric = column_kinds(frame)["numeric"]
+    usable = {name: finite_or_null(name) if name in numeric else F.col(quoted(name)) for name in features}
+    counts = (
+        frame.where(F.col(quoted(timestamp)).isNotNull())
+        .groupBy(F.when(since(timestamp, start), start_of("month", timestamp)).alias("month_start"))
+        .agg(F.count("*").alias("n"), *(F.count_if(value.isNull()).alias(name) for name, value in usable.items()))
+        .unpivot(["month_start", "n"], [quoted(name) for name in features], "feature", "n_missing")
+    )
+    # Each window holds one row per month, and one without a month for the time before the start.
+    months, is_expected = Window.partitionBy("feature"), F.col("month_start").isNull()
+    compared = counts.withColumns(
+        {f"expected_{name}": F.max(F.when(is_expected, F.col(name))).over(months) for name in ("n", "n_missing")}
+    )
+    change = "n_missing / n - expected_n_missing / expected_n"
+    pooled = "((n_missing + expected_n_missing) / (n + expected_n))"
+    return compared.where("month_start IS NOT NULL AND expected_n IS NOT NULL").selectExpr(
+        "month_start",
+        "feature",
+        "n",
+        "n_missing",
+        "n_missing / n AS missing_share",
+        "expected_n_missing / expected_n AS expected_share",
+        f"try_divide({change}, sqrt({pooled} * (1 - {pooled}) * (1 / n + 1 / expected_n))) AS z",
+    )
+
+
 def with_alerts(report: DataFrame, psi_threshold: float, ks_threshold: float) -> DataFrame:
     """Flag whichever of ``psi`` and ``ks`` a report has when it is above its threshold."""
     thresholds = {"psi": psi_threshold, "ks": ks_threshold}

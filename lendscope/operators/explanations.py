@@ -1,14 +1,14 @@
 """Reports on Shapley contributions: global importance, dependence on a value, and reasons for a refusal."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.functions import margins
 from lendscope.functions.sql import double
+from lendscope.models import StoredModel
 from lendscope.operators.ordering import running_totals
+from lendscope.operators.scoring import score
 from lendscope.operators.shapley import with_contributions
-from lendscope.sources.stored_models import StoredModel
 
 # A contribution has to exceed this to count as a reason.
 MIN_REASON = 1e-9
@@ -63,6 +63,22 @@ def dependence_bins(contributions: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def contribution_shifts(contributions: DataFrame, is_expected: Column) -> DataFrame:
+    """Per model and feature: the mean contribution among expected and among actual rows, and its ``shift``.
+
+    A model's shifts add up to the change of its mean margin, so they weigh each feature's drift by how
+    much the model minds it. ``position`` ranks them by size. There are no rows if a side is empty.
+    """
+    means = contributions.groupBy("model_id", "feature").agg(
+        F.avg(F.when(is_expected, F.col("contribution"))).alias("expected_mean"),
+        F.avg(F.when(~is_expected, F.col("contribution"))).alias("actual_mean"),
+    )
+    shifts = means.withColumn("shift", F.expr("actual_mean - expected_mean")).where("shift IS NOT NULL")
+    # Each window holds one row per feature.
+    largest_first = Window.partitionBy("model_id").orderBy(F.abs("shift").desc(), "feature")
+    return shifts.withColumn("position", F.row_number().over(largest_first))
+
+
 def interaction_strength(interactions: DataFrame) -> DataFrame:
     """Per model and pair of features: the mean and the largest absolute interaction value."""
     return interactions.groupBy("model_id", "feature_a", "feature_b").agg(
@@ -79,7 +95,7 @@ def reasons_for_refusal(
 
     Approved rows are dropped before they are explained, and the ranking happens within each row.
     """
-    refused = inputs.withColumn("probability", margins.probability(model)).where(F.col("probability") >= threshold)
+    refused = score(inputs, [model], inputs.columns).where(F.col("probability") >= threshold)
     against = f"filter(contributions, c -> c.contribution > {double(MIN_REASON)})"
     ordered = f"sort_array(transform({against}, c -> struct(-c.contribution AS relief, c.feature, c.feature_value)))"
     listed = with_contributions(refused, [model]).selectExpr(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.operators.features import ScoreStatistics, add_features
+from lendscope.operators.joins import key_span
 from lendscope.operators.ordering import latest
 from lendscope.schema import LOAN_COLUMNS, TABLE_TYPES, ddl, require_columns
 from lendscope.sources.batch_table import BatchTable
@@ -43,7 +44,8 @@ class FeatureStore:
 
     def merge(self, amendments: DataFrame) -> int:
         """Apply a batch of updates, inserts and withdrawals; returns how many applications it changed."""
-        stored = self._table.current(_KEY).select(*_KEY, F.struct(*_VERSION).alias("stored"))
+        nearby = self._table.current(_KEY).where(key_span(amendments, *_KEY))
+        stored = nearby.select(*_KEY, F.struct(*_VERSION).alias("stored"))
         newer = F.col("stored").isNull() | (F.struct(*_VERSION) > F.col("stored"))
         return self._store(latest(amendments, _KEY, _VERSION).join(stored, _KEY, "left").where(newer)).count()
 

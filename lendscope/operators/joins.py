@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and that read no more than needed."""
 
 from collections.abc import Sequence
 
@@ -34,6 +34,15 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return joined.drop(_SALT)
 
 
+def key_span(batch: DataFrame, key: str) -> Column:
+    """True from the batch's lowest key to its highest.
+
+    As a filter on a long history that is about to be joined to the batch, it reaches the Parquet scan and
+    skips the files of other keys.
+    """
+    return F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that fill more than a quarter of an average shuffle partition: at most four per partition."""
     shares = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

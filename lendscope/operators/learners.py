@@ -19,18 +19,16 @@ from lendscope import storage
 from lendscope.functions.codegen import in_short_methods
 from lendscope.functions.numeric import sigmoid
 from lendscope.functions.sql import balanced_sum, double
+from lendscope.models import Fork, Leaf
 from lendscope.settings import Backend
 
+# Spark ML stops once the loss has improved by less than this share for a while.
+TOLERANCE = 1e-5
 MAX_ITERATIONS = 500
-TOLERANCE = 1e-8
 # A Newton step this small leaves an error of about its square.
 LAST_NEWTON_STEP = 1e-6
 MAX_NEWTON_STEPS = 10
 
-# Rows per task for trees: the first value until all cores have work, and never more than the second.
-MIN_ROWS_PER_TASK = 2_500
-MAX_ROWS_PER_TASK = 500_000
-
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -59,7 +57,7 @@ class LogisticModel:
     def refined(self, rows: DataFrame, penalty: float) -> Self:
         """Take an unstandardised fit of a few predictors to its exact optimum.
 
-        Spark ML stops some seven digits short of it. Newton's method closes that gap in two scans.
+        Spark ML stops several digits short of it. Newton's method closes that gap in two or three scans.
         """
         coefficients = np.array([*self.weights, self.intercept])
         ridge = np.diag([2 * penalty] * len(self.weights) + [0.0])
@@ -79,10 +77,6 @@ class LogisticModel:
         terms = [f"features[{place}] * {double(weight)}" for place, weight in enumerate(self.weights)]
         return rows.withColumn("probability", in_short_methods(sigmoid(F.expr(balanced_sum(terms)) + self.intercept)))
 
-    def importances(self) -> list[float]:
-        """None: the weights themselves are saved with the model."""
-        return []
-
     def save(self, spark: SparkSession, folder: str) -> None:
         storage.write_document(spark, f"{folder}/coefficients.json", asdict(self))
 
@@ -114,17 +108,8 @@ class BoostedTrees:
     ensemble: GBTClassificationModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, width: int, size: int, backend: Backend, seed: int) -> Self:
-        """Fit a backend to ``size`` rows.
-
-        The rows are first laid out by a hash of their content and checkpointed. Sampling then picks the
-        same rows in every run, also when the partitions of a lost executor have to be read again.
-        """
-        spark = rows.sparkSession
-        to_fill_cores = min(size / MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-        tasks = math.ceil(max(to_fill_cores, size / MAX_ROWS_PER_TASK))
-        drawn = rows.withColumn("draw", F.xxhash64("features", "label"))
-        settled = storage.checkpoint(drawn.repartition(tasks, "draw").sortWithinPartitions("draw").drop("draw"))
+    def fit(cls, rows: DataFrame, width: int, backend: Backend, seed: int) -> Self:
+        """Grow the backend's trees, level by level, from histograms that all tasks fill together."""
         estimator = GBTClassifier(
             weightCol="weight",
             maxIter=backend.trees,
@@ -133,9 +118,10 @@ class BoostedTrees:
             subsamplingRate=backend.row_share,
             featureSubsetStrategy=repr(float(backend.feature_share)),
             minInstancesPerNode=backend.min_leaf_rows,
+            maxBins=backend.split_bins,
             seed=seed,
         )
-        return cls(estimator.fit(_with_vectors(settled, width)))
+        return cls(estimator.fit(_with_vectors(rows, width)))
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1."""
@@ -147,6 +133,30 @@ class BoostedTrees:
         """Each predictor's share of the trees' impurity gain."""
         return self.ensemble.featureImportances.toArray().tolist()
 
+    def plain_trees(self, spark: SparkSession, features: Sequence[str]) -> dict[int, Fork | Leaf]:
+        """The trees of a stored model with the same margin, numbered from 1.
+
+        The predictors have to be the unchanged ``features``, with missing values below all others.
+        """
+        # Only the saved form of an ensemble tells how many rows reached each node.
+        with storage.scratch_folder(spark) as folder:
+            self.ensemble.save(folder)
+        saved = storage.collect_bounded(spark.read.parquet(f"{folder}/data"), self.ensemble.totalNumNodes, "nodes")
+        nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
+        weights = self.ensemble.treeWeights
+
+        def subtree(tree: int, node_id: int) -> Fork | Leaf:
+            node = nodes[tree, node_id]
+            if node.leftChild < 0:
+                # Spark ML's trees add up to half the log-odds.
+                return Leaf(2 * weights[tree] * node.prediction, node.rawCount)
+            # Spark ML sends the threshold itself left, whereas a fork sends it right.
+            threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
+            left, right = subtree(tree, node.leftChild), subtree(tree, node.rightChild)
+            return Fork(features[node.split.featureIndex], threshold, True, left, right, node.rawCount)
+
+        return {tree + 1: subtree(tree, 0) for tree in range(len(weights))}
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.ensemble.write().overwrite().save(f"{folder}/trees")
 

@@ -60,7 +60,8 @@ def running_totals(
     ``frame`` is a stored table with one row per group and numeric, non-null ``value``.
     """
     direction = F.desc_nulls_first if descending else F.asc_nulls_first
-    cuts = balanced_cuts(frame, value, _range_count(frame))
+    ranges = _range_count(frame)
+    cuts = balanced_cuts(frame, value, ranges)
     if not cuts:
         ordered = Window.partitionBy(*by).orderBy(direction(value))
         return frame.withColumns(
@@ -76,17 +77,13 @@ def running_totals(
         | _sums(counts, "total_", _whole(across))
     )
     # What earlier ranges add up to enters each range as an extra first row, which spares a join.
-    inside = (
-        Window.partitionBy(*by, _RANGE).orderBy(direction(value)).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    opened = ranged.unionByName(carried, allowMissingColumns=True)
+    # Cuts coincide where very many groups share a value; such a range is then divided by group.
+    is_even = len(cuts) + 1 == ranges
+    placed = opened.repartitionById(ranges, _RANGE) if is_even else opened.repartition(ranges, *by, _RANGE)
+    inside = Window.partitionBy(*by, _RANGE).orderBy(direction(value)).rowsBetween(Window.unboundedPreceding, 0)
     totals = {f"total_{name}": F.first(f"total_{name}").over(inside) for name in counts}
-    return (
-        ranged.unionByName(carried, allowMissingColumns=True)
-        .repartitionById(len(cuts) + 1, _RANGE)
-        .withColumns(_sums(counts, "cum_", inside) | totals)
-        .where(F.col(value).isNotNull())
-        .drop(_RANGE)
-    )
+    return placed.withColumns(_sums(counts, "cum_", inside) | totals).where(F.col(value).isNotNull()).drop(_RANGE)
 
 
 def row_numbers(frame: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -1,55 +1,81 @@
 """Fitted ways to turn loans into the numbers that a classifier takes. Each can be saved with its model."""
 
+import sys
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from typing import ClassVar, Protocol, Self
+from dataclasses import asdict, dataclass, replace
+from typing import ClassVar, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
+from lendscope.concurrency import run_concurrently
 from lendscope.functions.categories import BANDS
+from lendscope.functions.codegen import in_short_methods
 from lendscope.functions.sql import double
 from lendscope.operators.binning import EvidenceWeights
 from lendscope.operators.features import NUMERIC_FEATURES, ScoreStatistics, add_features
 from lendscope.schema import INPUTS, NUMERIC_INPUTS, TEXT_INPUTS, require_columns
+from lendscope.settings import Backend
 
 # Numbers are limited to the range between this quantile and its mirror image.
 OUTLIER_SHARE = 0.005
-# A text value gets an indicator of its own if at least one row in this many has it.
+# A text value counts as common if at least one row in this many has it.
 ROWS_PER_RARE_VALUE = 200
 
 
-class Preparation(Protocol):
+class Predictor(NamedTuple):
+    """One number that a model sees: the loan column or feature behind it, and the SQL that gives it."""
+
+    source: str
+    sql: str
+
+
+class Preparation(ABC):
     """Turns loans into finite predictors. ``on_one_scale`` says whether their sizes are comparable."""
 
     kind: ClassVar[str]
-    on_one_scale: ClassVar[bool]
+    on_one_scale: ClassVar[bool] = False
 
-    def prepare(self, loans: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
-        """The loans with any helper columns, and each predictor with the name of the column behind it."""
+    @property
+    @abstractmethod
+    def predictors(self) -> list[Predictor]:
+        """The predictors, over the columns of :meth:`enrich`."""
+
+    def enrich(self, loans: DataFrame) -> DataFrame:
+        """The loans with the columns that the predictors need."""
+        return add_features(loans, ScoreStatistics())
+
+    def transform(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, and the predictors as the array ``features``."""
+        features = F.expr(f"array({', '.join(predictor.sql for predictor in self.predictors)})")
+        return self.enrich(loans).select(*keep, in_short_methods(features).alias("features"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Keep what was fitted."""
+        storage.write_document(spark, f"{folder}/preparation.json", asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read back what :meth:`save` kept."""
+        return cls(**storage.read_document(spark, f"{folder}/preparation.json"))
 
 
 @dataclass(frozen=True)
-class AllFeatures:
+class AllFeatures(Preparation):
     """The 13 inputs and the 21 features.
 
     Numbers lose their outliers and take the median where they are missing, which a flag marks for the
-    inputs. Common text values get an indicator each; rare, unseen and missing text sets none.
+    inputs. Common text values are numbered from 1, with 0 for rare, unseen and missing text. ``one_hot``
+    turns each number into an indicator of its own, which a linear model needs and a tree does not.
     """
 
-    kind: ClassVar[str] = "all_features"
-    on_one_scale: ClassVar[bool] = False
+    kind = "all_features"
     statistics: ScoreStatistics
     ranges: Mapping[str, Sequence[float]]
     common_values: Mapping[str, Sequence[str]]
+    one_hot: bool = True
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
@@ -57,46 +83,48 @@ class AllFeatures:
         require_columns(training.columns, INPUTS, "the loan table")
         statistics = ScoreStatistics.fit(training)
         enriched = add_features(training, statistics)
+        ranges, common_values = run_concurrently(
+            training.sparkSession,
+            lambda: _ranges(enriched, [*NUMERIC_INPUTS, *NUMERIC_FEATURES]),
+            lambda: _common_values(enriched, [*TEXT_INPUTS, *BANDS], statistics.rows),
+        )
+        return cls(statistics, ranges, common_values)
 
-        numbers = [*NUMERIC_INPUTS, *NUMERIC_FEATURES]
-        shares = f"array({double(OUTLIER_SHARE)}, 0.5D, {double(1 - OUTLIER_SHARE)})"
-        found = enriched.selectExpr(*(f"percentile_approx(double({x}), {shares}, 2000)" for x in numbers)).first()
-        ranges = {name: points or [0.0] * 3 for name, points in zip(numbers, found, strict=True)}
-
-        texts = [*TEXT_INPUTS, *BANDS]
-        counts = enriched.unpivot([], texts, "feature", "value").groupBy("feature", "value").count()
-        common = counts.where(f"value IS NOT NULL AND count * {ROWS_PER_RARE_VALUE} >= {statistics.rows}")
-        rows = storage.collect_bounded(common, ROWS_PER_RARE_VALUE * len(texts), "common values")
-        return cls(statistics, ranges, {x: sorted(row.value for row in rows if row.feature == x) for x in texts})
+    def suited_to(self, backend: Backend) -> Self:
+        """The same fit, with text encoded as the backend takes it best."""
+        return replace(self, one_hot=backend.kind == "logistic")
 
-    def prepare(self, loans: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
-        predictors = [
-            (name, F.expr(f"greatest({double(low)}, least({double(high)}, coalesce({name}, {double(median)})))"))
+    @property
+    def predictors(self) -> list[Predictor]:
+        found = [
+            Predictor(name, f"greatest({double(low)}, least({double(high)}, coalesce({name}, {double(median)})))")
             for name, (low, median, high) in self.ranges.items()
         ]
-        predictors += [(name, F.expr(f"double({name} IS NULL)")) for name in NUMERIC_INPUTS]
-        predictors += [
-            (name, F.col(name).eqNullSafe(value).cast("double"))
+        found += [Predictor(name, f"double({name} IS NULL)") for name in NUMERIC_INPUTS]
+        for name, values in self.common_values.items():
+            indicators = [f"{name}_no = {number}" for number in range(1, len(values) + 1)]
+            found += [Predictor(name, f"double({sql})") for sql in (indicators if self.one_hot else [f"{name}_no"])]
+        return found
+
+    def enrich(self, loans: DataFrame) -> DataFrame:
+        numbers = {
+            f"{name}_no": F.zeroifnull(F.array_position(F.lit(list(values)).cast("array<string>"), F.col(name)))
             for name, values in self.common_values.items()
-            for value in values
-        ]
-        return add_features(loans, self.statistics), predictors
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        storage.write_document(spark, f"{folder}/preparation.json", asdict(self))
+        }
+        return add_features(loans, self.statistics).withColumns(numbers)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        saved = storage.read_document(spark, f"{folder}/preparation.json")
-        return cls(ScoreStatistics(**saved["statistics"]), saved["ranges"], saved["common_values"])
+        saved = super().load(spark, folder)
+        return replace(saved, statistics=ScoreStatistics(**saved.statistics))
 
 
 @dataclass(frozen=True)
-class Standardized:
+class Standardized(Preparation):
     """Chosen numeric inputs and row-wise features as standard scores; 0 where missing or constant."""
 
-    kind: ClassVar[str] = "standardized"
-    on_one_scale: ClassVar[bool] = True
+    kind = "standardized"
+    on_one_scale = True
     means: Mapping[str, float | None]
     deviations: Mapping[str, float | None]
 
@@ -109,27 +137,32 @@ class Standardized:
         found = moments.first().asDict()
         return cls({name: found[name][0] for name in features}, {name: found[name][1] for name in features})
 
-    def prepare(self, loans: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
-        predictors = [
-            (name, F.expr(f"coalesce(try_divide({name} - {double(mean)}, {double(self.deviations[name])}), 0D)"))
+    @property
+    def predictors(self) -> list[Predictor]:
+        return [
+            Predictor(name, f"coalesce(try_divide({name} - {double(mean)}, {double(self.deviations[name])}), 0D)")
             for name, mean in self.means.items()
         ]
-        return add_features(loans, ScoreStatistics()), predictors
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        storage.write_document(spark, f"{folder}/preparation.json", asdict(self))
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(**storage.read_document(spark, f"{folder}/preparation.json"))
+@dataclass(frozen=True)
+class AsTheyAre(Preparation):
+    """Chosen numeric inputs and row-wise features, for trees only: a missing value lies below all others."""
+
+    kind = "as_they_are"
+    features: Sequence[str]
+
+    @property
+    def predictors(self) -> list[Predictor]:
+        return [Predictor(name, f"coalesce({name}, {double(-sys.float_info.max)})") for name in self.features]
 
 
 @dataclass(frozen=True)
-class WeightsOfEvidence:
+class WeightsOfEvidence(Preparation):
     """Each of the 13 inputs as its bin's weight of evidence, as a scorecard takes them."""
 
-    kind: ClassVar[str] = "weights_of_evidence"
-    on_one_scale: ClassVar[bool] = True
+    kind = "weights_of_evidence"
+    on_one_scale = True
     weights: EvidenceWeights
 
     @classmethod
@@ -137,9 +170,13 @@ class WeightsOfEvidence:
         """Learn the bins and their weights."""
         return cls(EvidenceWeights.fit(training, label, NUMERIC_INPUTS, TEXT_INPUTS, bins))
 
-    def prepare(self, loans: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    @property
+    def predictors(self) -> list[Predictor]:
+        return [Predictor(name, f"{name}_woe") for name in INPUTS]
+
+    def enrich(self, loans: DataFrame) -> DataFrame:
         require_columns(loans.columns, INPUTS, "the loan table")
-        return self.weights.transform(loans), [(name, F.col(f"{name}_woe")) for name in INPUTS]
+        return self.weights.transform(loans)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.weights.save(f"{folder}/preparation")
@@ -149,4 +186,17 @@ class WeightsOfEvidence:
         return cls(EvidenceWeights.load(spark, f"{folder}/preparation"))
 
 
-PREPARATIONS = {preparation.kind: preparation for preparation in (AllFeatures, Standardized, WeightsOfEvidence)}
+PREPARATIONS = {choice.kind: choice for choice in (AllFeatures, Standardized, AsTheyAre, WeightsOfEvidence)}
+
+
+def _ranges(loans: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
+    shares = f"array({double(OUTLIER_SHARE)}, 0.5D, {double(1 - OUTLIER_SHARE)})"
+    found = loans.selectExpr(*(f"percentile_approx(double({name}), {shares}, 2000)" for name in numbers)).first()
+    return {name: points or [0.0] * 3 for name, points in zip(numbers, found, strict=True)}
+
+
+def _common_values(loans: DataFrame, texts: Sequence[str], rows: int) -> dict[str, list[str]]:
+    counts = loans.unpivot([], list(texts), "feature", "value").groupBy("feature", "value").count()
+    common = counts.where(f"value IS NOT NULL AND count * {ROWS_PER_RARE_VALUE} >= {rows}")
+    found = storage.collect_bounded(common, ROWS_PER_RARE_VALUE * len(texts), "common values")
+    return {name: sorted(row.value for row in found if row.feature == name) for name in texts}

@@ -176,7 +176,7 @@ def _count_values(
         ", ".join([str(ordinal), *(_present_value(field) if field.dataType == t else "NULL" for t in types)])
         for ordinal, field in enumerate(fields)
     ]
-    values = frame.selectExpr(
+    values = storage.spread(frame).selectExpr(
         *map(quoted, by),
         f"{quoted(order_by) if order_by else 0} AS first_met",
         f"stack({len(cells)}, {', '.join(cells)}) AS (ordinal, {', '.join(slots)})",

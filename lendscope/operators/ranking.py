@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.functions import confusion
-from lendscope.functions.numeric import LOG_LOSS_FLOOR
+from lendscope.functions.numeric import LOG_LOSS_FLOOR, critical_z
 from lendscope.functions.sql import double, exact
+from lendscope.operators.joins import lookup_join
 from lendscope.operators.ordering import running_totals
 
 # Grades of separation, each given above its value; anything lower is weak.
@@ -74,6 +75,39 @@ def ranking_metrics(cases: DataFrame, by: Sequence[str] = (), threshold: float =
     return measured.withColumn("gini", F.expr("2 * auc - 1"))
 
 
+def auc_interval(cases: DataFrame, by: Sequence[str] = (), confidence: float = 0.95) -> DataFrame:
+    """For groups with two cases of each class: the ``auc``, its ``standard_error``, ``low`` and ``high``.
+
+    The variance is that of DeLong et al. (1988). It needs only the share of the other class that each
+    case outranks, which the ladder has, so no two cases are ever compared.
+    """
+    placed = score_ladder(cases, by).selectExpr(
+        *by,
+        "positives AS pos",
+        "negatives AS neg",
+        "try_divide(tn + negatives / 2, fp + tn) AS below",
+        "try_divide(tp - positives / 2, tp + fn) AS above",
+    )
+    moments = placed.groupBy(*by).agg(
+        F.expr("sum(pos) AS positives"),
+        F.expr("sum(neg) AS negatives"),
+        F.expr("try_divide(sum(pos * below), sum(pos)) AS auc"),
+        F.expr("try_divide(sum(pos * below * below), sum(pos)) AS positive_square"),
+        F.expr("try_divide(sum(neg * above * above), sum(neg)) AS negative_square"),
+    )
+    variance = "(positive_square - auc * auc) / (positives - 1) + (negative_square - auc * auc) / (negatives - 1)"
+    error, z = f"sqrt(greatest({variance}, 0D))", double(critical_z(confidence))
+    return moments.where("positives > 1 AND negatives > 1").selectExpr(
+        *by,
+        "positives + negatives AS n",
+        "positives",
+        "auc",
+        f"{error} AS standard_error",
+        f"greatest(auc - {z} * {error}, 0D) AS low",
+        f"least(auc + {z} * {error}, 1D) AS high",
+    )
+
+
 def roc_points(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """True and false positives, and their rates, at every distinct score."""
     rates = confusion.metrics("tpr", "fpr")
@@ -105,11 +139,22 @@ def optimal_thresholds(cases: DataFrame, by: Sequence[str] = (), criteria: Seque
     }
     ladder = score_ladder(cases, by).where(_BOTH_CLASSES)
     winners = _best_rungs(ladder, by, "criterion", {name: orders[name] for name in criteria})
-    value = F.coalesce(*(F.when(F.col("criterion") == name, confusion.metric(name)) for name in criteria))
-    valued = winners.select(*by, "criterion", "threshold", value.alias("best_value"), *confusion.CELLS)
+    valued = winners.select(*by, "criterion", "threshold", _criterion_value().alias("best_value"), *confusion.CELLS)
     return valued.where("best_value IS NOT NULL")
 
 
+def backtest_thresholds(earlier: DataFrame, later: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Tune each criterion's threshold on the earlier cases, and apply it to the later ones.
+
+    ``tuned_value`` is what the criterion promised, ``later_value`` what it delivered, with its matrix.
+    """
+    tuned = storage.materialize(
+        optimal_thresholds(earlier, by).selectExpr(*by, "criterion", "threshold", "best_value AS tuned_value")
+    )
+    matrices = lookup_join(later, tuned, by).groupBy(*tuned.columns).agg(*confusion.count_cells("threshold"))
+    return matrices.select(*tuned.columns, _criterion_value().alias("later_value"), *confusion.CELLS)
+
+
 def cheapest_thresholds(
     cases: DataFrame, by: Sequence[str], bad_loan_costs: Sequence[float], good_refusal_cost: float = 1
 ) -> DataFrame:
@@ -131,6 +176,11 @@ def cheapest_thresholds(
     return chosen.withColumn("total_cost", total)
 
 
+def _criterion_value() -> Column:
+    """The metric of the row's matrix that its ``criterion`` names."""
+    return F.coalesce(*(F.when(F.col("criterion") == name, confusion.metric(name)) for name in CRITERIA))
+
+
 def _floored_log(likelihood: str) -> str:
     return f"ln(greatest({likelihood}, {double(LOG_LOSS_FLOOR)}))"
 

@@ -14,11 +14,11 @@ from lendscope.functions import margins
 from lendscope.functions.categories import decision
 from lendscope.functions.numeric import sigmoid
 from lendscope.functions.sql import double
+from lendscope.models import StoredModel
 from lendscope.operators.features import NUMERIC_FEATURES, ScoreStatistics, add_features
 from lendscope.operators.ranking import ranking_metrics
 from lendscope.schema import NUMERIC_INPUTS, require_columns
 from lendscope.sources.requests import COMPLETE, parse_requests
-from lendscope.sources.stored_models import StoredModel
 
 # A stored model's result must not depend on other rows, which rules out the standardised credit score.
 MODEL_FEATURES = tuple(name for name in (*NUMERIC_INPUTS, *NUMERIC_FEATURES) if name != "norm_credit_score")

@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lendscope.functions.margins import term_value
 from lendscope.functions.sql import double
-from lendscope.sources.stored_models import Fork, Leaf, StoredModel
+from lendscope.models import Fork, Leaf, StoredModel
 
 # The lookup tables are sent to every executor, so their total size is limited.
 MAX_TABLE_BYTES = 256 << 20

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendscope.functions import margins
 from lendscope.functions.numeric import sigmoid
 from lendscope.functions.sql import double
-from lendscope.sources.stored_models import StoredModel
+from lendscope.models import StoredModel
 
 # Width of the weighting kernel, per square root of the number of features.
 KERNEL_WIDTH = 0.75

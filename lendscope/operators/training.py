@@ -1,36 +1,40 @@
 """Binary classifiers that are fitted, saved and applied together with the preparation of their inputs."""
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.functions import confusion
-from lendscope.functions.codegen import in_short_methods
 from lendscope.operators.learners import BoostedTrees, LogisticModel
 from lendscope.operators.preparation import PREPARATIONS, Preparation
 from lendscope.operators.ranking import ranking_metrics
 from lendscope.schema import EmptyDatasetError
 from lendscope.settings import Backend
 
+# Training rows per task: the first value until all cores have work, and never more than the second.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 500_000
+
 _FAMILIES = {"logistic": LogisticModel, "boosted_trees": BoostedTrees}
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``size`` prepared ``rows``, which any number of fits can share.
+    """Prepared ``rows`` with a ``label``, a ``weight`` and ``features``, which any number of fits can share.
 
-    ``sources`` names the loan column or feature behind each predictor.
+    The rows are dealt out evenly, in an order that follows from their content, and checkpointed. The many
+    passes of a fit then repeat none of the preparation, and sampling picks the same rows again if the part
+    of a lost executor has to be reread.
     """
 
     preparation: Preparation
-    sources: Sequence[str]
     rows: DataFrame
-    size: int
 
     @classmethod
     def build(cls, loans: DataFrame, label: str, preparation: Preparation, *, balance_classes: bool = False) -> Self:
@@ -41,9 +45,12 @@ class TrainingSet:
             raise EmptyDatasetError("the training set")
         class_size = F.when(F.col(label) == 1, positives).otherwise(negatives)
         weight = size / (2.0 * class_size) if balance_classes else F.lit(1.0)
-        prepared, predictors = preparation.prepare(loans)
-        rows = prepared.select(F.col(label).alias("label"), weight.alias("weight"), _features(predictors))
-        return cls(preparation, [source for source, _ in predictors], rows, size)
+        prepared = preparation.transform(loans, [label])
+        rows = prepared.select(F.col(label).alias("label"), weight.alias("weight"), "features")
+
+        to_fill_cores = min(size / MIN_ROWS_PER_TASK, loans.sparkSession.sparkContext.defaultParallelism)
+        dealt = rows.repartition(math.ceil(max(to_fill_cores, size / MAX_ROWS_PER_TASK)))
+        return cls(preparation, storage.checkpoint(dealt.sortWithinPartitions(F.xxhash64("features", "label"))))
 
 
 @dataclass(frozen=True)
@@ -51,38 +58,37 @@ class Classifier:
     """A fitted model with all that it takes to score loans."""
 
     preparation: Preparation
-    sources: Sequence[str]
     backend: Backend
     model: LogisticModel | BoostedTrees
 
     @classmethod
     def fit(cls, training: TrainingSet, backend: Backend, seed: int = 42) -> Self:
         """Fit a backend to a training set."""
-        width = len(training.sources)
+        preparation = training.preparation
+        width = len(preparation.predictors)
         if backend.kind == "logistic":
-            standardize = not training.preparation.on_one_scale
-            model = LogisticModel.fit(training.rows, width, backend.penalty, standardize=standardize)
+            model = LogisticModel.fit(training.rows, width, backend.penalty, standardize=not preparation.on_one_scale)
         else:
-            model = BoostedTrees.fit(training.rows, width, training.size, backend, seed)
-        return cls(training.preparation, training.sources, backend, model)
+            model = BoostedTrees.fit(training.rows, width, backend, seed)
+        return cls(preparation, backend, model)
 
     def predict(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the ``probability`` of class 1, whatever is missing or unseen."""
-        prepared, predictors = self.preparation.prepare(loans)
-        return self.model.with_probability(prepared.select(*keep, _features(predictors))).select(*keep, "probability")
+        return self.model.with_probability(self.preparation.transform(loans, keep)).select(*keep, "probability")
 
     def importances(self) -> dict[str, float]:
-        """Each source's share of a tree model's gain, largest first."""
+        """Each input's or feature's share of the trees' gain, largest first; empty for a model without trees."""
         gains = Counter()
-        for source, gain in zip(self.sources, self.model.importances()):
-            gains[source] += gain
+        if isinstance(self.model, BoostedTrees):
+            for predictor, gain in zip(self.preparation.predictors, self.model.importances(), strict=True):
+                gains[predictor.source] += gain
         return dict(gains.most_common())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Keep the model with its preparation."""
         self.preparation.save(spark, folder)
         self.model.save(spark, folder)
-        manifest = {"preparation": self.preparation.kind, "backend": asdict(self.backend), "sources": self.sources}
+        manifest = {"preparation": self.preparation.kind, "backend": asdict(self.backend)}
         storage.write_document(spark, f"{folder}/classifier.json", manifest)
 
     @classmethod
@@ -91,7 +97,7 @@ class Classifier:
         manifest = storage.read_document(spark, f"{folder}/classifier.json")
         backend = Backend(**manifest["backend"])
         preparation = PREPARATIONS[manifest["preparation"]].load(spark, folder)
-        return cls(preparation, manifest["sources"], backend, _FAMILIES[backend.kind].load(spark, folder))
+        return cls(preparation, backend, _FAMILIES[backend.kind].load(spark, folder))
 
 
 def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
@@ -104,7 +110,3 @@ def held_out_metrics(predictions: DataFrame, label: str) -> dict:
     cases = predictions.select(F.col("probability").alias("score"), F.col(label).alias("label"))
     derived = confusion.metrics("precision", "recall", "balanced_accuracy", "mcc")
     return ranking_metrics(cases).withColumns(derived).first().asDict()
-
-
-def _features(predictors: Sequence[tuple[str, Column]]) -> Column:
-    return in_short_methods(F.array(*(value for _, value in predictors))).alias("features")

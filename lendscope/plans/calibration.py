@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from lendscope import storage
 from lendscope.concurrency import map_concurrently
 from lendscope.functions.periods import since
+from lendscope.models import MAX_MODELS
 from lendscope.operators import calibration
 from lendscope.operators.accuracy import probability_quality
 from lendscope.operators.scores import latest_scores
 from lendscope.plans import inputs
+from lendscope.schema import KEY
 from lendscope.settings import DEFAULTS, Settings
-from lendscope.sources.registry import MAX_MODELS
 from lendscope.sources.tables import read_table
 from lendscope.sources.workspace import Workspace
 
@@ -52,8 +53,8 @@ def compare_calibrations(spark: SparkSession, data_dir: str, settings: Settings
     """Judge the raw scores and the three calibrations on later loans, which none of the fits has seen."""
     logged = read_table(spark, data_dir, "model_scores")
     counts = inputs.calibration_counts(spark, data_dir, logged, settings)
-    unseen = _later_scores(logged, settings).join(inputs.outcomes(spark, data_dir), inputs.KEY)
-    cases = storage.materialize(unseen.select("model_id", inputs.KEY, "score", "label"))
+    unseen = _later_scores(logged, settings).join(inputs.outcomes(spark, data_dir), KEY)
+    cases = storage.materialize(unseen.select("model_id", KEY, "score", "label"))
     methods = {
         "raw": lambda: cases.withColumn("calibrated", F.col("score")),
         "platt": lambda: calibration.apply_platt(cases, calibration.fit_platt(counts)),
@@ -75,7 +76,7 @@ def calibrated_ensemble(spark: SparkSession, data_dir: str, settings: Settings =
     fits = calibration.fit_platt(inputs.calibration_counts(spark, data_dir, logged, settings))
     return (
         calibration.apply_platt(_later_scores(logged, settings), fits)
-        .groupBy(inputs.KEY)
+        .groupBy(KEY)
         .agg(
             F.expr("int(count(*)) AS n_models"),
             F.expr("avg(calibrated) AS probability"),
@@ -88,4 +89,4 @@ def calibrated_ensemble(spark: SparkSession, data_dir: str, settings: Settings =
 def _later_scores(logged: DataFrame, settings: Settings) -> DataFrame:
     """The latest scores that date from production. Earlier rows cannot outrank them and are not read."""
     recent = logged.where(since("scored_ts", settings.production_start))
-    return latest_scores(recent).select("model_id", inputs.KEY, "score")
+    return latest_scores(recent).select("model_id", KEY, "score")

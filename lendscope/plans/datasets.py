@@ -3,15 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendscope.concurrency import map_concurrently
 from lendscope.plans import inputs
-from lendscope.schema import LOAN_COLUMNS, TARGET, EmptyDatasetError
+from lendscope.schema import KEY, LOAN_COLUMNS, TARGET, EmptyDatasetError
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.csv_files import read_saved_csv, save_csv
-from lendscope.sources.deliveries import Delivery, delivery_from_files
-from lendscope.sources.tables import read_table
 from lendscope.sources.workspace import Workspace
 
 
@@ -34,13 +31,7 @@ def load_loan_files(
         types: column types that override or add to the declared ones.
         limit: return only the first records, in file and line order.
     """
-    if csv_path:
-        delivery = delivery_from_files(spark, csv_path, sep=sep or ",", encoding=encoding, types=types)
-    else:
-        files = read_table(spark, data_dir, "loan_files")
-        files = files.withColumn("sep", F.lit(sep)) if sep else files
-        delivery = Delivery(files, read_table(spark, data_dir, "loan_file_lines"), types)
-
+    delivery = inputs.delivery(spark, data_dir, csv_path, sep, encoding, types)
     workspace = Workspace(spark, settings.output_dir)
     loaded, rejected = delivery.record_counts()
     if not loaded + rejected:
@@ -59,16 +50,27 @@ def validate_loan_files(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def split_dataset(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, target: str = TARGET, save: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    target: str = TARGET,
+    save: bool = True,
+    input_path: str | None = None,
+    read_options: Mapping | None = None,
 ) -> DataFrame:
-    """Assign the labelled applications to stratified train and test sets, and save both as CSV."""
-    split = inputs.approval_split(inputs.applications(spark, data_dir), settings, target)
+    """Assign the labelled applications to stratified train and test sets, and save both as CSV.
+
+    Test size and seed come from the settings. ``input_path`` names CSV or JSON files to split instead.
+    """
+    loans = inputs.applications_or_files(spark, data_dir, input_path, read_options)
+    split = inputs.approval_split(loans, settings, target)
     workspace = Workspace(spark, settings.output_dir)
     if save:
         sides = {"train": split.train, "test": split.test}
         map_concurrently(spark, lambda name: save_csv(sides[name], workspace.path(f"processed/{name}")), sides)
     workspace.report("split_dataset", train=split.n_train, test=split.n_test, unlabelled=split.n_unlabelled)
-    return split.rows.select(inputs.KEY, target, "split")
+    return split.rows.select(KEY, target, "split")
 
 
 def save_dataset_csv(
@@ -80,7 +82,7 @@ def save_dataset_csv(
     encoding: str = "UTF-8",
 ) -> DataFrame:
     """Export the applications as the CSV dataset ``processed/<name>``, and return what the files hold."""
-    loans = inputs.applications(spark, data_dir, [inputs.KEY, *LOAN_COLUMNS])
+    loans = inputs.applications(spark, data_dir, [KEY, *LOAN_COLUMNS])
     path = Workspace(spark, settings.output_dir).path(f"processed/{name}")
     save_csv(loans, path, encoding=encoding)
     return read_saved_csv(spark, path, loans.schema, encoding=encoding)

@@ -4,15 +4,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendscope import storage
 from lendscope.functions.histograms import ks_drift_band
 from lendscope.functions.periods import before, since, start_of
 from lendscope.operators import drift
-from lendscope.operators.features import NUMERIC_FEATURES, add_features
+from lendscope.operators.features import NUMERIC_FEATURES, ScoreStatistics, add_features
 from lendscope.operators.scores import latest_scores
 from lendscope.operators.sketches import approximate_ks
 from lendscope.plans import inputs
-from lendscope.schema import NUMERIC_INPUTS, TARGET, TEXT_INPUTS
+from lendscope.schema import INPUTS, KEY, NUMERIC_INPUTS, TARGET, TEXT_INPUTS
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.tables import read_table
 from lendscope.sources.workspace import Workspace
@@ -64,7 +66,8 @@ def psi_bin_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def feature_drift_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raise alerts for the engineered features whose PSI or KS statistic is above its threshold."""
-    sides = inputs.periods(add_features(inputs.applications(spark, data_dir)), settings)
+    loans = inputs.applications(spark, data_dir)
+    sides = inputs.periods(add_features(storage.spread(loans, KEY), ScoreStatistics.fit(loans)), settings)
     report = _alerts(drift.drift_report(*sides, NUMERIC_FEATURES, bins=settings.bins), settings)
     return report.select("feature", "psi", "ks", "psi_alert", "ks_alert", ks_drift_band("ks").alias("ks_band"))
 
@@ -88,6 +91,20 @@ def monthly_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return report.select("month_start", "feature", "n_actual", "psi", "ks", "ks_previous")
 
 
+def missing_value_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, min_change: float = 0.01, min_z: float = 3.0
+) -> DataFrame:
+    """Find the months in which an input was missing more or less often than in the training period.
+
+    An ``alert`` needs a change of share above ``min_change`` that is also above ``min_z`` standard errors,
+    so that neither a thin month nor a trifling difference in a huge one raises it.
+    """
+    loans = inputs.applications(spark, data_dir)
+    report = drift.missing_by_month(loans, INPUTS, "application_ts", settings.production_start)
+    is_large = F.expr("abs(missing_share - expected_share)") > min_change
+    return report.withColumn("alert", is_large & (F.abs("z") > min_z))
+
+
 def branch_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set each branch's production applications against its own from the training period."""
     sides = _sides(spark, data_dir, settings)

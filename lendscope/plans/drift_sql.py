@@ -178,3 +178,25 @@ SELECT feature, count(*) AS n_categories, count(*) FILTER (e = 0) AS n_new, coun
        sum({_PSI_TERM}) AS psi, {_HELLINGER} AS hellinger, psi > 0.25 AS psi_alert
 FROM shares WHERE p IS NOT NULL AND q IS NOT NULL GROUP BY feature
 """
+
+MONTHLY_MISSING_SHARES = f"""
+WITH cells AS (
+    SELECT application_ts, feature, isfinite(value) IS NOT TRUE AS missing
+    FROM ({one_row_per_cell("loan_applications", NUMERIC_INPUTS, "application_ts")})
+    UNION ALL SELECT application_ts, feature, value IS NULL
+    FROM ({one_row_per_cell("loan_applications", TEXT_INPUTS, "application_ts", "VARCHAR")})
+),
+training AS (
+    SELECT feature, count(*) AS m, count(*) FILTER (missing) AS m_missing
+    FROM cells WHERE {IN_TRAINING_PERIOD} GROUP BY ALL
+),
+months AS (
+    SELECT date_trunc('month', application_ts)::DATE AS month_start, feature,
+           count(*) AS n, count(*) FILTER (missing) AS n_missing
+    FROM cells WHERE NOT {IN_TRAINING_PERIOD} GROUP BY ALL
+)
+SELECT month_start, feature, n, n_missing, n_missing / n AS missing_share, m_missing / m AS expected_share,
+       (missing_share - expected_share) / nullif(sqrt(pooled * (1 - pooled) * (n + m) / n / m), 0) AS z,
+       abs(missing_share - expected_share) > 0.01 AND abs(z) > 3 AS alert
+FROM (SELECT *, (n_missing + m_missing) / (n + m) AS pooled FROM months JOIN training USING (feature))
+"""

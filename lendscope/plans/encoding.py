@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope.operators.binning import EvidenceWeights, QuantileBins
 from lendscope.operators.vocabulary import Vocabularies
 from lendscope.plans import inputs
-from lendscope.schema import INPUTS, NUMERIC_INPUTS, TARGET, TEXT_INPUTS
+from lendscope.schema import INPUTS, KEY, NUMERIC_INPUTS, TARGET, TEXT_INPUTS
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.workspace import Workspace
 
@@ -15,7 +15,7 @@ def quantile_binning(spark: SparkSession, data_dir: str, settings: Settings = DE
     loans = inputs.applications(spark, data_dir)
     bins = QuantileBins.fit(inputs.training_rows(loans, settings), NUMERIC_INPUTS, settings.bins)
     bins.save(spark, Workspace(spark, settings.output_dir).path("fitted/quantile_bins.json"))
-    return bins.transform(loans).select(inputs.KEY, *(f"{name}_bin" for name in NUMERIC_INPUTS))
+    return bins.transform(loans).select(KEY, *(f"{name}_bin" for name in NUMERIC_INPUTS))
 
 
 def woe_binning(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -34,7 +34,7 @@ def woe_encoding(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Express every application's inputs as the weights of evidence learned in the training period."""
     loans = inputs.applications(spark, data_dir)
     encoded = _fit_weights(loans, settings).transform(loans)
-    return encoded.select(inputs.KEY, *(f"{name}_woe" for name in INPUTS))
+    return encoded.select(KEY, *(f"{name}_woe" for name in INPUTS))
 
 
 def category_encoding(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,7 +42,7 @@ def category_encoding(spark: SparkSession, data_dir: str, settings: Settings = D
     loans = inputs.applications(spark, data_dir)
     vocabularies = Vocabularies.fit(inputs.training_rows(loans, settings), TEXT_INPUTS)
     vocabularies.save(Workspace(spark, settings.output_dir).path("fitted/vocabularies"))
-    return vocabularies.transform(loans.select(inputs.KEY, *TEXT_INPUTS)).drop(*TEXT_INPUTS)
+    return vocabularies.transform(loans.select(KEY, *TEXT_INPUTS)).drop(*TEXT_INPUTS)
 
 
 def _fit_weights(loans: DataFrame, settings: Settings) -> EvidenceWeights:

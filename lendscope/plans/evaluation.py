@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from lendscope import storage
 from lendscope.functions import confusion
 from lendscope.functions.categories import BANDS
-from lendscope.functions.periods import start_of
+from lendscope.functions.periods import before, start_of
 from lendscope.operators import accuracy, contests, lift, ranking
 from lendscope.operators.scores import is_valid_score, known_outcomes, latest_scores
 from lendscope.operators.sketches import approximate_ranking
 from lendscope.plans import inputs
-from lendscope.plans.inputs import BY_MODEL, KEY
+from lendscope.plans.inputs import BY_MODEL
+from lendscope.schema import KEY
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.registry import lineup
 from lendscope.sources.tables import read_table
@@ -99,6 +100,25 @@ def reliability_curve(spark: SparkSession, data_dir: str, settings: Settings = D
     return accuracy.reliability_bins(inputs.cases(spark, data_dir), BY_MODEL)
 
 
+def calibration_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    grade_edges: Sequence[float] = (0.01, 0.02, 0.05, 0.1, 0.2, 0.4),
+    confidence: float = 0.99,
+) -> DataFrame:
+    """Test in each rating grade whether a model's probabilities account for the defaults that occurred."""
+    return accuracy.backtest_grades(inputs.cases(spark, data_dir), BY_MODEL, grade_edges, confidence)
+
+
+def auc_confidence(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, confidence: float = 0.95
+) -> DataFrame:
+    """Give each model's AUC with a confidence interval, which shows how much a lead is worth."""
+    return ranking.auc_interval(inputs.cases(spark, data_dir), BY_MODEL, confidence)
+
+
 def roc_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each model's whole ROC curve, one point per distinct score."""
     return ranking.roc_points(inputs.cases(spark, data_dir), BY_MODEL)
@@ -131,6 +151,13 @@ def best_thresholds(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return ranking.optimal_thresholds(inputs.cases(spark, data_dir), BY_MODEL)
 
 
+def threshold_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check how the thresholds that were best before production have done on the loans scored since."""
+    is_earlier = before("scored_ts", settings.production_start).alias("is_earlier")
+    cases = storage.materialize(inputs.cases(spark, data_dir).select("model_id", KEY, "score", "label", is_earlier))
+    return ranking.backtest_thresholds(cases.where("is_earlier"), cases.where("NOT is_earlier"), BY_MODEL)
+
+
 def cost_optimal_threshold(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,9 @@ BRIER = "avg(pow(score - defaulted, 2))"
 _MCC = "(tp * tn - fp * fn) / nullif(sqrt((tp + fp)::HUGEINT * (tp + fn) * (tn + fp) * (tn + fn)), 0)"
 _SCORE_BIN = "len(list_filter(range(10), lambda i: i / 10 <= score))::INT"
 _SIZES = "count(*) AS n, count(*) FILTER (defaulted = 1) AS positives"
+_SCORED_EARLIER = "scored_ts < TIMESTAMP '2025-01-01'"
+_CRITERIA = f"""2 * tp / nullif(2 * tp + fp + fn, 0) AS f1, {_MCC} AS mcc,
+    tp / nullif(tp + fn, 0) - fp / nullif(fp + tn, 0) AS youden, abs(youden) AS ks"""
 
 
 def cells_at(threshold: str) -> str:
@@ -18,14 +21,25 @@ def cells_at(threshold: str) -> str:
     count(*) FILTER (score < {threshold} AND defaulted = 0) AS tn"""
 
 
-_LADDER = f"""{CASES},
-ladder AS (
+def _ladder_of(cases: str) -> str:
+    return f"""
     SELECT DISTINCT model_id, score AS threshold,
            count(*) FILTER (defaulted = 1) OVER down AS tp, count(*) FILTER (defaulted = 0) OVER down AS fp,
            count(*) FILTER (defaulted = 1) OVER whole - tp AS fn,
            count(*) FILTER (defaulted = 0) OVER whole - fp AS tn
-    FROM cases WINDOW whole AS (PARTITION BY model_id), down AS (PARTITION BY model_id ORDER BY score DESC)
-)"""
+    FROM {cases} WINDOW whole AS (PARTITION BY model_id), down AS (PARTITION BY model_id ORDER BY score DESC)"""
+
+
+def _optimal_thresholds(cases: str) -> str:
+    return f"""
+    WITH valued AS (SELECT *, {_CRITERIA} FROM ({_ladder_of(cases)}) WHERE tp + fn > 0 AND fp + tn > 0)
+    SELECT model_id, feature AS criterion, threshold, value AS best_value, tp, fp, fn, tn
+    FROM ({one_row_per_cell("valued", ["f1", "mcc", "youden", "ks"], "model_id, threshold, tp, fp, fn, tn")})
+    WHERE value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY model_id, feature ORDER BY round(value, 13) DESC, threshold DESC) = 1"""
+
+
+_LADDER = f"{CASES}, ladder AS ({_ladder_of('cases')})"
 
 _RANKED = f"""{CASES},
 ranked AS (
@@ -156,18 +170,7 @@ FROM ladder WHERE tp + fn > 0 AND fp + tn > 0
 QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY ks DESC, threshold DESC) = 1
 """
 
-OPTIMAL_THRESHOLDS = f"""
-WITH {_LADDER},
-valued AS (
-    SELECT *, 2 * tp / (2 * tp + fp + fn) AS f1, {_MCC} AS mcc, tp / (tp + fn) - fp / (fp + tn) AS youden,
-           abs(youden) AS ks
-    FROM ladder WHERE tp + fn > 0 AND fp + tn > 0
-)
-SELECT model_id, feature AS criterion, threshold, value AS best_value, tp, fp, fn, tn
-FROM ({one_row_per_cell("valued", ["f1", "mcc", "youden", "ks"], "model_id, threshold, tp, fp, fn, tn")})
-WHERE value IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY model_id, feature ORDER BY round(value, 13) DESC, threshold DESC) = 1
-"""
+OPTIMAL_THRESHOLDS = f"WITH {CASES} SELECT * FROM ({_optimal_thresholds('cases')})"
 
 CHEAPEST_THRESHOLDS = f"""
 WITH {_LADDER},
@@ -247,3 +250,52 @@ LEFT JOIN (
     SELECT model_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, auc AS previous_auc FROM areas
 ) USING (model_id, month_start)
 """
+
+GRADE_TESTS = f"""
+WITH {CASES},
+grades AS (
+    SELECT model_id, 1 + len(list_filter([1, 2, 5, 10, 20, 40], lambda percent: percent / 100 <= score))::INT AS grade,
+           count(*) AS n, sum(score) AS predicted, count(*) FILTER (defaulted = 1) AS observed,
+           sum(score * (1 - score)) AS variance
+    FROM cases GROUP BY ALL
+)
+SELECT * EXCLUDE (variance), (observed - predicted) / sqrt(nullif(variance, 0)) AS z,
+       CASE WHEN abs(observed - predicted) <= 2.5758293035489 * sqrt(variance) THEN 'consistent'
+            WHEN observed > predicted THEN 'risk_understated' ELSE 'risk_overstated' END AS verdict
+FROM grades
+"""
+
+AUC_INTERVALS = f"""
+WITH {CASES},
+placed AS (
+    SELECT model_id, defaulted,
+           (rank() OVER everyone + count(*) OVER everyone - rank() OVER own_class - count(*) OVER own_class) / 2
+           / nullif(count(*) OVER (PARTITION BY model_id) - count(*) OVER (PARTITION BY model_id, defaulted), 0)
+           AS outranked
+    FROM cases
+    WINDOW everyone AS (PARTITION BY model_id ORDER BY score),
+           own_class AS (PARTITION BY model_id, defaulted ORDER BY score)
+)
+SELECT model_id, {_SIZES}, avg(outranked) FILTER (defaulted = 1) AS auc,
+       sqrt(var_samp(outranked) FILTER (defaulted = 1) / positives
+            + var_samp(outranked) FILTER (defaulted = 0) / (n - positives)) AS standard_error,
+       greatest(auc - 1.959963984540054 * standard_error, 0) AS low,
+       least(auc + 1.959963984540054 * standard_error, 1) AS high
+FROM placed GROUP BY model_id HAVING positives > 1 AND n - positives > 1
+"""
+
+TUNED_THRESHOLDS_LATER = f"""
+WITH {CASES},
+tuned AS (
+    SELECT model_id, criterion, threshold, best_value AS tuned_value
+    FROM ({_optimal_thresholds(f"(FROM cases WHERE {_SCORED_EARLIER})")})
+),
+applied AS (
+    SELECT tuned.*, {cells_at("threshold")}
+    FROM tuned JOIN cases USING (model_id) WHERE NOT {_SCORED_EARLIER} GROUP BY ALL
+)
+SELECT model_id, criterion, threshold, tuned_value,
+       CASE criterion WHEN 'f1' THEN f1 WHEN 'mcc' THEN mcc WHEN 'youden' THEN youden ELSE ks END AS later_value,
+       tp, fp, fn, tn
+FROM (SELECT *, {_CRITERIA} FROM applied)
+"""

@@ -1,27 +1,47 @@
 """Jobs that build the loan features: for training, from raw files, for production, and in a store."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators.feature_store import FeatureStore
 from lendscope.operators.features import ScoreStatistics, add_features
 from lendscope.plans import inputs
-from lendscope.schema import LOAN_COLUMNS
+from lendscope.schema import KEY, LOAN_COLUMNS
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.tables import read_table
 from lendscope.sources.workspace import Workspace
 
 
-def build_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the 21 engineered features to every application and clean the result."""
-    return add_features(inputs.applications(spark, data_dir, [inputs.KEY, *LOAN_COLUMNS]))
+def build_features(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    input_path: str | None = None,
+    read_options: Mapping | None = None,
+) -> DataFrame:
+    """Add the 21 engineered features to every application and clean the result.
 
+    ``input_path`` names CSV or JSON files to take instead of the table of applications.
+    """
+    return add_features(inputs.applications_or_files(spark, data_dir, input_path, read_options, [KEY, *LOAN_COLUMNS]))
 
-def build_features_from_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Go from delivered CSV files to the saved dataset ``processed/features``.
+
+def build_features_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    csv_path: str | None = None,
+    sep: str | None = None,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Go from delivered CSV files, or those at ``csv_path``, to the saved dataset ``processed/features``.
 
     Files that lack an input column and lines that cannot be read go to the quarantine instead.
     """
-    delivery = inputs.delivery(spark, data_dir)
+    delivery = inputs.delivery(spark, data_dir, csv_path, sep, encoding)
     workspace = Workspace(spark, settings.output_dir)
     loans = delivery.loans(complete_files_only=True)
     saved = workspace.save_all(
@@ -39,7 +59,7 @@ def inference_features(spark: SparkSession, data_dir: str, settings: Settings =
     training, production = inputs.periods(inputs.applications(spark, data_dir), settings)
     path = Workspace(spark, settings.output_dir).path("fitted/score_statistics.json")
     ScoreStatistics.fit(training).save(spark, path)
-    return add_features(production.select(inputs.KEY, *LOAN_COLUMNS), ScoreStatistics.load(spark, path))
+    return add_features(production.select(KEY, *LOAN_COLUMNS), ScoreStatistics.load(spark, path))
 
 
 def feature_store_upsert(
@@ -47,7 +67,7 @@ def feature_store_upsert(
 ) -> DataFrame:
     """Create the feature store if need be, merge the amendments into it, and return its current rows."""
     folder = Workspace(spark, settings.output_dir).path("feature_store")
-    store = FeatureStore.create(inputs.applications(spark, data_dir, [inputs.KEY, *LOAN_COLUMNS]), folder)
+    store = FeatureStore.create(inputs.applications(spark, data_dir, [KEY, *LOAN_COLUMNS]), folder)
     store.merge(read_table(spark, data_dir, "application_amendments"))
     if compact:
         store.compact()

@@ -1,24 +1,25 @@
 """The views of the input tables that several jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.functions.periods import before, since
+from lendscope.models import StoredModel
 from lendscope.operators.ranking import count_scores
 from lendscope.operators.scores import known_outcomes, latest_scores, scored_cases
 from lendscope.operators.scoring import model_inputs
 from lendscope.operators.split import Split, stratified_split
-from lendscope.schema import INPUTS, TARGET
+from lendscope.schema import INPUTS, KEY, TARGET
 from lendscope.settings import Settings
-from lendscope.sources.deliveries import Delivery
+from lendscope.sources.deliveries import Delivery, delivery_from_files
+from lendscope.sources.loan_files import read_loans
 from lendscope.sources.registry import Lineup, lineup
-from lendscope.sources.stored_models import StoredModel, load_stored_models
+from lendscope.sources.stored_models import load_stored_models
 from lendscope.sources.tables import read_table
 
-KEY = "application_id"
 BY_MODEL = ("model_id",)
 
 
@@ -27,6 +28,17 @@ def applications(spark: SparkSession, data_dir: str, columns: Sequence[str] | No
     return read_table(spark, data_dir, "loan_applications", columns)
 
 
+def applications_or_files(
+    spark: SparkSession,
+    data_dir: str,
+    input_path: str | None,
+    read_options: Mapping | None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """The ``columns`` of the applications or, given a path, all that the CSV or JSON files there hold."""
+    return read_loans(spark, input_path, **read_options or {}) if input_path else applications(spark, data_dir, columns)
+
+
 def periods(loans: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The applications of the training period, and those of production."""
     start = settings.production_start
@@ -49,9 +61,20 @@ def approval_split(loans: DataFrame, settings: Settings, target: str = TARGET) -
     return stratified_split(loans, target, [KEY], test_size=settings.test_size, seed=settings.seed, classes=classes)
 
 
-def delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    """The CSV files that branches have announced, with their text."""
-    return Delivery(read_table(spark, data_dir, "loan_files"), read_table(spark, data_dir, "loan_file_lines"))
+def delivery(
+    spark: SparkSession,
+    data_dir: str,
+    csv_path: str | None = None,
+    sep: str | None = None,
+    encoding: str = "UTF-8",
+    types: Mapping[str, str] | None = None,
+) -> Delivery:
+    """The CSV files that branches have announced, with their text, or else the files at ``csv_path``."""
+    if csv_path:
+        return delivery_from_files(spark, csv_path, sep=sep or ",", encoding=encoding, types=types)
+    files = read_table(spark, data_dir, "loan_files")
+    files = files.withColumn("sep", F.lit(sep)) if sep else files
+    return Delivery(files, read_table(spark, data_dir, "loan_file_lines"), types)
 
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,21 +109,21 @@ def scores_of(spark: SparkSession, data_dir: str, model_id: int | None) -> DataF
     return read_table(spark, data_dir, "model_scores").where(F.col("model_id") == model_id)
 
 
-def stored_models(spark: SparkSession, data_dir: str) -> list[StoredModel]:
+def stored_models(spark: SparkSession, data_dir: str, settings: Settings) -> list[StoredModel]:
     """The models whose terms or trees the registry tables hold."""
-    names = ("model_versions", "model_terms", "model_nodes")
-    return load_stored_models(*(read_table(spark, data_dir, name) for name in names))
+    return load_stored_models(spark, settings.models_dir or data_dir)
 
 
-def stored_model(spark: SparkSession, data_dir: str, model_id: int | None = None) -> StoredModel | None:
+def stored_model(spark: SparkSession, data_dir: str, settings: Settings, model_id: int | None) -> StoredModel | None:
     """The stored model with the given id, which has to exist; or else the newest one, if there is any."""
-    models = {model.model_id: model for model in stored_models(spark, data_dir)}
+    models = {model.model_id: model for model in stored_models(spark, data_dir, settings)}
     if model_id is not None and model_id not in models:
         raise LookupError(f"model {model_id} is not stored")
     return models.get(max(models, default=None) if model_id is None else model_id)
 
 
-def inputs_for(spark: SparkSession, data_dir: str, models: Sequence[StoredModel]) -> DataFrame:
-    """Every application's id with the features that the models use, spread over the cores."""
-    loans = storage.spread(applications(spark, data_dir, [KEY, *INPUTS]), KEY)
-    return model_inputs(loans, models, [KEY])
+def inputs_for(
+    spark: SparkSession, data_dir: str, models: Sequence[StoredModel], keep: Sequence[str] = (KEY,)
+) -> DataFrame:
+    """The ``keep`` columns of every application with the features that the models use, spread over the cores."""
+    return model_inputs(storage.spread(applications(spark, data_dir, [*keep, *INPUTS]), *keep), models, keep)

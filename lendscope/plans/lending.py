@@ -11,7 +11,7 @@ from lendscope.operators.exposure import roll_up_losses, value_exposures
 from lendscope.operators.ordering import top_rows
 from lendscope.operators.scores import latest_scores
 from lendscope.plans import inputs
-from lendscope.plans.inputs import KEY
+from lendscope.schema import KEY
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.tables import read_table
 

@@ -1,5 +1,7 @@
 """Jobs that describe the applications and find gaps in their data."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators import profile
@@ -7,6 +9,7 @@ from lendscope.operators.sketches import approximate_percentiles
 from lendscope.plans import inputs
 from lendscope.schema import LOAN_COLUMNS, NUMERIC_INPUTS, TARGET
 from lendscope.settings import DEFAULTS, Settings
+from lendscope.sources.loan_files import read_loans
 from lendscope.sources.tables import read_table
 from lendscope.sources.workspace import Workspace
 
@@ -18,14 +21,18 @@ def profile_dataset(
     *,
     table: str = "loan_applications",
     examples: int = 5,
+    input_path: str | None = None,
+    read_options: Mapping | None = None,
 ) -> DataFrame:
-    """Describe each column of a table; examples are met in the order of its first column.
+    """Describe each column of a table, or of the CSV or JSON files at ``input_path``.
 
-    The names of the numeric, categorical and temporal columns go into the job's report.
+    Examples are met in the order of the first column. The names of the numeric, categorical and temporal
+    columns go into the job's report.
     """
-    frame = read_table(spark, data_dir, table)
+    frame = read_loans(spark, input_path, **read_options or {}) if input_path else read_table(spark, data_dir, table)
     summary = profile.summarize(frame, frame.columns[0], examples=examples)
-    Workspace(spark, settings.output_dir).report("profile_dataset", table=table, **profile.column_kinds(frame))
+    kinds = profile.column_kinds(frame)
+    Workspace(spark, settings.output_dir).report("profile_dataset", table=input_path or table, **kinds)
     return summary
 
 
@@ -47,10 +54,16 @@ def quantile_edges_approx(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def target_distribution(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, target: str = TARGET
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    target: str = TARGET,
+    input_path: str | None = None,
+    read_options: Mapping | None = None,
 ) -> DataFrame:
-    """Show how balanced the target's classes are, in rows and percent."""
-    return profile.class_distribution(inputs.applications(spark, data_dir), target)
+    """Show how balanced the target's classes are, among the applications or in the files at ``input_path``."""
+    return profile.class_distribution(inputs.applications_or_files(spark, data_dir, input_path, read_options), target)
 
 
 def approval_rate_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from dataclasses import asdict, dataclass
 from datetime import date
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.concurrency import map_concurrently
-from lendscope.functions.periods import before, shift_months, since, start_of
+from lendscope.concurrency import run_concurrently
+from lendscope.functions.periods import MAX_MONTHS, before, shift_months, since, start_of
 from lendscope.operators import drift
 from lendscope.operators.preparation import AllFeatures
 from lendscope.operators.training import Classifier, TrainingSet, class_sizes, held_out_metrics
@@ -36,7 +35,8 @@ def retrain_on_drift(
     """
     loans = inputs.applications(spark, data_dir)
     workspace = Workspace(spark, settings.output_dir)
-    windows = _Windows(loans, workspace.registry(), settings.backends[backend] if backend else Backend("logistic"), settings)
+    learner = settings.backends[backend] if backend else Backend("logistic")
+    windows = _Windows(loans, workspace.registry(), learner, settings)
     journal = BatchTable(spark, workspace.path("retraining"), f"{_JOURNAL}, n_rows bigint")
 
     sizes = _quarter_sizes(loans, settings.production_start)
@@ -48,14 +48,11 @@ def retrain_on_drift(
 
     for quarter in sorted(quarter for quarter in sizes if quarter >= resume_at):
         n_rows, n_labelled = sizes[quarter]
-        production = _months(loans, quarter, 3).where(since("application_ts", settings.production_start))
-        max_psi, auc = windows.starting(start).judge(production)
-        retrained = max_psi is not None and max_psi > settings.psi_threshold
+        max_psi, retrained, auc = windows.review(quarter, start)
         entry = (quarter, start, max_psi, retrained, n_labelled, auc, n_rows)
+        journal.write(quarter.toordinal(), storage.local_frame(spark, [entry], journal.schema))
         if retrained:
             start = _window_ending_with(quarter)
-            windows.starting(start)
-        journal.write(quarter.toordinal(), storage.local_frame(spark, [entry], journal.schema))
     return journal.log().drop("n_rows")
 
 
@@ -66,16 +63,11 @@ class _Version:
     baseline: DataFrame
     model: Classifier | None
 
-    def judge(self, loans: DataFrame) -> tuple[float | None, float | None]:
-        """The largest PSI of the loans' numeric inputs, and the model's AUC on the labelled ones."""
-
-        def largest_psi() -> float | None:
-            return drift.psi_against_baseline(loans, self.baseline, NUMERIC_INPUTS).agg(F.max("psi")).first()[0]
-
-        def auc() -> float | None:
-            return self.model and held_out_metrics(self.model.predict(loans, [TARGET]), TARGET)["auc"]
+    def largest_psi(self, loans: DataFrame) -> float | None:
+        return drift.psi_against_baseline(loans, self.baseline, NUMERIC_INPUTS).agg(F.max("psi")).first()[0]
 
-        return tuple(map_concurrently(loans.sparkSession, call, [largest_psi, auc]))
+    def auc(self, loans: DataFrame) -> float | None:
+        return self.model and held_out_metrics(self.model.predict(loans, [TARGET]), TARGET)["auc"]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         storage.write_table(self.baseline, f"{folder}/drift_baseline")
@@ -93,7 +85,22 @@ class _Windows:
         self.loans, self.registry, self.backend, self.settings = loans, registry, backend, settings
         self._known: dict[date, _Version] = {}
 
-    def starting(self, start: date) -> _Version:
+    def review(self, quarter: date, start: date) -> tuple[float | None, bool, float | None]:
+        """Under the window from ``start``: the quarter's largest PSI, whether that led to retraining, and its AUC."""
+        version = self._starting(start)
+        loans = _months(self.loans, quarter, 3).where(since("application_ts", self.settings.production_start))
+
+        def follow_drift() -> tuple[float | None, bool]:
+            psi = version.largest_psi(loans)
+            drifted = psi is not None and psi > self.settings.psi_threshold
+            if drifted:
+                self._starting(_window_ending_with(quarter))
+            return psi, drifted
+
+        (psi, retrained), auc = run_concurrently(loans.sparkSession, follow_drift, lambda: version.auc(loans))
+        return psi, retrained, auc
+
+    def _starting(self, start: date) -> _Version:
         if start not in self._known:
             name = f"approval_from_{start}"
             model_id = self.registry.find(name)
@@ -113,9 +120,10 @@ class _Windows:
             rows = inputs.labelled(window)
             if not all(class_sizes(rows, TARGET)):
                 return None
-            return Classifier.fit(TrainingSet.build(rows, TARGET, AllFeatures.fit(rows)), self.backend, self.settings.seed)
+            training = TrainingSet.build(rows, TARGET, AllFeatures.fit(rows).suited_to(self.backend))
+            return Classifier.fit(training, self.backend, self.settings.seed)
 
-        version = _Version(*map_concurrently(window.sparkSession, call, [baseline, model]))
+        version = _Version(*run_concurrently(window.sparkSession, baseline, model))
         if version.model:
             record = {"parameters": asdict(self.backend), "window_start": start}
             self.registry.register(version, name, self.backend.kind, CANDIDATE, record)
@@ -123,10 +131,10 @@ class _Windows:
 
 
 def _quarter_sizes(loans: DataFrame, start: date) -> dict[date, tuple[int, int]]:
-    """All and labelled applications per production quarter; the calendar bounds their number."""
+    """All and labelled applications per production quarter."""
     quarters = loans.where(since("application_ts", start)).groupBy(start_of("quarter", "application_ts"))
     counted = quarters.agg(F.count("*"), F.count_if(F.col(TARGET).isin(0, 1)))
-    return {quarter: (rows, labelled) for quarter, rows, labelled in counted.collect()}
+    return {quarter: (n, labelled) for quarter, n, labelled in storage.collect_bounded(counted, MAX_MONTHS, "quarters")}
 
 
 def _window_ending_with(quarter: date) -> date:

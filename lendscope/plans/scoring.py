@@ -5,13 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope import storage
 from lendscope.functions.categories import decision
+from lendscope.functions.periods import before
+from lendscope.models import StoredModel
 from lendscope.operators import explanations, scoring, shapley
 from lendscope.operators.surrogates import explain_locally
 from lendscope.plans import inputs
-from lendscope.plans.inputs import KEY
+from lendscope.schema import INPUTS, KEY
 from lendscope.settings import DEFAULTS, Settings
-from lendscope.sources.stored_models import StoredModel
 from lendscope.sources.workspace import Workspace
 
 DEFAULT_GRIDS = {
@@ -21,24 +23,35 @@ DEFAULT_GRIDS = {
 }
 
 
-def score_applications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score and decide every application with every stored model, into the table ``processed/scores``."""
-    models = inputs.stored_models(spark, data_dir)
-    scored = scoring.score(inputs.inputs_for(spark, data_dir, models), models, [KEY])
+def score_applications(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    input_path: str | None = None,
+    read_options: Mapping | None = None,
+) -> DataFrame:
+    """Score and decide every application with every stored model, into the table ``processed/scores``.
+
+    The applications in the CSV or JSON files at an ``input_path`` go into ``processed/input_scores``.
+    """
+    models = inputs.stored_models(spark, data_dir, settings)
+    loans = inputs.applications_or_files(spark, data_dir, input_path, read_options, [KEY, *INPUTS])
+    scored = scoring.score(scoring.model_inputs(storage.spread(loans, KEY), models, [KEY]), models, [KEY])
     verdict = decision("probability", settings.refusal_threshold).alias("decision")
-    decided = scored.select("model_id", KEY, "probability", verdict)
-    return Workspace(spark, settings.output_dir).save("processed/scores", decided)
+    name = "processed/input_scores" if input_path else "processed/scores"
+    return Workspace(spark, settings.output_dir).save(name, scored.select("model_id", KEY, "probability", verdict))
 
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow log loss and AUC of each stored tree model as its trees are added, on the settled loans."""
-    models = [model for model in inputs.stored_models(spark, data_dir) if model.trees]
+    models = [model for model in inputs.stored_models(spark, data_dir, settings) if model.trees]
     return scoring.learning_curve(_settled_loans(spark, data_dir, models), models)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how much AUC each stored model loses when one feature is shuffled among the settled loans."""
-    models = inputs.stored_models(spark, data_dir)
+    models = inputs.stored_models(spark, data_dir, settings)
     return scoring.permutation_losses(_settled_loans(spark, data_dir, models), models, KEY, settings.seed)
 
 
@@ -50,7 +63,7 @@ def partial_dependence(
     grids: Mapping[str, Sequence[float]] | None = None,
 ) -> DataFrame:
     """Give each stored model's mean probability when one feature is set to a grid value for everyone."""
-    models = inputs.stored_models(spark, data_dir)
+    models = inputs.stored_models(spark, data_dir, settings)
     scored = scoring.score_on_grid(inputs.inputs_for(spark, data_dir, models), models, grids or DEFAULT_GRIDS, [])
     return scored.groupBy("model_id", "feature", "grid_value").agg(
         F.count("*").alias("n"), F.avg("probability").alias("mean_probability")
@@ -67,36 +80,44 @@ def ice_curves(
     grid: Sequence[float] | None = None,
 ) -> DataFrame:
     """Give each application's probability along a grid of one feature, by default for the newest model."""
-    model, rows = _model_and_rows(spark, data_dir, model_id)
+    model, rows = _model_and_rows(spark, data_dir, settings, model_id)
     scored = scoring.score_on_grid(rows, [model], {feature: grid or DEFAULT_GRIDS.get(feature, ())}, [KEY])
     return scored.select(KEY, "grid_value", "probability")
 
 
 def shap_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split each stored model's margin for every application into exact Shapley contributions."""
-    return _contributions(spark, data_dir).select(
+    return _contributions(spark, data_dir, settings).select(
         "model_id", KEY, "feature", "feature_value", "contribution", "base_value"
     )
 
 
 def shap_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank each stored model's features by mean absolute contribution, and say which way they push."""
-    return explanations.global_importance(_contributions(spark, data_dir))
+    return explanations.global_importance(_contributions(spark, data_dir, settings))
 
 
 def shap_dependence(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, bins: int = 20
 ) -> DataFrame:
     """Follow each feature's contribution from its low to its high values, which shows steps and bends."""
-    return explanations.dependence_bins(_contributions(spark, data_dir), bins)
+    return explanations.dependence_bins(_contributions(spark, data_dir, settings), bins)
 
 
 def shap_interactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how strongly each two features act together in the stored tree models."""
-    models = inputs.stored_models(spark, data_dir)
+    models = inputs.stored_models(spark, data_dir, settings)
     return explanations.interaction_strength(shapley.interactions(inputs.inputs_for(spark, data_dir, models), models))
 
 
+def shap_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Trace the change of each stored model's mean margin, from training to production, to its features."""
+    models = inputs.stored_models(spark, data_dir, settings)
+    rows = inputs.inputs_for(spark, data_dir, models, [KEY, "application_ts"])
+    contributions = shapley.contributions(rows, models, ["application_ts"])
+    return explanations.contribution_shifts(contributions, before("application_ts", settings.production_start))
+
+
 def refusal_reasons(
     spark: SparkSession,
     data_dir: str,
@@ -106,7 +127,7 @@ def refusal_reasons(
     reasons: int = 3,
 ) -> DataFrame:
     """Name the features that counted most against each applicant whom the newest stored model refuses."""
-    model, rows = _model_and_rows(spark, data_dir, model_id)
+    model, rows = _model_and_rows(spark, data_dir, settings, model_id)
     return explanations.reasons_for_refusal(rows, model, KEY, settings.refusal_threshold, reasons)
 
 
@@ -120,19 +141,21 @@ def lime_explanations(
     radius: float = 0.5,
 ) -> DataFrame:
     """Explain the newest stored model's prediction for each application by a linear fit around it."""
-    model, rows = _model_and_rows(spark, data_dir, model_id)
+    model, rows = _model_and_rows(spark, data_dir, settings, model_id)
     return explain_locally(rows, model, KEY, neighbours=neighbours, radius=radius, seed=settings.seed)
 
 
-def _model_and_rows(spark: SparkSession, data_dir: str, model_id: int | None) -> tuple[StoredModel, DataFrame]:
+def _model_and_rows(
+    spark: SparkSession, data_dir: str, settings: Settings, model_id: int | None
+) -> tuple[StoredModel, DataFrame]:
     """The model to explain and its inputs. While no model is stored, there are no rows to explain."""
-    stored = inputs.stored_model(spark, data_dir, model_id)
+    stored = inputs.stored_model(spark, data_dir, settings, model_id)
     model = stored or StoredModel(0, 0.0, (), {})
     return model, inputs.inputs_for(spark, data_dir, [model]).where(F.lit(stored is not None))
 
 
-def _contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = inputs.stored_models(spark, data_dir)
+def _contributions(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    models = inputs.stored_models(spark, data_dir, settings)
     return shapley.contributions(inputs.inputs_for(spark, data_dir, models), models, [KEY])
 
 

@@ -3,19 +3,23 @@
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.concurrency import map_concurrently
-from lendscope.operators.preparation import AllFeatures, Standardized, WeightsOfEvidence
+from lendscope.models import StoredModel
+from lendscope.operators import scoring
+from lendscope.operators.preparation import AllFeatures, AsTheyAre, Standardized, WeightsOfEvidence
 from lendscope.operators.training import Classifier, TrainingSet, class_sizes, held_out_metrics
 from lendscope.plans import inputs
-from lendscope.plans.inputs import KEY
-from lendscope.schema import TARGET
+from lendscope.schema import INPUTS, KEY, TARGET, require_columns
 from lendscope.settings import DEFAULTS, Backend, Settings
+from lendscope.sources.loan_files import read_loans
 from lendscope.sources.registry import CANDIDATE, CHALLENGER
+from lendscope.sources.stored_models import add_stored_model, unused_model_id
 from lendscope.sources.workspace import Workspace
 
 LOGISTIC_PREDICTORS = (
@@ -30,6 +34,16 @@ LOGISTIC_PREDICTORS = (
     "home_risk",
     "edu_level",
 )
+STORED_MODEL_FEATURES = (
+    "credit_score",
+    "loan_int_rate",
+    "person_age",
+    "dti",
+    "log_income",
+    "has_default_before",
+    "home_risk",
+    "loan_intent_risk",
+)
 
 
 def train_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,8 +53,9 @@ def train_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     its probability of approval; the registry keeps the parameters, test metrics and importances.
     """
     split = inputs.approval_split(inputs.applications(spark, data_dir), settings)
-    training = TrainingSet.build(split.train, TARGET, AllFeatures.fit(split.train))
-    model = Classifier.fit(training, settings.backends[settings.training_backend], settings.seed)
+    backend = settings.backends[settings.training_backend]
+    training = TrainingSet.build(split.train, TARGET, AllFeatures.fit(split.train).suited_to(backend))
+    model = Classifier.fit(training, backend, settings.seed)
     scored = _predictions(model, split.rows, [KEY, TARGET, "split"])
     metrics = held_out_metrics(scored.where("split = 'test'"), TARGET)
     _register(spark, settings, "train_model", "approval", model, metrics=metrics)
@@ -102,35 +117,95 @@ def train_default_model(
     return scored.selectExpr(KEY, "defaulted", "probability AS risk", "int(probability >= 0.5D) AS predicted")
 
 
+def train_stored_model(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    features: Sequence[str] = STORED_MODEL_FEATURES,
+    trees: int = 30,
+    depth: int = 3,
+    learning_rate: float = 0.2,
+) -> DataFrame:
+    """Learn defaults with a few shallow trees, and store them as rows that the scoring jobs can use.
+
+    The model joins the tables in ``stored_models`` of the output folder. With ``settings.models_dir``
+    set to that folder, it scores applications and requests and is explained like any other stored model.
+    Returns the production applications as the stored rows score them.
+    """
+    require_columns(scoring.MODEL_FEATURES, features, "the feature set for stored models")
+    outcomes = inputs.outcomes(spark, data_dir).selectExpr(KEY, "label AS defaulted")
+    earlier, later = inputs.periods(inputs.applications(spark, data_dir), settings)
+    training = TrainingSet.build(earlier.join(outcomes, KEY), "defaulted", AsTheyAre(features))
+    backend = Backend("boosted_trees", trees, learning_rate, depth, min_leaf_rows=100, split_bins=128)
+    fitted = Classifier.fit(training, backend, settings.seed).model
+
+    workspace = Workspace(spark, settings.output_dir)
+    folder = workspace.path("stored_models")
+    model = StoredModel(unused_model_id(spark, data_dir, folder), 0.0, (), fitted.plain_trees(spark, features))
+    add_stored_model(spark, folder, model, "default_risk_trees")
+
+    risks = scoring.score(scoring.model_inputs(later, [model], [KEY]), [model], [KEY])
+    scored = storage.materialize(risks.join(outcomes, KEY, "left").select("model_id", KEY, "defaulted", "probability"))
+    workspace.report("train_stored_model", model_id=model.model_id, metrics=held_out_metrics(scored, "defaulted"))
+    return scored
+
+
 def compare_backends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train every backend of the settings on the same rows; the best in production becomes a challenger."""
     earlier, later = map(inputs.labelled, inputs.periods(inputs.applications(spark, data_dir), settings))
-    training = TrainingSet.build(earlier, TARGET, AllFeatures.fit(earlier))
+    preparation = AllFeatures.fit(earlier)
 
-    def attempt(name: str) -> tuple[Classifier, DataFrame, dict]:
-        model = Classifier.fit(training, settings.backends[name], settings.seed)
+    def attempt(name: str) -> _Attempt:
+        backend = settings.backends[name]
+        training = TrainingSet.build(earlier, TARGET, preparation.suited_to(backend))
+        model = Classifier.fit(training, backend, settings.seed)
         scored = _predictions(model, later, [KEY, TARGET])
-        return model, scored, held_out_metrics(scored, TARGET)
-
-    names = sorted(settings.backends)
-    models, predictions, metrics = (dict(zip(names, part)) for part in zip(*map_concurrently(spark, attempt, names)))
-    best = max(names, key=lambda name: metrics[name]["auc"] or 0)
-    rivals = {name: {"parameters": asdict(settings.backends[name]), "metrics": metrics[name]} for name in names}
-    _register(
-        spark, settings, "compare_backends", f"approval_{best}", models[best], CHALLENGER, best=best, backends=rivals
-    )
-    return reduce(
-        DataFrame.unionByName,
-        (
-            predictions[name].select(
-                F.lit(name).alias("backend"),
-                "*",
-                F.lit(metrics[name]["auc"]).cast("double").alias("auc"),
-                F.lit(name == best).alias("is_best"),
-            )
-            for name in names
-        ),
-    )
+        return _Attempt(name, model, scored, held_out_metrics(scored, TARGET))
+
+    attempts = map_concurrently(spark, attempt, sorted(settings.backends))
+    best = max(attempts, key=lambda tried: tried.metrics["auc"] or 0)
+    record = {tried.name: {"parameters": asdict(tried.model.backend), "metrics": tried.metrics} for tried in attempts}
+    name = f"approval_{best.name}"
+    _register(spark, settings, "compare_backends", name, best.model, CHALLENGER, best=best.name, backends=record)
+    results = [
+        tried.scored.select(
+            F.lit(tried.name).alias("backend"),
+            "*",
+            F.lit(tried.metrics["auc"]).cast("double").alias("auc"),
+            F.lit(tried is best).alias("is_best"),
+        )
+        for tried in attempts
+    ]
+    return reduce(DataFrame.unionByName, results)
+
+
+def apply_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    name: str = "approval",
+    input_path: str | None = None,
+) -> DataFrame:
+    """Give each application its probability under the newest model of a name in the output folder's registry.
+
+    ``input_path`` names CSV or JSON files to score instead of the table of applications.
+    """
+    registry = Workspace(spark, settings.output_dir).registry()
+    model_id = registry.find(name)
+    if model_id is None:
+        raise LookupError(f"no model named {name!r} is registered in the output folder")
+    loans = read_loans(spark, input_path) if input_path else inputs.applications(spark, data_dir, [KEY, *INPUTS])
+    keep = [KEY] if KEY in loans.columns else loans.columns
+    return Classifier.load(spark, registry.model_path(model_id)).predict(loans, keep)
+
+
+class _Attempt(NamedTuple):
+    name: str
+    model: Classifier
+    scored: DataFrame
+    metrics: dict
 
 
 def _predictions(model: Classifier, loans: DataFrame, keep: Sequence[str]) -> DataFrame:

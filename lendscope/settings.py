@@ -22,6 +22,7 @@ class Backend:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 20
+    split_bins: int = 32
     penalty: float = 0.001
 
     def __post_init__(self):
@@ -51,6 +52,7 @@ class Settings:
     Attributes:
         output_dir: where jobs save tables, models and reports. Without one, each run takes a new
             folder under ``spark.checkpoint.dir``.
+        models_dir: the folder of the stored models' tables, where that is not the folder of the data.
         production_start: rows before this day are training data, the others production data.
         refusal_threshold: default probability from which an application is refused.
         psi_threshold: population stability index above which drift raises an alert.
@@ -64,6 +66,7 @@ class Settings:
     """
 
     output_dir: str | None = None
+    models_dir: str | None = None
     production_start: date = date(2025, 1, 1)
     refusal_threshold: float = 0.20
     psi_threshold: float = 0.25

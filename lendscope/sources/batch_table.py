@@ -64,11 +64,15 @@ class BatchTable:
         changes = latest(self._read("batch", later), keys, ["batch"]).select(self.schema.names)
         return changes.unionByName(base.join(changes.select(*keys), list(keys), "left_anti"))
 
-    def compact(self, keys: Sequence[str]) -> None:
-        """Store the current rows in one piece, from which later reads start. No batch is removed."""
-        last = self.batches()[-1:]
-        if last and last != self._complete("compacted")[-1:]:
-            storage.write_table(self.current(keys), f"{self.path}/compacted={last[0]}")
+    def compact(self, keys: Sequence[str], after: int = 1) -> None:
+        """Store the current rows in one piece, from which later reads start. No batch is removed.
+
+        Nothing happens until there are ``after`` batches since the last compaction.
+        """
+        done = max(self._complete("compacted"), default=-1)
+        waiting = [batch for batch in self.batches() if batch > done]
+        if len(waiting) >= after:
+            storage.write_table(self.current(keys), f"{self.path}/compacted={waiting[-1]}")
 
     def _complete(self, kind: str, before: int | None = None) -> list[int]:
         markers = storage.matching_paths(self.spark, f"{self.path}/{kind}=*/_SUCCESS")

@@ -61,8 +61,8 @@ def save_csv(frame: DataFrame, path: str, *, encoding: str = "UTF-8") -> None:
     Null, NaN and empty text all become an empty field; every other value is written without loss.
     """
     fields = [f"{_blank_as_null(quoted(name), kind)} AS {quoted(name)}" for name, kind in frame.dtypes]
-    writer = frame.selectExpr(*fields).write.mode("overwrite").options(**_DIALECT)
-    writer.options(encoding=encoding, lineSep="\n", maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(path)
+    writer = storage.replacing(frame.selectExpr(*fields), path).format("csv").options(**_DIALECT)
+    writer.options(encoding=encoding, lineSep="\n", maxRecordsPerFile=MAX_RECORDS_PER_FILE).save()
     log.info("saved %d columns to %s", len(fields), path)
 
 

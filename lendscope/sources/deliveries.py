@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.functions.codegen import in_short_methods
-from lendscope.functions.parsing import has_unclosed_quote, split_fields, typed_field, unquoted
+from lendscope.functions.parsing import has_unclosed_quote, place_in_files, split_fields, typed_field, unquoted
 from lendscope.functions.sql import quoted
 from lendscope.operators.joins import lookup_join
 from lendscope.operators.ordering import row_numbers
 from lendscope.schema import INPUTS, LOAN_TYPES
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 class Delivery:
@@ -142,12 +142,8 @@ def delivery_from_files(
         raise FileNotFoundError(f"no CSV input at {path}")
     if "\n".encode(encoding) != b"\n":
         raise ValueError(f"{encoding} files cannot be cut into lines; read them with read_csv")
-    text = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("order_in_split"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
-    )
+    line = F.decode(F.col("value").cast("binary"), encoding)
+    text = spark.read.text(path).select(*place_in_files(), line.alias("line"))
     numbered = row_numbers(text, ["file_name"], ["split_start", "order_in_split"]).selectExpr(
         "xxhash64(file_name) AS file_id", "file_name", "int(position) AS line_no", "line"
     )

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
+from lendscope.models import MAX_MODELS
 from lendscope.schema import TABLE_TYPES, ddl
 from lendscope.sources.batch_table import BatchTable
 
-# Models are made by people, so their number does not grow with the data. It is checked all the same.
-MAX_MODELS = 10_000
-
 CHAMPION, CHALLENGER, CANDIDATE, ARCHIVED = "champion", "challenger", "candidate", "archived"
 
 _VERSION = TABLE_TYPES["model_versions"]
@@ -75,9 +73,8 @@ class ModelRegistry:
         model.save(self.spark, self.model_path(model_id))
         storage.write_document(self.spark, f"{self.model_path(model_id)}/training.json", record)
         now = datetime.now(UTC).replace(tzinfo=None)
-        self._commit(
-            [{"model_id": model_id, "model_name": name, "backend": backend, "stage": stage, "registered_ts": now}]
-        )
+        version = {"model_id": model_id, "model_name": name, "backend": backend, "stage": stage, "registered_ts": now}
+        self._commit([version])
         return model_id
 
     def find(self, name: str) -> int | None:

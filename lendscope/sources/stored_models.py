@@ -1,76 +1,46 @@
-"""Models that are stored as rows: an intercept, linear terms and trees, which add up to a margin."""
+"""Stored models as rows of the tables ``model_versions``, ``model_terms`` and ``model_nodes``.
+
+Node ``n`` of a tree has the children ``2n`` and ``2n + 1``.
+"""
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.sources.registry import MAX_MODELS
+from lendscope.concurrency import map_concurrently
+from lendscope.models import Fork, Leaf, StoredModel, Term
+from lendscope.sources.registry import CANDIDATE
+from lendscope.sources.tables import append_rows, has_table, read_table
 
 # Models travel to the executors inside the query plan, which bounds how large they may be.
 MAX_MODEL_ROWS = 50_000
 
-
-@dataclass(frozen=True)
-class Term:
-    """Adds ``weight * (value - center)`` to the margin, or nothing if the value is null."""
-
-    feature: str
-    center: float
-    weight: float
-
-
-@dataclass(frozen=True)
-class Leaf:
-    """The end of a path. ``cover`` counts the training rows that reached it."""
-
-    value: float
-    cover: int
-
-
-@dataclass(frozen=True)
-class Fork:
-    """Sends values below the threshold left, the others right, and null as ``missing_left`` says."""
-
-    feature: str
-    threshold: float
-    missing_left: bool
-    left: "Fork | Leaf"
-    right: "Fork | Leaf"
-    cover: int
+_TABLES = ("model_versions", "model_terms", "model_nodes")
 
 
-@dataclass(frozen=True)
-class StoredModel:
-    """A model of default. ``trees`` maps tree numbers, ascending, to their roots."""
-
-    model_id: int
-    intercept: float
-    terms: tuple[Term, ...]
-    trees: Mapping[int, Fork | Leaf]
-
-    @property
-    def features(self) -> list[str]:
-        """The features that the model's terms and splits name, sorted."""
-        split_on = (fork.feature for root in self.trees.values() for fork in _forks(root))
-        return sorted({*(term.feature for term in self.terms), *split_on})
+def load_stored_models(spark: SparkSession, folder: str) -> list[StoredModel]:
+    """The registered models that have terms or nodes, by ascending id."""
 
+    def rows_of(table: str) -> list[Row]:
+        return storage.collect_bounded(read_table(spark, folder, table), MAX_MODEL_ROWS, f"rows in {table}")
 
-def load_stored_models(versions: DataFrame, terms: DataFrame, nodes: DataFrame) -> list[StoredModel]:
-    """The registered models that have terms or nodes, by ascending id."""
-    intercepts = dict(storage.collect_bounded(versions.select("model_id", "intercept"), MAX_MODELS, "models"))
+    versions, terms, nodes = map_concurrently(spark, rows_of, _TABLES)
+    intercepts = {row.model_id: row.intercept or 0.0 for row in versions}
     linear = defaultdict(list)
-    for row in sorted(storage.collect_bounded(terms, MAX_MODEL_ROWS, "model terms"), key=lambda r: r.feature):
+    for row in sorted(terms, key=lambda term: term.feature):
         linear[row.model_id].append(Term(row.feature, row.center, row.weight))
     trees = defaultdict(lambda: defaultdict(dict))
-    for row in storage.collect_bounded(nodes, MAX_MODEL_ROWS, "tree nodes"):
+    for row in nodes:
         trees[row.model_id][row.tree_no][row.node_no] = row
     return [
         StoredModel(
             model_id,
-            intercepts[model_id] or 0.0,
+            intercepts[model_id],
             tuple(linear[model_id]),
             {number: _subtree(rows, 1) for number, rows in sorted(trees[model_id].items())},
         )
@@ -78,8 +48,23 @@ def load_stored_models(versions: DataFrame, terms: DataFrame, nodes: DataFrame)
     ]
 
 
+def unused_model_id(spark: SparkSession, *folders: str) -> int:
+    """An id above all those in the model tables of the folders, as far as these tables exist."""
+    tables = [read_table(spark, *place) for place in product(folders, _TABLES) if has_table(spark, *place)]
+    return 1 + max((table.agg(F.max("model_id")).first()[0] or 0 for table in tables), default=0)
+
+
+def add_stored_model(spark: SparkSession, folder: str, model: StoredModel, name: str) -> None:
+    """Add a model to the folder's tables as a candidate. Its version comes last, so no reader sees half of it."""
+    terms = [(model.model_id, term.feature, term.center, term.weight) for term in model.terms]
+    nodes = [(model.model_id, number, *node) for number, root in model.trees.items() for node in _node_rows(root, 1)]
+    backend, now = "boosted_trees" if model.trees else "logistic", datetime.now(UTC).replace(tzinfo=None)
+    append_rows(spark, folder, "model_terms", terms)
+    append_rows(spark, folder, "model_nodes", nodes)
+    append_rows(spark, folder, "model_versions", [(model.model_id, name, backend, CANDIDATE, now, model.intercept)])
+
+
 def _subtree(rows: Mapping[int, Row], number: int) -> Fork | Leaf:
-    """Node ``n`` has the children ``2n`` and ``2n + 1``."""
     row = rows[number]
     if row.feature is None or row.threshold is None:
         return Leaf(row.node_value, row.cover)
@@ -87,8 +72,10 @@ def _subtree(rows: Mapping[int, Row], number: int) -> Fork | Leaf:
     return Fork(row.feature, row.threshold, row.missing_left, left, right, row.cover)
 
 
-def _forks(node: Fork | Leaf) -> Iterator[Fork]:
-    if isinstance(node, Fork):
-        yield node
-        yield from _forks(node.left)
-        yield from _forks(node.right)
+def _node_rows(node: Fork | Leaf, number: int) -> Iterator[tuple]:
+    if isinstance(node, Leaf):
+        yield number, None, None, False, node.value, node.cover
+    else:
+        yield number, node.feature, node.threshold, node.missing_left, 0.0, node.cover
+        yield from _node_rows(node.left, 2 * number)
+        yield from _node_rows(node.right, 2 * number + 1)

@@ -1,14 +1,14 @@
 """The input tables: one Parquet file or folder per table, named ``<table>.parquet``."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendscope import storage
-from lendscope.schema import TABLE_TYPES, require_columns
+from lendscope.schema import TABLE_TYPES, ddl, require_columns
 
 
 def read_table(
@@ -19,7 +19,7 @@ def read_table(
     ``columns`` defaults to all declared ones; an error names those that the files lack. A table without
     a declaration is read as it is.
     """
-    path = _table_path(spark, data_dir, name)
+    path = _existing_path(spark, data_dir, name)
     return _as_declared(spark.read.schema(_stored_schema(spark, path)).parquet(path), name, columns)
 
 
@@ -31,7 +31,7 @@ def stream_table(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read a table as a stream of its files, with the same checks as :func:`read_table`."""
-    path = _table_path(spark, data_dir, name)
+    path = _existing_path(spark, data_dir, name)
     reader = spark.readStream.schema(_stored_schema(spark, path))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -41,21 +41,35 @@ def stream_table(
     return _as_declared(reader.parquet(path), name, columns)
 
 
-def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    path = posixpath.join(data_dir, f"{name}.parquet")
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"no table at {path}")
-    return path
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a table of that name."""
+    return storage.exists(spark, _path(data_dir, name))
+
+
+def append_rows(spark: SparkSession, data_dir: str, name: str, rows: Iterable[Sequence]) -> None:
+    """Add a few Python rows to a declared table as one more file, creating the table if need be."""
+    frame = storage.local_frame(spark, rows, ddl(TABLE_TYPES[name]))
+    frame.coalesce(1).write.mode("append").parquet(_path(data_dir, name))
+
+
+def _path(data_dir: str, name: str) -> str:
+    return posixpath.join(data_dir, f"{name}.parquet")
+
+
+def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"no table at {_path(data_dir, name)}")
+    return _path(data_dir, name)
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
     """The files' own schema. Finding it costs a Spark job, so it is kept until the path changes."""
-    modified = storage.modified_at(spark, path)
-    return _schema_as_of(spark, path, modified) if modified else spark.read.parquet(path).schema
+    stamp = storage.stamp(spark, path)
+    return _schema_as_of(spark, path, stamp) if any(stamp) else spark.read.parquet(path).schema
 
 
 @lru_cache(maxsize=128)
-def _schema_as_of(spark: SparkSession, path: str, modified: int) -> StructType:
+def _schema_as_of(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
     return spark.read.parquet(path).schema
 
 

@@ -21,7 +21,9 @@ class Workspace:
         self.root = root or storage.new_folder(spark, "run")
 
     def path(self, name: str) -> str:
-        """The full path of a name such as ``processed/train``."""
+        """The full path of a name such as ``processed/train``, which may not lead out of the folder."""
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} does not name anything inside the output folder")
         return posixpath.join(self.root, name)
 
     def has_table(self, name: str) -> bool:

@@ -4,15 +4,16 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Inputs of fewer files than cores are worth a shuffle only while they stay below this size per core.
-SPREAD_BYTES_PER_CORE = 128 << 20
+SPREAD_BYTES_PER_CORE = 16 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,9 +36,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), f"lendscope-{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. What the block writes there is removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        files, made_here = _resolve(spark, folder)
+        files.deleteOnExit(made_here)
+
+
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of the dataset that an earlier run saved at ``path``.
+
+    Raises:
+        FileExistsError: if the path holds anything else, so that a wrong path costs nobody their files.
+    """
+    spark = frame.sparkSession
+    occupied = exists(spark, path) and (is_file(spark, path) or exists(spark, f"{path}/*"))
+    if occupied and not exists(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}"):
+        raise FileExistsError(f"{path} holds something other than a saved dataset")
+    return frame.write.mode("overwrite").option("path", path)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Save a frame as Parquet in place of an earlier table, and return the saved rows."""
-    frame.write.mode("overwrite").parquet(path)
+    replacing(frame, path).format("parquet").save()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -46,12 +71,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     The table survives the loss of executors, can be read column by column, and has a known size.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "scratch")
-    frame.write.parquet(folder)
-    files, made_here = _resolve(spark, folder)
-    files.deleteOnExit(made_here)
-    return spark.read.schema(frame.schema).parquet(folder)
+    with scratch_folder(frame.sparkSession) as folder:
+        frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -108,10 +130,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return files.getFileStatus(path).isFile()
 
 
-def modified_at(spark: SparkSession, location: str) -> int:
-    """When a file or folder last changed, in milliseconds; 0 where the store does not keep track."""
+def stamp(spark: SparkSession, location: str) -> tuple[int, int]:
+    """When a file or folder last changed, and its length; each is 0 where the store does not keep track."""
     files, path = _resolve(spark, location)
-    return files.getFileStatus(path).getModificationTime()
+    status = files.getFileStatus(path)
+    return status.getModificationTime(), status.getLen()
 
 
 def write_document(spark: SparkSession, location: str, document: dict) -> None:

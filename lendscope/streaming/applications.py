@@ -7,12 +7,12 @@ from lendscope.functions.periods import start_of
 from lendscope.operators import drift
 from lendscope.operators.features import ScoreStatistics, add_features
 from lendscope.plans import inputs
-from lendscope.schema import LOAN_COLUMNS, NUMERIC_INPUTS
+from lendscope.schema import KEY, LOAN_COLUMNS, NUMERIC_INPUTS
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.batch_table import BatchTable
 from lendscope.sources.tables import stream_table
 from lendscope.sources.workspace import Workspace
-from lendscope.streaming.runner import changes_to, drain
+from lendscope.streaming.runner import COMPACT_AFTER, changes_to, drain
 
 
 def stream_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -20,7 +20,7 @@ def stream_features(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     The score statistics are taken from the training period on the first run and then stay frozen.
     """
-    columns = [inputs.KEY, *LOAN_COLUMNS]
+    columns = [KEY, *LOAN_COLUMNS]
     arriving = stream_table(spark, data_dir, "loan_applications", columns, settings.files_per_batch)
     workspace = Workspace(spark, settings.output_dir)
     frozen = workspace.path("streams/score_statistics.json")
@@ -52,7 +52,9 @@ def stream_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     flagged = drift.with_alerts(weekly, settings.psi_threshold, settings.ks_threshold)
     table = BatchTable(spark, workspace.path("streams/weekly_drift"), flagged.schema)
     drain(changes_to(flagged, table.write), workspace, "stream_drift")
-    return table.current(["week_start", "feature"])
+    keys = ["week_start", "feature"]
+    table.compact(keys, after=COMPACT_AFTER)
+    return table.current(keys)
 
 
 def _training_period(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

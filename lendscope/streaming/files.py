@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.concurrency import map_concurrently
+from lendscope.concurrency import run_concurrently
 from lendscope.functions.periods import day_of
+from lendscope.operators.joins import key_span
 from lendscope.schema import INPUTS, LOAN_TYPES, TARGET, ddl
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.batch_table import BatchTable
@@ -22,7 +23,7 @@ _DAILY_COUNTS = {
     "n_approved": "sum(coalesce(n_approved, 0))",
 }
 _SCHEMAS = {
-    "streams/ingested_files": "file_id bigint, received_date date",
+    "streams/ingested_files": "file_id bigint, sep string, received_date date",
     "streams/ingested_loans": f"file_id bigint, line_no int, {ddl(LOAN_TYPES)}",
     "streams/daily_ingest": ddl({"received_date": "date", **dict.fromkeys(_DAILY_COUNTS, "bigint")}),
     "quarantine/ingested_files": "file_id bigint, status string, missing_columns string",
@@ -41,17 +42,18 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
     def ingest(batch: int, announced: DataFrame) -> None:
-        files = announced.dropDuplicates(["file_id"]).join(seen.log(before=batch), "file_id", "left_anti")
-        delivery = Delivery(files, read_table(spark, data_dir, "loan_file_lines"))
-        receipts = delivery.receipts()
-        writes = {
-            seen: files.withColumn("received_date", day_of("received_ts")),
-            loans: delivery.loans(complete_files_only=True),
-            refused_files: receipts.where("status != 'ok'"),
-            rejected_lines: delivery.rejected_lines(),
-        }
-        dated, loaded, _, _ = map_concurrently(spark, lambda table: table.write(batch, writes[table]), writes)
-        daily.accumulate(batch, _profile(dated.join(receipts, "file_id"), loaded), ["received_date"])
+        nearby = key_span(announced, "file_id")
+        new = announced.dropDuplicates(["file_id"]).join(seen.log(before=batch).where(nearby), "file_id", "left_anti")
+        files = seen.write(batch, new.withColumn("received_date", day_of("received_ts")))
+        delivery = Delivery(files, read_table(spark, data_dir, "loan_file_lines").where(nearby))
+        receipts, loaded = delivery.receipts(), delivery.loans(complete_files_only=True)
+        run_concurrently(
+            spark,
+            lambda: loans.write(batch, loaded),
+            lambda: refused_files.write(batch, receipts.where("status != 'ok'")),
+            lambda: rejected_lines.write(batch, delivery.rejected_lines()),
+            lambda: daily.accumulate(batch, _profile(files.join(receipts, "file_id"), loaded), ["received_date"]),
+        )
 
     announced = stream_table(spark, data_dir, "loan_files", files_per_batch=settings.files_per_batch)
     drain(changes_to(announced, ingest), workspace, "stream_file_ingest")

@@ -24,7 +24,7 @@ def score_requests(
     Payloads that cannot be scored also go to ``quarantine/requests``, with the reason and absent fields.
     """
     arriving = stream_table(spark, data_dir, "scoring_requests", files_per_batch=settings.files_per_batch)
-    model = inputs.stored_model(spark, data_dir, model_id)
+    model = inputs.stored_model(spark, data_dir, settings, model_id)
     if model is None:
         raise LookupError("requests cannot be answered while no model is stored")
     answered = answer_requests(arriving.select("request_id", "payload"), model, settings.refusal_threshold)

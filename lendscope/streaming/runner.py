@@ -8,8 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendscope.sources.workspace import Workspace
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A table of upserts is compacted once this many batches have been added to it.
+COMPACT_AFTER = 32
+
+_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def drain(writer: DataStreamWriter, workspace: Workspace, name: str, *, state_grows: bool = False) -> None:
@@ -19,15 +25,15 @@ def drain(writer: DataStreamWriter, workspace: Workspace, name: str, *, state_gr
     chosen a state store itself.
     """
     conf = workspace.spark.conf
-    choose_store = state_grows and conf.get(_STATE_STORE, None) is None
-    if choose_store:
-        conf.set(_STATE_STORE, _ROCKSDB)
+    left_open = [key for key in _STATE_ON_DISK if state_grows and conf.get(key, None) is None]
     try:
+        for key in left_open:
+            conf.set(key, _STATE_ON_DISK[key])
         checkpointed = writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
         query = checkpointed.trigger(availableNow=True).start()
     finally:
-        if choose_store:
-            conf.unset(_STATE_STORE)
+        for key in left_open:
+            conf.unset(key)
     try:
         query.awaitTermination()
     finally:

@@ -8,13 +8,14 @@ from lendscope.functions import confusion
 from lendscope.functions.categories import decision
 from lendscope.functions.numeric import squared_error
 from lendscope.functions.periods import start_of
+from lendscope.operators.joins import key_span
 from lendscope.operators.scores import LOG_ORDER, is_valid_score, latest_scores, scored_cases
 from lendscope.schema import TABLE_TYPES, ddl
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.batch_table import BatchTable
 from lendscope.sources.tables import stream_table
 from lendscope.sources.workspace import Workspace
-from lendscope.streaming.runner import changes_to, drain
+from lendscope.streaming.runner import COMPACT_AFTER, changes_to, drain
 
 # Sums are kept as decimals, so that taking a replaced score out again leaves no rounding residue.
 _EXACT = "decimal(38, 24)"
@@ -48,6 +49,7 @@ def stream_latest_scores(spark: SparkSession, data_dir: str, settings: Settings
     workspace = Workspace(spark, settings.output_dir)
     table = BatchTable(spark, workspace.path("streams/latest_scores"), current.schema)
     drain(changes_to(current, table.write), workspace, "stream_latest_scores", state_grows=True)
+    table.compact(keys, after=COMPACT_AFTER)
     return table.current(keys)
 
 
@@ -87,8 +89,9 @@ class _Monitor:
             self.months.accumulate(batch, self._sums(scores, outcomes), _MONTH)
             return
         touched = scores.select("application_id").union(outcomes.select("application_id"))
+        nearby = key_span(touched, "application_id")
         old_scores, old_outcomes = (
-            storage.materialize(table.log(before=batch).join(touched, "application_id", "left_semi"))
+            storage.materialize(table.log(before=batch).where(nearby).join(touched, "application_id", "left_semi"))
             for table in (self.scores, self.outcomes)
         )
         now = self._sums(old_scores.unionByName(scores), old_outcomes.unionByName(outcomes))

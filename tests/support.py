@@ -1,9 +1,11 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import json
 import math
 import os
 import uuid
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -91,6 +93,26 @@ def frame_of(spark, table: str, rows: list[dict]):
     return storage.local_frame(spark, [[row.get(name) for name in types] for row in rows], ddl(types))
 
 
+@contextmanager
+def spark_settings(spark, settings: dict[str, str]):
+    """Change settings of the session for the length of a block."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
+def plan_of(frame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with every table of a folder as a view."""
     with duckdb.connect() as connection:

@@ -54,6 +54,7 @@ STATEMENTS = {
     drift.feature_drift_alerts: drift_sql.FEATURE_ALERTS,
     drift.categorical_drift: drift_sql.CATEGORY_DRIFT,
     drift.monthly_drift: drift_sql.MONTHLY_DRIFT,
+    drift.missing_value_drift: drift_sql.MONTHLY_MISSING_SHARES,
     drift.branch_drift: drift_sql.BRANCH_DRIFT,
     drift.score_drift: drift_sql.SCORE_DRIFT,
     evaluation.evaluate_models: evaluation_sql.MODEL_METRICS,
@@ -63,11 +64,14 @@ STATEMENTS = {
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_GRID,
     evaluation.probability_metrics: evaluation_sql.PROBABILITY_METRICS,
     evaluation.reliability_curve: evaluation_sql.RELIABILITY_BINS,
+    evaluation.calibration_backtest: evaluation_sql.GRADE_TESTS,
+    evaluation.auc_confidence: evaluation_sql.AUC_INTERVALS,
     evaluation.roc_curve: evaluation_sql.ROC_POINTS,
     evaluation.precision_recall_curve: evaluation_sql.PRECISION_RECALL_POINTS,
     evaluation.average_precision: evaluation_sql.AVERAGE_PRECISION,
     evaluation.ks_separation: evaluation_sql.WIDEST_SEPARATION,
     evaluation.best_thresholds: evaluation_sql.OPTIMAL_THRESHOLDS,
+    evaluation.threshold_backtest: evaluation_sql.TUNED_THRESHOLDS_LATER,
     evaluation.cost_optimal_threshold: evaluation_sql.CHEAPEST_THRESHOLDS,
     evaluation.decile_table: evaluation_sql.DECILES,
     evaluation.lift_gain_curve: evaluation_sql.GAIN_BY_PERCENT,

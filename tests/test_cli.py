@@ -1,5 +1,6 @@
 """The command line and settings files."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 from lendscope.cli import main
 from lendscope.settings import DEFAULTS, load_settings
 from lendscope.sources.workspace import Workspace
-from tests.support import dataset, rows_of
+from tests.support import LOAN, dataset, rows_of
 
 
 def test_the_example_settings_are_the_defaults():
@@ -27,7 +28,8 @@ def test_settings_from_json_and_misspelt_keys(tmp_path):
 
 def test_train_takes_a_configuration_file_and_registers_new_versions(spark, tmp_path):
     config = tmp_path / "training.toml"
-    config.write_text('training_backend = "stumps"\n[backends.stumps]\nkind = "boosted_trees"\ntrees = 2\nmax_depth = 1')
+    stumps = '[backends.stumps]\nkind = "boosted_trees"\ntrees = 2\nmax_depth = 1'
+    config.write_text(f'training_backend = "stumps"\n{stumps}')
     for _ in range(2):
         assert main(["train", "--data", dataset("sf0.001"), "--config", str(config), "--output", str(tmp_path)]) == 0
     registry = Workspace(spark, str(tmp_path)).registry()
@@ -42,6 +44,14 @@ def test_score_replaces_its_table(spark, tmp_path):
     assert 0 < scored.count() == scored.select("model_id", "application_id").distinct().count()
 
 
+def test_score_takes_one_application_as_a_json_file(spark, tmp_path):
+    request = tmp_path / "application.json"
+    request.write_text(json.dumps(LOAN, indent=2))
+    assert main(["score", "--data", dataset("sf0.001"), "--output", str(tmp_path), "--input-path", str(request)]) == 0
+    scored = spark.read.parquet(str(tmp_path / "processed" / "input_scores"))
+    assert set(rows_of(scored.selectExpr("application_id", "probability BETWEEN 0 AND 1"))) == {(1, True)}
+
+
 def test_job_options_become_flags(spark, tmp_path):
     result = str(tmp_path / "metrics")
     assert main(["evaluate", "--data", dataset("sf0.001"), "--threshold", "0", "--result", result]) == 0

@@ -50,7 +50,8 @@ def test_the_mcc_order_ties_exactly_where_the_mcc_does(spark, scale):
 
 def test_the_mcc_order_does_not_overflow(spark):
     matrices = [[10**12 * cell for cell in matrix] for matrix in ((1, 3, 3, 1), (2, 2, 2, 2), (3, 1, 1, 3))]
-    low, zero, high = (row[0] for row in storage.local_frame(spark, matrices, MATRIX).select(confusion.mcc_order()).collect())
+    orders = storage.local_frame(spark, matrices, MATRIX).select(confusion.mcc_order())
+    low, zero, high = (row[0] for row in orders.collect())
     assert low < zero == 0 < high
 
 

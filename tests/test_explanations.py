@@ -8,11 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lendscope.models import Fork, Leaf, StoredModel, Term
 from lendscope.operators import scoring as scoring_operators
 from lendscope.operators.surrogates import explain_locally
 from lendscope.plans import scoring
 from lendscope.plans.features_sql import APPLICATION_FEATURES
-from lendscope.sources.stored_models import Fork, Leaf, StoredModel, Term
 from tests.awkward_tables import write_awkward_tables
 from tests.support import dataset, pairwise_auc, rows_of, run_sql
 
@@ -24,8 +24,8 @@ class Game:
         self.loans, self.intercept, self.terms = loans, np.nan_to_num(intercept), list(terms.itertuples())
         self.values = {name: loans[name].to_numpy(float) for name in loans.select_dtypes("number")}
         self.nodes = {(node.tree_no, node.node_no): node for node in nodes.itertuples()}
-        self.splits = {key: node for key, node in self.nodes.items() if pd.notna([node.feature, node.threshold][0])}
-        self.splits = {key: node for key, node in self.splits.items() if pd.notna(node.threshold)}
+        forks = nodes.dropna(subset=["feature", "threshold"])
+        self.splits = {(node.tree_no, node.node_no): node for node in forks.itertuples()}
         self.features = sorted({part.feature for part in [*self.terms, *self.splits.values()]})
         self.worth = cache(lambda known: self.margin(self.values, known))
 
@@ -80,8 +80,12 @@ def folder(request, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def games(folder) -> dict[int, Game]:
-    loans = run_sql(f"FROM ({APPLICATION_FEATURES}) LEFT JOIN loan_outcomes USING (application_id)", folder).to_pandas()
-    versions, terms, nodes = (pd.read_parquet(f"{folder}/model_{name}.parquet") for name in ("versions", "terms", "nodes"))
+    described = f"""FROM ({APPLICATION_FEATURES})
+        JOIN (SELECT application_id, application_ts FROM loan_applications) USING (application_id)
+        LEFT JOIN loan_outcomes USING (application_id)"""
+    loans = run_sql(described, folder).to_pandas()
+    tables = ("model_versions", "model_terms", "model_nodes")
+    versions, terms, nodes = (pd.read_parquet(f"{folder}/{name}.parquet") for name in tables)
     return {
         model: Game(loans, intercept, terms[terms.model_id == model], nodes[nodes.model_id == model])
         for model, intercept in zip(versions.model_id, versions.intercept, strict=True)
@@ -93,7 +97,7 @@ def games(folder) -> dict[int, Game]:
 def contributions(games) -> pd.DataFrame:
     return pd.concat(
         (
-            game.loans[["application_id"]].assign(
+            game.loans[["application_id", "application_ts"]].assign(
                 model_id=model,
                 feature=feature,
                 feature_value=game.values[feature],
@@ -148,12 +152,21 @@ def test_interactions(spark, folder, games):
     assert_close(result, pd.DataFrame(rows, columns=result.columns), ["model_id", "feature_a", "feature_b"])
 
 
+def test_shifts_of_contributions(spark, folder, contributions):
+    side = np.where(contributions.application_ts < "2025-01-01", "expected_mean", "actual_mean")
+    expected = contributions.groupby(["model_id", "feature", side]).contribution.mean().unstack()
+    expected["shift"] = expected.actual_mean - expected.expected_mean
+    expected["position"] = expected["shift"].abs().groupby("model_id").rank(method="first", ascending=False)
+    assert_close(scoring.shap_drift(spark, folder), expected.reset_index(), ["model_id", "feature"])
+
+
 def test_refusal_reasons(spark, folder, contributions):
     reasons = contributions.query("model_id == model_id.max() and probability >= 0.2 and contribution > 1e-9")
     reasons = reasons.sort_values(["contribution", "feature"], ascending=[False, True])
     reasons["reason_no"] = reasons.groupby("application_id").cumcount() + 1
     assert len(reasons)
-    assert_close(scoring.refusal_reasons(spark, folder), reasons.query("reason_no <= 3"), ["application_id", "reason_no"])
+    keys = ["application_id", "reason_no"]
+    assert_close(scoring.refusal_reasons(spark, folder), reasons.query("reason_no <= 3"), keys)
 
 
 def test_permutation_importance(spark, folder, games, monkeypatch):

@@ -12,7 +12,7 @@ from tests.test_against_sql import STATEMENTS
 
 NEED_ROWS = {"load_loan_files", "profile_dataset", "target_distribution"}
 NEED_LABELS = {"split_dataset", "split_drift_check", "train_model"}
-NEED_TRAINING_ROWS = {"train_woe_scorecard", "train_default_model", "compare_backends"}
+NEED_TRAINING_ROWS = {"train_woe_scorecard", "train_default_model", "train_stored_model", "compare_backends"}
 
 every_job = pytest.mark.parametrize("job", all_jobs().values(), ids=all_jobs())
 
@@ -48,7 +48,10 @@ def blank_tables(tmp_path_factory):
 
 
 def check(spark, job, folder: str, refusing: set[str]) -> None:
-    if job.__name__ in refusing:
+    if job.__name__ == "apply_trained_model":
+        with pytest.raises(LookupError, match="no model"):
+            job(spark, folder)
+    elif job.__name__ in refusing:
         with pytest.raises(EmptyDatasetError):
             job(spark, folder)
     elif job in STATEMENTS:

@@ -7,6 +7,7 @@ import pytest
 
 from lendscope import storage
 from lendscope.sources.batch_table import BatchTable
+from lendscope.sources.workspace import Workspace
 from tests.support import rows_of
 
 SCHEMA = "key int, amount bigint"
@@ -28,6 +29,20 @@ def test_a_cluster_has_to_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_a_saved_dataset_is_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        storage.write_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+@pytest.mark.parametrize("name", ["processed/../..", "processed/", "/elsewhere"])
+def test_a_name_cannot_lead_out_of_the_output_folder(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="inside the output folder"):
+        Workspace(spark, str(tmp_path)).path(name)
+
+
 def test_a_bounded_collect_fails_rather_than_cut_off(spark):
     assert len(storage.collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="too many rows"):

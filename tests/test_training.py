@@ -10,13 +10,17 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from lendscope.operators.training import Classifier
+from lendscope.models import StoredModel
+from lendscope.operators.preparation import AsTheyAre
+from lendscope.operators.scoring import model_inputs, score
+from lendscope.operators.training import Classifier, TrainingSet
 from lendscope.plans import retraining, training
 from lendscope.plans.datasets import split_dataset
 from lendscope.plans.encoding_sql import APPLICATION_WEIGHTS
 from lendscope.plans.features_sql import features_of
+from lendscope.plans.scoring import score_applications
 from lendscope.schema import INPUTS, NUMERIC_INPUTS
-from lendscope.settings import DEFAULT_BACKENDS
+from lendscope.settings import DEFAULT_BACKENDS, Backend
 from lendscope.sources.batch_table import BatchTable
 from lendscope.sources.workspace import Workspace
 from tests.support import (
@@ -51,7 +55,8 @@ def test_boosted_trees_learn_approval_and_reload_exactly(spark, settings):
     test, base_rate = scored[scored.split == "test"], scored.loan_status[scored.split == "train"].mean()
     auc = pairwise_auc(test.probability, test.loan_status)
     assert auc >= 0.83
-    assert np.log(abs(1 - test.loan_status - test.probability)).mean() > np.log(abs(1 - test.loan_status - base_rate)).mean()
+    loss, loss_of_base_rate = (-np.log(abs(1 - test.loan_status - p)).mean() for p in (test.probability, base_rate))
+    assert loss < loss_of_base_rate
     assert (scored.predicted == (scored.probability >= 0.5)).all()
 
     model, record, _ = registered(spark, settings)
@@ -62,7 +67,8 @@ def test_boosted_trees_learn_approval_and_reload_exactly(spark, settings):
     assert sum(record["importances"].values()) == pytest.approx(1)
 
     odd = [application(1, **dict.fromkeys(INPUTS)), application(2, person_age=NAN, loan_amnt=INF, loan_intent="new")]
-    assert model.predict(frame_of(spark, "loan_applications", odd), []).where("probability BETWEEN 0 AND 1").count() == 2
+    predicted = model.predict(frame_of(spark, "loan_applications", odd), [])
+    assert predicted.where("probability BETWEEN 0 AND 1").count() == 2
 
 
 def test_the_best_backend_becomes_a_challenger(spark, settings):
@@ -82,7 +88,8 @@ def test_test_rows_inform_nothing(spark, tmp_path, settings):
     loans = pq.read_table(f"{dataset('sf0.001')}/loan_applications.parquet")
     in_train = pc.is_in(loans["application_id"], trained_on["application_id"].combine_chunks())
     for name in INPUTS:
-        loans = loans.set_column(loans.column_names.index(name), name, pc.if_else(in_train, loans[name], loans[name][0]))
+        constant_in_test = pc.if_else(in_train, loans[name], loans[name][0])
+        loans = loans.set_column(loans.column_names.index(name), name, constant_in_test)
     add_file(tmp_path, "loan_applications", loans)
     assert_same(training.train_model(spark, str(tmp_path), quick).where("split = 'train'"), trained_on)
 
@@ -133,6 +140,39 @@ def test_the_default_model_recalls_both_classes(spark, settings):
     assert 0.57 <= mean_recall == pytest.approx(registered(spark, settings)[1]["metrics"]["balanced_accuracy"])
 
 
+def test_plain_trees_give_the_probabilities_of_the_ensemble(spark):
+    loans = spark.read.parquet(f"{dataset('sf0.001')}/loan_applications.parquet").where("loan_status IN (0, 1)")
+    features, keep = training.STORED_MODEL_FEATURES, ["application_id"]
+    backend = Backend("boosted_trees", trees=5, max_depth=5, min_leaf_rows=2, split_bins=128)
+    fitted = Classifier.fit(TrainingSet.build(loans, "loan_status", AsTheyAre(features)), backend)
+    models = [StoredModel(1, 0.0, (), fitted.model.plain_trees(spark, features))]
+    # Half a year more puts ages on the thresholds, which lie midway between training values.
+    probes = loans.withColumn("person_age", loans.person_age + 0.5)
+    scored = score(model_inputs(probes, models, keep), models, keep)
+    assert_same(scored.select(*keep, "probability"), fitted.predict(probes, keep))
+
+
+def test_a_trained_stored_model_serves_the_scoring_jobs(spark, settings):
+    folder, columns = dataset("sf0.01"), ["model_id", "application_id", "probability"]
+    first = training.train_stored_model(spark, folder, settings)
+    second = training.train_stored_model(spark, folder, settings, trees=1)
+    scored = first.toPandas()
+    assert pairwise_auc(scored.probability, scored.defaulted) >= 0.63
+    newest_given = pd.read_parquet(f"{folder}/model_versions.parquet").model_id.max()
+    assert [frame.first().model_id for frame in (first, second)] == [newest_given + 1, newest_given + 2]
+
+    served = score_applications(spark, folder, replace(settings, models_dir=f"{settings.output_dir}/stored_models"))
+    in_production = served.join(first, "application_id", "left_semi")
+    assert_same(in_production.select(columns), first.union(second).select(columns))
+
+
+def test_a_registered_model_is_applied_without_training(spark, settings):
+    folder = dataset("sf0.001")
+    trained = training.train_logistic_model(spark, folder, settings)
+    applied = training.apply_trained_model(spark, folder, settings, name="approval_logistic")
+    assert_same(applied.join(trained, "application_id", "left_semi"), trained)
+
+
 def test_retraining_follows_the_drift_and_resumes_after_a_stop(spark, settings, monkeypatch):
     folder, write = dataset("sf0.01"), BatchTable.write
 
