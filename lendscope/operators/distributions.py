@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope import storage
+from lendscope.functions import histograms
 from lendscope.functions.numeric import is_finite
 from lendscope.functions.sql import quoted
+from lendscope.operators.joins import lookup_join
 from lendscope.operators.ordering import running_totals
 
 
@@ -68,6 +70,52 @@ def exact_quantiles(frame: DataFrame, features: Sequence[str], parts: int, by: S
     return describe(counts, keys, ["values"], parts)
 
 
+def summarize_with_edges(
+    counts: DataFrame, keys: Sequence[str], samples: Sequence[str], bins: int, *figures: Column
+) -> DataFrame:
+    """Store the result of :func:`describe`, with the distinct quantiles as the ``edges`` of bins."""
+    described = describe(counts, keys, samples, bins, *figures)
+    return storage.materialize(described.withColumn("edges", F.array_distinct("quantiles")).drop("quantiles"))
+
+
+def fill_bins(
+    counts: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    samples: Sequence[str],
+    slots: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add to the summary the array ``cells``: each sample's count per quantile ``bin`` and other slots.
+
+    All bins and slots rise with the value, so the number of cells is linear in the number of bins.
+    """
+    places = {
+        "bin": histograms.bin_between("value", "edges"),
+        "outside": F.expr("value < get(edges, 0) OR value > get(edges, size(edges) - 1)"),
+        **(slots or {}),
+    }
+    cells = (
+        lookup_join(counts, summary, keys)
+        .withColumns(places)
+        .groupBy(*keys, *places)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in samples))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct(*places, *samples)).alias("cells"))
+    )
+    return lookup_join(cells, summary, keys)
+
+
+def sum_cells(condition: str, sample: str) -> str:
+    """SQL for a sample's count in those ``cells`` of :func:`fill_bins` that meet a condition on ``cell``."""
+    return f"aggregate(cells, 0L, (total, cell) -> total + IF({condition}, cell.{sample}, 0))"
+
+
+def histogram(sample: str, place: str = "cell.bin", length: str = "size(edges) - 1") -> Column:
+    """A sample's counts at the places 1 to ``length``; by default, in the quantile bins of :func:`fill_bins`."""
+    counts = f"transform(sequence(1, {length}), place -> {sum_cells(f'{place} = place', sample)})"
+    return F.expr(f"IF({length} < 1, array(), {counts})")
+
+
 def _is_next_to_quantile(sample: str, parts: int) -> str:
     """Whether a quantile's position lies less than one step from the positions that this value fills."""
     last = f"(total_{sample} - 1)"

@@ -7,27 +7,25 @@
 All three are exact, and come from one scan of each sample for any number of features and groups.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import date
-from functools import reduce
-from itertools import batched
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope import storage
 from lendscope.functions import histograms
-from lendscope.functions.numeric import finite_or_null
-from lendscope.functions.periods import MAX_MONTHS, before, shift_months, since, start_of
 from lendscope.functions.sql import quoted
-from lendscope.operators.distributions import count_values, describe, finite_values, largest_gap
-from lendscope.operators.joins import lookup_join
+from lendscope.operators.distributions import (
+    count_values,
+    fill_bins,
+    finite_values,
+    histogram,
+    largest_gap,
+    sum_cells,
+    summarize_with_edges,
+)
 from lendscope.operators.profile import column_kinds
 from lendscope.schema import require_columns
 
-# Months are compared side by side, one count column each; longer histories take several passes.
-MONTHS_PER_PASS = 24
-
 _SIDES = ("expected", "actual")
 
 
@@ -60,7 +58,7 @@ def drift_report(
         for side in _SIDES
         for end in ("min", "max")
     ]
-    summary = _summarize(counts, keys, _SIDES, bins, largest_gap(*_SIDES).alias("ks"), *extremes)
+    summary = summarize_with_edges(counts, keys, _SIDES, bins, largest_gap(*_SIDES).alias("ks"), *extremes)
     summary = summary.withColumns(
         {f"{side}_edges": histograms.equal_width_edges(f"min_{side}", f"max_{side}", bins) for side in _SIDES}
     )
@@ -68,16 +66,16 @@ def drift_report(
         f"{side}_slot": F.when(F.col(side) > 0, histograms.bin_between("value", f"{side}_edges")) for side in _SIDES
     }
     psi_bin = "least(greatest(cell.bin, 1), size(edges) - 1)" if shared_bins else "cell.bin"
-    filled = _fill_bins(counts, summary, keys, _SIDES, slots).withColumns(
-        {f"{side}_bins": _histogram(psi_bin, side, "size(edges) - 1") for side in _SIDES}
-        | {f"{side}_slots": _histogram(f"cell.{side}_slot", side, str(bins)) for side in _SIDES}
+    filled = fill_bins(counts, summary, keys, _SIDES, slots).withColumns(
+        {f"{side}_bins": histogram(side, psi_bin) for side in _SIDES}
+        | {f"{side}_slots": histogram(side, f"cell.{side}_slot", str(bins)) for side in _SIDES}
     )
     two_sided = F.expr("n_expected > 0 AND n_actual > 0")
     return (filled if keep_one_sided else filled.where(two_sided)).select(
         *keys,
         "n_expected",
         "n_actual",
-        F.expr(f"{_sum_cells('cell.outside', 'actual')} AS n_outside"),
+        F.expr(f"{sum_cells('cell.outside', 'actual')} AS n_outside"),
         F.when(two_sided, histograms.psi("expected_bins", "actual_bins")).alias("psi"),
         "ks",
         F.when(two_sided, histograms.hellinger("expected_slots", "actual_slots")).alias("hellinger"),
@@ -93,11 +91,11 @@ def psi_by_bin(
     Features with fewer than two bins of their own, or without actual values, have no rows.
     """
     counts = _count_sides(expected, actual, features, ())
-    filled = _fill_bins(counts, _summarize(counts, ["feature"], _SIDES, bins), ["feature"], _SIDES)
+    filled = fill_bins(counts, summarize_with_edges(counts, ["feature"], _SIDES, bins), ["feature"], _SIDES)
     per_bin = (
         filled.where("size(edges) > 2 AND n_actual > 0")
         .withColumn("bin", F.expr("explode(sequence(0, size(edges)))"))
-        .withColumns({side: F.expr(_sum_cells("cell.bin = bin", side)) for side in _SIDES})
+        .withColumns({side: F.expr(sum_cells("cell.bin = bin", side)) for side in _SIDES})
     )
     term = histograms.psi_term("expected / n_expected", "actual / n_actual")
     return per_bin.selectExpr(
@@ -117,10 +115,8 @@ def category_drift(expected: DataFrame, actual: DataFrame, features: Sequence[st
     Also counts each feature's categories, and those that are new in ``actual`` or gone from it.
     """
     as_text = [f"string({quoted(name)}) AS {quoted(name)}" for name in features]
-    values = (
-        _both_sides(expected, actual, features, as_text)
-        .unpivot(["is_expected"], [quoted(name) for name in features], "feature", "value")
-    )
+    both = _both_sides(expected, actual, features, as_text)
+    values = both.unpivot(["is_expected"], [quoted(name) for name in features], "feature", "value")
     counts = count_values(values, ["feature"], _side_conditions())
     sizes = counts.groupBy("feature").agg(*(F.sum(side).alias(f"n_{side}") for side in _SIDES))
     shares = ("expected / n_expected", "actual / n_actual")
@@ -135,71 +131,6 @@ def category_drift(expected: DataFrame, actual: DataFrame, features: Sequence[st
     )
 
 
-def months_since(frame: DataFrame, timestamp: str, start: date) -> list[date]:
-    """The first days of the months that have rows from ``start`` on."""
-    months = frame.where(since(timestamp, start)).select(start_of("month", timestamp)).distinct()
-    return sorted(month for (month,) in storage.collect_bounded(months, MAX_MONTHS, "months"))
-
-
-def drift_by_month(
-    frame: DataFrame,
-    features: Sequence[str],
-    timestamp: str,
-    start: date,
-    *,
-    months: Sequence[date] | None = None,
-    bins: int = 10,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Judge each month from ``start`` on against all rows before ``start``, and against the month before.
-
-    Returns, per group, feature and ``month_start`` with values on both sides: ``n_expected``,
-    ``n_actual``, ``psi``, ``ks`` and ``ks_previous``. The expected rows are sorted once, not once per
-    month. Pass ``months`` where they are known more cheaply than by a scan of ``frame``.
-    """
-    months = months_since(frame, timestamp, start) if months is None else months
-    dated = frame.withColumns({"is_expected": before(timestamp, start), "month": start_of("month", timestamp)})
-    values = finite_values(dated, features, [*by, "is_expected", "month"])
-    passes = [
-        _compare_months(values, [*by, "feature"], some, bins)
-        for some in batched(months or [shift_months(start, 1)], MONTHS_PER_PASS)
-    ]
-    return reduce(DataFrame.unionByName, passes).where("n_expected > 0 AND n_actual > 0")
-
-
-def missing_by_month(frame: DataFrame, features: Sequence[str], timestamp: str, start: date) -> DataFrame:
-    """Per month from ``start`` on and feature: the share of null, NaN and infinite values, and its change.
-
-    The other measures leave these values out. ``expected_share`` is the share before ``start``, and ``z``
-    the change in standard errors, which is null if nothing or everything is missing.
-    """
-    require_columns(frame.columns, [timestamp, *features])
-    numeric = column_kinds(frame)["numeric"]
-    usable = {name: finite_or_null(name) if name in numeric else F.col(quoted(name)) for name in features}
-    counts = (
-        frame.where(F.col(quoted(timestamp)).isNotNull())
-        .groupBy(F.when(since(timestamp, start), start_of("month", timestamp)).alias("month_start"))
-        .agg(F.count("*").alias("n"), *(F.count_if(value.isNull()).alias(name) for name, value in usable.items()))
-        .unpivot(["month_start", "n"], [quoted(name) for name in features], "feature", "n_missing")
-    )
-    # Each window holds one row per month, and one without a month for the time before the start.
-    months, is_expected = Window.partitionBy("feature"), F.col("month_start").isNull()
-    compared = counts.withColumns(
-        {f"expected_{name}": F.max(F.when(is_expected, F.col(name))).over(months) for name in ("n", "n_missing")}
-    )
-    change = "n_missing / n - expected_n_missing / expected_n"
-    pooled = "((n_missing + expected_n_missing) / (n + expected_n))"
-    return compared.where("month_start IS NOT NULL AND expected_n IS NOT NULL").selectExpr(
-        "month_start",
-        "feature",
-        "n",
-        "n_missing",
-        "n_missing / n AS missing_share",
-        "expected_n_missing / expected_n AS expected_share",
-        f"try_divide({change}, sqrt({pooled} * (1 - {pooled}) * (1 / n + 1 / expected_n))) AS z",
-    )
-
-
 def with_alerts(report: DataFrame, psi_threshold: float, ks_threshold: float) -> DataFrame:
     """Flag whichever of ``psi`` and ``ks`` a report has when it is above its threshold."""
     thresholds = {"psi": psi_threshold, "ks": ks_threshold}
@@ -208,50 +139,6 @@ def with_alerts(report: DataFrame, psi_threshold: float, ks_threshold: float) ->
     )
 
 
-def fit_baseline(expected: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
-    """All that later PSI checks need, one row per feature: ``n_expected``, ``edges``, ``expected_bins``."""
-    keys, samples = ["feature"], ["expected"]
-    counts = count_values(finite_values(expected, features), keys, {"expected": F.lit(True)})
-    filled = _fill_bins(counts, _summarize(counts, keys, samples, bins), keys, samples)
-    in_bins = _histogram("cell.bin", "expected", "size(edges) - 1")
-    return filled.select("feature", "n_expected", "edges", in_bins.alias("expected_bins"))
-
-
-def baseline_bins(baseline: DataFrame) -> DataFrame:
-    """A baseline with one row per feature and bin, for reading."""
-    return baseline.selectExpr("*", "posexplode(expected_bins) AS (place, n)").selectExpr(
-        "feature",
-        "place + 1 AS bin",
-        "edges[place] AS lower_edge",
-        "edges[place + 1] AS upper_edge",
-        "n",
-        "n / n_expected AS share",
-    )
-
-
-def psi_against_baseline(
-    actual: DataFrame, baseline: DataFrame, features: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """``n_actual`` and ``psi`` per group and feature, against a stored result of :func:`fit_baseline`.
-
-    This is one aggregation into a few counters per group, so ``actual`` may be a stream.
-    """
-    bins = baseline.selectExpr("coalesce(max(size(expected_bins)), 0)").first()[0] or 1
-    # The broadcast side has one row per feature.
-    frozen = F.broadcast(baseline)
-    located = (
-        finite_values(actual, features, by)
-        .join(frozen, "feature")
-        .withColumn("bin", histograms.bin_between("value", "edges"))
-    )
-    counters = ", ".join(f"count_if(bin = {number})" for number in range(1, bins + 1))
-    counted = located.groupBy(*by, "feature").agg(
-        F.expr("count(*) AS n_actual"), F.expr(f"array({counters}) AS actual_bins")
-    )
-    index = histograms.psi("expected_bins", "slice(actual_bins, 1, size(expected_bins))")
-    return counted.join(frozen, "feature").select(*by, "feature", "n_actual", index.alias("psi"))
-
-
 def _side_conditions() -> dict[str, Column]:
     return {"expected": F.col("is_expected"), "actual": ~F.col("is_expected")}
 
@@ -274,83 +161,3 @@ def _count_sides(
     both = _both_sides(expected, actual, needed, [quoted(name) for name in needed])
     values = finite_values(both, features, [*by, "is_expected"])
     return count_values(values, [*by, "feature"], _side_conditions())
-
-
-def _summarize(
-    counts: DataFrame, keys: Sequence[str], samples: Sequence[str], bins: int, *figures: Column
-) -> DataFrame:
-    described = describe(counts, keys, samples, bins, *figures)
-    return storage.materialize(described.withColumn("edges", F.array_distinct("quantiles")).drop("quantiles"))
-
-
-def _fill_bins(
-    counts: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    samples: Sequence[str],
-    slots: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add to the summary the array ``cells``: each sample's count per quantile ``bin`` and other slots.
-
-    All bins and slots rise with the value, so the number of cells is linear in the number of bins.
-    """
-    places = {
-        "bin": histograms.bin_between("value", "edges"),
-        "outside": F.expr("value < get(edges, 0) OR value > get(edges, size(edges) - 1)"),
-        **(slots or {}),
-    }
-    cells = (
-        lookup_join(counts, summary, keys)
-        .withColumns(places)
-        .groupBy(*keys, *places)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in samples))
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct(*places, *samples)).alias("cells"))
-    )
-    return lookup_join(cells, summary, keys)
-
-
-def _sum_cells(condition: str, sample: str) -> str:
-    return f"aggregate(cells, 0L, (total, cell) -> total + IF({condition}, cell.{sample}, 0))"
-
-
-def _histogram(place: str, sample: str, length: str) -> Column:
-    """A sample's counts at the places 1 to ``length``."""
-    counts = f"transform(sequence(1, {length}), place -> {_sum_cells(f'{place} = place', sample)})"
-    return F.expr(f"IF({length} < 1, array(), {counts})")
-
-
-def _compare_months(values: DataFrame, keys: Sequence[str], months: Sequence[date], bins: int) -> DataFrame:
-    def sample(month: date) -> str:
-        return f"month_{month.year}_{month.month}"
-
-    previous = {month: shift_months(month, -1) for month in months}
-    conditions = {"expected": F.col("is_expected")} | {
-        sample(month): F.expr(f"month = DATE '{month}'" + (" AND NOT is_expected" if month in months else ""))
-        for month in sorted({*months, *previous.values()})
-    }
-    gaps = [
-        F.struct(
-            F.expr(f"DATE '{month}' AS month_start"),
-            F.expr(f"sum({sample(month)}) AS n_actual"),
-            largest_gap("expected", sample(month)).alias("ks"),
-            largest_gap(sample(previous[month]), sample(month)).alias("ks_previous"),
-        )
-        for month in months
-    ]
-    counts = count_values(values, keys, conditions)
-    summary = _summarize(counts, keys, list(conditions), bins, F.array(*gaps).alias("months"))
-    filled = _fill_bins(counts, summary, keys, list(conditions))
-    of_month = f"array({', '.join(f'cell.{sample(month)}' for month in months)})[turn]"
-    per_month = filled.selectExpr("*", "posexplode(months) AS (turn, month)").selectExpr(
-        *keys,
-        "n_expected",
-        "month.*",
-        "edges",
-        f"transform(cells, cell -> struct(cell.bin, cell.expected, {of_month} AS actual)) AS cells",
-    )
-    binned = per_month.withColumns(
-        {f"{side}_bins": _histogram("cell.bin", side, "size(edges) - 1") for side in _SIDES}
-    )
-    index = histograms.psi("expected_bins", "actual_bins").alias("psi")
-    return binned.select(*keys, "month_start", "n_expected", "n_actual", index, "ks", "ks_previous")

@@ -39,7 +39,7 @@ class FeatureStore:
         store = cls(spark, folder)
         if not store._table.batches():
             unversioned = {name: F.lit(None).cast(_AMENDMENT_TYPES[name]) for name in _VERSION}
-            store._store(applications.withColumns({**unversioned, "withdrawn": F.lit(False)}))
+            store._store(storage.spread(applications, *_KEY).withColumns({**unversioned, "withdrawn": F.lit(False)}))
         return store
 
     def merge(self, amendments: DataFrame) -> int:

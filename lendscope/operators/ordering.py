@@ -2,8 +2,8 @@
 
 A window over a model or a feature would sort that whole group in one task. These operators cut every
 group into ranges of bounded size, work inside the ranges in parallel, and carry only one subtotal per
-range across the group. Their input is stored first; when it is no larger than one range, a plain window
-does the work.
+range across the group. Their input is stored first; when it takes only a few megabytes, a plain window does
+the work.
 """
 
 import math
@@ -19,8 +19,10 @@ from lendscope.functions.sql import quoted
 from lendscope.operators.joins import lookup_join
 
 # Size of a range on disk: it grows from the first value to the second once all cores have work.
-MIN_RANGE_BYTES = 2 << 20
+MIN_RANGE_BYTES = 256 << 10
 MAX_RANGE_BYTES = 64 << 20
+# Number of ranges. Fewer than the first value would not repay the passes that it takes to find them.
+MIN_RANGES = 8
 MAX_RANGES = 20_000
 
 _RANGE = "_range"
@@ -64,7 +66,7 @@ def running_totals(
     cuts = balanced_cuts(frame, value, ranges)
     if not cuts:
         ordered = Window.partitionBy(*by).orderBy(direction(value))
-        return frame.withColumns(
+        return _by_group(frame, by).withColumns(
             _sums(counts, "cum_", ordered.rowsBetween(Window.unboundedPreceding, 0))
             | _sums(counts, "total_", _whole(ordered))
         )
@@ -96,8 +98,8 @@ def row_numbers(frame: DataFrame, by: Sequence[str], order: Sequence[str | Colum
     ranges = _range_count(stored)
     if ranges == 1:
         ordered = Window.partitionBy(*by).orderBy(*order)
-        position = F.row_number().over(ordered).cast("bigint")
-        return stored.withColumns({"position": position, "group_size": F.count("*").over(_whole(ordered))})
+        position, size = F.row_number().over(ordered).cast("bigint"), F.count("*").over(_whole(ordered))
+        return _by_group(stored, by).withColumns({"position": position, "group_size": size})
 
     # Spark draws the bounds of the ranges anew for every plan, so the numbered rows are stored.
     numbered = storage.materialize(
@@ -141,8 +143,17 @@ def with_ranges(frame: DataFrame, searches: Mapping[str, tuple[str, Sequence[flo
 
 def _range_count(stored: DataFrame) -> int:
     size = storage.stored_bytes(stored)
-    to_fill_cores = min(size / MIN_RANGE_BYTES, 4 * stored.sparkSession.sparkContext.defaultParallelism)
-    return min(math.ceil(max(1, to_fill_cores, size / MAX_RANGE_BYTES)), MAX_RANGES)
+    if size < MIN_RANGES * MIN_RANGE_BYTES:
+        return 1
+    to_fill_cores = min(size / MIN_RANGE_BYTES, 2 * stored.sparkSession.sparkContext.defaultParallelism)
+    return min(math.ceil(max(MIN_RANGES, to_fill_cores, size / MAX_RANGE_BYTES)), MAX_RANGES)
+
+
+def _by_group(small: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The shuffle that a plain window needs anyway, to a number of tasks that Spark will not merge into one."""
+    if not by or storage.stored_bytes(small) < MIN_RANGE_BYTES:
+        return small
+    return small.repartition(MIN_RANGES, *by)
 
 
 def _sums(counts: Sequence[str], prefix: str, window) -> dict[str, Column]:

@@ -2,8 +2,8 @@
 
 Each row draws a 64-bit number from its key and the seed, and the rows of a class with the lowest draws
 are its test rows. The draw at which a class is cut is found by counting rows per leading bits and
-zooming in on the cell that holds the cut: two passes over key and target for hundreds of millions of
-rows, three for a trillion. The split itself is then a comparison on each row.
+zooming in on the cell that holds the cut: two passes over key and target for millions of rows, three
+for billions and four for trillions. The split itself is then a comparison on each row.
 """
 
 import math
@@ -20,9 +20,9 @@ from lendscope.functions.sql import quoted
 from lendscope.schema import EmptyDatasetError, require_columns
 
 MAX_CLASSES = 50
-BITS_PER_PASS = 12
+BITS_PER_PASS = 10
 # A cell of at most this many rows is resolved to single draws in the next pass.
-LAST_CELL_ROWS = 65_536
+LAST_CELL_ROWS = 16_384
 
 
 @dataclass(frozen=True)

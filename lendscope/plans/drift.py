@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lendscope import storage
 from lendscope.functions.histograms import ks_drift_band
 from lendscope.functions.periods import before, since, start_of
-from lendscope.operators import drift
+from lendscope.operators import baselines, drift, trends
 from lendscope.operators.features import NUMERIC_FEATURES, ScoreStatistics, add_features
 from lendscope.operators.scores import latest_scores
 from lendscope.operators.sketches import approximate_ks
@@ -55,8 +55,8 @@ def drift_report_any_table(
 
 def drift_baseline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the training period's quantile bins and shares, so that later checks can do without its rows."""
-    baseline = drift.fit_baseline(_sides(spark, data_dir, settings)[0], NUMERIC_INPUTS, settings.bins)
-    return drift.baseline_bins(Workspace(spark, settings.output_dir).save("fitted/drift_baseline", baseline))
+    baseline = baselines.fit_baseline(_sides(spark, data_dir, settings)[0], NUMERIC_INPUTS, settings.bins)
+    return baselines.baseline_bins(Workspace(spark, settings.output_dir).save("fitted/drift_baseline", baseline))
 
 
 def psi_bin_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,7 +87,7 @@ def categorical_drift(spark: SparkSession, data_dir: str, settings: Settings = D
 def monthly_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set each production month against the training period and against the month before it."""
     loans, start = inputs.applications(spark, data_dir), settings.production_start
-    report = drift.drift_by_month(loans, NUMERIC_INPUTS, "application_ts", start, bins=settings.bins)
+    report = trends.drift_by_month(loans, NUMERIC_INPUTS, "application_ts", start, bins=settings.bins)
     return report.select("month_start", "feature", "n_actual", "psi", "ks", "ks_previous")
 
 
@@ -100,7 +100,7 @@ def missing_value_drift(
     so that neither a thin month nor a trifling difference in a huge one raises it.
     """
     loans = inputs.applications(spark, data_dir)
-    report = drift.missing_by_month(loans, INPUTS, "application_ts", settings.production_start)
+    report = trends.missing_by_month(loans, INPUTS, "application_ts", settings.production_start)
     is_large = F.expr("abs(missing_share - expected_share)") > min_change
     return report.withColumn("alert", is_large & (F.abs("z") > min_z))
 
@@ -116,8 +116,8 @@ def score_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """Set each model's scores of every production month against its scores before production."""
     logged, start = read_table(spark, data_dir, "model_scores"), settings.production_start
     monthly = latest_scores(logged.withColumn("scored_month", start_of("month", "scored_ts")), ["scored_month"])
-    months = drift.months_since(logged, "scored_ts", start)
-    report = drift.drift_by_month(
+    months = trends.months_since(logged, "scored_ts", start)
+    report = trends.drift_by_month(
         monthly, ["score"], "scored_ts", start, months=months, bins=settings.bins, by=inputs.BY_MODEL
     )
     return _alerts(report.select("model_id", "month_start", *_SIZES, "psi", "ks"), settings)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lendscope import storage
 from lendscope.concurrency import run_concurrently
 from lendscope.functions.periods import MAX_MONTHS, before, shift_months, since, start_of
-from lendscope.operators import drift
+from lendscope.operators import baselines
 from lendscope.operators.preparation import AllFeatures
 from lendscope.operators.training import Classifier, TrainingSet, class_sizes, held_out_metrics
 from lendscope.plans import inputs
@@ -64,7 +64,7 @@ class _Version:
     model: Classifier | None
 
     def largest_psi(self, loans: DataFrame) -> float | None:
-        return drift.psi_against_baseline(loans, self.baseline, NUMERIC_INPUTS).agg(F.max("psi")).first()[0]
+        return baselines.psi_against_baseline(loans, self.baseline, NUMERIC_INPUTS).agg(F.max("psi")).first()[0]
 
     def auc(self, loans: DataFrame) -> float | None:
         return self.model and held_out_metrics(self.model.predict(loans, [TARGET]), TARGET)["auc"]
@@ -114,7 +114,7 @@ class _Windows:
         window = _months(self.loans, start, WINDOW_MONTHS)
 
         def baseline() -> DataFrame:
-            return storage.materialize(drift.fit_baseline(window, NUMERIC_INPUTS, self.settings.bins))
+            return storage.materialize(baselines.fit_baseline(window, NUMERIC_INPUTS, self.settings.bins))
 
         def model() -> Classifier | None:
             rows = inputs.labelled(window)

@@ -89,12 +89,16 @@ def stored_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a part of a small stored table before heavy per-row work; leave large ones alone."""
+def spread(frame: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+    """Give every core a part of a small stored table before heavy per-row work; leave large ones alone.
+
+    A stream has no size of its own, so it is judged by the stored ``source`` that it reads.
+    """
+    table = frame if source is None else source
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or stored_bytes(frame) > cores * SPREAD_BYTES_PER_CORE:
+    if table.isStreaming or stored_bytes(table) > cores * SPREAD_BYTES_PER_CORE or len(table.inputFiles()) >= cores:
         return frame
-    return frame.repartition(cores, *keys) if len(frame.inputFiles()) < cores else frame
+    return frame.repartition(cores, *keys)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope import storage
 from lendscope.functions.periods import start_of
-from lendscope.operators import drift
+from lendscope.operators import baselines, drift
 from lendscope.operators.features import ScoreStatistics, add_features
 from lendscope.plans import inputs
 from lendscope.schema import KEY, LOAN_COLUMNS, NUMERIC_INPUTS
@@ -44,11 +44,11 @@ def stream_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     if workspace.has_table("streams/drift_baseline"):
         baseline = workspace.load("streams/drift_baseline")
     else:
-        fitted = drift.fit_baseline(_training_period(spark, data_dir, settings), NUMERIC_INPUTS, settings.bins)
+        fitted = baselines.fit_baseline(_training_period(spark, data_dir, settings), NUMERIC_INPUTS, settings.bins)
         baseline = workspace.save("streams/drift_baseline", fitted)
 
     production = inputs.periods(arriving, settings)[1].withColumn("week_start", start_of("week", "application_ts"))
-    weekly = drift.psi_against_baseline(production, baseline, NUMERIC_INPUTS, ["week_start"])
+    weekly = baselines.psi_against_baseline(production, baseline, NUMERIC_INPUTS, ["week_start"])
     flagged = drift.with_alerts(weekly, settings.psi_threshold, settings.ks_threshold)
     table = BatchTable(spark, workspace.path("streams/weekly_drift"), flagged.schema)
     drain(changes_to(flagged, table.write), workspace, "stream_drift")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope import storage
 from lendscope.functions.periods import day_of
 from lendscope.operators.scoring import answer_requests
 from lendscope.plans import inputs
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.batch_table import BatchTable
 from lendscope.sources.requests import COMPLETE, MALFORMED, MISSING_FIELDS, parse_requests
-from lendscope.sources.tables import stream_table
+from lendscope.sources.tables import read_table, stream_table
 from lendscope.sources.workspace import Workspace
 from lendscope.streaming.runner import changes_to, drain, first_arrivals
 
@@ -23,11 +24,12 @@ def score_requests(
 
     Payloads that cannot be scored also go to ``quarantine/requests``, with the reason and absent fields.
     """
-    arriving = stream_table(spark, data_dir, "scoring_requests", files_per_batch=settings.files_per_batch)
+    arriving = stream_table(spark, data_dir, "scoring_requests", ["request_id", "payload"], settings.files_per_batch)
+    arriving = storage.spread(arriving, source=read_table(spark, data_dir, "scoring_requests", ["payload"]))
     model = inputs.stored_model(spark, data_dir, settings, model_id)
     if model is None:
         raise LookupError("requests cannot be answered while no model is stored")
-    answered = answer_requests(arriving.select("request_id", "payload"), model, settings.refusal_threshold)
+    answered = answer_requests(arriving, model, settings.refusal_threshold)
     # Only refused payloads are needed again, so only they enter the state.
     answered = answered.withColumn("payload", F.when(F.col("decision").isNull(), F.col("payload")))
 

@@ -1,8 +1,10 @@
 """Running a stream to the end of what has arrived, and recognising rows that arrive more than once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,6 +18,7 @@ _STATE_ON_DISK = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def drain(writer: DataStreamWriter, workspace: Workspace, name: str, *, state_grows: bool = False) -> None:
@@ -24,16 +27,9 @@ def drain(writer: DataStreamWriter, workspace: Workspace, name: str, *, state_gr
     State that grows with the data is kept in RocksDB rather than on the heap, unless the session has
     chosen a state store itself.
     """
-    conf = workspace.spark.conf
-    left_open = [key for key in _STATE_ON_DISK if state_grows and conf.get(key, None) is None]
-    try:
-        for key in left_open:
-            conf.set(key, _STATE_ON_DISK[key])
-        checkpointed = writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
+    checkpointed = writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
+    with _session_defaults(workspace.spark, _STATE_ON_DISK if state_grows else {}):
         query = checkpointed.trigger(availableNow=True).start()
-    finally:
-        for key in left_open:
-            conf.unset(key)
     try:
         query.awaitTermination()
     finally:
@@ -61,3 +57,17 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
         .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"), *(F.first(name).alias(name) for name in rest))
     )
     return seen.where("_is_new").drop("_is_new")
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A stream copies them as it starts, one stream at a time."""
+    with _STARTING:
+        left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in left_open:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)

@@ -2,9 +2,9 @@
 
 import pytest
 
-from lendscope.operators import joins, ordering, split
 from lendscope.session import build_session
 from lendscope.settings import Settings
+from tests.support import large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +12,7 @@ def spark():
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn800m -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", config)
@@ -20,12 +21,9 @@ def spark():
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
-    """Order groups range by range, never broadcast a lookup, and zoom in on a split's cut in several passes."""
-    monkeypatch.setattr(ordering, "MIN_RANGE_BYTES", 200)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(split, "BITS_PER_PASS", 3)
-    monkeypatch.setattr(split, "LAST_CELL_ROWS", 8)
+def as_if_large():
+    with large_data_paths():
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -5,6 +5,8 @@ import json
 import math
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -13,11 +15,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from lendscope import storage
+from lendscope.operators import joins, ordering, split
 from lendscope.schema import TABLE_TYPES, ddl
 
 NAN, INF = math.nan, math.inf
+JOBS_AT_A_TIME = 5
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -106,6 +111,27 @@ def spark_settings(spark, settings: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_data_paths():
+    """Order groups range by range, never broadcast a lookup, and zoom in on a split's cut in several passes."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "MIN_RANGE_BYTES", 25)
+        patch.setattr(joins, "BROADCAST_BYTES", -1)
+        patch.setattr(split, "BITS_PER_PASS", 3)
+        patch.setattr(split, "LAST_CELL_ROWS", 8)
+        yield
+
+
+def run_selected_jobs(request, spark, folder: str) -> dict[Callable, Future]:
+    """For a fixture: the result or error of the ``job`` of each selected test that uses the fixture.
+
+    Small jobs mostly wait for Spark's planner and scheduler, so several run at a time.
+    """
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(JOBS_AT_A_TIME) as pool:
+        return {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in jobs}
+
+
 def plan_of(frame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:

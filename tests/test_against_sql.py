@@ -31,7 +31,7 @@ from lendscope.streaming import (
     scores_sql,
 )
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_same, dataset, run_sql
+from tests.support import assert_same, dataset, large_data_paths, run_selected_jobs, run_sql
 
 STATEMENTS = {
     datasets.load_loan_files: datasets_sql.LOADED_LOANS,
@@ -111,14 +111,24 @@ def awkward_tables(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module")
+def on_shared_tables(request, spark):
+    return run_selected_jobs(request, spark, dataset("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_tables):
+    with large_data_paths():
+        return run_selected_jobs(request, spark, awkward_tables)
+
+
 @every_job
-def test_on_the_shared_tables(spark, job):
-    folder = dataset("sf0.01")
-    assert_same(job(spark, folder), run_sql(STATEMENTS[job], folder))
+def test_on_the_shared_tables(job, on_shared_tables):
+    assert_same(on_shared_tables[job].result(), run_sql(STATEMENTS[job], dataset("sf0.01")))
 
 
 @every_job
-def test_on_awkward_tables_as_if_they_were_large(spark, job, awkward_tables, as_if_large):
+def test_on_awkward_tables_as_if_they_were_large(job, awkward_tables, on_awkward_tables):
     expected = run_sql(STATEMENTS[job], awkward_tables)
     assert expected.num_rows
-    assert_same(job(spark, awkward_tables), expected)
+    assert_same(on_awkward_tables[job].result(), expected)

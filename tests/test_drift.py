@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lendscope.operators import drift
+from lendscope.operators import drift, trends
 from lendscope.operators.distributions import exact_quantiles
 from lendscope.operators.sketches import approximate_ks
 from lendscope.plans.datasets import split_dataset
@@ -86,10 +86,10 @@ def test_a_long_history_gives_the_same_in_several_passes(spark, monkeypatch):
     rows = spark.range(900).selectExpr(
         "timestampadd(HOUR, id * 6, TIMESTAMP_NTZ '2024-11-01') AS moment", "id * 37 % 101 + id / 50 AS x"
     )
-    at_once = drift.drift_by_month(rows, ["x"], "moment", date(2025, 1, 1))
-    monkeypatch.setattr(drift, "MONTHS_PER_PASS", 4)
+    at_once = trends.drift_by_month(rows, ["x"], "moment", date(2025, 1, 1))
+    monkeypatch.setattr(trends, "MONTHS_PER_PASS", 4)
     assert at_once.count() == 6
-    assert_same(drift.drift_by_month(rows, ["x"], "moment", date(2025, 1, 1)), at_once)
+    assert_same(trends.drift_by_month(rows, ["x"], "moment", date(2025, 1, 1)), at_once)
 
 
 def test_estimated_ks_is_close(spark):

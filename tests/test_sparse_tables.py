@@ -7,7 +7,18 @@ import pytest
 
 from lendscope.cli import all_jobs
 from lendscope.schema import LOAN_COLUMNS, TABLE_TYPES, EmptyDatasetError
-from tests.support import add_file, add_rows, application, assert_same, dataset, logged, outcome, run_sql, version
+from tests.support import (
+    add_file,
+    add_rows,
+    application,
+    assert_same,
+    dataset,
+    logged,
+    outcome,
+    run_selected_jobs,
+    run_sql,
+    version,
+)
 from tests.test_against_sql import STATEMENTS
 
 NEED_ROWS = {"load_loan_files", "profile_dataset", "target_distribution"}
@@ -47,29 +58,36 @@ def blank_tables(tmp_path_factory):
     )
 
 
-def check(spark, job, folder: str, refusing: set[str]) -> None:
-    if job.__name__ == "apply_trained_model":
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_tables):
+    return run_selected_jobs(request, spark, empty_tables)
+
+
+@pytest.fixture(scope="module")
+def on_blank_tables(request, spark, blank_tables):
+    return run_selected_jobs(request, spark, blank_tables)
+
+
+def check(job, run, folder: str, lacking_rows: set[str], lacking_a_model: set[str]) -> None:
+    if job.__name__ in lacking_a_model:
         with pytest.raises(LookupError, match="no model"):
-            job(spark, folder)
-    elif job.__name__ in refusing:
+            run.result()
+    elif job.__name__ in lacking_rows:
         with pytest.raises(EmptyDatasetError):
-            job(spark, folder)
+            run.result()
     elif job in STATEMENTS:
-        assert_same(job(spark, folder), run_sql(STATEMENTS[job], folder))
+        assert_same(run.result(), run_sql(STATEMENTS[job], folder))
     else:
-        job(spark, folder).collect()
+        run.result()
 
 
 @every_job
-def test_on_empty_tables(spark, job, empty_tables):
-    if job.__name__ == "score_requests":
-        # A request is answered only once, so it must not be answered without a model.
-        with pytest.raises(LookupError, match="no model"):
-            job(spark, empty_tables)
-    else:
-        check(spark, job, empty_tables, NEED_ROWS | NEED_LABELS | NEED_TRAINING_ROWS)
+def test_on_empty_tables(job, empty_tables, on_empty_tables):
+    # A request is answered only once, so it must not be answered without a model.
+    lacking_a_model = {"apply_trained_model", "score_requests"}
+    check(job, on_empty_tables[job], empty_tables, NEED_ROWS | NEED_LABELS | NEED_TRAINING_ROWS, lacking_a_model)
 
 
 @every_job
-def test_on_blank_tables(spark, job, blank_tables):
-    check(spark, job, blank_tables, NEED_LABELS | NEED_TRAINING_ROWS)
+def test_on_blank_tables(job, blank_tables, on_blank_tables):
+    check(job, on_blank_tables[job], blank_tables, NEED_LABELS | NEED_TRAINING_ROWS, {"apply_trained_model"})
