@@ -1,5 +1,6 @@
 """Names and numbers as Spark SQL text, for expressions that are generated from a schema or a model."""
 
+import math
 from collections.abc import Sequence
 
 
@@ -9,8 +10,10 @@ def quoted(name: str) -> str:
 
 
 def double(value: float | None) -> str:
-    """A finite number, or null, as a double literal that keeps every bit."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+    """A number, or null, as a double literal that keeps every bit."""
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def exact(count: str) -> str:

@@ -12,7 +12,7 @@ from lendscope import storage
 from lendscope.functions.numeric import finite_or_null
 from lendscope.functions.sql import double, quoted
 from lendscope.operators.distributions import exact_quantiles
-from lendscope.operators.joins import lookup_join
+from lendscope.operators.joins import look_up_text
 from lendscope.operators.ordering import with_ranges
 
 MISSING_BIN = "missing"
@@ -122,14 +122,11 @@ class EvidenceWeights:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``<feature>_woe`` for every feature; a bin without training rows weighs 0."""
-        encoded = self.numeric.transform(frame, _NUMBER).withColumns(self._numeric_weights())
-        encoded = encoded.drop(*(name + _NUMBER for name in self.numeric.edges))
-        for name in self.text:
-            weights = self.table.where(F.col("feature") == name).select(
-                F.col("bin").alias("_bin"), F.col("woe").alias(f"{name}_woe")
-            )
-            encoded = lookup_join(encoded.withColumn("_bin", _text_bin_name(name)), weights, ["_bin"], "left")
-        return encoded.drop("_bin").fillna(0.0, [f"{name}_woe" for name in self.text])
+        value = F.when(F.col("bin") != MISSING_BIN, F.substr("bin", F.lit(2)))
+        by_value = self.table.where(F.col("feature").isin(list(self.text))).withColumn("value", value)
+        encoded = self.numeric.transform(look_up_text(frame, by_value, self.text, "woe"), _NUMBER)
+        weights = self._numeric_weights() | {f"{name}_woe": F.zeroifnull(f"{name}_woe") for name in self.text}
+        return encoded.withColumns(weights).drop(*(name + _NUMBER for name in self.numeric.edges))
 
     def _numeric_weights(self) -> dict[str, Column]:
         """The few weights of the quantile bins, as array literals that a bin number indexes."""

@@ -13,7 +13,7 @@ from lendscope import storage
 from lendscope.functions import histograms
 from lendscope.functions.numeric import is_finite
 from lendscope.functions.sql import quoted
-from lendscope.operators.joins import lookup_join
+from lendscope.operators.joins import join_with_nulls, lookup_join
 from lendscope.operators.ordering import running_totals
 
 
@@ -102,7 +102,7 @@ def fill_bins(
         .groupBy(*keys)
         .agg(F.collect_list(F.struct(*places, *samples)).alias("cells"))
     )
-    return lookup_join(cells, summary, keys)
+    return join_with_nulls(cells, summary, keys)
 
 
 def sum_cells(condition: str, sample: str) -> str:

@@ -6,32 +6,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope import storage
+from lendscope.functions.sql import quoted
 
-# A stored lookup table is broadcast up to this size on disk.
+# A lookup table is broadcast whole up to the first size, and the rows of its hot keys up to the second.
 BROADCAST_BYTES = 8 << 20
+HOT_BROADCAST_BYTES = 128 << 20
+# A hot key has more than one row in this many, which bounds the number of hot keys.
+MAX_HOT_KEYS = 10_000
 
-_SALT = "_salt"
-_SALTS = "_salts"
 
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, size: int | None = None
+) -> DataFrame:
+    """Add the columns of a stored ``lookup`` table to ``facts``; ``how`` is 'inner' or 'left'.
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add the columns of a stored ``lookup`` table to ``facts``. Null keys match each other.
-
-    A small lookup is broadcast, and the facts stay where they are. A larger one is joined by shuffle,
-    with each hot key cut into as many pieces as it would fill shuffle partitions. Only the lookup rows
-    of hot keys are copied. ``how`` is 'inner' or 'left'.
+    A small lookup is broadcast. Of a large one, only the rows of the keys that are hot among the facts are:
+    those facts stay where they are, and the others, which spread evenly, are joined by shuffle. Pass the
+    lookup's ``size`` in bytes if it is a filtered part of a stored table.
     """
-    if storage.stored_bytes(lookup) <= BROADCAST_BYTES:
-        return _join(facts, F.broadcast(lookup), keys, how)
-
-    hot = F.broadcast(_hot_keys(facts, keys))
-    pieces = F.coalesce(F.col(_SALTS), F.lit(1))
-    salted_facts = _join(facts, hot, keys, "left").withColumn(_SALT, F.pmod(_row_hash(facts), pieces))
-    salted_lookup = _join(lookup, hot, keys, "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), pieces - 1))
-    )
-    joined = _join(salted_facts.drop(_SALTS), salted_lookup.drop(_SALTS).hint("merge"), [*keys, _SALT], how)
-    return joined.drop(_SALT)
+    if (storage.stored_bytes(lookup) if size is None else size) <= BROADCAST_BYTES:
+        return join_with_nulls(facts, F.broadcast(lookup), keys, how)
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
+
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    hot = _hot_values(facts, key_hash)
+    if not hot:
+        return join_with_nulls(facts, lookup, keys, how)
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
+    few = storage.materialize(lookup.where(is_hot))
+    few = F.broadcast(few) if storage.stored_bytes(few) <= HOT_BROADCAST_BYTES else few
+    in_place = join_with_nulls(facts.where(is_hot), few, keys, how)
+    return in_place.unionByName(join_with_nulls(facts.where(~is_hot), lookup.where(~is_hot), keys, how))
+
+
+def look_up_text(frame: DataFrame, table: DataFrame, features: Sequence[str], result: str) -> DataFrame:
+    """Add ``<feature>_<result>`` for each text column, from a stored table of ``feature``, ``value`` and ``result``.
+
+    Each feature's part of the table is measured by itself, so free text in one column does not send the
+    others through a shuffle. Values that the table lacks give null.
+    """
+    measured = table.groupBy("feature").agg(F.expr("sum(zeroifnull(octet_length(value)) + 16)"))
+    sizes = dict.fromkeys(features, 0) | dict(storage.collect_bounded(measured, len(features), "features"))
+    for turn, name in enumerate(sorted(features, key=sizes.get, reverse=True)):
+        if turn and sizes[name] > BROADCAST_BYTES:
+            # A large lookup reads its facts several times, which must not repeat the large lookup before it.
+            frame = storage.materialize(frame)
+        part = table.where(F.col("feature") == name).select("value", result).toDF(name, f"{name}_{result}")
+        frame = lookup_join(frame, part, [name], "left", size=sizes[name])
+    return frame
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null keys match each other, as they do in a grouping."""
+    twins = {key: f"_right_{place}" for place, key in enumerate(keys)}
+    matches = [F.col(quoted(key)).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
 def key_span(batch: DataFrame, key: str) -> Column:
@@ -43,21 +73,8 @@ def key_span(batch: DataFrame, key: str) -> Column:
     return F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill more than a quarter of an average shuffle partition: at most four per partition."""
-    shares = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = storage.materialize(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    rows_per_piece = (sizes.agg(F.sum("_rows")).first()[0] or 0) // shares + 1
-    pieces = F.ceil(F.col("_rows") / rows_per_piece).cast("int")
-    return sizes.where(F.col("_rows") > rows_per_piece).select(*keys, pieces.alias(_SALTS))
-
-
-def _row_hash(frame: DataFrame) -> Column:
-    """A salt from the row's content, so that a task that runs again sends each row to the same place."""
-    return F.hash(*(frame[index] for index in range(len(frame.columns))))
-
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+def _hot_values(frame: DataFrame, value: str) -> list[int]:
+    """The values that would fill more than a quarter of an average shuffle partition."""
+    shares = min(4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
+    hot = frame.groupBy(F.expr(value)).count().where(F.col("count") > frame.count() // shares)
+    return [row[0] for row in storage.collect_bounded(hot, shares, "hot keys")]

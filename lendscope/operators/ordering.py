@@ -24,6 +24,8 @@ MAX_RANGE_BYTES = 64 << 20
 # Number of ranges. Fewer than the first value would not repay the passes that it takes to find them.
 MIN_RANGES = 8
 MAX_RANGES = 20_000
+# The cuts between ranges are placed from about this many values per range.
+VALUES_PER_CUT = 200
 
 _RANGE = "_range"
 
@@ -123,8 +125,10 @@ def balanced_cuts(frame: DataFrame, value: str, ranges: int) -> list[float]:
     """Values that cut a column into about equally full ranges. They steer the work, never a result."""
     if ranges < 2:
         return []
+    fraction = min(1.0, VALUES_PER_CUT * ranges / max(frame.count(), 1))
     shares = [step / ranges for step in range(1, ranges)]
-    return sorted({cut + 0.0 for cut in frame.approxQuantile(value, shares, 0.25 / ranges) if math.isfinite(cut)})
+    cuts = frame.select(value).sample(fraction, seed=0).approxQuantile(value, shares, 0.1 / ranges)
+    return sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
 
 
 def with_ranges(frame: DataFrame, searches: Mapping[str, tuple[str, Sequence[float]]]) -> DataFrame:

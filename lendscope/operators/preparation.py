@@ -1,5 +1,6 @@
 """Fitted ways to turn loans into the numbers that a classifier takes. Each can be saved with its model."""
 
+import math
 import sys
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -16,11 +17,16 @@ from lendscope.functions.codegen import in_short_methods
 from lendscope.functions.sql import double
 from lendscope.operators.binning import EvidenceWeights
 from lendscope.operators.features import NUMERIC_FEATURES, ScoreStatistics, add_features
+from lendscope.operators.sketches import approximate_quantiles
 from lendscope.schema import INPUTS, NUMERIC_INPUTS, TEXT_INPUTS, require_columns
 from lendscope.settings import Backend
 
-# Numbers are limited to the range between this quantile and its mirror image.
-OUTLIER_SHARE = 0.005
+# Numbers are limited to the range between the outer two of these quantiles. Where wild values reach even
+# those, the range ends at this many times the distance of the inner two beyond them.
+RANGE_QUANTILES = (0.005, 0.05, 0.5, 0.95, 0.995)
+OUTLIER_REACH = 10
+# Sums of squares of numbers up to this size cannot overflow.
+LARGEST_PREDICTOR = 1e100
 # A text value counts as common if at least one row in this many has it.
 ROWS_PER_RARE_VALUE = 200
 
@@ -130,11 +136,14 @@ class Standardized(Preparation):
 
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str]) -> Self:
-        """Learn the means and population deviations of the non-null values."""
+        """Learn the means and population deviations of the non-null values; both are null if one overflows."""
         moments = add_features(training, ScoreStatistics()).selectExpr(
             *(f"array(avg({name}), stddev_pop({name})) AS {name}" for name in features)
         )
-        found = moments.first().asDict()
+        found = {
+            name: pair if None not in pair and math.isfinite(sum(pair)) else (None, None)
+            for name, pair in moments.first().asDict().items()
+        }
         return cls({name: found[name][0] for name in features}, {name: found[name][1] for name in features})
 
     @property
@@ -190,9 +199,14 @@ PREPARATIONS = {choice.kind: choice for choice in (AllFeatures, Standardized, As
 
 
 def _ranges(loans: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
-    shares = f"array({double(OUTLIER_SHARE)}, 0.5D, {double(1 - OUTLIER_SHARE)})"
-    found = loans.selectExpr(*(f"percentile_approx(double({name}), {shares}, 2000)" for name in numbers)).first()
-    return {name: points or [0.0] * 3 for name, points in zip(numbers, found, strict=True)}
+    found = approximate_quantiles(loans, numbers, RANGE_QUANTILES)
+    return {name: _range(*found[name]) if name in found else [0.0] * 3 for name in numbers}
+
+
+def _range(low: float, inner_low: float, median: float, inner_high: float, high: float) -> list[float]:
+    reach = OUTLIER_REACH * (inner_high - inner_low) or math.inf
+    points = max(low, inner_low - reach), median, min(high, inner_high + reach)
+    return [min(max(point, -LARGEST_PREDICTOR), LARGEST_PREDICTOR) for point in points]
 
 
 def _common_values(loans: DataFrame, texts: Sequence[str], rows: int) -> dict[str, list[str]]:

@@ -17,6 +17,7 @@ from lendscope.functions.periods import day_of
 from lendscope.functions.sql import quoted
 from lendscope.operators.features import add_solvency_features, clean_features
 from lendscope.operators.ordering import top_rows
+from lendscope.operators.sketches import for_sketching
 from lendscope.schema import EmptyDatasetError, require_columns, require_rows
 
 # 2^14 registers per sketch give a standard error of 0.8%.
@@ -95,7 +96,7 @@ def summarize_approximately(frame: DataFrame) -> DataFrame:
                 F.expr(f"hll_sketch_estimate({sketch}) AS cardinality"),
             )
         )
-    return frame.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    return for_sketching(frame).agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
 
 
 def class_distribution(frame: DataFrame, target: str) -> DataFrame:

@@ -9,18 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope import storage
 from lendscope.operators.distributions import finite_values
 
 # A sketch misplaces a rank by 1/ACCURACY of the rows at most, and the points add 1/(2*POINTS). Two
 # sketched distributions thus give an AUC or a KS statistic within 0.0014 of the exact one.
 ACCURACY = 5_000
 POINTS = 1_000
+# One task merges the sketches of all the others, so their number must not grow with the table.
+MAX_SKETCHING_TASKS = 4_096
+
+
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks, without a shuffle."""
+    return frame.coalesce(MAX_SKETCHING_TASKS)
+
+
+def approximate_quantiles(frame: DataFrame, features: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
+    """Values near the given shares of each feature's finite values; a feature without any is left out."""
+    sketched = for_sketching(finite_values(frame, features)).groupBy("feature").agg(_sketch(shares))
+    return dict(storage.collect_bounded(sketched, len(features), "features"))
 
 
 def approximate_percentiles(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature and ``percent`` from 1 to 99: the exact count ``n`` and a value ``edge`` near that rank."""
     sketched = (
-        finite_values(frame, features)
+        for_sketching(finite_values(frame, features))
         .groupBy("feature")
         .agg(F.count("*").alias("n"), _sketch([percent / 100 for percent in range(1, 100)]).alias("edges"))
     )
@@ -49,7 +63,8 @@ def _sketch(shares: Sequence[float]) -> Column:
 def _compare_sides(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The largest gap between sides 0 and 1, and the chance that a value of side 1 is the higher one."""
     midpoints = [(step + 0.5) / POINTS for step in range(POINTS)]
-    sketched = values.groupBy(*keys, "side").agg(F.count("*").alias("n"), _sketch(midpoints).alias("points"))
+    sides = for_sketching(values).groupBy(*keys, "side")
+    sketched = sides.agg(F.count("*").alias("n"), _sketch(midpoints).alias("points"))
     # Each window holds 2 * POINTS rows at most. Tied points enter its running sums together.
     up_to = Window.partitionBy(*keys).orderBy("point")
     tied = up_to.rangeBetween(Window.currentRow, Window.currentRow)

@@ -5,6 +5,7 @@ it. All rows use the same offsets, so the fit is the same linear map of the marg
 map is worked out once; Spark then scores the neighbours and sums them up in the task that holds the row.
 """
 
+import statistics
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,11 +16,10 @@ from lendscope.functions import margins
 from lendscope.functions.numeric import sigmoid
 from lendscope.functions.sql import double
 from lendscope.models import StoredModel
+from lendscope.operators.sketches import approximate_quantiles
 
 # Width of the weighting kernel, per square root of the number of features.
 KERNEL_WIDTH = 0.75
-# Share of the values at either end that is limited before a feature's spread is measured.
-OUTLIER_SHARE = 0.01
 
 
 def explain_locally(
@@ -71,14 +71,9 @@ def explain_locally(
 
 
 def _spreads(inputs: DataFrame, features: Sequence[str]) -> list[float]:
-    """Each feature's standard deviation with its outliers limited; 1 if it has none."""
-    ends = f"array({double(OUTLIER_SHARE)}, {double(1 - OUTLIER_SHARE)})"
-    limits = inputs.selectExpr(*(f"percentile_approx({name}, {ends}, 2000)" for name in features)).first()
-    limited = [
-        f"IF({name} IS NULL, NULL, greatest({double(low)}, least({double(high)}, {name})))"
-        for name, (low, high) in zip(features, (pair or (None, None) for pair in limits), strict=True)
-    ]
-    return [spread or 1.0 for spread in inputs.selectExpr(*(f"stddev_pop({x})" for x in limited)).first()]
+    """The standard deviation of each feature's 99 percentiles, which a few outliers cannot move; 1 if it has none."""
+    percentiles = approximate_quantiles(inputs, features, [percent / 100 for percent in range(1, 100)])
+    return [statistics.pstdev(percentiles.get(name, [0.0])) or 1.0 for name in features]
 
 
 def _design(features: int, neighbours: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.operators.joins import lookup_join
+from lendscope.operators.joins import look_up_text
 from lendscope.operators.ordering import row_numbers
 
 
@@ -52,10 +52,9 @@ class Vocabularies:
 
         Null and unseen values share the index after the last known one.
         """
-        for name, size in self.sizes.items():
-            indexes = self.table.where(F.col("feature") == name).select(F.col("value").alias(name), "index")
-            indexed = lookup_join(frame, indexes.withColumnRenamed("index", f"{name}_index"), [name], "left")
-            frame = indexed.fillna(size, [f"{name}_index"])
+        unknown = {f"{name}_index": size for name, size in self.sizes.items()}
+        indexed = look_up_text(frame, self.table, list(self.sizes), "index").fillna(unknown)
         *starts, length = accumulate((size + 1 for size in self.sizes.values()), initial=0)
-        places = [F.col(f"{name}_index") + start for name, start in zip(self.sizes, starts, strict=True)]
-        return frame.withColumns({"vector_size": F.lit(length), "hot_positions": F.array(*places)})
+        places = [F.col(index) + start for index, start in zip(unknown, starts, strict=True)]
+        vector = F.lit(length).alias("vector_size"), F.array(*places).alias("hot_positions")
+        return indexed.select(*frame.columns, *unknown, *vector)

@@ -95,19 +95,17 @@ class Delivery:
     @cached_property
     def _parsed(self) -> DataFrame:
         """Every record, parsed once for the loan table, the quarantine and the counts."""
-        kept = ["file_id", "line_no", "reason", "line", "complete_file"]
-        names = [quoted(name) for name in self.types]
         picked = self._records().selectExpr(
             "file_id",
             "line_no",
             "reason",
             "IF(reason IS NULL, NULL, line) AS line",
             "missing_columns = '' AS complete_file",
-            *(f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(names)),
+            *(f"get(fields, places[{index}]) AS {quoted(name)}" for index, name in enumerate(self.types)),
         )
-        text = picked.selectExpr(*kept, *(f"{unquoted(name)} AS {name}" for name in names))
-        typed = {name: typed_field(name, kind) for name, kind in self.types.items()}
-        return storage.materialize(text.withColumns({**typed, "line": in_short_methods(F.col("line"))}))
+        text = {name: in_short_methods(F.expr(unquoted(quoted(name)))) for name in self.types}
+        typed = {name: in_short_methods(typed_field(name, kind)) for name, kind in self.types.items()}
+        return storage.materialize(picked.withColumns(text).withColumns(typed))
 
     def _statuses(self, records: DataFrame) -> DataFrame:
         counts = records.groupBy("file_id").agg(

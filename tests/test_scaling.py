@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.operators.joins import key_span, lookup_join
+from lendscope.operators import joins
+from lendscope.operators.joins import key_span, look_up_text, lookup_join
 from lendscope.operators.ordering import row_numbers, running_totals
 from lendscope.plans import evaluation, features, lending, scoring
 from tests.support import dataset, plan_of, spark_settings
@@ -22,15 +23,19 @@ def skewed(spark):
 
 @pytest.fixture
 def many_tasks(spark):
-    """Keep Spark from merging small partitions, so that they show how the rows were divided."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    """Keep Spark from merging or broadcasting small partitions, so that they show how the rows were divided."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
     with spark_settings(spark, settings):
         yield
 
 
-def largest_share(frame, part) -> float:
-    """The share of the rows in the fullest part. Hashing the rows keeps Spark from skipping any of the work."""
-    sizes = frame.groupBy(part.alias("part")).agg(F.count("*"), F.max(F.hash(*frame.columns))).collect()
+def largest_share(frame) -> float:
+    """The share of the rows in the fullest task. Hashing the rows keeps Spark from skipping any of the work."""
+    sizes = frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*frame.columns))).collect()
     assert sum(size for _, size, _ in sizes) == ROWS
     return max(size for _, size, _ in sizes) / ROWS
 
@@ -69,19 +74,29 @@ def test_a_batch_reads_only_the_history_around_its_keys(spark, skewed):
 def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, as_if_large, many_tasks):
     lookup = storage.materialize(spark.range(500).selectExpr("id AS key", "-id AS found"))
     joined = lookup_join(skewed, lookup, ["key"])
-    assert largest_share(joined.where("found = -key"), F.spark_partition_id()) < 0.2
+    assert largest_share(joined.where("found = -key")) < 0.2
+
+
+def test_free_text_sends_no_other_column_through_a_shuffle(skewed, many_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    texts = skewed.selectExpr("id", "string(id % 3) AS kind", "string(key) AS note")
+    values = texts.unpivot([], ["kind", "note"], "feature", "value").distinct()
+    table = storage.materialize(values.selectExpr("*", "int(value) AS code"))
+    coded = look_up_text(texts, table, ["kind", "note"], "code")
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", plan_of(coded))) == 1
+    assert largest_share(coded.where("kind = kind_code AND note = note_code")) < 0.2
 
 
 def test_a_hot_group_is_summed_by_many_tasks(skewed, as_if_large, many_tasks):
     summed = running_totals(storage.materialize(skewed), ["key"], "id", ["n"])
-    assert largest_share(summed, F.spark_partition_id()) < 0.3
+    assert largest_share(summed) < 0.3
 
 
 def test_a_value_that_many_groups_share_is_summed_by_many_tasks(skewed, as_if_large, many_tasks):
     summed = running_totals(storage.materialize(skewed), ["id"], "key", ["n"])
-    assert largest_share(summed, F.spark_partition_id()) < 0.3
+    assert largest_share(summed) < 0.3
 
 
 def test_a_hot_group_of_ties_is_numbered_by_many_tasks(skewed, as_if_large, many_tasks):
     numbered = row_numbers(skewed, ["key"], ["n", "id"])
-    assert largest_share(numbered.where("key != 0 OR position = id / 2 + 1"), F.spark_partition_id()) < 0.3
+    assert largest_share(numbered.where("key != 0 OR position = id / 2 + 1")) < 0.3

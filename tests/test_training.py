@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendscope.models import StoredModel
-from lendscope.operators.preparation import AsTheyAre
+from lendscope.operators.preparation import AllFeatures, AsTheyAre
 from lendscope.operators.scoring import model_inputs, score
 from lendscope.operators.training import Classifier, TrainingSet
-from lendscope.plans import retraining, training
+from lendscope.plans import inputs, retraining, training
 from lendscope.plans.datasets import split_dataset
 from lendscope.plans.encoding_sql import APPLICATION_WEIGHTS
 from lendscope.plans.features_sql import features_of
@@ -121,6 +121,20 @@ def test_the_logistic_model_needs_both_classes_but_no_varying_predictor(spark, t
     assert rows_of(training.train_logistic_model(spark, folder)) == [(4, pytest.approx(0.75))]
 
 
+def test_wild_numbers_neither_stop_nor_spoil_a_logistic_fit(spark, tmp_path):
+    loans = pd.read_parquet(f"{dataset('sf0.001')}/loan_applications.parquet")
+    for place, name in enumerate(("person_age", "person_income", "loan_amnt", "loan_int_rate")):
+        loans.loc[place::50, name] = 1.7e308
+    add_file(tmp_path, "loan_applications", pa.Table.from_pandas(loans))
+    assert training.train_logistic_model(spark, str(tmp_path)).toPandas().probability.between(0, 1).all()
+
+    rows = inputs.labelled(inputs.applications(spark, str(tmp_path)))
+    model = Classifier.fit(TrainingSet.build(rows, "loan_status", AllFeatures.fit(rows)), Backend("logistic"))
+    scored = model.predict(rows, ["loan_status"]).toPandas()
+    assert model.preparation.ranges["loan_int_rate"][2] < 1000
+    assert pairwise_auc(scored.probability, scored.loan_status) >= 0.83
+
+
 def test_the_scorecard_is_linear_in_the_weights_of_evidence(spark, settings):
     folder = dataset("sf0.01")
     result = training.train_woe_scorecard(spark, folder, settings)
