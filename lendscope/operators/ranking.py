@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.functions import confusion
-from lendscope.functions.numeric import LOG_LOSS_FLOOR, critical_z
+from lendscope.functions.numeric import LOG_LOSS_FLOOR, critical_z, sigmoid
 from lendscope.functions.sql import double, exact
 from lendscope.operators.joins import lookup_join
 from lendscope.operators.ordering import running_totals
@@ -47,22 +47,27 @@ def score_ladder(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def ranking_metrics(cases: DataFrame, by: Sequence[str] = (), threshold: float = 0.5) -> DataFrame:
-    """One row per group with the usual figures, and the confusion matrix at ``threshold``.
+def ranking_metrics(
+    cases: DataFrame, by: Sequence[str] = (), threshold: float = 0.5, *, in_log_odds: bool = False
+) -> DataFrame:
+    """One row per group with the usual figures, and the confusion matrix at the probability ``threshold``.
 
     The columns are ``n``, ``positives``, ``mean_score``, ``brier``, ``log_loss``, ``auc`` (ties count
     half), ``gini``, ``ks``, ``average_precision`` (not interpolated), ``tp``, ``fp``, ``fn`` and ``tn``.
-    Spark computes only those that the caller goes on to use.
+    Spark computes only those that the caller goes on to use. Scores ``in_log_odds`` are ranked as they
+    are, because turning them into probabilities first would round close ones into ties.
     """
-    ladder = score_ladder(cases, by).withColumnsRenamed({"positives": "pos", "negatives": "neg"})
+    probability = sigmoid(F.col("threshold")) if in_log_odds else F.col("threshold")
+    short_names = {"p": probability, "pos": F.col("positives"), "neg": F.col("negatives")}
+    ladder = score_ladder(cases, by).withColumns(short_names)
     pairs = "double(sum(pos)) * sum(neg)"
-    flagged = f"threshold >= {double(threshold)}"
+    flagged = f"p >= {double(threshold)}"
     figures = {
         "n": "sum(pos + neg)",
         "positives": "sum(pos)",
-        "mean_score": "sum(threshold * (pos + neg)) / sum(pos + neg)",
-        "brier": "sum(pos * (1 - threshold) * (1 - threshold) + neg * threshold * threshold) / sum(pos + neg)",
-        "log_loss": f"-sum(pos * {_floored_log('threshold')} + neg * {_floored_log('1 - threshold')}) / sum(pos + neg)",
+        "mean_score": "sum(p * (pos + neg)) / sum(pos + neg)",
+        "brier": "sum(pos * (1 - p) * (1 - p) + neg * p * p) / sum(pos + neg)",
+        "log_loss": f"-sum(pos * {_floored_log('p')} + neg * {_floored_log('1 - p')}) / sum(pos + neg)",
         "auc": f"try_divide(double(sum({exact('neg')} * {exact('2 * tp - pos')})), 2 * {pairs})",
         "ks": f"try_divide(double(max(abs({confusion.DETERMINANT}))), {pairs})",
         "average_precision": "try_divide(sum(pos * (tp / (tp + fp))), sum(pos))",

@@ -96,9 +96,9 @@ def learning_curve(cases: DataFrame, models: Sequence[StoredModel]) -> DataFrame
         cases.withColumns(parts)
         .select("label", F.posexplode_outer(F.concat(F.array().cast("array<double>"), *running)))
         .where(F.lit(bool(stages)))
-        .select(F.col("pos").alias("stage"), "label", sigmoid(F.col("col")).alias("score"))
+        .toDF("label", "stage", "score")
     )
-    return ranking_metrics(staged, ["stage"]).select(
+    return ranking_metrics(staged, ["stage"], in_log_odds=True).select(
         _listed([model for model, _ in stages], "bigint")[F.col("stage")].alias("model_id"),
         _listed([number for _, number in stages], "int")[F.col("stage")].alias("tree_no"),
         "n",
@@ -132,7 +132,7 @@ def permutation_losses(cases: DataFrame, models: Sequence[StoredModel], key: str
     scored = score(variants, models, ["feature", "label"]).withColumnRenamed("margin", "score")
     relevant = scored.where(F.concat_ws("/", "model_id", "feature").isin(wanted))
     # Each window holds one row per feature.
-    compared = ranking_metrics(relevant, ["model_id", "feature"]).selectExpr(
+    compared = ranking_metrics(relevant, ["model_id", "feature"], in_log_odds=True).selectExpr(
         "model_id",
         "feature",
         "max(IF(feature = '', auc, NULL)) OVER (PARTITION BY model_id) AS base_auc",

@@ -78,9 +78,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut a frame's lineage in the shared folder, keeping its partitions and the order of their rows."""
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    if folder not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return frame.checkpoint()
 
 
@@ -151,6 +151,11 @@ def write_document(spark: SparkSession, location: str, document: dict) -> None:
         stream.close()
 
 
+def has_document(spark: SparkSession, location: str) -> bool:
+    """Whether a document was saved there. A run that stops while saving one leaves an empty file."""
+    return exists(spark, location) and stamp(spark, location)[1] > 0
+
+
 def read_document(spark: SparkSession, location: str) -> dict:
     """Load a file saved by :func:`write_document`."""
     files, path = _resolve(spark, location)

@@ -24,7 +24,7 @@ def stream_features(spark: SparkSession, data_dir: str, settings: Settings = DEF
     arriving = stream_table(spark, data_dir, "loan_applications", columns, settings.files_per_batch)
     workspace = Workspace(spark, settings.output_dir)
     frozen = workspace.path("streams/score_statistics.json")
-    if not storage.exists(spark, frozen):
+    if not storage.has_document(spark, frozen):
         ScoreStatistics.fit(_training_period(spark, data_dir, settings)).save(spark, frozen)
 
     enriched = add_features(arriving, ScoreStatistics.load(spark, frozen))

@@ -43,6 +43,14 @@ def test_a_name_cannot_lead_out_of_the_output_folder(spark, tmp_path, name):
         Workspace(spark, str(tmp_path)).path(name)
 
 
+def test_a_document_counts_once_it_has_content(spark, tmp_path):
+    path = tmp_path / "statistics.json"
+    path.touch()
+    assert not storage.has_document(spark, str(path))
+    storage.write_document(spark, str(path), {"mean": 1.5})
+    assert storage.has_document(spark, str(path)) and storage.read_document(spark, str(path)) == {"mean": 1.5}
+
+
 def test_a_bounded_collect_fails_rather_than_cut_off(spark):
     assert len(storage.collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="too many rows"):
