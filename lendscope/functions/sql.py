@@ -1,7 +1,10 @@
 """Names and numbers as Spark SQL text, for expressions that are generated from a schema or a model."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
@@ -27,3 +30,8 @@ def balanced_sum(parts: Sequence[str]) -> str:
         return parts[0]
     middle = len(parts) // 2
     return f"({balanced_sum(parts[:middle])} + {balanced_sum(parts[middle:])})"
+
+
+def array_of(elements: Iterable[object], kind: str) -> Column:
+    """SQL expressions or whole numbers as an array, which keeps its type even if there are none."""
+    return F.expr(f"CAST(array({', '.join(map(str, elements))}) AS array<{kind}>)")

@@ -1,5 +1,7 @@
 """Reports on Shapley contributions: global importance, dependence on a value, and reasons for a refusal."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from lendscope.functions.sql import double
 from lendscope.models import StoredModel
 from lendscope.operators.ordering import running_totals
 from lendscope.operators.scoring import score
-from lendscope.operators.shapley import with_contributions
+from lendscope.operators.shapley import with_contributions, with_interactions
 
 # A contribution has to exceed this to count as a reason.
 MIN_REASON = 1e-9
@@ -79,13 +81,21 @@ def contribution_shifts(contributions: DataFrame, is_expected: Column) -> DataFr
     return shifts.withColumn("position", F.row_number().over(largest_first))
 
 
-def interaction_strength(interactions: DataFrame) -> DataFrame:
-    """Per model and pair of features: the mean and the largest absolute interaction value."""
-    return interactions.groupBy("model_id", "feature_a", "feature_b").agg(
-        F.expr("count(*) AS n"),
-        F.expr("avg(abs(interaction)) AS mean_abs_interaction"),
-        F.expr("max(abs(interaction)) AS max_abs_interaction"),
+def interaction_strength(inputs: DataFrame, models: Sequence[StoredModel]) -> DataFrame:
+    """Per model and pair of features that share a path: the mean and the largest absolute interaction value."""
+    explained, pairs = with_interactions(inputs, models)
+    strengths = (
+        explained.select(F.posexplode("interactions").alias("place", "interaction"))
+        .groupBy("place")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("avg(abs(interaction)) AS mean_abs_interaction"),
+            F.expr("max(abs(interaction)) AS max_abs_interaction"),
+        )
     )
+    schema = "place int, model_id bigint, feature_a string, feature_b string"
+    names = storage.local_frame(inputs.sparkSession, [(place, *pair) for place, pair in enumerate(pairs)], schema)
+    return names.join(strengths, "place").drop("place")
 
 
 def reasons_for_refusal(

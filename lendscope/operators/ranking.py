@@ -69,7 +69,7 @@ def ranking_metrics(
         "brier": "sum(pos * (1 - p) * (1 - p) + neg * p * p) / sum(pos + neg)",
         "log_loss": f"-sum(pos * {_floored_log('p')} + neg * {_floored_log('1 - p')}) / sum(pos + neg)",
         "auc": f"try_divide(double(sum({exact('neg')} * {exact('2 * tp - pos')})), 2 * {pairs})",
-        "ks": f"try_divide(double(max(abs({confusion.DETERMINANT}))), {pairs})",
+        "ks": f"try_divide(max(abs(double(tp) * tn - double(fp) * fn)), {pairs})",
         "average_precision": "try_divide(sum(pos * (tp / (tp + fp))), sum(pos))",
         "tp": f"sum(IF({flagged}, pos, 0))",
         "fp": f"sum(IF({flagged}, neg, 0))",

@@ -13,7 +13,7 @@ from lendscope import storage
 from lendscope.functions import margins
 from lendscope.functions.categories import decision
 from lendscope.functions.numeric import sigmoid
-from lendscope.functions.sql import double
+from lendscope.functions.sql import array_of, double
 from lendscope.models import StoredModel
 from lendscope.operators.features import NUMERIC_FEATURES, ScoreStatistics, add_features
 from lendscope.operators.ranking import ranking_metrics
@@ -99,8 +99,8 @@ def learning_curve(cases: DataFrame, models: Sequence[StoredModel]) -> DataFrame
         .toDF("label", "stage", "score")
     )
     return ranking_metrics(staged, ["stage"], in_log_odds=True).select(
-        _listed([model for model, _ in stages], "bigint")[F.col("stage")].alias("model_id"),
-        _listed([number for _, number in stages], "int")[F.col("stage")].alias("tree_no"),
+        array_of([model for model, _ in stages], "bigint")[F.col("stage")].alias("model_id"),
+        array_of([number for _, number in stages], "int")[F.col("stage")].alias("tree_no"),
         "n",
         "log_loss",
         "auc",
@@ -120,26 +120,30 @@ def permutation_losses(cases: DataFrame, models: Sequence[StoredModel], key: str
     tasks = int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     circle = Window.partitionBy("_group").orderBy(F.xxhash64(key, F.lit(seed)), key)
     used = features_of(models)
+    # Each feature is permuted in a turn of its own, and none in turn 0.
+    turns = {name: turn for turn, name in enumerate(used, start=1)}
     own = F.struct("label", *used)
     donor = F.coalesce(F.lead(own).over(circle), F.first(own).over(circle))
     variants = (
         drawn.repartition(tasks, "_group")
         .withColumn("_donor", donor)
-        .withColumn("feature", F.explode(F.lit(["", *used])))
-        .withColumns({name: F.expr(f"IF(feature = '{name}', _donor.{name}, {name})") for name in used})
+        .withColumn("turn", F.expr(f"explode(sequence(0, {len(used)}))"))
+        .withColumns({name: F.expr(f"IF(turn = {turns[name]}, _donor.{name}, {name})") for name in used})
     )
-    wanted = [f"{model.model_id}/{name}" for model in models for name in ("", *model.features)]
-    scored = score(variants, models, ["feature", "label"]).withColumnRenamed("margin", "score")
-    relevant = scored.where(F.concat_ws("/", "model_id", "feature").isin(wanted))
+    is_wanted = F.col("turn") == 0
+    for model in models:
+        is_wanted |= (F.col("model_id") == model.model_id) & F.col("turn").isin([turns[x] for x in model.features])
+    scored = score(variants, models, ["turn", "label"]).where(is_wanted).withColumnRenamed("margin", "score")
+    measured = ranking_metrics(scored, ["turn", "model_id"], in_log_odds=True)
     # Each window holds one row per feature.
-    compared = ranking_metrics(relevant, ["model_id", "feature"], in_log_odds=True).selectExpr(
+    compared = measured.withColumn("base_auc", F.expr("max(IF(turn = 0, auc, NULL)) OVER (PARTITION BY model_id)"))
+    return compared.where("turn > 0 AND base_auc IS NOT NULL").select(
         "model_id",
-        "feature",
-        "max(IF(feature = '', auc, NULL)) OVER (PARTITION BY model_id) AS base_auc",
-        "auc AS shuffled_auc",
+        F.lit(["", *used])[F.col("turn")].alias("feature"),
+        "base_auc",
+        F.col("auc").alias("shuffled_auc"),
+        F.expr("base_auc - auc AS importance"),
     )
-    losses = compared.where("feature != '' AND base_auc IS NOT NULL")
-    return losses.withColumn("importance", F.expr("base_auc - shuffled_auc"))
 
 
 def _running_sums(parts: str, trees: int) -> Column:
@@ -148,7 +152,3 @@ def _running_sums(parts: str, trees: int) -> Column:
         f"""slice(aggregate(slice(`{parts}`, 2, {trees}), array(`{parts}`[0]),
                             (sums, part) -> array_append(sums, element_at(sums, -1) + part)), 2, {trees})"""
     )
-
-
-def _listed(numbers: Sequence[int], kind: str) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(str, numbers))}) AS array<{kind}>)")

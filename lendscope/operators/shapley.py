@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lendscope.functions.margins import term_value
-from lendscope.functions.sql import double
+from lendscope.functions.sql import array_of, double
 from lendscope.models import Fork, Leaf, StoredModel
 
 # The lookup tables are sent to every executor, so their total size is limited.
@@ -63,7 +63,8 @@ def with_contributions(inputs: DataFrame, models: Sequence[StoredModel]) -> Data
             parts += [term_value(term) for term in model.terms if term.feature == feature]
             entries.append(f"{model.model_id}L, '{feature}', {feature}, {' + '.join(parts)}, {base}")
     fields = "model_id: bigint, feature: string, feature_value: double, contribution: double, base_value: double"
-    return effects.select(*inputs.columns, _structs(entries, fields).alias("contributions"))
+    structs = [f"CAST(struct({entry}) AS struct<{fields}>)" for entry in entries]
+    return effects.select(*inputs.columns, array_of(structs, f"struct<{fields}>").alias("contributions"))
 
 
 def contributions(inputs: DataFrame, models: Sequence[StoredModel], keep: Sequence[str] = ()) -> DataFrame:
@@ -72,17 +73,13 @@ def contributions(inputs: DataFrame, models: Sequence[StoredModel], keep: Sequen
     return listed.where(F.lit(any(model.features for model in models)))
 
 
-def interactions(inputs: DataFrame, models: Sequence[StoredModel], keep: Sequence[str] = ()) -> DataFrame:
-    """Per row, model and two features that share a path: ``feature_a``, ``feature_b``, ``interaction``."""
-    effects, columns = _tree_effects(inputs, models, order=2)
-    entries = [f"{model}L, '{one}', '{other}', {column}" for (model, one, other), column in columns.items()]
-    fields = "model_id: bigint, feature_a: string, feature_b: string, interaction: double"
-    return effects.select(*keep, F.inline(_structs(entries, fields)))
-
+def with_interactions(inputs: DataFrame, models: Sequence[StoredModel]) -> tuple[DataFrame, list[tuple[int, str, str]]]:
+    """Add the array ``interactions``, with a value for each two features that share a path in a model.
 
-def _structs(entries: Sequence[str], fields: str):
-    typed = ", ".join(f"CAST(struct({entry}) AS struct<{fields}>)" for entry in entries)
-    return F.expr(f"CAST(array({typed}) AS array<struct<{fields}>>)")
+    Also returns the model id and the two features that each place of the array stands for.
+    """
+    effects, columns = _tree_effects(inputs, models, order=2)
+    return effects.select(*inputs.columns, array_of(columns.values(), "double").alias("interactions")), list(columns)
 
 
 def _tree_effects(inputs: DataFrame, models: Sequence[StoredModel], order: int) -> tuple[DataFrame, dict]:

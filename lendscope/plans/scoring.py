@@ -107,7 +107,7 @@ def shap_dependence(
 def shap_interactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how strongly each two features act together in the stored tree models."""
     models = inputs.stored_models(spark, data_dir, settings)
-    return explanations.interaction_strength(shapley.interactions(inputs.inputs_for(spark, data_dir, models), models))
+    return explanations.interaction_strength(inputs.inputs_for(spark, data_dir, models), models)
 
 
 def shap_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

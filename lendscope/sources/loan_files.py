@@ -31,6 +31,8 @@ def read_loans(spark: SparkSession, path: str, *, types: Mapping[str, str] | Non
 def _read_json(spark: SparkSession, path: str, *, types: Mapping[str, str], **options) -> DataFrame:
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"no JSON input at {path}")
-    dialect = {"multiLine": path.endswith(".json"), "primitivesAsString": True, "mode": "FAILFAST", **options}
-    text = spark.read.options(**dialect).json(path)
+    dialect = {"multiLine": path.endswith(".json"), "primitivesAsString": True, **options}
+    text = spark.read.options(**dialect).json(path, columnNameOfCorruptRecord="_unreadable")
+    if "_unreadable" in text.columns:
+        raise ValueError(f"{path} holds something other than well-formed JSON objects")
     return text.select([typed_field(name, types[name]).alias(name) for name in types if name in text.columns])

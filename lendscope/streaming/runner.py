@@ -48,7 +48,8 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row per key, in the batch in which the key first appears; rows with the same key are copies.
 
     ``dropDuplicates`` would send every copy of a key to one task. An aggregation reduces the copies
-    before the shuffle, and a key is new while all its copies bear the timestamp of the same batch.
+    before the shuffle, and a key is new while all its copies bear the timestamp of the same batch. Spark
+    logs that timestamp with the batch, so a batch that runs again sees the same one.
     """
     rest = [name for name in stream.columns if name != key]
     seen = (

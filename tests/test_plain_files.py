@@ -45,6 +45,13 @@ def test_given_ids_are_kept_and_absent_inputs_are_named(spark, tmp_path):
         build_features(spark, ".", input_path=str(path))
 
 
+def test_broken_json_is_refused(spark, tmp_path):
+    # The second line is cut off on purpose.
+    (tmp_path / "loans.jsonl").write_text(f"{json.dumps(LOAN)}\n{json.dumps(LOAN)[:40]}")
+    with pytest.raises(ValueError, match="well-formed"):
+        read_loans(spark, str(tmp_path / "loans.jsonl"))
+
+
 def test_equal_rows_are_split_exactly(spark, csv):
     sides = split_dataset(spark, ".", save=False, **csv).groupBy("loan_status", "split").count()
     assert rows_of(sides) == [(0, "test", 10), (0, "train", 40), (1, "test", 30), (1, "train", 120)]
