@@ -5,6 +5,8 @@
 * ``sources``: readers, writers and stored tables.
 * ``plans``: batch jobs over a folder of tables.
 * ``streaming``: resumable Structured Streaming jobs.
+
+``schema``, ``settings`` and ``models`` define the tables, the policy and the stored models that all of these share.
 """
 
 __version__ = "0.1.0"

@@ -35,7 +35,7 @@ def retrain_on_drift(
     """
     loans = inputs.applications(spark, data_dir)
     workspace = Workspace(spark, settings.output_dir)
-    learner = settings.backends[backend] if backend else Backend("logistic")
+    learner = settings.backend(backend) if backend else Backend("logistic")
     windows = _Windows(loans, workspace.registry(), learner, settings)
     journal = BatchTable(spark, workspace.path("retraining"), f"{_JOURNAL}, n_rows bigint")
 

@@ -53,7 +53,7 @@ def train_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     its probability of approval; the registry keeps the parameters, test metrics and importances.
     """
     split = inputs.approval_split(inputs.applications(spark, data_dir), settings)
-    backend = settings.backends[settings.training_backend]
+    backend = settings.backend(settings.training_backend)
     training = TrainingSet.build(split.train, TARGET, AllFeatures.fit(split.train).suited_to(backend))
     model = Classifier.fit(training, backend, settings.seed)
     scored = _predictions(model, split.rows, [KEY, TARGET, "split"])

@@ -78,6 +78,12 @@ class Settings:
     training_backend: str = "boosted_sampled"
     files_per_batch: int | None = None
 
+    def backend(self, name: str) -> Backend:
+        """The backend of that name."""
+        if name not in self.backends:
+            raise LookupError(f"no backend is named {name!r}; the settings have {', '.join(self.backends)}")
+        return self.backends[name]
+
 
 DEFAULTS = Settings()
 
@@ -85,14 +91,18 @@ DEFAULTS = Settings()
 def load_settings(path: str | Path) -> Settings:
     """Read settings from a TOML, JSON or YAML file; keys that it leaves out keep their defaults."""
     values = _parse(Path(path))
-    unknown = sorted(set(values) - {setting.name for setting in fields(Settings)})
-    if unknown:
-        raise ValueError(f"unknown settings in {path}: {', '.join(unknown)}")
     if isinstance(values.get("production_start"), str):
         values["production_start"] = date.fromisoformat(values["production_start"])
     if "backends" in values:
-        values["backends"] = {name: Backend(**given) for name, given in values["backends"].items()}
-    return Settings(**values)
+        values["backends"] = {name: _build(Backend, given, path) for name, given in values["backends"].items()}
+    return _build(Settings, values, path)
+
+
+def _build[T](kind: type[T], values: Mapping, path: str | Path) -> T:
+    unknown = sorted(set(values) - {setting.name for setting in fields(kind)})
+    if unknown:
+        raise ValueError(f"unknown settings in {path}: {', '.join(unknown)}")
+    return kind(**values)
 
 
 def _parse(path: Path) -> dict:

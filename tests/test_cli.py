@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from lendscope.cli import main
+from lendscope.cli import all_jobs, main
 from lendscope.settings import DEFAULTS, load_settings
 from lendscope.sources.workspace import Workspace
 from tests.support import LOAN, dataset, rows_of
@@ -26,6 +26,24 @@ def test_settings_from_json_and_misspelt_keys(tmp_path):
         load_settings(path)
 
 
+def test_faulty_backends_are_named(tmp_path):
+    path = tmp_path / "settings.json"
+    path.write_text('{"backends": {"deep": {"kind": "boosted_trees", "levels": 9}}}')
+    with pytest.raises(ValueError, match="levels"):
+        load_settings(path)
+    with pytest.raises(LookupError, match="'deep'.*logistic"):
+        DEFAULTS.backend("deep")
+
+
+def test_every_job_has_help_and_a_place_in_the_readme(capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    for command in ([], *([name] for name in all_jobs())):
+        with pytest.raises(SystemExit, match="0"):
+            main([*command, "--help"])
+        assert "usage: lendscope" in capsys.readouterr().out
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_train_takes_a_configuration_file_and_registers_new_versions(spark, tmp_path):
     config = tmp_path / "training.toml"
     stumps = '[backends.stumps]\nkind = "boosted_trees"\ntrees = 2\nmax_depth = 1'

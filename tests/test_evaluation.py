@@ -9,7 +9,7 @@ import pytest
 
 from lendscope import storage
 from lendscope.functions import confusion
-from lendscope.operators import ranking
+from lendscope.operators import accuracy, ranking
 from lendscope.operators.sketches import approximate_ranking
 from lendscope.plans.evaluation import evaluate_models, switch_champion
 from lendscope.sources.workspace import Workspace
@@ -116,3 +116,24 @@ def test_a_switch_is_recorded_once(spark, tmp_path, settings):
 def test_close_and_undecidable_contests(spark, tmp_path, stages, scores, labels, expected):
     result = switch_champion(spark, contest(tmp_path, dict(enumerate(stages, 1)), scores, labels))
     assert [row[1:] for row in rows_of(result, "model_id", "new_stage", "auc")] == expected
+
+
+def test_the_auc_interval_is_that_of_all_pairs(spark, any_size):
+    rng = np.random.default_rng(3)
+    labels = rng.random(300) < 0.2
+    scores = np.round(rng.random(300) * 0.7 + labels * 0.2, 2)
+    cases = storage.local_frame(spark, zip(scores.tolist(), map(int, labels)), "score double, label int")
+    wins = (scores[labels][:, None] > scores[~labels]) + (scores[labels][:, None] == scores[~labels]) / 2
+    error = np.sqrt(sum(wins.mean(axis).var(ddof=1) / wins.shape[1 - axis] for axis in (0, 1)))
+    found = ranking.auc_interval(cases, confidence=0.9).first()
+    expected = (wins.mean(), error, wins.mean() - 1.644854 * error, wins.mean() + 1.644854 * error)
+    assert (found.auc, found.standard_error, found.low, found.high) == pytest.approx(expected)
+
+
+def test_grades_are_judged_by_the_side_on_which_they_miss(spark):
+    # Each score has 1,000 cases. A score of 0 leaves no room for even one default.
+    defaults = {0.0: 1, 0.1: 105, 0.3: 400, 0.6: 500}
+    rows = [(score, int(case < count)) for score, count in defaults.items() for case in range(1000)]
+    judged = accuracy.backtest_grades(storage.local_frame(spark, rows, "score double, label int"), [], [0.1, 0.3, 0.6])
+    verdicts = ["risk_understated", "consistent", "risk_understated", "risk_overstated"]
+    assert rows_of(judged, "grade", "verdict") == list(enumerate(verdicts, start=1))
