@@ -1,17 +1,146 @@
 """The corpus operators, each applied to a whole table of a folder and reduced to one row of results per input row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope import storage
+from lendscope.llm import decontamination, language, mixing, quality, secret_scan, url_filters, warc
+from lendscope.llm.frames import attach, text_of
 from lendscope.llm.jaccard_join import JaccardJoin
+from lendscope.llm.token_counts import count_tokens
+from lendscope.llm.toxicity import train_toxicity
+from lendscope.llm.vocabularies import vocabulary_path
 from lendscope.sources.tables import read_table
 
+SECRET_VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 512
+TOXIC_FROM = 0.5
+
+SITE_RULES = (
+    ("site", "allow", "org/"),
+    ("site", "block", "example.org/es/"),
+    ("site", "block", "example.org/en/1"),
+    ("site", "allow", "com/fr/"),
+    ("site", "block", "com/de/"),
+)
+
+# The mix: the sources' weights in turn, its size as a multiple of the corpus, and the most copies of a document.
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_SHARE = 1.5
+MAX_COPIES = 2
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``, dealt over all cores if it is stored in too few files for that."""
     return storage.spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``pages``, dealt out likewise."""
+    return storage.spread(read_table(spark, data_dir, "pages"), "page_id")
+
+
+def is_held_out() -> Column:
+    """True for the fifth of the documents whose labels are kept for judging a model; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``labels`` that a model may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def plan_standard_mix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents' ids, sources and sizes, and the plan that mixes them by the weights above."""
+    sized = storage.materialize(documents.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    weighted = mixing.with_cyclic_weights(mixing.source_sizes(sized), SOURCE_WEIGHTS)
+    return sized, mixing.Mixer(MAX_COPIES).plan(sized, mixing.with_targets(weighted, MIX_SHARE, MAX_COPIES))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or reject each document by cutoffs certified to lose at most 5% of the good ones in each language."""
+    measured = quality.measure(read_documents(spark, data_dir).select("doc_id", "lang", "text"))
+    measured = storage.materialize(measured.drop("text"))
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"]).dropna().distinct()
+    cutoffs = quality.certify_cutoffs(attach(measured, storage.materialize(labels), "inner", doc_id=F.col("doc_id")))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.judge(measured, cutoffs).select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def secret_findings(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """List the secrets of each document, with counts and a digest of those that have a known shape."""
+    vocabulary = vocabulary_path(SECRET_VOCABULARY, tokenizer_dir)
+    shaped = secret_scan.of_kind("secrets", *secret_scan.PATTERN_KINDS)
+    counts = [F.size(secret_scan.of_kind("secrets", kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    return secret_scan.find_secrets(read_documents(spark, data_dir), vocabulary).select(
+        "doc_id",
+        *counts[:-1],
+        F.sha2(secret_scan.span_list(shaped), 256).alias("base_sha256"),
+        secret_scan.span_list("secrets").alias("spans"),
+        counts[-1],
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with a weakly supervised classifier that has not seen the held-out labels."""
+    documents = read_documents(spark, data_dir)
+    model = train_toxicity(documents, training_labels(spark, data_dir))
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.9 or more on three-word shingles."""
     return JaccardJoin(read_documents(spark, data_dir), width=3, threshold=0.9).groups()
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's address by the site rules above and the built-in patterns."""
+    rules = url_filters.rule_table(spark, [*SITE_RULES, *url_filters.default_patterns()])
+    judged = url_filters.judge_urls(read_table(spark, data_dir, "pages", ["page_id", "url"]), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC records, by default in a scratch folder, and describe the records read back."""
+    with storage.scratch_folder(spark) as scratch:
+        warc.write_archive(warc.page_records(read_pages(spark, data_dir)), archive_dir or scratch)
+    records = warc.read_archive(spark, archive_dir or scratch).withColumn("sha1", F.sha1("payload"))
+    return records.select(
+        warc.header_field(warc.PAGE_FIELD).cast("bigint").alias("page_id"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        warc.base32(F.col("sha1")).alias("payload_digest"),
+        warc.header_field("WARC-Type").alias("record_type"),
+        warc.header_field(warc.ORIGINAL_PAGE_FIELD).cast("bigint").alias("refers_to"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds items of the table ``benchmark``, and which."""
+    documents = read_documents(spark, data_dir)
+    leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_leaks(documents, leaks).select("doc_id", "contaminated", "item_ids", "similarity")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words of each document a mix of the sources by the weights above takes."""
+    mixed = mixing.Mixer(MAX_COPIES).apply(*plan_standard_mix(read_documents(spark, data_dir)))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
+def document_tokens(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
+    """Count each document's tokens. Without ``cache_dir``, the cache starts empty and ends with the application."""
+    tokenizer = vocabulary_path(TOKENIZER, tokenizer_dir)
+    documents = read_documents(spark, data_dir).withColumn("n_bytes", F.octet_length(text_of("text")).cast("bigint"))
+    with storage.scratch_folder(spark) as scratch:
+        counted = count_tokens(documents, tokenizer, cache_dir or scratch)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify each page's language, with a text model counted from the documents and their ``lang``."""
+    model = language.train_text_model(read_documents(spark, data_dir))
+    return language.identify_languages(read_pages(spark, data_dir), model)
