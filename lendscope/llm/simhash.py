@@ -39,7 +39,8 @@ def window_fingerprints(texts: DataFrame, carried: Sequence[str], widths: Sequen
         frame = frame.selectExpr("*", *adders.layers[depth])
     fingerprints = array_of(majorities, "bigint").alias("fingerprints")
     packed = frame.select(*carried, in_short_methods(F.col("start")).alias("start"), fingerprints)
-    each = packed.select(*carried, "start", F.posexplode("fingerprints").alias("place", "fingerprint"))
+    # An inner explode would make Spark test the array's size first, and write out the whole network in that filter.
+    each = packed.select(*carried, "start", F.posexplode_outer("fingerprints").alias("place", "fingerprint"))
     width = array_of(widths, "int")[F.col("place")]
     return each.where("fingerprint IS NOT NULL").select(*carried, "start", width.alias("width"), "fingerprint")
 
