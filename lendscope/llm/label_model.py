@@ -1,15 +1,18 @@
 """A generative model that turns the votes of noisy, overlapping voters into the probability of a hidden label.
 
 Given the label, each voter fires with a probability that may depend on one other voter. These dependencies form
-the tree with the most conditional mutual information (Chow and Liu, 1968), so voters that echo each other are not
-counted twice. Expectation-maximisation estimates tree and probabilities from the counts of vote patterns alone.
+the forest with the most conditional mutual information (Chow and Liu, 1968), so voters that echo each other are not
+counted twice. Expectation-maximisation estimates forest and probabilities from the counts of vote patterns alone.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-ITERATIONS = 30
+ITERATIONS = 60
+# Two voters may be linked if they correlate this much under both labels. Weaker links would take over the
+# agreement that the label is there to explain.
+MIN_CORRELATION = 0.5
 # Added to every cell of the pairwise tables, so that no pattern of votes is impossible.
 PSEUDO_COUNT = 0.05
 
@@ -18,7 +21,7 @@ PSEUDO_COUNT = 0.05
 class LabelModel:
     """``pairs[label, i, j, a, b]``: the probability of the label, vote a of voter i, and vote b of voter j.
 
-    ``parents[i]`` is the voter on which voter i depends; the first voter is the root and its own parent.
+    ``parents[i]`` is the voter on which voter i depends, or i itself if there is none.
     """
 
     pairs: np.ndarray
@@ -36,15 +39,15 @@ class LabelModel:
             tables = np.array([(sides.T * (counts * share)) @ sides for share in (1 - beliefs, beliefs)])
             pairs = tables.reshape(2, votes.shape[1], 2, votes.shape[1], 2).swapaxes(2, 3) + PSEUDO_COUNT
             pairs /= pairs[:, 0, 0].sum()
-            model = cls(pairs, _strongest_tree(pairs))
+            model = cls(pairs, _strongest_forest(pairs))
             guesses = model.posterior(votes)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
-        joint = self.pairs[:, 0, 0].sum(axis=2)[:, votes[:, 0]]
-        for voter, parent in enumerate(self.parents[1:], 1):
-            table = self.pairs[:, voter, parent]
+        joint = self.pairs[:, 0, 0].sum(axis=(1, 2))[:, None]
+        for voter, parent in enumerate(self.parents):
+            table = (_if_independent(self.pairs) if parent == voter else self.pairs)[:, voter, parent]
             joint = joint * (table / table.sum(axis=1, keepdims=True))[:, votes[:, voter], votes[:, parent]]
         return joint[1] / joint.sum(axis=0)
 
@@ -54,22 +57,26 @@ class LabelModel:
         return fired[1] / fired.sum(axis=0)
 
     def correlations(self) -> np.ndarray:
-        """For each two voters, the correlation of their votes that the label does not explain."""
-        covariances = (self.pairs - _if_independent(self.pairs))[..., 1, 1].sum(axis=0)
-        margins = self.pairs[:, :, 0].sum(axis=3)
-        spreads = np.sqrt((margins.prod(axis=2) / margins.sum(axis=2)).sum(axis=0))
-        return covariances / np.outer(spreads, spreads)
+        """For each label and each two voters, the correlation of their votes among the rows with that label."""
+        return _correlations(self.pairs)
 
 
 def _if_independent(pairs: np.ndarray) -> np.ndarray:
     return pairs.sum(axis=4, keepdims=True) * pairs.sum(axis=3, keepdims=True) / pairs.sum(axis=(3, 4), keepdims=True)
 
 
-def _strongest_tree(pairs: np.ndarray) -> np.ndarray:
+def _correlations(pairs: np.ndarray) -> np.ndarray:
+    expected = _if_independent(pairs)
+    return (pairs - expected)[..., 1, 1] / np.sqrt(expected[..., 0, 0] * expected[..., 1, 1])
+
+
+def _strongest_forest(pairs: np.ndarray) -> np.ndarray:
     information = (pairs * np.log(pairs / _if_independent(pairs))).sum(axis=(0, 3, 4))
-    parents, inside = np.zeros(len(information), int), np.arange(len(information)) == 0
+    information *= _correlations(pairs).min(axis=0) >= MIN_CORRELATION
+    parents = np.arange(len(information))
+    inside = parents == 0
     while not inside.all():
         crossing = np.where(np.outer(~inside, inside), information, -np.inf)
         child, parent = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        parents[child], inside[child] = parent if information[child, parent] else child, True
     return parents

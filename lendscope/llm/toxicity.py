@@ -3,8 +3,8 @@
 1. Lexicon and pattern voters vote on every distinct text. Labels, if there are any, add mined lexicons.
 2. A generative label model learns from the counts of vote patterns how accurate and how correlated the voters
    are, and gives each text a probability of being toxic.
-3. A sparse logistic regression on the presence of words and stems is fitted to these probabilities. It also
-   picks up terms that no voter knows, and it alone scores documents, from nothing but their text.
+3. A sparse logistic regression on the presence of words and stems is fitted to these probabilities. It may use
+   any term of the corpus, and it alone scores documents, from nothing but their text.
 """
 
 import math
