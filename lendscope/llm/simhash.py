@@ -1,8 +1,9 @@
 """SimHash fingerprints of word windows (Charikar, 2002) and multi-index search among them (Norouzi et al., 2012).
 
-A bit of a fingerprint is the majority of that bit over the hashes of the window's words. Adding the hashes with
-bitwise full adders counts all 64 positions at once, so a fingerprint costs about five operations per word, and
-windows with the same start share most of them. Everything here is a built-in expression.
+A bit of a fingerprint is the majority of that bit over the window's features, one per word. A short word's feature
+includes the word before it; otherwise a few repeats of "the" would outvote the rest, and unrelated windows would
+look alike. Adding the features with bitwise full adders counts all 64 positions at once, so a fingerprint costs a
+few operations per word, and windows with the same start share most of them. All of it is built-in expressions.
 """
 
 from collections import defaultdict
@@ -16,6 +17,7 @@ from lendscope.functions.codegen import in_short_methods
 from lendscope.functions.sql import array_of
 from lendscope.llm.frames import broadcast_if_small
 
+SHORT_WORD_BYTES = 3
 BLOCKS, BLOCK_BITS = 4, 16
 INDEX_BROADCAST_BYTES = 128 << 20
 
@@ -26,12 +28,15 @@ def window_fingerprints(texts: DataFrame, carried: Sequence[str], widths: Sequen
     There is a window of each odd width at every ``stride``-th word, counted from 0, as long as it fits.
     """
     longest = max(widths)
-    hashed = texts.select(*carried, F.expr("transform(words, word -> xxhash64(word)) AS hashes"))
+    # A hash's lowest bit tells whether its word is short.
+    marked = f"shiftleft(xxhash64(word), 1) | int(octet_length(word) <= {SHORT_WORD_BYTES})"
+    hashed = texts.select(*carried, F.expr(f"transform(words, word -> {marked}) AS hashes"))
     starts = hashed.withColumn("start", F.expr(f"explode(sequence(0, greatest(size(hashes) - 1, 0), {stride}))"))
     spans = starts.select(*carried, "start", F.expr(f"slice(hashes, start + 1, {longest}) AS span"))
-    inputs = [f"word_{place}" for place in range(longest)]
-    words = [F.expr(f"coalesce(get(span, {place}), 0L) AS {name}") for place, name in enumerate(inputs)]
+    words = [F.expr(f"coalesce(get(span, {place}), 0L) AS word_{place}") for place in range(longest)]
     frame = spans.select(*carried, "start", in_short_methods(F.size("span")).alias("room"), *words)
+    inputs = ["word_0", *(f"feature_{place}" for place in range(1, longest))]
+    frame = frame.selectExpr("*", *(f"{_feature(place)} AS {inputs[place]}" for place in range(1, longest)))
 
     adders = _Adders()
     majorities = [f"if(room >= {width}, {adders.majority(inputs[:width])}, NULL)" for width in widths]
@@ -64,6 +69,10 @@ def entries_per_fingerprint(radius: int) -> int:
     return BLOCKS * sum(value.bit_count() <= radius // BLOCKS for value in range(1 << BLOCK_BITS))
 
 
+def _feature(place: int) -> str:
+    return f"word_{place} ^ (shiftright(word_{place - 1}, 1) & shiftright(shiftleft(word_{place}, 63), 63))"
+
+
 def _by_block(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.withColumn("block", F.explode(array_of(range(BLOCKS), "int"))).withColumn("cell", _cell())
 
