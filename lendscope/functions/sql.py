@@ -12,6 +12,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(*names: str) -> str:
+    """A name for a helper column, with which none of the given names begins."""
+    unused = "_spare"
+    while any(name.lower().startswith(unused) for name in names):
+        unused += "_"
+    return unused
+
+
 def double(value: float | None) -> str:
     """A number, or null, as a double literal that keeps every bit."""
     if value is None:
