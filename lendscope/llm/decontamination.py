@@ -43,7 +43,7 @@ def find_leaks(
     """A stored table of the items of ``benchmark`` (``item_id``, ``text``) that each document holds.
 
     A row has the document's id and ``text_hash``, the ``item_id``, the best ``similarity``, and ``first_word``,
-    where that span begins (from 0; the earliest of equally good ones). Repeated rows give one result.
+    where its first shingle stands (from 0; the earliest of equally good spans). Repeats give one row.
     """
     if not 0 < threshold <= 1 or shingle_words < 1 or radius < 0:
         raise ValueError("the threshold must lie in (0, 1], with shingles of a word or more and a radius of 0 or more")
@@ -54,21 +54,13 @@ def find_leaks(
     places = _candidates(texts, items, radius).groupBy("id", "text_hash")
     places = storage.materialize(places.agg(F.collect_set(F.struct("item", "length", "begin")).alias("places")))
     suspects = attach(texts, places, "inner", id=F.col("id"), text_hash=F.col("text_hash"))
-    placed = suspects.withColumn("words", _words("text")).select("id", "text_hash", "words", F.inline("places"))
-    # A tenth of the item's length on either side leaves room for inserted words.
-    span = F.expr("slice(words, greatest(begin - length div 10, 0) + 1, length + 2 * (length div 10))")
-    spans = placed.select("id", "text_hash", "item", "begin", "length", span.alias("words"))
-    shingled = spans.withColumn("held", _shingles(shingle_words))
-
-    compared = attach(shingled, _weighted_shingles(items, shingle_words), "inner", item=F.col("item"))
-    found = "aggregate(tiers, 0D, (sum, tier) -> sum + tier.weight * size(array_intersect(tier.shingles, held)))"
-    whole = "aggregate(tiers, 0D, (sum, tier) -> sum + tier.weight * size(tier.shingles))"
-    best = F.expr(f"max(struct(round({found} / {whole}, 9) AS similarity, -greatest(begin, 0) AS earliness)) AS best")
+    compared = _compared(suspects, _weighted_shingles(items, shingle_words), shingle_words)
+    best = F.expr("max(struct(similarity, -first_word, first_word)) AS best")
     leaks = compared.groupBy("id", "text_hash", "item").agg(best).where(F.col("best.similarity") >= threshold)
     names = storage.materialize(named.select("item", "item_id").distinct())
     leaks = attach(storage.materialize(leaks), names, item=F.col("item"))
-    first_word = F.expr("-best.earliness AS first_word")
-    return storage.materialize(leaks.select(F.col("id").alias(key), "text_hash", "item_id", "best.similarity", first_word))
+    columns = (F.col("id").alias(key), "text_hash", "item_id", "best.similarity", "best.first_word")
+    return storage.materialize(leaks.select(*columns))
 
 
 def flag_leaks(documents: DataFrame, leaks: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -99,10 +91,10 @@ def _words(text: str) -> Column:
 
 
 def _shingles(shingle_words: int) -> Column:
-    """The distinct shingles of ``words``, no longer than the ``length`` of the item in question."""
+    """The shingles of ``words``, no longer than the ``length`` of the item in question."""
     size = f"least(length, {shingle_words})"
     starts = f"sequence(1, greatest(size(words) - {size} + 1, 1))"
-    return F.expr(f"array_distinct(transform({starts}, start -> array_join(slice(words, start, {size}), ' ')))")
+    return F.expr(f"transform({starts}, start -> array_join(slice(words, start, {size}), ' '))")
 
 
 def _items(named: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -114,7 +106,7 @@ def _items(named: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """Per ``item`` its shingles in ``tiers`` of equal weight, which is the inverse item frequency."""
-    held = items.select("item", F.explode(_shingles(shingle_words)).alias("shingle"))
+    held = items.select("item", F.explode(F.array_distinct(_shingles(shingle_words))).alias("shingle"))
     common = storage.materialize(held.groupBy("shingle").count().where("count > 1"))
     weight = F.log1p(items.count() / F.coalesce("count", F.lit(1))).alias("weight")
     tiers = attach(held, common, shingle=F.col("shingle")).groupBy("item", weight)
@@ -139,3 +131,17 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     hits = [storage.materialize(simhash.within_radius(probes, share, radius).distinct()) for share in shares]
     matched = attach(reduce(DataFrame.union, hits), windows, "inner", width=F.col("width"), fingerprint=F.col("near"))
     return matched.selectExpr("id", "text_hash", "item", "length", "start - offset AS begin")
+
+
+def _compared(suspects: DataFrame, weighted: DataFrame, shingle_words: int) -> DataFrame:
+    """For each of a document's ``places``: the ``item``, its exact ``similarity`` there, and its ``first_word``."""
+    placed = suspects.withColumn("words", _words("text")).select("id", "text_hash", "words", F.inline("places"))
+    # A tenth of the item's length on either side leaves room for inserted words.
+    spans = placed.withColumn("begin", F.expr("int(greatest(begin - length DIV 10, 0))"))
+    spans = spans.withColumn("words", F.expr("slice(words, begin + 1, length + 2 * (length DIV 10))"))
+    both = attach(spans.withColumn("held", _shingles(shingle_words)), weighted, "inner", item=F.col("item"))
+    found = "aggregate(tiers, 0D, (sum, tier) -> sum + tier.weight * size(array_intersect(tier.shingles, held)))"
+    whole = "aggregate(tiers, 0D, (sum, tier) -> sum + tier.weight * size(tier.shingles))"
+    first = "begin + array_position(held, get(array_intersect(held, flatten(tiers.shingles)), 0)) - 1"
+    similarity = f"round({found} / {whole}, 9) AS similarity"
+    return both.selectExpr("id", "text_hash", "item", similarity, f"{first} AS first_word")
