@@ -140,7 +140,7 @@ class Mixer:
         """
         words, feature = F.col("n") * F.col("size"), F.pow("size", self.length_tilt)
         rate = self._rate(F.col("multiplier"), F.col("size"))
-        unmet = F.expr(f"abs(gradient) > {TOLERANCE} * goal + 0.01")
+        unmet = F.expr(f"abs(gradient) > {TOLERANCE} * goal + 0.001")
         state = self._starting_point(cells, targets)
         for _ in range(MAX_ITERATIONS):
             sums = attach(cells, state, "inner", source=F.col("source")).groupBy(*state.columns)
