@@ -97,7 +97,7 @@ def identify_languages(
     def with_others(frame: DataFrame, level: str) -> DataFrame:
         """Add ``others``: the summed beliefs of the other pages with the same value in a column."""
         sums = storage.materialize(evidence.where(F.col(level) != "").groupBy(level).agg(summed.alias("others")))
-        others = F.expr("zip_with(coalesce(others, belief), belief, (all, own) -> greatest(all - own, 0D))")
+        others = F.expr("zip_with(coalesce(others, belief), belief, (total, own) -> greatest(total - own, 0D))")
         return attach(frame, sums, **{level: F.col(level)}).withColumn("others", others)
 
     def overall(frame: DataFrame) -> Column:
