@@ -6,8 +6,8 @@
 3. Buckets are cut into blocks of bounded size. Within and between blocks, parity sketches rule out pairs.
 4. The remaining pairs are compared on their real shingles.
 
-Groups need no list of all links. A first pass tries one partner per member of a block, which is linear and
-connects most near copies. The second looks only at members of a bucket that are still in different groups.
+Groups need no list of all links. A first pass tries a few likely partners per node, which is linear and connects
+most near copies. The second looks only at members of a bucket that are still in different groups.
 
 Texts are compared with A-Z in lower case. A text of fewer words than a shingle has that sequence as its only
 shingle; a null or blank text has none and links to nothing. Every row is judged by its own text, also where
@@ -29,6 +29,8 @@ from lendscope.llm.shingles import hashed_set, shingle_set
 
 # A bucket is dealt by hash into blocks of about this many members; a task holds two blocks at a time.
 BLOCK_MEMBERS = 512
+# The first pass looks for a node's partners in this many of its buckets, the fullest ones.
+FIRST_PASS_BUCKETS = 6
 
 _PROFILE = "struct<digest: binary, size: bigint, signatures: array<bigint>, quorum: int, sketch: binary>"
 _PAIRS = "array<struct<a: bigint, b: bigint>>"
@@ -122,8 +124,9 @@ class JaccardJoin:
         return attach(rows, storage.materialize(groups.where("n_rows > 1")), component=F.col("component"))
 
     def _likeliest_pairs(self) -> DataFrame:
-        """At most one pair per member of a bucket. Each bucket deals its blocks anew, so they overlap."""
-        dealt = self._members.withColumns({"component": F.col("node"), "block": _block(_blocks_for("n_members"))})
+        """At most one pair per member of a block. Each bucket deals its blocks anew, so they overlap."""
+        fullest = self._members.where(F.col("rank") <= FIRST_PASS_BUCKETS)
+        dealt = fullest.withColumns({"component": F.col("node"), "block": _block(_blocks_for("n_members"))})
         return self._proposed(self._blocks(dealt), _nearest_in_block, "members")
 
     def _pairs_across_components(self, members: DataFrame) -> DataFrame:
@@ -131,14 +134,8 @@ class JaccardJoin:
 
         A bucket's largest component gets the last blocks, and these are not compared with each other.
         """
-        shares = members.groupBy("bucket", "component").count()
-        layout = shares.groupBy("bucket").agg(
-            F.max_by("component", "count").alias("largest"),
-            _blocks_for("sum(count) - max(count)").alias("n_mixed"),
-            _blocks_for("max(count)").alias("n_pure"),
-        )
-        unsettled = attach(members, storage.materialize(layout.where("n_mixed > 0")), "inner", bucket=F.col("bucket"))
-        pure_block = F.col("n_mixed") + _block(F.col("n_pure"))
+        unsettled = _unsettled(_merged(_unsettled(members))).withColumn("n_mixed", _blocks_for("n_others"))
+        pure_block = F.col("n_mixed") + _block(_blocks_for("n_largest"))
         block = F.when(F.col("component") == F.col("largest"), pure_block).otherwise(_block(F.col("n_mixed")))
         blocks = storage.materialize(self._blocks(unsettled.withColumn("block", block), "n_mixed"))
         visitors = blocks.selectExpr(
@@ -190,14 +187,40 @@ def _with_nodes(profiles: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """A stored table of ``bucket``, ``node`` and ``n_members``, which is an upper bound of the bucket's size."""
+    """A stored table of ``bucket``, ``node``, ``n_members`` (at most), and the bucket's ``rank`` among the node's."""
     signed = nodes.select("node", "quorum", F.explode("signatures").alias("bucket"))
     shared = signed.groupBy("bucket").agg(F.count("*").alias("n_members"), F.bit_xor(F.xxhash64("node")).alias("who"))
     buckets = shared.where("n_members > 1").groupBy("who", "n_members")
     buckets = buckets.agg(F.min("bucket").alias("bucket"), F.count("*").alias("n_signatures")).drop("who")
     members = attach(signed, storage.materialize(buckets), "inner", bucket=F.col("bucket"))
-    counted = members.withColumn("n_shared", F.sum("n_signatures").over(Window.partitionBy("node")))
-    return storage.materialize(counted.where("n_shared >= quorum").select("bucket", "node", "n_members"))
+    own = Window.partitionBy("node")
+    rank = F.row_number().over(own.orderBy(F.desc("n_members"), "bucket"))
+    counted = members.withColumns({"n_shared": F.sum("n_signatures").over(own), "rank": rank})
+    return storage.materialize(counted.where("n_shared >= quorum").select("bucket", "node", "n_members", "rank"))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, with the ``largest`` one, ``n_largest`` and ``n_others``."""
+    shares = members.groupBy("bucket", "component").count()
+    layout = shares.groupBy("bucket").agg(
+        F.expr("max_by(component, struct(count, component)) AS largest"),
+        F.expr("max(count) AS n_largest"),
+        F.expr("sum(count) - max(count) AS n_others"),
+    )
+    return attach(members, storage.materialize(layout.where("n_others > 0")), "inner", bucket=F.col("bucket"))
+
+
+def _merged(unsettled: DataFrame) -> DataFrame:
+    """Make one bucket of those with the same largest component, where that saves comparisons.
+
+    A group of near copies fills hundreds of buckets with nearly the same members.
+    """
+    nodes = unsettled.groupBy("largest", "node", "component").agg(F.sum("n_others").alias("comparisons"))
+    saves = F.expr("double(count(*)) * count_if(component != largest) < sum(double(comparisons)) AS merges")
+    merging = storage.materialize(nodes.groupBy("largest").agg(saves).where("merges"))
+    marked = attach(unsettled, merging, largest=F.col("largest"))
+    renamed = marked.selectExpr("if(merges, largest, bucket) AS bucket", "node", "component")
+    return storage.materialize(renamed.distinct())
 
 
 def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
