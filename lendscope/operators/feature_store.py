@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.operators.features import ScoreStatistics, add_features
-from lendscope.operators.joins import key_span
+from lendscope.operators.joins import key_ranges
 from lendscope.operators.ordering import latest
 from lendscope.schema import LOAN_COLUMNS, TABLE_TYPES, ddl, require_columns
 from lendscope.sources.batch_table import BatchTable
@@ -44,7 +44,7 @@ class FeatureStore:
 
     def merge(self, amendments: DataFrame) -> int:
         """Apply a batch of updates, inserts and withdrawals; returns how many applications it changed."""
-        nearby = self._table.current(_KEY).where(key_span(amendments, *_KEY))
+        nearby = self._table.current(_KEY).where(key_ranges(amendments, *_KEY))
         stored = nearby.select(*_KEY, F.struct(*_VERSION).alias("stored"))
         newer = F.col("stored").isNull() | (F.struct(*_VERSION) > F.col("stored"))
         return self._store(latest(amendments, _KEY, _VERSION).join(stored, _KEY, "left").where(newer)).count()
@@ -54,9 +54,9 @@ class FeatureStore:
         current = self._table.current(_KEY).where("NOT withdrawn").drop("amended_ts", "withdrawn")
         return current.select(*_KEY, *(name for name in current.columns if name not in _KEY))
 
-    def compact(self) -> None:
-        """Fold the merged batches into one, which makes reads a plain scan again."""
-        self._table.compact(_KEY)
+    def compact(self, after: int = 1) -> None:
+        """Fold the merged batches into one sorted by application, once there are ``after`` of them."""
+        self._table.compact(_KEY, after)
 
     def _store(self, states: DataFrame) -> DataFrame:
         return self._table.append(add_features(states, self.statistics))

@@ -1,18 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows, and that read no more than needed."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.functions.sql import quoted
+from lendscope.functions.sql import quoted, unused_name
 
 # A lookup table is broadcast whole up to the first size, and the rows of its hot keys up to the second.
 BROADCAST_BYTES = 8 << 20
 HOT_BROADCAST_BYTES = 128 << 20
 # A hot key has more than one row in this many, which bounds the number of hot keys.
 MAX_HOT_KEYS = 10_000
+# A batch's keys are located in this many equally wide cells, and covered with at most this many ranges.
+KEY_CELLS = 8_192
+MAX_KEY_RANGES = 48
 
 
 def lookup_join(
@@ -21,8 +25,9 @@ def lookup_join(
     """Add the columns of a stored ``lookup`` table to ``facts``; ``how`` is 'inner' or 'left'.
 
     A small lookup is broadcast. Of a large one, only the rows of the keys that are hot among the facts are:
-    those facts stay where they are, and the others, which spread evenly, are joined by shuffle. Pass the
-    lookup's ``size`` in bytes if it is a filtered part of a stored table.
+    those facts stay where they are, and the others, which spread evenly, are joined by shuffle. If even the
+    hot keys' rows are too large, their facts are salted. Pass the lookup's ``size`` in bytes if it is a filtered
+    part of a stored table.
     """
     if (storage.stored_bytes(lookup) if size is None else size) <= BROADCAST_BYTES:
         return join_with_nulls(facts, F.broadcast(lookup), keys, how)
@@ -35,9 +40,11 @@ def lookup_join(
         return join_with_nulls(facts, lookup, keys, how)
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
     few = storage.materialize(lookup.where(is_hot))
-    few = F.broadcast(few) if storage.stored_bytes(few) <= HOT_BROADCAST_BYTES else few
-    in_place = join_with_nulls(facts.where(is_hot), few, keys, how)
-    return in_place.unionByName(join_with_nulls(facts.where(~is_hot), lookup.where(~is_hot), keys, how))
+    if storage.stored_bytes(few) <= HOT_BROADCAST_BYTES:
+        of_hot_keys = join_with_nulls(facts.where(is_hot), F.broadcast(few), keys, how)
+    else:
+        of_hot_keys = _salted_join(facts.where(is_hot), few, keys, how, key_hash, hot)
+    return of_hot_keys.unionByName(join_with_nulls(facts.where(~is_hot), lookup.where(~is_hot), keys, how))
 
 
 def look_up_text(frame: DataFrame, table: DataFrame, features: Sequence[str], result: str) -> DataFrame:
@@ -46,6 +53,7 @@ def look_up_text(frame: DataFrame, table: DataFrame, features: Sequence[str], re
     Each feature's part of the table is measured by itself, so free text in one column does not send the
     others through a shuffle. Values that the table lacks give null.
     """
+    table = table.where(F.col("feature").isin(*features))
     measured = table.groupBy("feature").agg(F.expr("sum(zeroifnull(octet_length(value)) + 16)"))
     sizes = dict.fromkeys(features, 0) | dict(storage.collect_bounded(measured, len(features), "features"))
     for turn, name in enumerate(sorted(features, key=sizes.get, reverse=True)):
@@ -59,22 +67,44 @@ def look_up_text(frame: DataFrame, table: DataFrame, features: Sequence[str], re
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other, as they do in a grouping."""
-    twins = {key: f"_right_{place}" for place, key in enumerate(keys)}
+    prefix = unused_name(*left.columns, *right.columns)
+    twins = {key: f"{prefix}{place}" for place, key in enumerate(keys)}
     matches = [F.col(quoted(key)).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def key_span(batch: DataFrame, key: str) -> Column:
-    """True from the batch's lowest key to its highest.
+def key_ranges(batch: DataFrame, key: str) -> Column:
+    """True in a few ranges that cover the batch's whole-numbered keys and leave out the widest gaps between them.
 
     As a filter on a long history that is about to be joined to the batch, it reaches the Parquet scan and
-    skips the files of other keys.
+    skips the row groups of other keys, also when the batch holds both very old and new ones.
     """
-    return F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
-
-
-def _hot_values(frame: DataFrame, value: str) -> list[int]:
-    """The values that would fill more than a quarter of an average shuffle partition."""
-    shares = min(4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
-    hot = frame.groupBy(F.expr(value)).count().where(F.col("count") > frame.count() // shares)
-    return [row[0] for row in storage.collect_bounded(hot, shares, "hot keys")]
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    cells = batch.groupBy(F.expr(f"{quoted(key)} DIV {(high - low) // KEY_CELLS + 1}L")).agg(F.min(key), F.max(key))
+    spans = sorted(row[1:] for row in storage.collect_bounded(cells.dropna(), KEY_CELLS + 1, "cells"))
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    cuts = [0, *sorted(by_gap[: MAX_KEY_RANGES - 1]), len(spans)]
+    ranges = [(spans[first][0], spans[following - 1][1]) for first, following in zip(cuts, cuts[1:])]
+    return F.expr(" OR ".join(f"({quoted(key)} >= {start}L AND {quoted(key)} <= {end}L)" for start, end in ranges))
+
+
+def _hot_values(frame: DataFrame, value: str) -> dict[int, int]:
+    """The values that would fill more than a quarter of an average shuffle partition, and how many they would fill."""
+    partitions, rows = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), frame.count()
+    shares = min(4 * partitions, MAX_HOT_KEYS)
+    hot = frame.groupBy(F.expr(value)).count().where(F.col("count") > rows // shares)
+    return {key: math.ceil(n * partitions / rows) for key, n in storage.collect_bounded(hot, shares, "hot keys")}
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, key_hash: str, tasks: dict[int, int]
+) -> DataFrame:
+    """Deal each key's facts over its number of ``tasks``, and give each of these a copy of its lookup rows."""
+    salt = unused_name(*facts.columns, *lookup.columns)
+    salts = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in tasks.items())})[{key_hash}]")
+    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    dealt = facts.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_with_nulls(dealt, copies, [*keys, salt], how).drop(salt)

@@ -9,6 +9,7 @@ from lendscope.operators.features import ScoreStatistics, add_features
 from lendscope.plans import inputs
 from lendscope.schema import KEY, LOAN_COLUMNS
 from lendscope.settings import DEFAULTS, Settings
+from lendscope.sources.batch_table import RUN_LENGTH
 from lendscope.sources.tables import read_table
 from lendscope.sources.workspace import Workspace
 
@@ -69,6 +70,5 @@ def feature_store_upsert(
     folder = Workspace(spark, settings.output_dir).path("feature_store")
     store = FeatureStore.create(inputs.applications(spark, data_dir, [KEY, *LOAN_COLUMNS]), folder)
     store.merge(read_table(spark, data_dir, "application_amendments"))
-    if compact:
-        store.compact()
+    store.compact(after=1 if compact else RUN_LENGTH)
     return store.read()

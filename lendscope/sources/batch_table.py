@@ -5,7 +5,7 @@ what a job needs to resume after a stop. The batches can be read as a log, as up
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from lendscope import storage
 from lendscope.operators.ordering import latest
 
+# A history is merged in runs of this many batches, these in runs of this many runs, and so on.
+RUN_LENGTH = 16
+
 
 class BatchTable:
     """The batches under ``path``. Methods that take ``before`` see only the batches below that number."""
@@ -45,6 +48,33 @@ class BatchTable:
         """The rows of all batches."""
         return self._read("batch", self.batches(before)).drop("batch")
 
+    def history(self, before: int) -> DataFrame:
+        """The rows of :meth:`log`, read from the longest runs that :meth:`merge_runs` has made."""
+        ends = {}
+        for marker in storage.matching_paths(self.spark, f"{self.path}/_runs/*/_SUCCESS"):
+            first, end = map(int, marker.split("/")[-2].split("-"))
+            ends[first] = max(ends.get(first, 0), end if end <= before else 0)
+        folders, reached = [], 0
+        while ends.get(reached):
+            folders.append(f"{self.path}/_runs/{reached}-{ends[reached]}")
+            reached = ends[reached]
+        return self._read_folders([*folders, *self._batch_folders(reached, before)])
+
+    def merge_runs(self, before: int, key: str, shrink: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge the runs that are complete with the batches below ``before``, sorted by ``key``.
+
+        ``shrink`` may leave out rows that others have replaced. A row is rewritten once per level of runs, and a
+        filter on the key then skips all but a few row groups of each run. No batch is removed.
+        """
+        length = RUN_LENGTH
+        while before and before % length == 0:
+            first, step = before - length, length // RUN_LENGTH
+            runs = [f"{self.path}/_runs/{start}-{start + step}" for start in range(first, before, step)]
+            has_runs = all(storage.exists(self.spark, f"{run}/_SUCCESS") for run in runs)
+            rows = shrink(self._read_folders(runs if has_runs else self._batch_folders(first, before)))
+            storage.write_table(rows.select(self.schema.names).orderBy(key), f"{self.path}/_runs/{first}-{before}")
+            length *= RUN_LENGTH
+
     def snapshot(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch alone."""
         return self._read("batch", self.batches(before)[-1:]).drop("batch")
@@ -65,20 +95,27 @@ class BatchTable:
         return changes.unionByName(base.join(changes.select(*keys), list(keys), "left_anti"))
 
     def compact(self, keys: Sequence[str], after: int = 1) -> None:
-        """Store the current rows in one piece, from which later reads start. No batch is removed.
+        """Store the current rows in one piece sorted by key, from which later reads start. No batch is removed.
 
         Nothing happens until there are ``after`` batches since the last compaction.
         """
         done = max(self._complete("compacted"), default=-1)
         waiting = [batch for batch in self.batches() if batch > done]
         if len(waiting) >= after:
-            storage.write_table(self.current(keys), f"{self.path}/compacted={waiting[-1]}")
+            storage.write_table(self.current(keys).orderBy(*keys), f"{self.path}/compacted={waiting[-1]}")
 
     def _complete(self, kind: str, before: int | None = None) -> list[int]:
         markers = storage.matching_paths(self.spark, f"{self.path}/{kind}=*/_SUCCESS")
         numbers = sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
+    def _batch_folders(self, first: int, before: int) -> list[str]:
+        return [f"{self.path}/batch={number}" for number in self.batches(before) if number >= first]
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema.toNullable()
+        return self.spark.read.schema(schema).parquet(*folders) if folders else storage.local_frame(self.spark, [], schema)
+
     def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema.toNullable().fields)).add(kind, "long")
         if not numbers:

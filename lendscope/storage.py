@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 # Inputs of fewer files than cores are worth a shuffle only while they stay below this size per core.
 SPREAD_BYTES_PER_CORE = 16 << 20
 
+_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches, named by ``spark.checkpoint.dir``.
@@ -45,6 +48,22 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     finally:
         files, made_here = _resolve(spark, folder)
         files.deleteOnExit(made_here)
+        _MADE_IN_SCOPE.get([]).append(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes as soon as it ends, so that a long stream piles up none."""
+    made: list[str] = []
+    outer = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(outer)
+        for folder in made:
+            files, made_here = _resolve(spark, folder)
+            files.delete(made_here, True)
+            files.cancelDeleteOnExit(made_here)
 
 
 def replacing(frame: DataFrame, path: str) -> DataFrameWriter:

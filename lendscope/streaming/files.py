@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope import storage
 from lendscope.concurrency import run_concurrently
 from lendscope.functions.periods import day_of
-from lendscope.operators.joins import key_span
+from lendscope.operators.joins import key_ranges
 from lendscope.schema import INPUTS, LOAN_TYPES, TARGET, ddl
 from lendscope.settings import DEFAULTS, Settings
 from lendscope.sources.batch_table import BatchTable
@@ -15,7 +16,7 @@ from lendscope.sources.workspace import Workspace
 from lendscope.streaming.runner import changes_to, drain
 
 _DAILY_COUNTS = {
-    "n_files": "count(*)",
+    "n_files": "count_if(is_new)",
     "n_accepted": "count_if(status = 'ok')",
     "n_loaded": "sum(IF(status = 'ok', n_records - n_rejected, 0))",
     "n_rejected": "sum(IF(status = 'ok', n_rejected, 0))",
@@ -23,7 +24,7 @@ _DAILY_COUNTS = {
     "n_approved": "sum(coalesce(n_approved, 0))",
 }
 _SCHEMAS = {
-    "streams/ingested_files": "file_id bigint, sep string, received_date date",
+    "streams/ingested_files": "file_id bigint, received_date date, is_missing boolean",
     "streams/ingested_loans": f"file_id bigint, line_no int, {ddl(LOAN_TYPES)}",
     "streams/daily_ingest": ddl({"received_date": "date", **dict.fromkeys(_DAILY_COUNTS, "bigint")}),
     "quarantine/ingested_files": "file_id bigint, status string, missing_columns string",
@@ -34,7 +35,8 @@ _SCHEMAS = {
 def stream_file_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load each announced file once into ``streams/ingested_loans``, and keep a profile per day.
 
-    Files that are missing, empty or short of a column, and lines that cannot be read, are quarantined.
+    Files that are missing, empty or short of a column, and lines that cannot be read, are quarantined. A
+    missing file is tried again whenever it is announced again, and counts on the day of its first announcement.
     """
     workspace = Workspace(spark, settings.output_dir)
     seen, loans, daily, refused_files, rejected_lines = (
@@ -42,17 +44,19 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
     def ingest(batch: int, announced: DataFrame) -> None:
-        nearby = key_span(announced, "file_id")
-        new = announced.dropDuplicates(["file_id"]).join(seen.log(before=batch).where(nearby), "file_id", "left_anti")
-        files = seen.write(batch, new.withColumn("received_date", day_of("received_ts")))
+        seen.merge_runs(batch, "file_id", _one_row_per_file)
+        nearby = key_ranges(announced, "file_id")
+        files = storage.materialize(_still_to_load(announced, _one_row_per_file(seen.history(batch).where(nearby))))
         delivery = Delivery(files, read_table(spark, data_dir, "loan_file_lines").where(nearby))
         receipts, loaded = delivery.receipts(), delivery.loans(complete_files_only=True)
+        checked = files.join(receipts, "file_id")
         run_concurrently(
             spark,
+            lambda: seen.write(batch, checked.withColumn("is_missing", F.col("status") == "missing")),
             lambda: loans.write(batch, loaded),
-            lambda: refused_files.write(batch, receipts.where("status != 'ok'")),
+            lambda: refused_files.write(batch, checked.where("status != 'ok' AND (is_new OR status != 'missing')")),
             lambda: rejected_lines.write(batch, delivery.rejected_lines()),
-            lambda: daily.accumulate(batch, _profile(files.join(receipts, "file_id"), loaded), ["received_date"]),
+            lambda: daily.accumulate(batch, _profile(checked, loaded), ["received_date"]),
         )
 
     announced = stream_table(spark, data_dir, "loan_files", files_per_batch=settings.files_per_batch)
@@ -60,6 +64,18 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, settings: Settings =
     return daily.snapshot()
 
 
+def _one_row_per_file(seen: DataFrame) -> DataFrame:
+    return seen.groupBy("file_id", "received_date").agg(F.expr("bool_and(is_missing IS TRUE) AS is_missing"))
+
+
+def _still_to_load(announced: DataFrame, seen: DataFrame) -> DataFrame:
+    """The announced files that are new, or whose text had not arrived when they were last announced."""
+    first = announced.groupBy("file_id").agg(F.expr("min(struct(received_ts, sep)) AS first"))
+    due = first.select("file_id", "first.*").join(seen, "file_id", "left").where("is_missing IS NOT FALSE")
+    day = F.coalesce("received_date", day_of("received_ts")).alias("received_date")
+    return due.select("file_id", "sep", day, F.isnull("is_missing").alias("is_new"))
+
+
 def _profile(receipts: DataFrame, loans: DataFrame) -> DataFrame:
     has_gap = " OR ".join(f"{name} IS NULL" for name in INPUTS)
     per_file = loans.groupBy("file_id").agg(

@@ -29,21 +29,23 @@ def score_requests(
     model = inputs.stored_model(spark, data_dir, settings, model_id)
     if model is None:
         raise LookupError("requests cannot be answered while no model is stored")
-    answered = answer_requests(arriving, model, settings.refusal_threshold)
-    # Only refused payloads are needed again, so only they enter the state.
-    answered = answered.withColumn("payload", F.when(F.col("decision").isNull(), F.col("payload")))
-
-    def refusals(rows: DataFrame) -> DataFrame:
-        return rows.where("decision IS NULL").selectExpr("request_id", "status AS reason", "missing_fields", "payload")
+    answered = answer_requests(arriving, model, settings.refusal_threshold).drop("payload", "missing_fields")
+    # Refused payloads travel beside the answers, so that the state remembers none of them.
+    refused = parse_requests(arriving).selectExpr("request_id", "status AS reason", "missing_fields", "payload")
+    refused = refused.select(F.inline(F.when(F.col("reason") != COMPLETE, F.array(F.struct("*")))))
+    events = first_arrivals(answered, "request_id").unionByName(refused, allowMissingColumns=True)
 
     workspace = Workspace(spark, settings.output_dir)
     answers = BatchTable(spark, workspace.path("streams/answers"), answered.schema)
-    quarantine = BatchTable(spark, workspace.path("quarantine/requests"), refusals(answered).schema)
+    quarantine = BatchTable(spark, workspace.path("quarantine/requests"), refused.schema)
 
     def store(batch: int, rows: DataFrame) -> None:
-        quarantine.write(batch, refusals(answers.write(batch, rows)))
+        rows = storage.materialize(rows)
+        new = answers.write(batch, rows.where("reason IS NULL")).where("decision IS NULL")
+        payloads = rows.where("reason IS NOT NULL").dropDuplicates(["request_id"])
+        quarantine.write(batch, payloads.join(new, "request_id", "left_semi"))
 
-    drain(changes_to(first_arrivals(answered, "request_id"), store), workspace, "score_requests", state_grows=True)
+    drain(changes_to(events, store), workspace, "score_requests", state_grows=True)
     return answers.log().select("request_id", "status", "model_id", "probability", "decision")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lendscope import storage
 from lendscope.sources.workspace import Workspace
 
 # A table of upserts is compacted once this many batches have been added to it.
@@ -40,8 +41,14 @@ def changes_to(stream: DataFrame, store: Callable[[int, DataFrame], object]) ->
     """A writer that hands ``store`` each batch's number and its new or changed rows.
 
     After a stop the same batch may come again, so ``store`` has to replace what it wrote for that number.
+    The scratch tables that it makes are removed after each batch.
     """
-    return stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: store(batch, rows))
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        with storage.scratch_scope(rows.sparkSession):
+            store(batch, rows)
+
+    return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,8 @@ from lendscope.functions import confusion
 from lendscope.functions.categories import decision
 from lendscope.functions.numeric import squared_error
 from lendscope.functions.periods import start_of
-from lendscope.operators.joins import key_span
+from lendscope.operators.joins import key_ranges
+from lendscope.operators.ordering import latest
 from lendscope.operators.scores import LOG_ORDER, is_valid_score, latest_scores, scored_cases
 from lendscope.schema import TABLE_TYPES, ddl
 from lendscope.settings import DEFAULTS, Settings
@@ -72,6 +73,11 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, settings: Settings
     return monitor.performance()
 
 
+def _latest_outcomes(outcomes: DataFrame) -> DataFrame:
+    """One outcome per application, should one be delivered again or corrected."""
+    return latest(outcomes, ["application_id"], ["reported_ts"])
+
+
 class _Monitor:
     """Monthly sums that each batch corrects for the applications that it touches, and for no others."""
 
@@ -88,10 +94,12 @@ class _Monitor:
         if not self.months.batches(before=batch):
             self.months.accumulate(batch, self._sums(scores, outcomes), _MONTH)
             return
+        self.scores.merge_runs(batch, "application_id", latest_scores)
+        self.outcomes.merge_runs(batch, "application_id", _latest_outcomes)
         touched = scores.select("application_id").union(outcomes.select("application_id"))
-        nearby = key_span(touched, "application_id")
+        nearby = key_ranges(touched, "application_id")
         old_scores, old_outcomes = (
-            storage.materialize(table.log(before=batch).where(nearby).join(touched, "application_id", "left_semi"))
+            storage.materialize(table.history(batch).where(nearby).join(touched, "application_id", "left_semi"))
             for table in (self.scores, self.outcomes)
         )
         now = self._sums(old_scores.unionByName(scores), old_outcomes.unionByName(outcomes))
@@ -111,7 +119,7 @@ class _Monitor:
 
     def _sums(self, scores: DataFrame, outcomes: DataFrame) -> DataFrame:
         return (
-            scored_cases(scores, outcomes)
+            scored_cases(scores, _latest_outcomes(outcomes))
             .groupBy("model_id", start_of("month", "reported_ts").alias("month_start"))
             .agg(
                 F.count("*").alias("n"),

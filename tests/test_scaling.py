@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.operators import joins
-from lendscope.operators.joins import key_span, look_up_text, lookup_join
+from lendscope.operators.joins import key_ranges, look_up_text, lookup_join
 from lendscope.operators.ordering import row_numbers, running_totals
 from lendscope.plans import evaluation, features, lending, scoring
 from tests.support import dataset, plan_of, spark_settings
@@ -66,9 +66,23 @@ def test_filters_reach_the_scan(spark, job, pushed):
     assert pushed in "".join(re.findall("PushedFilters: .*", plan_of(job(spark, dataset("sf0.001")))))
 
 
-def test_a_batch_reads_only_the_history_around_its_keys(spark, skewed):
-    nearby = storage.materialize(skewed).where(key_span(spark.range(5, 9), "id"))
-    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,8)" in plan_of(nearby)
+def test_a_batch_with_a_very_old_and_a_new_key_reads_none_of_the_history_between(spark):
+    history = storage.materialize(spark.range(ROWS, numPartitions=10))
+    nearby = history.where(key_ranges(spark.range(5, ROWS, ROWS - 10), "id"))
+    assert sorted(row.id for row in nearby.collect()) == [5, ROWS - 5]
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2 * ROWS / 10
+
+
+def test_scattered_keys_are_all_covered(spark):
+    batch = spark.range(2000).selectExpr("IF(id % 2 = 0, xxhash64(id), id) AS key")
+    assert batch.where(key_ranges(batch, "key")).count() == 2000
+
+
+def test_a_hot_key_whose_rows_cannot_be_broadcast_is_salted(spark, skewed, as_if_large, many_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_BROADCAST_BYTES", -1)
+    lookup = storage.materialize(spark.range(500).selectExpr("id AS key", "-id AS found"))
+    assert largest_share(lookup_join(skewed, lookup, ["key"]).where("found = -key")) < 0.3
 
 
 def test_a_hot_key_is_joined_by_many_tasks(spark, skewed, as_if_large, many_tasks):

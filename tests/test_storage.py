@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from lendscope import storage
+from lendscope.concurrency import run_concurrently
+from lendscope.sources import batch_table
 from lendscope.sources.batch_table import BatchTable
 from lendscope.sources.workspace import Workspace
 from tests.support import rows_of
@@ -80,3 +82,23 @@ def test_a_repeated_batch_is_added_once(spark, table):
     for batch in (0, 1, 1):
         table.accumulate(batch, storage.local_frame(spark, [(1, 10), (batch + 1, 1)], SCHEMA), ["key"])
     assert rows_of(table.snapshot()) == [(1, 21), (2, 1)]
+
+
+def test_a_history_is_read_from_merged_runs(spark, table, monkeypatch):
+    monkeypatch.setattr(batch_table, "RUN_LENGTH", 2)
+    for batch in range(6):
+        table.merge_runs(batch, "key", lambda rows: rows.distinct())
+        table.write(batch, storage.local_frame(spark, [(batch, 1), (9, 1)], SCHEMA).coalesce(1))
+    assert {Path(file).parent.name for file in table.history(5).inputFiles()} == {"0-4", "batch=4"}
+    assert rows_of(table.history(5), "key") == [(0,), (1,), (2,), (3,), (4,), (9,), (9,)]
+    assert rows_of(table.history(3), "key") == [(0,), (1,), (2,), (9,), (9,)]
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def scratch_file() -> str:
+        return storage.materialize(spark.range(1, numPartitions=1)).inputFiles()[0]
+
+    earlier = scratch_file()
+    with storage.scratch_scope(spark):
+        made = [scratch_file(), *run_concurrently(spark, scratch_file)]
+    assert [storage.exists(spark, file) for file in (earlier, *made)] == [True, False, False]
