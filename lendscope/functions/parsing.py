@@ -34,6 +34,8 @@ _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "seal"
+# A JSON string, or a run of more digits than can matter to a double.
+_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|(\d{330})\d++'
 
 
 def place_in_files() -> list[Column]:
@@ -75,16 +77,22 @@ def typed_field(name: str, kind: str) -> Column:
     if kind in ("float", "double"):
         return F.expr(f"CAST({_decimal_number(text)} AS {kind})")
     if kind in _WHOLE_TYPES:
-        whole = f"IF({_decimal_number(text)} % 1 = 0, try_cast(try_cast({text} AS DOUBLE) AS {kind}), NULL)"
+        whole = f"try_cast({_whole_number(text)} AS {kind})"
         return F.expr(rf"IF({text} RLIKE r'\A *+[+-]?+[0-9]++ *+\z', try_cast({text} AS {kind}), {whole})")
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
     return F.expr(f"try_cast(IF({text} IN ({markers}), NULL, {text}) AS {kind})")
 
 
+def with_short_numbers(payload: str) -> Column:
+    """The JSON text without the digits that cannot matter. Spark's parser refuses numbers of over 1,000 digits."""
+    text = F.col(quoted(payload))
+    return F.when(F.octet_length(text) > 1000, F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")).otherwise(text)
+
+
 def json_object(payload: str, keys: Sequence[str]) -> Column:
     """The given keys of a JSON object as a struct of variants; null unless the text is exactly one object.
 
-    An absent key is null and a JSON null is a variant null, so the two can be told apart. Spark's parser
+    A member is null if its key is absent, or if its value is an object with a repeated key. Spark's parser
     stops after the first value and ignores what follows. The payload is therefore parsed inside a list
     that ends in the payload's own hash: only a well-formed payload lets the parser get that far.
     """
@@ -118,3 +126,15 @@ def json_number(member: str) -> Column:
 
 def _decimal_number(text: str) -> str:
     return f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
+
+
+def _whole_number(text: str) -> str:
+    """SQL for a decimal number's exact value if its exponent leaves only zeros behind the point."""
+    digits = f"replace(regexp_extract({text}, '[0-9.]+', 0), '.', '')"
+    trailing_zeros = f"length({digits}) - length(trim(TRAILING '0' FROM {digits}))"
+    places = rf"length(regexp_extract({text}, r'\.([0-9]*)', 1))"
+    exponent = f"zeroifnull(try_cast(regexp_extract({text}, '[eE]([+-]?[0-9]+)', 1) AS DOUBLE))"
+    return f"""CASE WHEN {text} NOT RLIKE r'{_DECIMAL_NUMBER}' THEN NULL
+                    WHEN {digits} NOT RLIKE '[1-9]' THEN 0
+                    WHEN {exponent} + {trailing_zeros} >= {places} AND abs(try_cast({text} AS DOUBLE)) < 1e19
+                    THEN try_cast({text} AS DECIMAL(20, 0)) END"""

@@ -17,7 +17,8 @@ def read_loans(spark: SparkSession, path: str, *, types: Mapping[str, str] | Non
     """Read loans with their declared types. If they have no ``application_id``, they are numbered in file order.
 
     A path that ends in ``.json`` holds one object or one list of objects per file, and one that ends in
-    ``.jsonl`` an object per line. Any other is CSV, with the ``options`` of ``read_csv``.
+    ``.jsonl`` an object per line. Any other is CSV, with the ``options`` of ``read_csv``. Columns that are not
+    declared are kept; those of JSON files as text.
     """
     kinds = {**TABLE_TYPES["loan_applications"], **(types or {})}
     read = _read_json if path.endswith((".json", ".jsonl")) else read_csv
@@ -35,4 +36,10 @@ def _read_json(spark: SparkSession, path: str, *, types: Mapping[str, str], **op
     text = spark.read.options(**dialect).json(path, columnNameOfCorruptRecord="_unreadable")
     if "_unreadable" in text.columns:
         raise ValueError(f"{path} holds something other than well-formed JSON objects")
-    return text.select([typed_field(name, types[name]).alias(name) for name in types if name in text.columns])
+    declared = [typed_field(name, types[name]).alias(name) for name in types if name in text.columns]
+    others = [
+        quoted(name) if kind == "string" else F.to_json(quoted(name)).alias(name)
+        for name, kind in text.dtypes
+        if name not in types
+    ]
+    return text.select(*declared, *others)

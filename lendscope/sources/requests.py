@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.parsing import json_number, json_object, json_text
+from lendscope.functions.parsing import json_number, json_object, json_text, with_short_numbers
 from lendscope.schema import INPUTS, NUMERIC_INPUTS
 
 MALFORMED, MISSING_FIELDS, COMPLETE = "malformed", "missing_fields", "complete"
@@ -16,7 +16,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     Numeric inputs take numbers and decimal strings, and keep their fractions; text inputs take strings;
     any other value is null. Works on batches and on streams.
     """
-    absent = ", ".join(f"IF(_body.{name} IS NULL, '{name}', NULL)" for name in INPUTS)
+    # The keys are listed, which takes a second parse, only if some input has no value.
+    is_filled = F.expr(" AND ".join(f"_body.{name} IS NOT NULL" for name in INPUTS))
+    absent = F.array_join(F.array_except(F.lit(list(INPUTS)), F.json_object_keys("_text")), ",")
     status = (
         F.when(F.col("_body").isNull(), MALFORMED)
         .when(F.col("missing_fields") != "", MISSING_FIELDS)
@@ -24,8 +26,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
     inputs = {name: (json_number if name in NUMERIC_INPUTS else json_text)(f"_body.{name}") for name in INPUTS}
     return (
-        requests.withColumn("_body", json_object("payload", INPUTS))
-        .withColumn("missing_fields", F.expr(f"IF(_body IS NULL, NULL, concat_ws(',', {absent}))"))
+        requests.withColumn("_text", with_short_numbers("payload"))
+        .withColumn("_body", json_object("_text", INPUTS))
+        .withColumn("missing_fields", F.when(is_filled, "").when(F.isnotnull("_body"), absent))
         .withColumns({"status": status, **inputs})
-        .drop("_body")
+        .drop("_text", "_body")
     )

@@ -49,6 +49,10 @@ def test_what_counts_as_a_number(spark, tmp_path):
         "2147483647.0": (2147483647, 2147483647),
         "2147483648": (2147483648, None),
         "1e999": (INF, None),
+        "700.00000000000000001": (700, None),
+        "1e-400": (0, None),
+        " 7000.000e-1 ": (700, 700),
+        "0.0e99999999999": (0, 0),
         **dict.fromkeys(['"1,200"', "9.5%", "#DIV/0!", "inf", "1d", "0x10", "٣", "1 2", "\t1"], (None, None)),
     }
     lines = ["person_age,credit_score", *(f"{text},{text}" for text in expected)]

@@ -67,3 +67,12 @@ def test_both_ways_from_csv_to_features_agree(spark, csv):
     delivered = build_features_from_files(spark, ".", csv_path=csv["input_path"], sep=";")
     numbered = delivered.selectExpr("line_no - 1L AS application_id", "* EXCEPT (file_id, line_no)")
     assert_same(build_features(spark, ".", **csv), numbered)
+
+
+def test_json_input_keeps_undeclared_columns(spark, tmp_path):
+    (tmp_path / "loan.json").write_text('{"application_id": 1, "agent": 7, "tags": ["a"]}')
+    assert read_loans(spark, str(tmp_path / "loan.json")).first().asDict() == {
+        "application_id": 1,
+        "agent": "7",
+        "tags": '["a"]',
+    }

@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 
 from lendscope import storage
 from lendscope.schema import INPUTS
+from lendscope.sources import batch_table
 from lendscope.sources.batch_table import BatchTable
 from lendscope.sources.requests import parse_requests
 from lendscope.streaming import applications, files, requests, scores
 from tests.awkward_tables import write_awkward_tables
-from tests.support import LOAN, add_file, assert_same, rows_of, run_sql
+from tests.support import LOAN, add_file, add_rows, assert_same, logged, outcome, rows_of, run_sql
 from tests.test_against_sql import STATEMENTS
 
 STREAMED_TABLES = {
@@ -50,6 +51,7 @@ def deliver(whole: str, folder: Path, streamed: list[str], parts: list[int]) ->
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
 def test_resuming_after_a_crash_loses_and_doubles_nothing(spark, whole, tmp_path, settings, monkeypatch, job):
     folder, settings, write = tmp_path / "input", replace(settings, files_per_batch=1), BatchTable.write
+    monkeypatch.setattr(batch_table, "RUN_LENGTH", 2)
 
     def crash_before_the_commit(table, batch, rows):
         write(table, batch, rows)
@@ -82,6 +84,21 @@ def test_a_file_announced_again_is_not_loaded_again(spark, whole, tmp_path, sett
     assert refused.count() == totals.n_files - totals.n_accepted
 
 
+def test_a_file_announced_before_its_text_is_loaded_when_announced_again(spark, tmp_path, settings):
+    folder = add_rows(tmp_path, loan_files=[(1, 1, "loans.csv", datetime(2025, 1, 1), ",")], loan_file_lines=[])
+    files.stream_file_ingest(spark, folder, settings)
+    lines = [(1, 1, ",".join(LOAN)), (1, 2, ",".join(map(str, LOAN.values())))]
+    add_rows(tmp_path, loan_files=[(1, 1, "loans.csv", datetime(2025, 1, 2), ",")], loan_file_lines=lines)
+    assert rows_of(files.stream_file_ingest(spark, folder, settings)) == [(date(2025, 1, 1), 1, 1, 1, 0, 0, 1)]
+
+
+def test_an_outcome_delivered_again_counts_once(spark, tmp_path, settings):
+    for score_id, score in enumerate((0.1, 0.25)):
+        folder = add_rows(tmp_path, model_scores=[logged(score_id, 1, 1, score)], loan_outcomes=[outcome(1, 1)])
+        found = scores.stream_model_monitor(spark, folder, settings)
+    assert rows_of(found) == [(1, date(2025, 3, 1), 1, 1, 0, 0, 0, 0.25, 0.5625)]
+
+
 def test_refused_requests_are_quarantined_with_the_reason(spark, whole, settings):
     answers = requests.score_requests(spark, whole, settings)
     quarantine = spark.read.parquet(f"{settings.output_dir}/quarantine/requests")
@@ -97,6 +114,7 @@ def test_only_strict_json_objects_are_well_formed(spark):
     malformed += [text.replace("30.0", "NaN"), text.replace("600", "0600"), text.replace("RENT", "a\tb"), '"a"']
     complete = [f"\n{text} ", text[:-1] + ', "person_age": 1, "seal": [{"a": 1, "a": 2}]}']
     complete += [text.replace("person_age", "person_\\u0061ge"), text[:-1] + f', "note": "{"x" * 200_000}"}}']
+    complete += [text.replace("30.0", '{"a": 1, "a": 2}'), text[:-1] + f', "note": {"7" * 1200}}}']
     payloads = storage.local_frame(spark, enumerate(malformed + complete), "id int, payload string")
     statuses = [status for _, status in rows_of(parse_requests(payloads), "id", "status")]
     assert statuses == ["malformed"] * len(malformed) + ["complete"] * len(complete)
