@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from lendscope import storage
+from lendscope.functions.sql import unused_name
 from lendscope.operators import joins
 
 
@@ -39,10 +40,7 @@ def bytes_of(column: str | Column) -> Column:
 
 def spare_name(frame: DataFrame) -> str:
     """A name with which no column of the frame begins."""
-    name = "_spare"
-    while any(column.lower().startswith(name) for column in frame.columns):
-        name += "_"
-    return name
+    return unused_name(*frame.columns)
 
 
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
@@ -57,7 +55,7 @@ def attach(frame: DataFrame, table: DataFrame, how: str = "left", **keys: Column
 
     Nulls match each other, and a key may hold any share of the frame's rows.
     """
-    prefix = spare_name(frame)
+    prefix = unused_name(*frame.columns, *table.columns)
     names = {key: f"{prefix}_{key}" for key in keys}
     keyed = frame.withColumns({names[key]: value for key, value in keys.items()})
     keyed = keyed.drop(*(column for column in table.columns if column not in keys))
