@@ -4,6 +4,9 @@ Each row draws a 64-bit number from its key and the seed, and the rows of a clas
 are its test rows. The draw at which a class is cut is found by counting rows per leading bits and
 zooming in on the cell that holds the cut: two passes over key and target for millions of rows, three
 for billions and four for trillions. The split itself is then a comparison on each row.
+
+With more classes than these counts have room for, the draws are ranked range by range instead, and quotas
+and cuts stay in tables. Both ways choose the same rows.
 """
 
 import math
@@ -16,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.functions.sql import quoted
+from lendscope.functions.sql import exact, quoted, unused_name
+from lendscope.operators.joins import lookup_join
+from lendscope.operators.ordering import row_numbers
 from lendscope.schema import EmptyDatasetError, require_columns
 
-MAX_CLASSES = 50
+MAX_COUNTED_CLASSES = 50
 BITS_PER_PASS = 10
 # A cell of at most this many rows is resolved to single draws in the next pass.
 LAST_CELL_ROWS = 16_384
@@ -68,6 +73,8 @@ def stratified_split(
 
     cells = _count_cells(draws, 64 - BITS_PER_PASS)
     n_unlabelled = sum(cells.pop(None, {}).values())
+    if len(cells) > MAX_COUNTED_CLASSES:
+        return _split_many_classes(frame, label, draw, test_size)
     sizes = {value: sum(counts.values()) for value, counts in cells.items()}
     quotas = held_out_quotas(sizes, test_size)
     cuts = _find_cuts(draws, cells, {value: quota for value, quota in quotas.items() if quota})
@@ -82,15 +89,8 @@ def held_out_quotas(sizes: Mapping[Hashable, int], test_size: float) -> dict[Has
     """Test rows per class. Train places go out by largest remainder, to the lower class on a tie."""
     if not sizes:
         raise EmptyDatasetError("the labelled dataset")
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"too many classes: at most {MAX_CLASSES} are supported")
-    lone = sorted(value for value, size in sizes.items() if size == 1)
-    if lone:
-        raise ValueError(f"a class of one row cannot be on both sides: {', '.join(map(str, lone))}")
     total = sum(sizes.values())
-    places = total - math.ceil(Fraction(str(test_size)) * total)
-    if not places:
-        raise ValueError(f"a test size of {test_size} leaves none of {total} rows for training")
+    places = _train_places(total, test_size, sorted(value for value, size in sizes.items() if size == 1))
     train = {value: places * size // total for value, size in sizes.items()}
     by_remainder = sorted(sizes, key=lambda value: (-(places * sizes[value] % total), value))
     for value in by_remainder[: places - sum(train.values())]:
@@ -98,6 +98,41 @@ def held_out_quotas(sizes: Mapping[Hashable, int], test_size: float) -> dict[Has
     return {value: size - train[value] for value, size in sizes.items()}
 
 
+def _train_places(total: int, test_size: float, lone_classes: Sequence[Hashable]) -> int:
+    if lone_classes:
+        raise ValueError(f"a class of one row cannot be on both sides: {', '.join(map(str, lone_classes))}")
+    places = total - math.ceil(Fraction(str(test_size)) * total)
+    if not places:
+        raise ValueError(f"a test size of {test_size} leaves none of {total} rows for training")
+    return places
+
+
+def _split_many_classes(frame: DataFrame, label: Column, draw: Column, test_size: float) -> Split:
+    """The quotas of :func:`held_out_quotas` and their cuts, worked out in tables."""
+    labelled = frame.where(label.isNotNull())
+    draws = labelled.select(label.alias("label"), draw.alias("draw"))
+    sizes = storage.materialize(draws.groupBy("label").count())
+    total, lone = sizes.selectExpr("sum(count)", "min(IF(count = 1, label, NULL))").first()
+    places = _train_places(total, test_size, [] if lone is None else [lone])
+
+    owed = f"{exact(f'{places}L')} * {exact('count')}"
+    shares = sizes.selectExpr("*", f"{owed} DIV {total}L AS train", f"{owed} % {total}L AS remainder")
+    spare = places - shares.agg(F.sum("train")).first()[0]
+    by_remainder = row_numbers(shares, [], [F.desc("remainder"), "label"])
+    quotas = storage.materialize(by_remainder.selectExpr("label", f"count - train - int(position <= {spare}) AS quota"))
+    ends = F.expr("max(IF(position <= quota, draw, NULL)) AS cut"), F.expr("min(IF(position > quota, draw, NULL)) AS next")
+    ranked = lookup_join(row_numbers(draws, ["label"], ["draw"]), quotas, ["label"])
+    cuts = storage.materialize(ranked.groupBy("label").agg(*ends))
+    if not cuts.where("cut = next").isEmpty():
+        raise ValueError("the split needs keys that tell all rows apart")
+
+    class_name, cut_name = (f"{unused_name(*frame.columns)}{name}" for name in ("class", "cut"))
+    named_cuts = cuts.select("label", "cut").toDF(class_name, cut_name)
+    rows = lookup_join(labelled.withColumn(class_name, label), named_cuts, [class_name])
+    rows = rows.withColumn("split", F.when(draw <= F.col(cut_name), "test").otherwise("train"))
+    return Split(rows.drop(class_name, cut_name), places, total - places, frame.count() - total)
+
+
 def _label(frame: DataFrame, target: str, classes: Sequence[Hashable] | None) -> Column:
     label = F.col(quoted(target))
     if classes is not None:
@@ -123,10 +158,11 @@ def _find_cuts(draws: DataFrame, cells: Mapping, ranks: Mapping[Hashable, int])
 
 
 def _count_cells(draws: DataFrame, shift: int) -> dict[Hashable, dict[int, int]]:
+    """Rows by class and leading bits. If there are too many classes, it stops after enough to show that."""
     counts = draws.groupBy("label", F.shiftright("draw", shift)).count()
     cells_per_class = 1 << BITS_PER_PASS if shift else max(LAST_CELL_ROWS, 1 << BITS_PER_PASS)
     cells = defaultdict(dict)
-    for value, cell, rows in storage.collect_bounded(counts, (MAX_CLASSES + 1) * cells_per_class, "strata"):
+    for value, cell, rows in counts.take((MAX_COUNTED_CLASSES + 1) * cells_per_class + 1):
         cells[value][cell] = rows
     return dict(cells)
 

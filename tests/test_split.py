@@ -34,6 +34,15 @@ def test_sides_have_their_exact_sizes(rows, any_size):
     assert (split.n_train, split.n_test, split.n_unlabelled) == (2160, 541, 300)
 
 
+def test_four_hundred_classes_get_exact_quotas_and_the_rows_with_the_lowest_draws(spark):
+    rows = spark.range(6001).selectExpr("id", "nullif(id % IF(id < 4000, 401, 37), 400) AS label", "xxhash64(42L, id) AS cut")
+    classes = rows.dropna().toPandas().sort_values("cut").groupby("label").id
+    quotas = held_out_quotas(classes.size().to_dict(), 0.2)
+    split = stratified_split(rows, "label", ["id"])
+    assert rows_of(split.test, "id") == sorted((one,) for label, ids in classes for one in ids.iloc[: quotas[label]])
+    assert (len(quotas), split.n_train, split.n_test, split.n_unlabelled) == (400, 4793, 1199, 9)
+
+
 def test_only_the_seed_changes_the_choice(rows):
     chosen = rows_of(stratified_split(rows, "class", ["id"]).test)
     assert rows_of(stratified_split(rows.orderBy(F.desc("id")).repartition(7), "class", ["id"]).test) == chosen
@@ -48,7 +57,7 @@ def test_only_the_seed_changes_the_choice(rows):
         (["id", "0 AS other"], MissingColumnsError, "class"),
         (["id", "double('nan') AS class"], EmptyDatasetError, "no record"),
         (["id", "least(id, 1) AS class"], ValueError, "one row"),
-        (["id", "id % 100 AS class"], ValueError, "too many classes"),
+        (["id", "id AS class"], ValueError, "one row"),
         (["1 AS id", "class"], ValueError, "tell all rows apart"),
     ],
 )
