@@ -1,17 +1,26 @@
-"""Stored models as Spark expressions, so that scoring is a projection that runs inside the JVM."""
+"""Stored models as Spark expressions, so that scoring is a projection that runs inside the JVM.
+
+Ensembles that would take too long to compile are walked as arrays in Arrow batches instead, with the same result.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendscope.functions.codegen import in_short_methods
+from lendscope.functions.forest import Forest
 from lendscope.functions.numeric import sigmoid
 from lendscope.functions.sql import balanced_sum, double, quoted
 from lendscope.models import Fork, Leaf, StoredModel, Term
 
+MAX_COMPILED_NODES = 4_000
+
 
 def margin(model: StoredModel) -> Column:
     """The model's log-odds of default, from the columns that bear its features' names."""
-    total = F.expr(balanced_sum(_parts(model)))
+    forest = Forest(model)
+    if forest.n_nodes > MAX_COMPILED_NODES:
+        return forest.margin(F.expr(_linear(model)))
+    total = F.expr(balanced_sum([_linear(model), *map(_tree, model.trees.values())]))
     return in_short_methods(total) if model.trees else total
 
 
@@ -20,9 +29,9 @@ def probability(model: StoredModel) -> Column:
     return sigmoid(margin(model))
 
 
-def margin_parts(model: StoredModel) -> Column:
-    """The array of what adds up to the margin: first intercept and terms, then one leaf value per tree."""
-    return in_short_methods(F.expr(f"array({', '.join(_parts(model))})"))
+def running_margins(model: StoredModel) -> Column:
+    """The array of the margins after each of the model's trees."""
+    return Forest(model).running_margins(F.expr(_linear(model)))
 
 
 def term_value(term: Term) -> str:
@@ -30,9 +39,8 @@ def term_value(term: Term) -> str:
     return f"coalesce({double(term.weight)} * ({quoted(term.feature)} - {double(term.center)}), 0D)"
 
 
-def _parts(model: StoredModel) -> list[str]:
-    linear = balanced_sum([double(model.intercept), *map(term_value, model.terms)])
-    return [linear, *map(_tree, model.trees.values())]
+def _linear(model: StoredModel) -> str:
+    return balanced_sum([double(model.intercept), *map(term_value, model.terms)])
 
 
 def _tree(node: Fork | Leaf) -> str:

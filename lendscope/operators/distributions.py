@@ -70,6 +70,12 @@ def exact_quantiles(frame: DataFrame, features: Sequence[str], parts: int, by: S
     return describe(counts, keys, ["values"], parts)
 
 
+def quantile_lists(frame: DataFrame, features: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """The quantiles of :func:`exact_quantiles` by feature; one without finite values is left out."""
+    found = exact_quantiles(frame, features, parts).select("feature", "quantiles")
+    return dict(storage.collect_bounded(found, len(features), "features"))
+
+
 def summarize_with_edges(
     counts: DataFrame, keys: Sequence[str], samples: Sequence[str], bins: int, *figures: Column
 ) -> DataFrame:

@@ -6,7 +6,7 @@ Copies are made and aggregated inside the task that reads the row, so they are n
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope import storage
@@ -90,11 +90,9 @@ def learning_curve(cases: DataFrame, models: Sequence[StoredModel]) -> DataFrame
     """
     boosted = [model for model in models if model.trees]
     stages = [(model.model_id, number) for model in boosted for number in model.trees]
-    parts = {f"_parts_{model.model_id}": margins.margin_parts(model) for model in boosted}
-    running = [_running_sums(name, len(model.trees)) for name, model in zip(parts, boosted, strict=True)]
+    running = F.concat(F.array().cast("array<double>"), *map(margins.running_margins, boosted))
     staged = (
-        cases.withColumns(parts)
-        .select("label", F.posexplode_outer(F.concat(F.array().cast("array<double>"), *running)))
+        cases.select("label", F.posexplode_outer(running))
         .where(F.lit(bool(stages)))
         .toDF("label", "stage", "score")
     )
@@ -144,11 +142,3 @@ def permutation_losses(cases: DataFrame, models: Sequence[StoredModel], key: str
         F.col("auc").alias("shuffled_auc"),
         F.expr("base_auc - auc AS importance"),
     )
-
-
-def _running_sums(parts: str, trees: int) -> Column:
-    """The margins after each tree, from the array of a model's margin parts."""
-    return F.expr(
-        f"""slice(aggregate(slice(`{parts}`, 2, {trees}), array(`{parts}`[0]),
-                            (sums, part) -> array_append(sums, element_at(sums, -1) + part)), 2, {trees})"""
-    )

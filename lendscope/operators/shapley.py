@@ -9,6 +9,7 @@ a batch of rows is a series of array lookups in the task that holds them. No row
 
 import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
@@ -25,8 +26,8 @@ from lendscope.functions.margins import term_value
 from lendscope.functions.sql import array_of, double
 from lendscope.models import Fork, Leaf, StoredModel
 
-# The lookup tables are sent to every executor, so their total size is limited.
-MAX_TABLE_BYTES = 256 << 20
+# The lookup tables are broadcast in pieces of at most this size, each applied in a step of its own.
+MAX_TABLE_BYTES = 64 << 20
 
 # Executors get this module's code with the task, and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,17 +84,33 @@ def with_interactions(inputs: DataFrame, models: Sequence[StoredModel]) -> tuple
 
 
 def _tree_effects(inputs: DataFrame, models: Sequence[StoredModel], order: int) -> tuple[DataFrame, dict]:
-    """Add the trees' effect of every single feature (order 1) or pair (order 2) as a column.
+    """Add columns with the trees' effect of every single feature (order 1) or pair (order 2).
 
-    Also returns the names of these columns by model id and feature names.
+    Also returns the SQL of these effects by model id and feature names.
     """
-    paths = [(model.model_id, leaf, path) for model in models for leaf, path in _paths(model) if len(path) >= order]
-    size = sum(8 * math.comb(len(path), order) << len(path) for _, _, path in paths)
-    if size > MAX_TABLE_BYTES:
-        raise ValueError(f"the models are too large to explain: their tables would take {size} bytes")
-    if not paths:
-        return inputs, {}
-
+    pieces, room = [], 0
+    for model in models:
+        for leaf, path in _paths(model):
+            size = 8 * math.comb(len(path), order) << len(path)
+            if size > MAX_TABLE_BYTES:
+                raise ValueError(f"model {model.model_id} has a path over {len(path)} features, too many to tabulate")
+            if size > room:
+                pieces.append([])
+                room = MAX_TABLE_BYTES
+            if size:
+                pieces[-1].append((model.model_id, leaf, path))
+                room -= size
+
+    parts = defaultdict(list)
+    for number, paths in enumerate(pieces):
+        inputs, columns = _look_up(inputs, paths, order, f"_effect_{number}")
+        for key, name in columns.items():
+            parts[key].append(name)
+    return inputs, {key: " + ".join(names) for key, names in parts.items()}
+
+
+def _look_up(inputs: DataFrame, paths: Sequence[tuple], order: int, prefix: str) -> tuple[DataFrame, dict]:
+    """Add the effects of some leaves as columns, and name these by model id and feature names."""
     slots, lookups = {}, []
     for model_id, leaf, path in paths:
         conditions = [(name, p.low, p.high, p.takes_null) for name, p in path.items()]
@@ -102,11 +119,12 @@ def _tree_effects(inputs: DataFrame, models: Sequence[StoredModel], order: int)
             for names, table in _leaf_tables(leaf, path, order)
         ]
         lookups.append((conditions, tables))
-    columns = {key: f"_effect_{slot}" for key, slot in slots.items()}
+    columns = {key: f"{prefix}_{slot}" for key, slot in slots.items()}
+    shared = inputs.sparkSession.sparkContext.broadcast(lookups)
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            effects = _sum_lookups(batch, lookups, len(columns))
+            effects = _sum_lookups(batch, shared.value, len(columns))
             yield pa.record_batch([*batch.columns, *effects], names=[*batch.schema.names, *columns.values()])
 
     schema = StructType([*inputs.schema, *(StructField(name, DoubleType()) for name in columns.values())])

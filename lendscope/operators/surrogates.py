@@ -16,7 +16,7 @@ from lendscope.functions import margins
 from lendscope.functions.numeric import sigmoid
 from lendscope.functions.sql import double
 from lendscope.models import StoredModel
-from lendscope.operators.sketches import approximate_quantiles
+from lendscope.operators.distributions import quantile_lists
 
 # Width of the weighting kernel, per square root of the number of features.
 KERNEL_WIDTH = 0.75
@@ -72,7 +72,7 @@ def explain_locally(
 
 def _spreads(inputs: DataFrame, features: Sequence[str]) -> list[float]:
     """The standard deviation of each feature's 99 percentiles, which a few outliers cannot move; 1 if it has none."""
-    percentiles = approximate_quantiles(inputs, features, [percent / 100 for percent in range(1, 100)])
+    percentiles = {name: found[1:-1] for name, found in quantile_lists(inputs, features, 100).items()}
     return [statistics.pstdev(percentiles.get(name, [0.0])) or 1.0 for name in features]
 
 

@@ -17,7 +17,7 @@ from lendscope.settings import Settings
 from lendscope.sources.deliveries import Delivery, delivery_from_files
 from lendscope.sources.loan_files import read_loans
 from lendscope.sources.registry import Lineup, lineup
-from lendscope.sources.stored_models import load_stored_models
+from lendscope.sources.stored_models import load_stored_model, load_stored_models
 from lendscope.sources.tables import read_table
 
 BY_MODEL = ("model_id",)
@@ -116,10 +116,7 @@ def stored_models(spark: SparkSession, data_dir: str, settings: Settings) -> lis
 
 def stored_model(spark: SparkSession, data_dir: str, settings: Settings, model_id: int | None) -> StoredModel | None:
     """The stored model with the given id, which has to exist; or else the newest one, if there is any."""
-    models = {model.model_id: model for model in stored_models(spark, data_dir, settings)}
-    if model_id is not None and model_id not in models:
-        raise LookupError(f"model {model_id} is not stored")
-    return models.get(max(models, default=None) if model_id is None else model_id)
+    return load_stored_model(spark, settings.models_dir or data_dir, model_id)
 
 
 def inputs_for(

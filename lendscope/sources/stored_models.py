@@ -13,39 +13,28 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.concurrency import map_concurrently
-from lendscope.models import Fork, Leaf, StoredModel, Term
+from lendscope.models import MAX_MODELS, Fork, Leaf, StoredModel, Term
 from lendscope.sources.registry import CANDIDATE
 from lendscope.sources.tables import append_rows, has_table, read_table
 
-# Models travel to the executors inside the query plan, which bounds how large they may be.
-MAX_MODEL_ROWS = 50_000
+# A single model has to fit in memory; this is room for some 15,000 trees of depth 6.
+MAX_MODEL_ROWS = 2_000_000
 
 _TABLES = ("model_versions", "model_terms", "model_nodes")
 
 
 def load_stored_models(spark: SparkSession, folder: str) -> list[StoredModel]:
     """The registered models that have terms or nodes, by ascending id."""
+    return map_concurrently(spark, lambda entry: _load(spark, folder, *entry), sorted(_intercepts(spark, folder).items()))
 
-    def rows_of(table: str) -> list[Row]:
-        return storage.collect_bounded(read_table(spark, folder, table), MAX_MODEL_ROWS, f"rows in {table}")
-
-    versions, terms, nodes = map_concurrently(spark, rows_of, _TABLES)
-    intercepts = {row.model_id: row.intercept or 0.0 for row in versions}
-    linear = defaultdict(list)
-    for row in sorted(terms, key=lambda term: term.feature):
-        linear[row.model_id].append(Term(row.feature, row.center, row.weight))
-    trees = defaultdict(lambda: defaultdict(dict))
-    for row in nodes:
-        trees[row.model_id][row.tree_no][row.node_no] = row
-    return [
-        StoredModel(
-            model_id,
-            intercepts[model_id],
-            tuple(linear[model_id]),
-            {number: _subtree(rows, 1) for number, rows in sorted(trees[model_id].items())},
-        )
-        for model_id in sorted(intercepts.keys() & {*linear, *trees})
-    ]
+
+def load_stored_model(spark: SparkSession, folder: str, model_id: int | None = None) -> StoredModel | None:
+    """The stored model with the given id, which has to exist; or else the newest one, if there is any."""
+    intercepts = _intercepts(spark, folder)
+    if model_id is not None and model_id not in intercepts:
+        raise LookupError(f"model {model_id} is not stored")
+    chosen = max(intercepts, default=None) if model_id is None else model_id
+    return None if chosen is None else _load(spark, folder, chosen, intercepts[chosen])
 
 
 def unused_model_id(spark: SparkSession, *folders: str) -> int:
@@ -64,6 +53,28 @@ def add_stored_model(spark: SparkSession, folder: str, model: StoredModel, name:
     append_rows(spark, folder, "model_versions", [(model.model_id, name, backend, CANDIDATE, now, model.intercept)])
 
 
+def _intercepts(spark: SparkSession, folder: str) -> dict[int, float]:
+    """The intercept of every stored model, by id."""
+    versions, terms, nodes = (read_table(spark, folder, table) for table in _TABLES)
+    parts = terms.select("model_id").union(nodes.select("model_id")).selectExpr("*", "NULL", "true")
+    listed = versions.selectExpr("model_id", "zeroifnull(intercept) AS intercept", "false AS is_part").union(parts)
+    stored = listed.groupBy("model_id").agg(F.expr("IF(bool_or(is_part), max(intercept), NULL) AS intercept"))
+    return dict(storage.collect_bounded(stored.dropna(), MAX_MODELS, "models"))
+
+
+def _load(spark: SparkSession, folder: str, model_id: int, intercept: float) -> StoredModel:
+    def rows_of(table: str) -> list[Row]:
+        own = read_table(spark, folder, table).where(F.col("model_id") == model_id)
+        return storage.collect_bounded(own, MAX_MODEL_ROWS, f"rows of model {model_id} in {table}")
+
+    terms, nodes = map_concurrently(spark, rows_of, _TABLES[1:])
+    linear = tuple(Term(row.feature, row.center, row.weight) for row in sorted(terms, key=lambda term: term.feature))
+    trees = defaultdict(dict)
+    for row in nodes:
+        trees[row.tree_no][row.node_no] = row
+    return StoredModel(model_id, intercept, linear, {number: _subtree(trees[number], 1) for number in sorted(trees)})
+
+
 def _subtree(rows: Mapping[int, Row], number: int) -> Fork | Leaf:
     row = rows[number]
     if row.feature is None or row.threshold is None:

@@ -8,13 +8,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lendscope import storage
+from lendscope.functions import margins
 from lendscope.models import Fork, Leaf, StoredModel, Term
 from lendscope.operators import scoring as scoring_operators
+from lendscope.operators import shapley
 from lendscope.operators.surrogates import explain_locally
 from lendscope.plans import scoring
 from lendscope.plans.features_sql import APPLICATION_FEATURES
+from lendscope.sources import stored_models
 from tests.awkward_tables import write_awkward_tables
-from tests.support import dataset, pairwise_auc, rows_of, run_sql
+from tests.support import add_rows, application, assert_same, dataset, pairwise_auc, rows_of, run_sql, version
 
 
 class Game:
@@ -209,3 +213,37 @@ def test_a_local_surrogate_recovers_a_linear_model_and_finds_a_nearby_step(spark
     assert (found[5, "dti"].feature_value, found[5, "dti"].weight) == (None, 0)
     near = found[899, "credit_score"]
     assert near.weight < -0.5 and near.fidelity < 0.95
+
+
+def test_local_surrogates_do_not_depend_on_the_partitions(spark, monkeypatch):
+    dealt_out = scoring.lime_explanations(spark, dataset("sf0.001")).toArrow()
+    monkeypatch.setattr(storage, "SPREAD_BYTES_PER_CORE", 0)
+    assert_same(scoring.lime_explanations(spark, dataset("sf0.001")), dealt_out)
+
+
+def test_arrays_give_the_very_scores_of_compiled_trees(spark, folder, monkeypatch):
+    compiled = scoring.score_applications(spark, folder).toArrow()
+    monkeypatch.setattr(margins, "MAX_COMPILED_NODES", 0)
+    assert_same(scoring.score_applications(spark, folder), compiled, tolerance=0)
+
+
+def test_two_models_of_300_full_trees_are_scored_and_explained(spark, tmp_path, monkeypatch):
+    rng, spans = np.random.default_rng(5), {"credit_score": (300, 900), "person_age": (18, 70)}
+    nodes = [
+        (model, tree, number, name if number < 64 else None, rng.uniform(*spans[name]), tree > 99, rng.normal(0, 0.05), 3)
+        for model in (1, 2)
+        for tree in range(300)
+        for number, name in enumerate(rng.choice(list(spans), 127).tolist(), start=1)
+    ]
+    loans = [application(n, credit_score=300 + 30 * n, person_age=None if n % 5 == 0 else 70.0 - 2 * n) for n in range(20)]
+    terms, versions = [(3, "dti", 0.0, 1.0)], [version(1, "archived"), version(2, "archived"), version(3)]
+    folder = add_rows(tmp_path, loan_applications=loans, model_versions=versions, model_terms=terms, model_nodes=nodes)
+    game = Game(pd.DataFrame(loans), 0.0, pd.DataFrame(), pd.read_parquet(f"{folder}/model_nodes.parquet")[38_100:])
+
+    scored = scoring.score_applications(spark, folder).where("model_id = 2").toPandas().sort_values("application_id")
+    np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-game.worth(frozenset(spans)))))
+    monkeypatch.setattr(shapley, "MAX_TABLE_BYTES", 1 << 20)
+    explained = scoring.shap_values(spark, folder).where("model_id = 2 AND feature = 'person_age'").toPandas()
+    np.testing.assert_allclose(explained.sort_values("application_id").contribution, game.shapley("person_age"))
+    monkeypatch.setattr(stored_models, "MAX_MODEL_ROWS", 1)
+    assert scoring.ice_curves(spark, folder).count() == 20 * 7
