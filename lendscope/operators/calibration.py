@@ -6,15 +6,14 @@ where one scan of that table takes a step for all models at once.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import IsotonicRegression
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.concurrency import map_concurrently
 from lendscope.functions.numeric import log_odds, sigmoid
 from lendscope.functions.sql import double
 from lendscope.models import MAX_MODELS
@@ -55,28 +54,43 @@ def fit_isotonic(counts: DataFrame) -> DataFrame:
     """Each model's least-squares non-decreasing curve, as a stored table of straight pieces.
 
     A piece runs from (``score_from``, ``value_from``) up to (``score_to``, ``value_to``); flat pieces
-    reach from the outermost scores to infinity. Spark ML pools the scores range by range in parallel and
-    merges only the pooled blocks, whose number grows no faster than the cases to the power of 2/3.
+    reach from the outermost scores to infinity. Adjacent violators are pooled range by range in parallel, and
+    only the pooled blocks of a model, whose number grows no faster than the cases to the power of 2/3, then
+    stream through one task. The curve never leaves the executors.
     """
-    rates = counts.selectExpr(
+    columns = ["model_id", "low", "high", "positives", "n"]
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = []
+        for batch in batches:
+            for model, low, high, positives, n in zip(*batch.to_pydict().values()):
+                # Rates are compared as exact fractions.
+                while blocks and blocks[-1][0] == model and blocks[-1][3] * n >= positives * blocks[-1][4]:
+                    _, low, _, more_positives, more = blocks.pop()
+                    positives, n = positives + more_positives, n + more
+                blocks.append((model, low, high, positives, n))
+        if blocks:
+            yield pa.record_batch(list(map(pa.array, zip(*blocks))), names=columns)
+
+    scores = counts.selectExpr("model_id", "score", "score", "positives", "positives + negatives").toDF(*columns)
+    order, schema = ["model_id", "low"], scores.schema.toNullable()
+    in_ranges = scores.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pool, schema)
+    pooled = in_ranges.repartition("model_id").sortWithinPartitions(*order).mapInArrow(pool, schema)
+
+    along = "OVER (PARTITION BY model_id ORDER BY low)"
+    steps = pooled.selectExpr("*", "positives / n AS rate").selectExpr(
         "model_id",
-        "score AS features",
-        "positives / (positives + negatives) AS label",
-        "double(positives + negatives) AS weight",
+        f"IF(lag(low) {along} IS NULL, {double(-math.inf)}, low) AS low",
+        "high",
+        f"coalesce(lead(low) {along}, {double(math.inf)}) AS next_low",
+        "rate",
+        f"coalesce(lead(rate) {along}, rate) AS next_rate",
     )
-
-    def pieces(model: int) -> list[tuple]:
-        curve = IsotonicRegression(weightCol="weight").fit(rates.where(F.col("model_id") == model))
-        scores = [-math.inf, *curve.boundaries.toArray().tolist(), math.inf]
-        values = curve.predictions.toArray().tolist()
-        values = [values[0], *values, values[-1]]
-        return [(model, *piece) for piece in zip(scores, scores[1:], values, values[1:])]
-
-    models = storage.collect_bounded(counts.select("model_id").distinct(), MAX_MODELS, "models")
-    curves = map_concurrently(counts.sparkSession, pieces, [row.model_id for row in models])
-    schema = "model_id bigint, score_from double, score_to double, value_from double, value_to double"
-    rows = [piece for curve in curves for piece in curve]
-    return storage.materialize(storage.local_frame(counts.sparkSession, rows, schema).coalesce(1))
+    pieces = steps.selectExpr(
+        "model_id",
+        "stack(2, low, high, rate, rate, high, next_low, rate, next_rate) AS (score_from, score_to, value_from, value_to)",
+    )
+    return storage.materialize(pieces.where("score_from < score_to"))
 
 
 def sigmoid_of(score: str, a: Column | float, b: Column | float = 0.0) -> Column:
