@@ -3,24 +3,31 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope import storage
 from lendscope.functions.categories import BANDS, decision, gender_segment
 from lendscope.functions.numeric import finite_or_null
+from lendscope.operators.joins import lookup_join
+from lendscope.operators.ordering import latest
+
+# The numbers of a row of pricing terms, in the order of the policy's fields, and the purpose that stands for the rest.
+TERMS = ("funding_cost", "operating_cost", "profit_margin", "lgd")
+ANY_OTHER_PURPOSE = "OTHER"
 
 
 @dataclass(frozen=True)
 class PricingPolicy:
-    """What a loan has to earn per year, and the share of it that a default loses, all as fractions."""
+    """What a loan has to earn per year, and the share of it that a default loses, as fractions or columns of them."""
 
-    funding_cost: float = 0.03
-    operating_cost: float = 0.015
-    profit_margin: float = 0.02
-    loss_given_default: float = 0.45
+    funding_cost: float | Column = 0.03
+    operating_cost: float | Column = 0.015
+    profit_margin: float | Column = 0.02
+    loss_given_default: float | Column = 0.45
 
     @property
-    def required_return(self) -> float:
+    def required_return(self) -> float | Column:
         return self.funding_cost + self.operating_cost + self.profit_margin
 
 
@@ -52,6 +59,21 @@ def price(approved: DataFrame, policy: PricingPolicy) -> DataFrame:
     )
 
 
+def price_by_purpose(approved: DataFrame, terms: DataFrame) -> DataFrame:
+    """As :func:`price`, under the terms of each loan's ``loan_intent``; adds their ``terms_id`` too.
+
+    A purpose's terms are its latest revision whose four numbers all lie in [0, 1]. A loan whose purpose, compared
+    exactly, has none takes those of 'OTHER', and without these it has no price.
+    """
+    usable = terms.where(" AND ".join(["purpose IS NOT NULL", *(f"{name} BETWEEN 0 AND 1" for name in TERMS)]))
+    current = latest(usable, ["purpose"], ["terms_id"]).select("purpose", F.struct("terms_id", *TERMS).alias("terms"))
+    current = storage.materialize(current)
+    loans = lookup_join(approved, current.toDF("loan_intent", "_own"), ["loan_intent"], "left")
+    other = current.where(F.col("purpose") == ANY_OTHER_PURPOSE).select("terms.*").first()
+    terms_id, *numbers = (F.coalesce(F.col("_own")[name], F.lit(other and other[name])) for name in ("terms_id", *TERMS))
+    return price(loans.withColumn("terms_id", terms_id), PricingPolicy(*numbers)).drop("_own")
+
+
 def swap_sets(
     latest_scores: DataFrame, outcomes: DataFrame, champion: int | None, challengers: Sequence[int], threshold: float
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that turn default probabilities into decisions, prices and expected losses."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,16 +47,17 @@ def risk_based_pricing(
     ``policy`` overrides fields of :class:`lendscope.operators.decisions.PricingPolicy`. If the champion
     has no calibration, its raw probabilities are priced and ``is_calibrated`` is false.
     """
-    logged = _champion_log(spark, data_dir)
-    calibrated = _calibrated_pd(spark, data_dir, logged, settings)
-    approved = latest_scores(logged).where(F.col("score") < settings.refusal_threshold)
-    loans = inputs.applications(spark, data_dir, [KEY, "loan_amnt", "loan_int_rate"])
-    risks = loans.join(approved.selectExpr(KEY, "score AS pd"), KEY).withColumns(
-        {"calibrated_pd": F.coalesce(calibrated, "pd"), "is_calibrated": calibrated.isNotNull()}
-    )
+    risks = _approved_risks(spark, data_dir, settings, ["loan_amnt", "loan_int_rate"])
     return decisions.price(risks, decisions.PricingPolicy(**policy or {})).drop("loan_amnt", "loan_int_rate")
 
 
+def pricing_by_purpose(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Price each approved application with the costs and loss rate that ``pricing_terms`` has for its purpose."""
+    needed = ["loan_amnt", "loan_int_rate", "loan_intent"]
+    risks = _approved_risks(spark, data_dir, settings, needed)
+    return decisions.price_by_purpose(risks, read_table(spark, data_dir, "pricing_terms")).drop(*needed)
+
+
 def expected_loss(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Value every open loan on every reporting date with the champion's probability as known then."""
     valued = value_exposures(read_table(spark, data_dir, "loan_exposures"), _champion_log(spark, data_dir))
@@ -104,6 +105,17 @@ def _champion_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.scores_of(spark, data_dir, inputs.current_lineup(spark, data_dir).champion)
 
 
+def _approved_risks(spark: SparkSession, data_dir: str, settings: Settings, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of the applications that the champion approves, with its raw and calibrated probability."""
+    logged = _champion_log(spark, data_dir)
+    calibrated = _calibrated_pd(spark, data_dir, logged, settings)
+    approved = latest_scores(logged).where(F.col("score") < settings.refusal_threshold)
+    loans = inputs.applications(spark, data_dir, [KEY, *columns])
+    return loans.join(approved.selectExpr(KEY, "score AS pd"), KEY).withColumns(
+        {"calibrated_pd": F.coalesce(calibrated, "pd"), "is_calibrated": calibrated.isNotNull()}
+    )
+
+
 def _calibrated_pd(spark: SparkSession, data_dir: str, champion_log: DataFrame, settings: Settings) -> Column:
     """The column ``pd`` under the champion's logistic calibration; null if it has none."""
     fits = calibration.fit_platt(inputs.calibration_counts(spark, data_dir, champion_log, settings))

@@ -87,6 +87,14 @@ TABLE_TYPES = {
         "node_value": "double",
         "cover": "bigint",
     },
+    "pricing_terms": {
+        "terms_id": "bigint",
+        "purpose": "string",
+        "funding_cost": "double",
+        "operating_cost": "double",
+        "profit_margin": "double",
+        "lgd": "double",
+    },
 }
 
 

@@ -204,3 +204,23 @@ def test_a_champion_without_a_fit(spark, tmp_path):
     )
     assert rows_of(lending.calibrated_expected_loss(spark, folder), "raw_loss", "calibrated_loss") == [(50, None)]
     assert rows_of(lending.risk_based_pricing(spark, folder), "calibrated_pd", "is_calibrated") == [(0.125, False)]
+
+
+def test_a_loan_is_priced_by_the_last_usable_terms_of_its_purpose_or_else_those_of_the_rest(spark, tmp_path):
+    folder = add_rows(
+        tmp_path,
+        loan_applications=[application(1), application(2, loan_intent="medical"), application(3, loan_intent=None)],
+        model_versions=[version(1, "champion")],
+        model_scores=[logged(number, 1, number, 0.125) for number in (1, 2, 3)],
+        loan_outcomes=[],
+        pricing_terms=[
+            (1, "MEDICAL", 0.5, 0.0, 0.0, 0.5),
+            (2, "MEDICAL", 0.01, 0.005, 0.005, 0.4),
+            (3, "MEDICAL", 3.0, 0.0, 0.0, 0.5),
+            (4, "OTHER", 0.02, 0.01, 0.01, 0.8),
+            (5, "OTHER", None, 0.0, 0.0, 0.5),
+            (6, None, 0.0, 0.0, 0.0, 0.0),
+        ],
+    )
+    found = rows_of(lending.pricing_by_purpose(spark, folder), "terms_id", "offered_rate", "expected_loss")
+    assert found == [pytest.approx(row) for row in ((2, 8, 600), (4, 16, 1200), (4, 16, 1200))]
