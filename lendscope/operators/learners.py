@@ -1,18 +1,19 @@
-"""The two model families, fitted with Spark ML.
+"""The two model families: logistic regression by Newton's method, and Spark ML's boosted trees.
 
 Both learn from rows with a ``label`` of 0 or 1, a ``weight`` and an array ``features`` of finite doubles.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
@@ -22,12 +23,9 @@ from lendscope.functions.sql import balanced_sum, double
 from lendscope.models import Fork, Leaf
 from lendscope.settings import Backend
 
-# Spark ML stops once the loss has improved by less than this share for a while.
-TOLERANCE = 1e-5
-MAX_ITERATIONS = 500
 # A Newton step this small leaves an error of about its square.
-LAST_NEWTON_STEP = 1e-6
-MAX_NEWTON_STEPS = 10
+LAST_NEWTON_STEP = 1e-4
+MAX_NEWTON_STEPS = 25
 
 
 @dataclass(frozen=True)
@@ -40,37 +38,28 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, penalty: float, *, standardize: bool) -> Self:
-        """Minimise the mean log loss plus ``penalty`` times the squared weights.
+        """Minimise the mean log loss plus ``penalty`` times the squared weights, which takes about seven scans.
 
-        With ``standardize``, the weights that are penalised are those of the standardised predictors.
+        With ``standardize``, the weights that are penalised are those of the standardised predictors. A step
+        that raises the loss is halved.
         """
-        model = LogisticRegression(
-            weightCol="weight",
-            regParam=2 * penalty,
-            standardization=standardize,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        ).fit(_with_vectors(rows, width))
-        converged = model.summary.totalIterations < MAX_ITERATIONS
-        return cls(model.intercept, model.coefficients.toArray().tolist(), converged)
-
-    def refined(self, rows: DataFrame, penalty: float) -> Self:
-        """Take an unstandardised fit of a few predictors to its exact optimum.
-
-        Spark ML stops several digits short of it. Newton's method closes that gap in two or three scans.
-        """
-        coefficients = np.array([*self.weights, self.intercept])
-        ridge = np.diag([2 * penalty] * len(self.weights) + [0.0])
-        model = self
+        coefficients, step = np.zeros(width + 1), np.zeros(width + 1)
+        ridge, lowest, converged = None, math.inf, False
         for _ in range(MAX_NEWTON_STEPS):
-            gradient, curvature = model._derivatives(rows)
-            step = np.linalg.lstsq(curvature + ridge, gradient + ridge @ coefficients, rcond=None)[0]
+            loss, gradient, curvature = _derivatives(rows, coefficients)
+            if ridge is None:
+                ridge = np.diag([*(2 * penalty * (_variances(curvature) if standardize else np.ones(width))), 0.0])
+            loss += coefficients @ ridge @ coefficients / 2
+            if loss > lowest + 1e-12:
+                step /= 2
+                coefficients += step
+                continue
+            lowest, step = loss, np.linalg.lstsq(curvature + ridge, gradient + ridge @ coefficients, rcond=None)[0]
             coefficients -= step
-            *weights, intercept = coefficients.tolist()
-            model = LogisticModel(intercept, weights, bool(np.abs(step).max() <= LAST_NEWTON_STEP))
-            if model.converged:
+            if converged := bool(np.abs(step).max() <= LAST_NEWTON_STEP):
                 break
-        return model
+        *weights, intercept = coefficients.tolist()
+        return cls(intercept, weights, converged)
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1."""
@@ -84,22 +73,6 @@ class LogisticModel:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         return cls(**storage.read_document(spark, f"{folder}/coefficients.json"))
 
-    def _derivatives(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Gradient and Hessian of the mean log loss, with the intercept last."""
-        x = [*(f"features[{place}]" for place in range(len(self.weights))), "1D"]
-        first = (f"sum(residual * {value})" for value in x)
-        second = (f"sum(spread * {one} * {other})" for one, other in combinations_with_replacement(x, 2))
-        total, gradient, triangle = (
-            self.with_probability(rows)
-            .selectExpr("*", "weight * (probability - label) AS residual")
-            .selectExpr("*", "weight * probability * (1 - probability) AS spread")
-            .selectExpr("sum(weight)", f"array({', '.join(first)})", f"array({', '.join(second)})")
-            .first()
-        )
-        hessian = np.zeros((len(x), len(x)))
-        hessian[np.triu_indices(len(x))] = triangle
-        return np.array(gradient) / total, (hessian + np.triu(hessian, 1).T) / total
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -109,7 +82,10 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, backend: Backend, seed: int) -> Self:
-        """Grow the backend's trees, level by level, from histograms that all tasks fill together."""
+        """Grow the backend's trees, level by level, from histograms that all tasks fill together.
+
+        A tree that ends up with more than ``max_leaves`` then loses its weakest last splits.
+        """
         estimator = GBTClassifier(
             weightCol="weight",
             maxIter=backend.trees,
@@ -121,7 +97,8 @@ class BoostedTrees:
             maxBins=backend.split_bins,
             seed=seed,
         )
-        return cls(estimator.fit(_with_vectors(rows, width)))
+        grown = cls(estimator.fit(_with_vectors(rows, width)))
+        return grown._pruned(rows.sparkSession, backend.max_leaves) if backend.max_leaves else grown
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1."""
@@ -138,15 +115,11 @@ class BoostedTrees:
 
         The predictors have to be the unchanged ``features``, with missing values below all others.
         """
-        # Only the saved form of an ensemble tells how many rows reached each node.
-        with storage.scratch_folder(spark) as folder:
-            self.ensemble.save(folder)
-        saved = storage.collect_bounded(spark.read.parquet(f"{folder}/data"), self.ensemble.totalNumNodes, "nodes")
-        nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
+        nodes = self._by_tree(self._saved_nodes(spark))
         weights = self.ensemble.treeWeights
 
         def subtree(tree: int, node_id: int) -> Fork | Leaf:
-            node = nodes[tree, node_id]
+            node = nodes[tree][node_id]
             if node.leftChild < 0:
                 # Spark ML's trees add up to half the log-odds.
                 return Leaf(2 * weights[tree] * node.prediction, node.rawCount)
@@ -164,6 +137,61 @@ class BoostedTrees:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         return cls(GBTClassificationModel.load(f"{folder}/trees"))
 
+    def _saved_nodes(self, spark: SparkSession) -> DataFrame:
+        """The nodes as a table. Only the saved form of an ensemble tells their gains and their numbers of rows."""
+        with storage.scratch_folder(spark) as folder:
+            self.ensemble.save(folder)
+        return spark.read.parquet(f"{folder}/data")
+
+    def _by_tree(self, saved: DataFrame) -> dict[int, dict[int, Row]]:
+        nodes = defaultdict(dict)
+        for row in storage.collect_bounded(saved, self.ensemble.totalNumNodes, "nodes"):
+            nodes[row.treeID][row.nodeData.id] = row.nodeData
+        return nodes
+
+    def _pruned(self, spark: SparkSession, max_leaves: int) -> Self:
+        saved, merged = self._saved_nodes(spark), []
+        for tree, nodes in self._by_tree(saved).items():
+            forks = {number: node for number, node in nodes.items() if node.leftChild >= 0}
+            while len(forks) >= max_leaves:
+                last = [node for node in forks.values() if forks.keys().isdisjoint((node.leftChild, node.rightChild))]
+                weakest = min(last, key=lambda node: (node.gain * node.rawCount, node.id))
+                merged.append(f"{tree} {forks.pop(weakest.id).id}")
+        node = F.col("nodeData")
+        as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+        changed = F.when(F.concat_ws(" ", "treeID", node["id"]).isin(merged), as_leaf).otherwise(node)
+        with storage.scratch_folder(spark) as folder:
+            self.save(spark, folder)
+            storage.write_table(saved.withColumn("nodeData", changed), f"{folder}/trees/data")
+        return self.load(spark, folder)
+
+
+def _derivatives(rows: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss with its gradient and Hessian, with the intercept last. Each task sums its own rows."""
+    size = len(coefficients)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(2 + size + size * size)
+        for batch in batches:
+            x = np.ones((batch.num_rows, size))
+            x[:, :-1] = batch["features"].flatten().to_numpy().reshape(batch.num_rows, size - 1)
+            label, weight, margin = batch["label"].to_numpy(), batch["weight"].to_numpy(), x @ coefficients
+            loss_if_negative = np.logaddexp(0, margin)
+            p = np.exp(margin - loss_if_negative)
+            loss, gradient = weight @ (loss_if_negative - label * margin), (weight * (p - label)) @ x
+            sums += np.concatenate(([weight.sum(), loss], gradient, ((x.T * (weight * p * (1 - p))) @ x).ravel()))
+        yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+    totals = dict(rows.mapInArrow(summed, "place bigint, part double").groupBy("place").sum("part").collect())
+    means = np.array([totals[place] for place in range(1, len(totals))]) / totals[0]
+    return means[0], means[1 : 1 + size], means[1 + size :].reshape(size, size)
+
+
+def _variances(curvature: np.ndarray) -> np.ndarray:
+    """The predictors' variances, from the Hessian at zero: a quarter of their second moments. A constant counts 1."""
+    variances = 4 * curvature.diagonal()[:-1] - (4 * curvature[-1, :-1]) ** 2
+    return np.where(variances > 1e-10, variances, 1.0)
+
 
 def _with_vectors(rows: DataFrame, width: int) -> DataFrame:
     """The features as vectors whose size Spark ML can read from the schema, without running a job."""

@@ -16,18 +16,13 @@ from lendscope.functions.categories import BANDS
 from lendscope.functions.codegen import in_short_methods
 from lendscope.functions.sql import double
 from lendscope.operators.binning import EvidenceWeights
+from lendscope.operators.distributions import quantile_lists
 from lendscope.operators.features import NUMERIC_FEATURES, ScoreStatistics, add_features
-from lendscope.operators.sketches import approximate_quantiles
+from lendscope.operators.joins import look_up_text
 from lendscope.schema import INPUTS, NUMERIC_INPUTS, TEXT_INPUTS, require_columns
 from lendscope.settings import Backend
 
-# Numbers are limited to the range between the outer two of these quantiles. Where wild values reach even
-# those, the range ends at this many times the distance of the inner two beyond them.
-RANGE_QUANTILES = (0.005, 0.05, 0.5, 0.95, 0.995)
-OUTLIER_REACH = 10
-# Sums of squares of numbers up to this size cannot overflow.
-LARGEST_PREDICTOR = 1e100
-# A text value counts as common if at least one row in this many has it.
+# A text value gets a number of its own if at least one row in this many has it.
 ROWS_PER_RARE_VALUE = 200
 
 
@@ -72,57 +67,71 @@ class Preparation(ABC):
 class AllFeatures(Preparation):
     """The 13 inputs and the 21 features.
 
-    Numbers lose their outliers and take the median where they are missing, which a flag marks for the
-    inputs. Common text values are numbered from 1, with 0 for rare, unseen and missing text. ``one_hot``
-    turns each number into an indicator of its own, which a linear model needs and a tree does not.
+    A missing number takes the median, which a flag marks for the inputs. Trees get numbers as they are. A
+    ``linear`` model gets the arc tangent of their distance from the median, in widths of the middle 90%:
+    that keeps their order and is nearly straight for usual values, but lets no wild one dominate the fit.
+
+    A text input enters by how often its value occurs in training, which a stored table tells for every value,
+    and by a number: from 1 for common values, 0 for the others and -1 for null. A linear model gets an
+    indicator for each number.
     """
 
     kind = "all_features"
     statistics: ScoreStatistics
-    ranges: Mapping[str, Sequence[float]]
+    scales: Mapping[str, Sequence[float]]
     common_values: Mapping[str, Sequence[str]]
-    one_hot: bool = True
+    value_counts: DataFrame
+    linear: bool = True
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
-        """Learn the score statistics, each number's low, median and high value, and the common texts."""
+        """Learn the score statistics, each number's exact median and width, and the counts of the text values."""
         require_columns(training.columns, INPUTS, "the loan table")
         statistics = ScoreStatistics.fit(training)
-        enriched = add_features(training, statistics)
-        ranges, common_values = run_concurrently(
+        enriched, texts = add_features(training, statistics), [*TEXT_INPUTS, *BANDS]
+        values = enriched.unpivot([], texts, "feature", "value").where("value IS NOT NULL")
+        scales, counts = run_concurrently(
             training.sparkSession,
-            lambda: _ranges(enriched, [*NUMERIC_INPUTS, *NUMERIC_FEATURES]),
-            lambda: _common_values(enriched, [*TEXT_INPUTS, *BANDS], statistics.rows),
+            lambda: _scales(enriched, [*NUMERIC_INPUTS, *NUMERIC_FEATURES]),
+            lambda: storage.materialize(values.groupBy("feature", "value").count()),
         )
-        return cls(statistics, ranges, common_values)
+        return cls(statistics, scales, _common_values(counts, texts, statistics.rows), counts)
 
     def suited_to(self, backend: Backend) -> Self:
-        """The same fit, with text encoded as the backend takes it best."""
-        return replace(self, one_hot=backend.kind == "logistic")
+        """The same fit, with values encoded as the backend takes them best."""
+        return replace(self, linear=backend.kind == "logistic")
 
     @property
     def predictors(self) -> list[Predictor]:
-        found = [
-            Predictor(name, f"greatest({double(low)}, least({double(high)}, coalesce({name}, {double(median)})))")
-            for name, (low, median, high) in self.ranges.items()
-        ]
+        found = []
+        for name, (median, width) in self.scales.items():
+            value = f"coalesce({name}, {double(median)})"
+            squeezed = f"atan(({value} - {double(median)}) / {double(width)})"
+            found.append(Predictor(name, squeezed if self.linear else value))
         found += [Predictor(name, f"double({name} IS NULL)") for name in NUMERIC_INPUTS]
+        found += [Predictor(name, f"log1p(zeroifnull({name}_count))") for name in TEXT_INPUTS]
         for name, values in self.common_values.items():
-            indicators = [f"{name}_no = {number}" for number in range(1, len(values) + 1)]
-            found += [Predictor(name, f"double({sql})") for sql in (indicators if self.one_hot else [f"{name}_no"])]
+            indicators = [f"{name}_no = {number}" for number in (-1, *range(1, len(values) + 1))]
+            found += [Predictor(name, f"double({sql})") for sql in (indicators if self.linear else [f"{name}_no"])]
         return found
 
     def enrich(self, loans: DataFrame) -> DataFrame:
         numbers = {
-            f"{name}_no": F.zeroifnull(F.array_position(F.lit(list(values)).cast("array<string>"), F.col(name)))
+            f"{name}_no": F.nvl(F.array_position(F.lit(list(values)).cast("array<string>"), F.col(name)), F.lit(-1))
             for name, values in self.common_values.items()
         }
-        return add_features(loans, self.statistics).withColumns(numbers)
+        require_columns(loans.columns, INPUTS, "the loan table")
+        counted = look_up_text(loans, self.value_counts, TEXT_INPUTS, "count")
+        return add_features(counted, self.statistics).withColumns(numbers)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        storage.write_table(self.value_counts, f"{folder}/value_counts")
+        Preparation.save(replace(self, value_counts=None), spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        saved = super().load(spark, folder)
-        return replace(saved, statistics=ScoreStatistics(**saved.statistics))
+        saved, counts = super().load(spark, folder), spark.read.parquet(f"{folder}/value_counts")
+        return replace(saved, statistics=ScoreStatistics(**saved.statistics), value_counts=counts)
 
 
 @dataclass(frozen=True)
@@ -198,19 +207,16 @@ class WeightsOfEvidence(Preparation):
 PREPARATIONS = {choice.kind: choice for choice in (AllFeatures, Standardized, AsTheyAre, WeightsOfEvidence)}
 
 
-def _ranges(loans: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
-    found = approximate_quantiles(loans, numbers, RANGE_QUANTILES)
-    return {name: _range(*found[name]) if name in found else [0.0] * 3 for name in numbers}
-
-
-def _range(low: float, inner_low: float, median: float, inner_high: float, high: float) -> list[float]:
-    reach = OUTLIER_REACH * (inner_high - inner_low) or math.inf
-    points = max(low, inner_low - reach), median, min(high, inner_high + reach)
-    return [min(max(point, -LARGEST_PREDICTOR), LARGEST_PREDICTOR) for point in points]
+def _scales(loans: DataFrame, numbers: Sequence[str]) -> dict[str, list[float]]:
+    """Each number's median, and the distance from its 5% to its 95% quantile; 0 and 1 where these are of no use."""
+    quantiles, scales = quantile_lists(loans, numbers, 20), {}
+    for name in numbers:
+        low, median, high = quantiles[name][1::9] if name in quantiles else (0.0, 0.0, 0.0)
+        scales[name] = [median if math.isfinite(median) else 0.0, high - low if 0 < high - low < math.inf else 1.0]
+    return scales
 
 
-def _common_values(loans: DataFrame, texts: Sequence[str], rows: int) -> dict[str, list[str]]:
-    counts = loans.unpivot([], list(texts), "feature", "value").groupBy("feature", "value").count()
-    common = counts.where(f"value IS NOT NULL AND count * {ROWS_PER_RARE_VALUE} >= {rows}")
+def _common_values(counts: DataFrame, texts: Sequence[str], rows: int) -> dict[str, list[str]]:
+    common = counts.where(f"count * {ROWS_PER_RARE_VALUE} >= {rows}")
     found = storage.collect_bounded(common, ROWS_PER_RARE_VALUE * len(texts), "common values")
     return {name: sorted(row.value for row in found if row.feature == name) for name in texts}

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope import storage
 from lendscope.operators.distributions import finite_values
 
 # A sketch misplaces a rank by 1/ACCURACY of the rows at most, and the points add 1/(2*POINTS). Two
@@ -25,12 +24,6 @@ def for_sketching(frame: DataFrame) -> DataFrame:
     return frame.coalesce(MAX_SKETCHING_TASKS)
 
 
-def approximate_quantiles(frame: DataFrame, features: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
-    """Values near the given shares of each feature's finite values; a feature without any is left out."""
-    sketched = for_sketching(finite_values(frame, features)).groupBy("feature").agg(_sketch(shares))
-    return dict(storage.collect_bounded(sketched, len(features), "features"))
-
-
 def approximate_percentiles(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature and ``percent`` from 1 to 99: the exact count ``n`` and a value ``edge`` near that rank."""
     sketched = (

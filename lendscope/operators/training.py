@@ -14,12 +14,14 @@ from lendscope.functions import confusion
 from lendscope.operators.learners import BoostedTrees, LogisticModel
 from lendscope.operators.preparation import PREPARATIONS, Preparation
 from lendscope.operators.ranking import ranking_metrics
-from lendscope.schema import EmptyDatasetError
+from lendscope.schema import INPUTS, KEY, EmptyDatasetError
 from lendscope.settings import Backend
 
-# Training rows per task: the first value until all cores have work, and never more than the second.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 500_000
+# Training rows are dealt into parts of the first size until there are this many, and never above the second size.
+# Trees sample part by part, so the parts must not depend on the cluster or on the files.
+MIN_ROWS_PER_PART = 10_000
+USUAL_PARTS = 256
+MAX_ROWS_PER_PART = 500_000
 
 _FAMILIES = {"logistic": LogisticModel, "boosted_trees": BoostedTrees}
 
@@ -28,29 +30,37 @@ _FAMILIES = {"logistic": LogisticModel, "boosted_trees": BoostedTrees}
 class TrainingSet:
     """Prepared ``rows`` with a ``label``, a ``weight`` and ``features``, which any number of fits can share.
 
-    The rows are dealt out evenly, in an order that follows from their content, and checkpointed. The many
-    passes of a fit then repeat none of the preparation, and sampling picks the same rows again if the part
-    of a lost executor has to be reread.
+    A row's part and its place in it follow from its content alone, and the rows are checkpointed. The many
+    passes of a fit then repeat none of the preparation, and sampling picks the same rows on any cluster, also
+    if the part of a lost executor has to be reread.
     """
 
     preparation: Preparation
     rows: DataFrame
 
     @classmethod
-    def build(cls, loans: DataFrame, label: str, preparation: Preparation, *, balance_classes: bool = False) -> Self:
-        """Prepare loans whose ``label`` is 0 or 1, optionally giving both classes the same total weight."""
+    def build(
+        cls, loans: DataFrame, label: str, preparation: Preparation, *, balance_classes: bool = False, max_rows: int = 0
+    ) -> Self:
+        """Prepare loans whose ``label`` is 0 or 1, optionally giving both classes the same total weight.
+
+        Of more than ``max_rows`` loans, unless that is 0, about so many are drawn by a hash of their id.
+        """
         negatives, positives = class_sizes(loans, label)
         size = negatives + positives
         if not size:
             raise EmptyDatasetError("the training set")
         class_size = F.when(F.col(label) == 1, positives).otherwise(negatives)
         weight = size / (2.0 * class_size) if balance_classes else F.lit(1.0)
-        prepared = preparation.transform(loans, [label])
-        rows = prepared.select(F.col(label).alias("label"), weight.alias("weight"), "features")
-
-        to_fill_cores = min(size / MIN_ROWS_PER_TASK, loans.sparkSession.sparkContext.defaultParallelism)
-        dealt = rows.repartition(math.ceil(max(to_fill_cores, size / MAX_ROWS_PER_TASK)))
-        return cls(preparation, storage.checkpoint(dealt.sortWithinPartitions(F.xxhash64("features", "label"))))
+        loans = loans.withColumn("_draw", F.xxhash64(*INPUTS, label))
+        if size > max_rows > 0:
+            chance = F.pmod(F.xxhash64(KEY if KEY in loans.columns else "_draw"), F.lit(size))
+            loans, size = loans.where(chance < max_rows), max_rows
+
+        parts = math.ceil(max(min(size / MIN_ROWS_PER_PART, USUAL_PARTS), size / MAX_ROWS_PER_PART))
+        dealt = preparation.transform(loans, [label, "_draw"]).repartition(parts, "_draw").sortWithinPartitions("_draw")
+        rows = dealt.select(F.col(label).alias("label"), weight.alias("weight"), "features")
+        return cls(preparation, storage.checkpoint(rows))
 
 
 @dataclass(frozen=True)

@@ -111,7 +111,7 @@ class _Windows:
         return self._known[start]
 
     def _train(self, start: date, name: str) -> _Version:
-        window = _months(self.loans, start, WINDOW_MONTHS)
+        window = storage.materialize(_months(self.loans, start, WINDOW_MONTHS))
 
         def baseline() -> DataFrame:
             return storage.materialize(baselines.fit_baseline(window, NUMERIC_INPUTS, self.settings.bins))
@@ -120,7 +120,8 @@ class _Windows:
             rows = inputs.labelled(window)
             if not all(class_sizes(rows, TARGET)):
                 return None
-            training = TrainingSet.build(rows, TARGET, AllFeatures.fit(rows).suited_to(self.backend))
+            preparation = AllFeatures.fit(rows).suited_to(self.backend)
+            training = TrainingSet.build(rows, TARGET, preparation, max_rows=self.settings.row_limit(self.backend))
             return Classifier.fit(training, self.backend, self.settings.seed)
 
         version = _Version(*run_concurrently(window.sparkSession, baseline, model))

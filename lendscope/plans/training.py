@@ -1,6 +1,7 @@
 """Jobs that train models, judge them on rows they have not seen, and register them."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, replace
 from functools import reduce
 from typing import NamedTuple
@@ -12,14 +13,17 @@ from lendscope import storage
 from lendscope.concurrency import map_concurrently
 from lendscope.models import StoredModel
 from lendscope.operators import scoring
+from lendscope.operators.contests import judge_champion
 from lendscope.operators.preparation import AllFeatures, AsTheyAre, Standardized, WeightsOfEvidence
+from lendscope.operators.scores import latest_scores
 from lendscope.operators.training import Classifier, TrainingSet, class_sizes, held_out_metrics
 from lendscope.plans import inputs
 from lendscope.schema import INPUTS, KEY, TARGET, require_columns
 from lendscope.settings import DEFAULTS, Backend, Settings
 from lendscope.sources.loan_files import read_loans
-from lendscope.sources.registry import CANDIDATE, CHALLENGER
-from lendscope.sources.stored_models import add_stored_model, unused_model_id
+from lendscope.sources.registry import CANDIDATE, CHALLENGER, lineup
+from lendscope.sources.stored_models import add_stored_model, load_stored_model, unused_model_id
+from lendscope.sources.tables import read_table
 from lendscope.sources.workspace import Workspace
 
 LOGISTIC_PREDICTORS = (
@@ -54,7 +58,8 @@ def train_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     """
     split = inputs.approval_split(inputs.applications(spark, data_dir), settings)
     backend = settings.backend(settings.training_backend)
-    training = TrainingSet.build(split.train, TARGET, AllFeatures.fit(split.train).suited_to(backend))
+    preparation = AllFeatures.fit(split.train).suited_to(backend)
+    training = TrainingSet.build(split.train, TARGET, preparation, max_rows=settings.row_limit(backend))
     model = Classifier.fit(training, backend, settings.seed)
     scored = _predictions(model, split.rows, [KEY, TARGET, "split"])
     metrics = held_out_metrics(scored.where("split = 'test'"), TARGET)
@@ -79,10 +84,8 @@ def train_logistic_model(
     if not all(class_sizes(rows, TARGET)):
         return storage.local_frame(spark, [], f"{KEY} bigint, probability double")
     training = TrainingSet.build(rows, TARGET, Standardized.fit(rows, predictors))
-    close = Classifier.fit(training, Backend("logistic", penalty=penalty))
-    optimum = close.model.refined(training.rows, penalty)
-    model = replace(close, model=optimum)
-    _register(spark, settings, "train_logistic_model", "approval_logistic", model, converged=optimum.converged)
+    model = Classifier.fit(training, Backend("logistic", penalty=penalty))
+    _register(spark, settings, "train_logistic_model", "approval_logistic", model, converged=model.model.converged)
     return model.predict(later, [KEY])
 
 
@@ -136,7 +139,8 @@ def train_stored_model(
     require_columns(scoring.MODEL_FEATURES, features, "the feature set for stored models")
     outcomes = inputs.outcomes(spark, data_dir).selectExpr(KEY, "label AS defaulted")
     earlier, later = inputs.periods(inputs.applications(spark, data_dir), settings)
-    training = TrainingSet.build(earlier.join(outcomes, KEY), "defaulted", AsTheyAre(features))
+    settled = earlier.join(outcomes, KEY)
+    training = TrainingSet.build(settled, "defaulted", AsTheyAre(features), max_rows=settings.max_training_rows)
     backend = Backend("boosted_trees", trees, learning_rate, depth, min_leaf_rows=100, split_bins=128)
     fitted = Classifier.fit(training, backend, settings.seed).model
 
@@ -151,15 +155,53 @@ def train_stored_model(
     return scored
 
 
+def challenge_champion(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    trees: int = 30,
+    depth: int = 3,
+    learning_rate: float = 0.2,
+) -> DataFrame:
+    """Train a model of default, score production with its stored rows, and crown it if it beats the champion.
+
+    Both predict defaults, and are judged by AUC on the settled production loans that both have scored. The
+    champion is that of the working registry, which ``switch_champion`` changes too; it keeps its title on a
+    tie. The new scores go to ``processed/challenger_scores``. Returns the two models with their stages.
+    """
+    workspace = Workspace(spark, settings.output_dir)
+    own = replace(settings, output_dir=workspace.root, models_dir=workspace.path("stored_models"))
+    train_stored_model(spark, data_dir, own, trees=trees, depth=depth, learning_rate=learning_rate)
+    registry, trained = workspace.working_registry(), read_table(spark, own.models_dir, "model_versions")
+    registry.adopt(read_table(spark, data_dir, "model_versions").union(trained.withColumn("stage", F.lit(CHALLENGER))))
+    before, challenger = registry.versions(), load_stored_model(spark, own.models_dir)
+    champion = lineup(before).champion
+
+    _, later = inputs.periods(inputs.applications(spark, data_dir), settings)
+    scores = workspace.save("processed/challenger_scores", _default_scores(later, challenger))
+    defended = _champion_scores(spark, later, champion, own.models_dir, settings.models_dir or data_dir, data_dir)
+    cases = scores.unionByName(defended).join(inputs.outcomes(spark, data_dir), KEY)
+    verdict = judge_champion(cases, champion, [challenger.model_id])
+    if verdict.winner is not None:
+        registry.crown(verdict.winner, verdict.auc)
+    return registry.stages_since(before, verdict.auc).where(F.col("model_id").isin(champion, challenger.model_id))
+
+
 def compare_backends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train every backend of the settings on the same rows; the best in production becomes a challenger."""
     earlier, later = map(inputs.labelled, inputs.periods(inputs.applications(spark, data_dir), settings))
     preparation = AllFeatures.fit(earlier)
 
+    def training_set(backend: Backend) -> TrainingSet:
+        return TrainingSet.build(earlier, TARGET, preparation.suited_to(backend), max_rows=settings.row_limit(backend))
+
+    kinds = {backend.kind: backend for backend in settings.backends.values()}
+    shared = dict(zip(kinds, map_concurrently(spark, training_set, kinds.values()), strict=True))
+
     def attempt(name: str) -> _Attempt:
         backend = settings.backends[name]
-        training = TrainingSet.build(earlier, TARGET, preparation.suited_to(backend))
-        model = Classifier.fit(training, backend, settings.seed)
+        model = Classifier.fit(shared[backend.kind], backend, settings.seed)
         scored = _predictions(model, later, [KEY, TARGET])
         return _Attempt(name, model, scored, held_out_metrics(scored, TARGET))
 
@@ -208,6 +250,19 @@ class _Attempt(NamedTuple):
     metrics: dict
 
 
+def _default_scores(loans: DataFrame, model: StoredModel) -> DataFrame:
+    scored = scoring.score(scoring.model_inputs(loans, [model], [KEY]), [model], [KEY])
+    return scored.selectExpr("model_id", KEY, "probability AS score")
+
+
+def _champion_scores(spark: SparkSession, loans: DataFrame, champion: int | None, *folders: str) -> DataFrame:
+    """Its scores from the first of the folders that stores it, or else from the score log in the last."""
+    for folder in folders if champion is not None else ():
+        with suppress(LookupError):
+            return _default_scores(loans, load_stored_model(spark, folder, champion))
+    return latest_scores(inputs.scores_of(spark, folders[-1], champion)).select("model_id", KEY, "score")
+
+
 def _predictions(model: Classifier, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Score once, for the metrics and for the caller."""
     return storage.materialize(model.predict(storage.spread(loans, KEY), keep))

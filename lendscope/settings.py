@@ -31,10 +31,10 @@ class Backend:
 
     @property
     def depth(self) -> int:
-        """The depth at which even a full tree respects both ``max_depth`` and ``max_leaves``."""
+        """The depth to grow: the least that has room for ``max_leaves``, and at most ``max_depth``."""
         if self.max_leaves is None:
             return self.max_depth
-        return min(self.max_depth, self.max_leaves.bit_length() - 1)
+        return min(self.max_depth, (self.max_leaves - 1).bit_length())
 
 
 DEFAULT_BACKENDS = {
@@ -62,6 +62,8 @@ class Settings:
         seed: source of every pseudo-random choice.
         backends: the model backends by name.
         training_backend: the backend that the training job fits.
+        max_training_rows: boosted trees, which pass over their rows thousands of times, learn from a random
+            sample of about this size if there are more; 0 means all. Preparation and scoring use every row.
         files_per_batch: most input files in one batch of a stream; by default all that are waiting.
     """
 
@@ -76,6 +78,7 @@ class Settings:
     seed: int = 42
     backends: Mapping[str, Backend] = field(default_factory=DEFAULT_BACKENDS.copy)
     training_backend: str = "boosted_sampled"
+    max_training_rows: int = 5_000_000
     files_per_batch: int | None = None
 
     def backend(self, name: str) -> Backend:
@@ -84,6 +87,10 @@ class Settings:
             raise LookupError(f"no backend is named {name!r}; the settings have {', '.join(self.backends)}")
         return self.backends[name]
 
+    def row_limit(self, backend: Backend) -> int:
+        """About how many rows a backend learns from at most; 0 for all."""
+        return self.max_training_rows if backend.kind == "boosted_trees" else 0
+
 
 DEFAULTS = Settings()
 

@@ -51,6 +51,15 @@ class ModelRegistry:
             "old_champion_id", "old_champion_auc", "model_id AS new_champion_id", "auc AS new_champion_auc"
         )
 
+    def stages_since(self, earlier: DataFrame, auc: Mapping[int, float]) -> DataFrame:
+        """Each of the ``earlier`` versions with its ``old_stage``, its ``new_stage`` and its ``auc``, if it has one."""
+        judged = storage.local_frame(self.spark, auc.items(), "model_id bigint, auc double")
+        return (
+            earlier.selectExpr("model_id", "stage AS old_stage")
+            .join(self.versions().selectExpr("model_id", "stage AS new_stage"), "model_id")
+            .join(judged, "model_id", "left")
+        )
+
     def adopt(self, versions: DataFrame) -> None:
         """Copy in the versions of another registry that this one does not know yet."""
         known = self._by_id(self.versions())

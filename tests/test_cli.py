@@ -4,12 +4,13 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendscope.cli import all_jobs, main
 from lendscope.settings import DEFAULTS, load_settings
 from lendscope.sources.workspace import Workspace
-from tests.support import LOAN, dataset, rows_of
+from tests.support import LOAN, add_file, add_rows, dataset, logged, rows_of, version
 
 
 def test_the_example_settings_are_the_defaults():
@@ -55,6 +56,21 @@ def test_train_takes_a_configuration_file_and_registers_new_versions(spark, tmp_
     assert registry.training_record(2)["parameters"]["trees"] == 2
 
 
+def test_a_trained_model_takes_the_title_from_a_worse_one_and_keeps_it_on_a_tie(spark, tmp_path):
+    for name in ("loan_applications", "loan_outcomes"):
+        add_file(tmp_path, name, table := pq.read_table(f"{dataset('sf0.01')}/{name}.parquet"))
+    guesses = [logged(number, 1, number, 0.1) for number in table["application_id"].to_pylist()]
+    add_rows(tmp_path, model_versions=[version(1, "champion")], model_scores=guesses, model_terms=[], model_nodes=[])
+    command = ["challenge_champion", "--data", str(tmp_path), "--output", str(tmp_path / "work"), "--trees", "2"]
+
+    assert main([*command, "--result", str(tmp_path / "first")]) == 0
+    beaten, (*winner, auc) = rows_of(spark.read.parquet(str(tmp_path / "first")))
+    assert (beaten, winner) == ((1, "champion", "archived", 0.5), [2, "challenger", "champion"]) and auc > 0.55
+    assert main([*command, "--result", str(tmp_path / "second")]) == 0
+    expected = [(2, "champion", "champion", auc), (3, "challenger", "challenger", auc)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "second"))) == expected
+
+
 def test_score_replaces_its_table(spark, tmp_path):
     for _ in range(2):
         assert main(["score", "--data", dataset("sf0.001"), "--output", str(tmp_path)]) == 0

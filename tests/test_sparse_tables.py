@@ -23,7 +23,13 @@ from tests.test_against_sql import STATEMENTS
 
 NEED_ROWS = {"load_loan_files", "profile_dataset", "target_distribution"}
 NEED_LABELS = {"split_dataset", "split_drift_check", "train_model"}
-NEED_TRAINING_ROWS = {"train_woe_scorecard", "train_default_model", "train_stored_model", "compare_backends"}
+NEED_TRAINING_ROWS = {
+    "train_woe_scorecard",
+    "train_default_model",
+    "train_stored_model",
+    "challenge_champion",
+    "compare_backends",
+}
 
 every_job = pytest.mark.parametrize("job", all_jobs().values(), ids=all_jobs())
 
@@ -55,6 +61,7 @@ def blank_tables(tmp_path_factory):
         model_versions=[version(1), version(2, "challenger")],
         model_terms=[],
         model_nodes=[(1, 1, 1, None, None, True, 0.5, 1)],
+        pricing_terms=[{"terms_id": 1}],
     )
 
 

@@ -10,7 +10,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from lendscope.models import StoredModel
+from lendscope import storage
+from lendscope.models import Leaf, StoredModel
+from lendscope.operators import training as training_operators
+from lendscope.operators.learners import BoostedTrees
 from lendscope.operators.preparation import AllFeatures, AsTheyAre
 from lendscope.operators.scoring import model_inputs, score
 from lendscope.operators.training import Classifier, TrainingSet
@@ -79,7 +82,44 @@ def test_the_best_backend_becomes_a_challenger(spark, settings):
     _, record, stage = registered(spark, settings)
     assert (scored.is_best == (scored.backend == max(auc, key=auc.get))).all()
     assert (stage, record["best"], set(record["backends"])) == ("challenger", max(auc, key=auc.get), set(auc))
-    assert 2 ** DEFAULT_BACKENDS["boosted_small"].depth <= 31
+
+
+def test_small_trees_reach_their_number_of_leaves_and_no_more(spark):
+    def leaves(node) -> int:
+        return 1 if isinstance(node, Leaf) else leaves(node.left) + leaves(node.right)
+
+    noise = spark.range(3000).selectExpr(
+        "int(bit_count(id % 32) > abs(hash(id)) % 7 - 1) AS label",
+        "1D AS weight",
+        "transform(sequence(0, 4), bit -> double(getbit(id, bit))) AS features",
+    )
+    trees = BoostedTrees.fit(noise, 5, replace(DEFAULT_BACKENDS["boosted_small"], trees=2), seed=1)
+    assert [leaves(root) for root in trees.plain_trees(spark, "abcde").values()] == [31, 31]
+
+
+def test_a_model_depends_on_neither_the_files_nor_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(training_operators, "MIN_ROWS_PER_PART", 200)
+    loans = inputs.labelled(inputs.applications(spark, dataset("sf0.001")))
+    backend, results = replace(DEFAULT_BACKENDS["boosted_sampled"], trees=2, max_depth=4), []
+    for cores, layout in ((1, loans), (64, storage.materialize(loans.repartition(3)))):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = TrainingSet.build(layout, "loan_status", AllFeatures.fit(layout).suited_to(backend), max_rows=600)
+        assert rows.rows.count() == pytest.approx(600, abs=50)
+        results.append(Classifier.fit(rows, backend).predict(loans, ["application_id"]).toArrow())
+    assert_same(*results)
+    assert results[0].num_rows == loans.count()
+
+
+def test_extreme_numbers_and_rare_text_reach_the_model(spark):
+    usual = [application(n, credit_score=600 + n % 100, loan_intent="MEDICAL" if n else "BOAT") for n in range(400)]
+    fitted = AllFeatures.fit(frame_of(spark, "loan_applications", usual))
+    values = ((300, "BOAT"), (450, "unseen"), (500, None))
+    odd = [application(score, credit_score=score, loan_intent=intent) for score, intent in values]
+    for preparation in (fitted, fitted.suited_to(Backend("boosted_trees"))):
+        rows = rows_of(preparation.transform(frame_of(spark, "loan_applications", odd), ["application_id"]))
+        seen = pd.DataFrame([row[1] for row in rows], columns=[one.source for one in preparation.predictors])
+        assert (seen.credit_score.iloc[:, 0].diff().dropna() > 0).all() and not seen.loan_intent.duplicated().any()
+    assert seen.credit_score.iloc[:, 0].tolist() == [300, 450, 500]
 
 
 def test_test_rows_inform_nothing(spark, tmp_path, settings):
@@ -131,7 +171,7 @@ def test_wild_numbers_neither_stop_nor_spoil_a_logistic_fit(spark, tmp_path):
     rows = inputs.labelled(inputs.applications(spark, str(tmp_path)))
     model = Classifier.fit(TrainingSet.build(rows, "loan_status", AllFeatures.fit(rows)), Backend("logistic"))
     scored = model.predict(rows, ["loan_status"]).toPandas()
-    assert model.preparation.ranges["loan_int_rate"][2] < 1000
+    assert max(model.preparation.scales["loan_int_rate"]) < 1000
     assert pairwise_auc(scored.probability, scored.loan_status) >= 0.83
 
 
