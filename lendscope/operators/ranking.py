@@ -20,6 +20,7 @@ from lendscope.operators.ordering import running_totals
 KS_GRADES = {"exceptional": 0.75, "excellent": 0.6, "good": 0.4}
 CRITERIA = ("f1", "mcc", "youden", "ks")
 
+HAS_CASES = "NOT isnan(score) AND score IS NOT NULL AND positives + negatives > 0"
 _BOTH_CLASSES = "tp + fn > 0 AND fp + tn > 0"
 
 
@@ -29,12 +30,16 @@ def count_scores(cases: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     )
     # Filtering after the write keeps Spark from computing a costly score a second time for the filter.
-    return storage.materialize(counts).where("NOT isnan(score) AND score IS NOT NULL AND positives + negatives > 0")
+    return storage.materialize(counts).where(HAS_CASES)
 
 
 def score_ladder(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per distinct score: its own cases, and the matrix when that score and all higher ones are flagged."""
-    totals = running_totals(count_scores(cases, by), by, "score", ["positives", "negatives"], descending=True)
+    return _ladder(count_scores(cases, by), by)
+
+
+def _ladder(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    totals = running_totals(counts, by, "score", ["positives", "negatives"], descending=True)
     return totals.selectExpr(
         *by,
         "score AS threshold",
@@ -57,9 +62,16 @@ def ranking_metrics(
     Spark computes only those that the caller goes on to use. Scores ``in_log_odds`` are ranked as they
     are, because turning them into probabilities first would round close ones into ties.
     """
+    return metrics_of_counts(count_scores(cases, by), by, threshold, in_log_odds=in_log_odds)
+
+
+def metrics_of_counts(
+    counts: DataFrame, by: Sequence[str], threshold: float, *, in_log_odds: bool = False
+) -> DataFrame:
+    """As :func:`ranking_metrics`, from a stored table like that of :func:`count_scores`."""
     probability = sigmoid(F.col("threshold")) if in_log_odds else F.col("threshold")
     short_names = {"p": probability, "pos": F.col("positives"), "neg": F.col("negatives")}
-    ladder = score_ladder(cases, by).withColumns(short_names)
+    ladder = _ladder(counts, by).withColumns(short_names)
     pairs = "double(sum(pos)) * sum(neg)"
     flagged = f"p >= {double(threshold)}"
     figures = {

@@ -31,3 +31,24 @@ def known_outcomes(outcomes: DataFrame, positive: int = 1) -> DataFrame:
 def scored_cases(scores: DataFrame, outcomes: DataFrame, positive: int = 1) -> DataFrame:
     """The latest scores of loans with a known outcome. By now a loan has one row per model at most."""
     return latest_scores(scores).join(known_outcomes(outcomes, positive), "application_id")
+
+
+def tally_log(scores: DataFrame, outcomes: DataFrame, positive: int = 1) -> DataFrame:
+    """Per model and latest score: its ``positives`` and ``negatives``, and what did not become a case.
+
+    ``n_unsettled`` counts the latest scores without a known outcome, and ``n_invalid`` the logged scores of the
+    same applications that are no probability. All come from one scan of the log.
+    """
+    last = F.max(F.when(is_valid_score(), F.struct(*LOG_ORDER, "score")))["score"].alias("score")
+    invalid = (F.count("*") - F.count_if(is_valid_score())).alias("n_invalid")
+    current = scores.groupBy("application_id", "model_id").agg(last, invalid)
+    return (
+        current.join(known_outcomes(outcomes, positive), "application_id", "left")
+        .groupBy("model_id", "score")
+        .agg(
+            F.expr("count_if(label = 1) AS positives"),
+            F.expr("count_if(label = 0) AS negatives"),
+            F.expr("count_if(label IS NULL AND score IS NOT NULL) AS n_unsettled"),
+            F.expr("sum(n_invalid) AS n_invalid"),
+        )
+    )

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
+from lendscope.concurrency import run_concurrently
 from lendscope.functions import confusion
 from lendscope.functions.categories import BANDS
 from lendscope.functions.periods import before, start_of
 from lendscope.operators import accuracy, contests, lift, ranking
-from lendscope.operators.scores import is_valid_score, known_outcomes, latest_scores
+from lendscope.operators.scores import tally_log
 from lendscope.operators.sketches import approximate_ranking
 from lendscope.plans import inputs
 from lendscope.plans.inputs import BY_MODEL
@@ -31,24 +32,20 @@ def evaluate_models(
 
     The job's report counts the logged scores that were invalid and the latest ones without an outcome.
     """
-    logged = read_table(spark, data_dir, "model_scores")
-    outcomes = known_outcomes(read_table(spark, data_dir, "loan_outcomes"), positive)
-    matched = storage.materialize(
-        latest_scores(logged).join(outcomes, KEY, "left").select("model_id", "score", "label")
-    )
-    measured = ranking.ranking_metrics(matched, BY_MODEL, threshold).withColumns(
+    logged, outcomes = (read_table(spark, data_dir, name) for name in ("model_scores", "loan_outcomes"))
+    tallies = storage.materialize(tally_log(logged, outcomes, positive))
+    measured = ranking.metrics_of_counts(tallies.where(ranking.HAS_CASES), BY_MODEL, threshold).withColumns(
         confusion.metrics("precision", "recall")
     )
-    metrics = storage.materialize(
-        measured.select("model_id", "n", *confusion.CELLS, "precision", "recall", "auc", "gini", "ks")
+    columns = ("model_id", "n", *confusion.CELLS, "precision", "recall", "auc", "gini", "ks")
+    metrics, (invalid, unsettled) = run_concurrently(
+        spark,
+        lambda: storage.materialize(measured.select(*columns)),
+        tallies.selectExpr("zeroifnull(sum(n_invalid))", "zeroifnull(sum(n_unsettled))").first,
     )
     workspace = Workspace(spark, settings.output_dir)
     workspace.working_registry().record_evaluation(metrics)
-    workspace.report(
-        "evaluate_models",
-        invalid_scores=logged.where(~is_valid_score() | F.col("score").isNull()).count(),
-        scores_without_outcome=matched.where("label IS NULL").count(),
-    )
+    workspace.report("evaluate_models", invalid_scores=invalid, scores_without_outcome=unsettled)
     return metrics
 
 
@@ -65,12 +62,7 @@ def switch_champion(spark: SparkSession, data_dir: str, settings: Settings = DEF
     registry.adopt(versions)
     if verdict.winner is not None:
         registry.crown(verdict.winner, verdict.auc)
-    judged = storage.local_frame(spark, verdict.auc.items(), "model_id bigint, auc double")
-    return (
-        versions.selectExpr("model_id", "stage AS old_stage")
-        .join(registry.versions().selectExpr("model_id", "stage AS new_stage"), "model_id")
-        .join(judged, "model_id", "left")
-    )
+    return registry.stages_since(versions, verdict.auc)
 
 
 def classification_metrics(
@@ -183,6 +175,13 @@ def lift_gain_curve(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return lift.gain_by_percent(inputs.cases(spark, data_dir), BY_MODEL)
 
 
+def lift_grades(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, percents: Sequence[int] = (5, 10, 20)
+) -> DataFrame:
+    """Grade each model by how many times the overall default rate it finds in its riskiest percents of the cases."""
+    return lift.graded_lift(inputs.cases(spark, data_dir), BY_MODEL, percents)
+
+
 def population_for_capture(
     spark: SparkSession,
     data_dir: str,
