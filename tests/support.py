@@ -55,6 +55,8 @@ LOAN = {
 
 def dataset(name: str) -> str:
     """The folder of one of the shared datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
