@@ -14,6 +14,8 @@ BROADCAST_BYTES = 8 << 20
 HOT_BROADCAST_BYTES = 128 << 20
 # A hot key has more than one row in this many, which bounds the number of hot keys.
 MAX_HOT_KEYS = 10_000
+# Hot keys, which steer the plan but no result, are found in a sample that holds each at least about this often.
+DRAWS_PER_HOT_KEY = 1_000
 # A batch's keys are located in this many equally wide cells, and covered with at most this many ranges.
 KEY_CELLS = 8_192
 MAX_KEY_RANGES = 48
@@ -94,8 +96,10 @@ def _hot_values(frame: DataFrame, value: str) -> dict[int, int]:
     """The values that would fill more than a quarter of an average shuffle partition, and how many they would fill."""
     partitions, rows = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), frame.count()
     shares = min(4 * partitions, MAX_HOT_KEYS)
-    hot = frame.groupBy(F.expr(value)).count().where(F.col("count") > rows // shares)
-    return {key: math.ceil(n * partitions / rows) for key, n in storage.collect_bounded(hot, shares, "hot keys")}
+    drawn = min(rows, DRAWS_PER_HOT_KEY * shares)
+    sample = frame.select(F.expr(value).alias("value")).sample(drawn / max(rows, 1), seed=0)
+    hot = sample.groupBy("value").count().where(F.col("count") > drawn // shares)
+    return {key: math.ceil(n * partitions / drawn) for key, n in storage.collect_bounded(hot, 2 * shares, "hot keys")}
 
 
 def _salted_join(
