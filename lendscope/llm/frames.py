@@ -62,9 +62,14 @@ def attach(frame: DataFrame, table: DataFrame, how: str = "left", **keys: Column
     return joins.lookup_join(keyed, table.withColumnsRenamed(names), list(names.values()), how).drop(*names.values())
 
 
+def is_small(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether the measured size of a stored table allows a broadcast."""
+    return storage.stored_bytes(table) <= (limit or joins.BROADCAST_BYTES)
+
+
 def broadcast_if_small(table: DataFrame, limit: int | None = None) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size allows; a larger one is joined by shuffle."""
-    return F.broadcast(table) if storage.stored_bytes(table) <= (limit or joins.BROADCAST_BYTES) else table
+    """Mark a small stored table for broadcast; a larger one is joined by shuffle."""
+    return F.broadcast(table) if is_small(table, limit) else table
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.llm.components import connected_components
-from lendscope.llm.frames import attach, broadcast_if_small, bytes_of, row_function, spare_name, with_fields
+from lendscope.llm.frames import attach, broadcast_if_small, bytes_of, is_small, row_function, spare_name, with_fields
 from lendscope.llm.partenum import PartEnum, parity_sketch, sketch_distances
 from lendscope.llm.shingles import hashed_set, shingle_set
 
@@ -183,7 +183,9 @@ def _with_nodes(profiles: DataFrame) -> DataFrame:
     """Add ``node``: the number of the first row with the same non-empty set."""
     sets = profiles.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("n"))
     copied = storage.materialize(sets.where("n > 1").drop("n"))
-    return attach(profiles, copied, digest=F.col("digest")).withColumn("node", F.coalesce("node", "row"))
+    named = attach(profiles, copied, digest=F.col("digest")).withColumn("node", F.coalesce("node", "row"))
+    # The result is read several times, which must not repeat a shuffle.
+    return named if is_small(copied) else storage.materialize(named)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

@@ -39,7 +39,10 @@ OVERLAP = 3
 
 # Markup that is not the page's own prose. An element that is never closed runs to the end.
 HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w++;"
-DECLARATION = r"""(?i)<(?:html\b[^<>]*?\blang|meta\b[^<>]*?content-language[^<>]*?\bcontent)\s*=\s*["']?([a-z]{2,3})\b"""
+DECLARATION = (
+    r"(?i)<(?:html\b[^<>]*?\blang|meta\b[^<>]*?content-language[^<>]*?\bcontent)"
+    r"""\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+)
 
 # A table for ``bytes.translate`` that turns every ASCII character but the lower-case letters into a space.
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code) in string.ascii_lowercase else 32 for code in range(256))
@@ -111,7 +114,7 @@ def identify_languages(
     fused = evidence.withColumn("prior", _normalised(seeded))
     for level in ("suffix", "domain", "host"):
         smoothed = F.zip_with("others", "prior", lambda seen, parent: seen + smoothing * parent)
-        fused = with_others(fused, level).withColumn("prior", _normalised(smoothed))
+        fused = storage.materialize(with_others(fused, level).withColumn("prior", _normalised(smoothed)).drop("others"))
 
     doubt = (1 - DECLARATION_TRUST) / max(len(model.languages), 1)
     assumed = F.transform(languages, lambda name: F.when(name == F.col("declared"), DECLARATION_TRUST).otherwise(doubt))
@@ -170,9 +173,10 @@ def _trigrams(text: bytes) -> np.ndarray:
 
 
 def _normalised(weights: Column) -> Column:
-    return F.aggregate(
-        weights, F.lit(0.0), lambda total, weight: total + weight, lambda total: F.transform(weights, lambda w: w / total)
-    )
+    def shares(total: Column) -> Column:
+        return F.transform(weights, lambda weight: weight / total)
+
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight, shares)
 
 
 def _likeliest(weights: str, languages: Column) -> Column:

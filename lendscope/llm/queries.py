@@ -72,13 +72,16 @@ def secret_findings(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     """List the secrets of each document, with counts and a digest of those that have a known shape."""
     vocabulary = vocabulary_path(SECRET_VOCABULARY, tokenizer_dir)
     shaped = secret_scan.of_kind("secrets", *secret_scan.PATTERN_KINDS)
-    counts = [F.size(secret_scan.of_kind("secrets", kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(secret_scan.of_kind("secrets", kind)).cast("bigint").alias(f"n_{kind}")
+
     return secret_scan.find_secrets(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
-        *counts[:-1],
+        *map(count, secret_scan.PATTERN_KINDS),
         F.sha2(secret_scan.span_list(shaped), 256).alias("base_sha256"),
         secret_scan.span_list("secrets").alias("spans"),
-        counts[-1],
+        count("random"),
     )
 
 

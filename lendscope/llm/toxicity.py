@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.llm.frames import attach, row_function, text_of
+from lendscope.llm.frames import attach, broadcast_if_small, row_function, text_of
 from lendscope.llm.label_model import LabelModel
 from lendscope.llm.voters import VOTERS, Voter, mined_voters, telling_terms, terms_of, votes_of
 
@@ -104,8 +104,8 @@ def _voted_texts(texts: DataFrame, known: DataFrame | None, voters: Sequence[Vot
     voted = texts.withColumn("votes", votes).groupBy("text_hash", "votes").agg(F.min("id").alias("id"))
     if known is None:
         return storage.materialize(voted.withColumn("label", F.lit(None).cast("int")))
-    labels = known.selectExpr("text_hash", "toxic AS label")
-    return storage.materialize(attach(voted, labels, text_hash=F.col("text_hash")))
+    labels = broadcast_if_small(known.selectExpr("text_hash", "toxic AS label"))
+    return storage.materialize(voted.join(labels, "text_hash", "left"))
 
 
 def _beliefs(voted: DataFrame, voters: Sequence[Voter], max_rows: int) -> tuple[LabelModel, DataFrame]:

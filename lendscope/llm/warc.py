@@ -94,7 +94,8 @@ def write_archive(records: DataFrame, folder: str) -> None:
     """
     spark = records.sparkSession
     header_table, payload_table = posixpath.join(folder, "headers"), posixpath.join(folder, "payloads")
-    addressed = records.withColumn("payload", F.coalesce("payload", F.lit(b""))).withColumn("digest", _digest("payload"))
+    filled = records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
+    addressed = filled.withColumn("digest", _digest("payload"))
     headers = storage.materialize(addressed.select("header", "inline", "digest"))
 
     reader = spark.read.schema(_PAYLOADS)

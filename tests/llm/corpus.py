@@ -10,7 +10,8 @@ from lendscope import storage
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
 
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "One  two", "ÉTÉ été\u00a0x \u2028 😀 \0 \x1c\x85", "x" * 50_000, "a b " * 30_000]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "One  two", "ÉTÉ été\u00a0x \u2028 😀 \0 \x1c\x85"]
+ODD_TEXTS += ["x" * 50_000, "a b " * 30_000]
 
 # Names that the operators use for their own work or their results.
 CLASHING_NAMES = (

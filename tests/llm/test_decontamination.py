@@ -63,9 +63,10 @@ def test_every_quotation_is_found_at_every_offset_also_in_several_passes(spark,
         enough = math.ceil(0.8 * (length - 4)) + 4
         for before in range(5):
             for quoted in (length, enough, enough - 1):
-                text = f"{'lead ' * before}{' '.join(item.split()[:quoted]).upper().replace(' ', ',\n')}{' end' * before}"
-                expected += [(len(rows), length, pytest.approx((quoted - 4) / (length - 4)), before)] * (quoted >= enough)
-                rows.append((len(rows), text))
+                if quoted >= enough:
+                    expected.append((len(rows), length, pytest.approx((quoted - 4) / (length - 4)), before))
+                quotation = ",\n".join(item.upper().split()[:quoted])
+                rows.append((len(rows), "lead " * before + quotation + " end" * before))
     leaks = decontamination.find_leaks(documents_of(spark, rows), benchmark_of(spark, items))
     assert rows_of(leaks, "doc_id", "item_id", "similarity", "first_word") == expected
 
@@ -82,7 +83,8 @@ def test_edits_are_tolerated_and_a_shared_template_convicts_nobody(spark):
 def test_odd_rows_on_both_sides(spark):
     item = prose(1, 20)
     items = [(1, item), (1, item), (2, item.upper()), (None, "only three words"), (3, None), (4, "?!")]
-    rows = [*enumerate(ODD_TEXTS, 10), (1, item), (1, item), (1, "clean"), (None, f"{prose(2, 30_000)} Only three words.")]
+    rows = [*enumerate(ODD_TEXTS, 10), (1, item), (1, item), (1, "clean")]
+    rows.append((None, f"{prose(2, 30_000)} Only three words."))
     documents = with_clashing_columns(documents_of(spark, rows))
     leaks = decontamination.find_leaks(documents, with_clashing_columns(benchmark_of(spark, items)))
     flagged = rows_of(decontamination.flag_leaks(documents, leaks), "doc_id", "contaminated", "item_ids", "similarity")

@@ -48,12 +48,14 @@ def test_the_prior_is_smoothed_level_by_level(spark, model):
     corpus = (5 + 1) / (5 + 3)
     suffix = (5 + 5 * corpus) / 10
     domain = (5 + 5 * suffix) / 10
-    assert rows_of(found.where("page_id = 2"), "text_lang", "lang", "confidence") == [(None, "fr", pytest.approx(domain))]
+    blank = found.where("page_id = 2")
+    assert rows_of(blank, "text_lang", "lang", "confidence") == [(None, "fr", pytest.approx(domain))]
 
 
 def test_odd_pages_ties_and_empty_tables(spark, model):
     pages = [(None, text, text) for text in [*ODD_TEXTS, "<script" * 5000, "<" * 50_000]]
-    assert identify(spark, model, pages).where("confidence BETWEEN 0.33 AND 1 AND lang IS NOT NULL").count() == len(pages)
+    decided = identify(spark, model, pages).where("confidence BETWEEN 0.33 AND 1 AND lang IS NOT NULL")
+    assert decided.count() == len(pages)
     assert rows_of(identify(spark, model, [(1, None, None)]), "lang", "confidence") == [("de", pytest.approx(1 / 3))]
     assert identify(spark, model, []).isEmpty()
     untrained = language.train_text_model(documents_of(spark, []))

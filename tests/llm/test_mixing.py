@@ -27,7 +27,8 @@ def targets(spark, sized):
 
 def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
     sizes = [("B", 10), ("a", 100), ("z", 490), ("é", 0), (None, 400)]
-    sources = mixing.with_cyclic_weights(storage.local_frame(spark, sizes, "source string, source_size long"), (5, 2, 1))
+    sources = storage.local_frame(spark, sizes, "source string, source_size bigint")
+    sources = mixing.with_cyclic_weights(sources, (5, 2, 1))
     found = rows_of(mixing.with_targets(sources, 1.5, 2), "source", "weight", "target")
     assert found == [(None, 2, 800), ("B", 5, 20), ("a", 2, 200), ("z", 1, 480), ("é", 5, 0)]
 
@@ -54,7 +55,8 @@ def test_reruns_agree_however_the_rows_are_partitioned(sized, targets, request):
 
 
 def test_odd_rows_and_the_mix_itself(spark):
-    rows = [*((n, text, None, None) for n, text in enumerate(ODD_TEXTS)), *[(None, "a b c")] * 3, (20, "", "en", "void")]
+    rows = [(n, text, None, None) for n, text in enumerate(ODD_TEXTS)]
+    rows += [*[(None, "a b c")] * 3, (20, "", "en", "void")]
     documents = with_clashing_columns(documents_of(spark, rows)).withColumn("n_words", mixing.word_count("text"))
     mixer, (_, plan) = mixing.Mixer(size="n_words"), queries.plan_standard_mix(documents)
     mixed = mixer.apply(documents, plan).collect()

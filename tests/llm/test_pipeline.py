@@ -24,7 +24,8 @@ CLEAN = [*((n, prose(n, 120), "en", f"source{n % 3}") for n in range(90)), (None
 def folder(spark, tmp_path):
     labels = [(n, int(n >= 200)) for n in (*range(40), *range(200, 210))]
     storage.local_frame(spark, labels, "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
-    storage.local_frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    benchmark = storage.local_frame(spark, [(1, ITEM)], "item_id bigint, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     return str(tmp_path)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from lendscope.llm import queries, url_filters
 from tests.llm.corpus import words_of
-from tests.llm.test_jaccard_join import shingles, smallest_reachable
+from tests.llm.test_jaccard_join import all_links, shingles, smallest_reachable
 from tests.llm.test_quality import BASE, counts_by_definition
 from tests.llm.test_secret_scan import shaped_by_definition
 from tests.llm.test_token_counts import counts_by_library
@@ -61,8 +61,9 @@ def test_held_out_labels_and_other_columns_change_no_toxicity_score(spark, tmp_p
 def test_jaccard_groups(spark):
     documents = table("documents", "sf0.001")
     sets = [shingles(text, 3) for text in documents.text]
-    links = [(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 19 * len(a & b) >= 9 * (len(a) + len(b))]
-    expected = zip(documents.doc_id, map(len, sets), documents.doc_id[smallest_reachable(len(sets), links)], strict=True)
+    links = all_links(sets, "0.9")
+    components = documents.doc_id[smallest_reachable(len(sets), links)]
+    expected = zip(documents.doc_id, map(len, sets), components, strict=True)
     found = queries.jaccard_groups(spark, dataset("sf0.001"))
     assert links and rows_of(found, "doc_id", "n_shingles", "component_id") == list(expected)
 

@@ -24,7 +24,7 @@ def counts_by_library(name: str, texts) -> list[int]:
 
 
 def test_counts_equal_the_library_and_tokenizers_share_a_folder(spark, tmp_path):
-    pieces = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u180e", "\x1c", "the", "'s", "'", "42", "é", "_", "!", "<|endoftext|>"]
+    pieces = [*"  \n\t\u00a0\u180e\x1c'é_!", "  ", "the", "'s", "42", "<|endoftext|>"]
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *("".join(draw.choices(pieces, k=30)) for _ in range(500))]
     documents = with_clashing_columns(documents_of(spark, enumerate(texts)))
@@ -36,7 +36,8 @@ def test_counts_equal_the_library_and_tokenizers_share_a_folder(spark, tmp_path)
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, any_size):
     def counts_and_entries(texts, **options):
-        counted = count_tokens(documents_of(spark, enumerate(texts)), vocabulary_path(TOKENIZER), str(tmp_path), **options)
+        documents = documents_of(spark, enumerate(texts))
+        counted = count_tokens(documents, vocabulary_path(TOKENIZER), str(tmp_path), **options)
         return [count for _, count in rows_of(counted, "doc_id", "n_tokens")], pq.read_table(tmp_path).num_rows
 
     assert counts_and_entries([]) == ([], 0)

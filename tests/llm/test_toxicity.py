@@ -37,7 +37,8 @@ def test_the_label_model_finds_accuracies_and_discounts_an_echo():
     model = LabelModel.fit(patterns, counts, patterns.mean(axis=1), np.full(len(counts), np.nan))
     assert model.accuracies() == pytest.approx([truth[column == 1].mean() for column in votes.T], abs=0.03)
     assert model.correlations()[:, 4, 5].min() > 0.99 and abs(model.correlations()[:, 0, 1]).max() < 0.05
-    assert model.posterior(np.array([[0, 0, 0, 0, 1, 1]])) < 0.05 < 0.8 < model.posterior(np.array([[1, 1, 0, 0, 0, 0]]))
+    of_echo, of_two_independent = model.posterior(np.array([[0, 0, 0, 0, 1, 1], [1, 1, 0, 0, 0, 0]]))
+    assert of_echo < 0.05 and of_two_independent > 0.8
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,8 @@ from tests.llm.corpus import PAGES, assert_columns_untouched, with_clashing_colu
 from tests.support import plan_of, rows_of
 
 ODD_URLS = [
-    *(None, "", "example.org/es/", "://", "http://org", "http://org/", "HTTP://WWW.Example.ORG/es/?a#b", "a?b=x://com/de/"),
+    *(None, "", "example.org/es/", "://", "http://org", "http://org/", "a?b=x://com/de/"),
+    "HTTP://WWW.Example.ORG/es/?a#b",
     *("http://notexample.org/es/", "http://example.org/ES/", "http://example.org:80/es/", "http://example.org?/es/"),
     *("http://example.org/en/1", "http://example.org/en/19\n", "http://É.com/fr/", "http://a.com/de/" + "x/" * 20_000),
     *("http://casino.example.com/fr/", "http://Casino.example.com/en/", "http://occasino.net/adult-education"),
@@ -57,7 +58,8 @@ def test_the_index_misses_no_rule(spark, any_size):
 
     urls = [f"http://{some('ab.', 5)}{draw.choice(['', '/'])}{some('abB1/-+(?$', 7)}" for _ in range(400)]
     rules = [("site", draw.choice(["allow", "block"]), some("ab.", 3) + some("//abB+", 3)) for _ in range(150)]
-    rules += [("pattern", draw.choice(["allow", "block"]), some("ab1^^/*.+($\\", 4) + "b" + some("^/a", 2)) for _ in range(150)]
+    patterns = [some("ab1^^/*.+($\\", 4) + "b" + some("^/a", 2) for _ in range(150)]
+    rules += [("pattern", draw.choice(["allow", "block"]), pattern) for pattern in patterns]
     check(spark, urls, rules)
 
 
