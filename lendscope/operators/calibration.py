@@ -86,10 +86,8 @@ def fit_isotonic(counts: DataFrame) -> DataFrame:
         "rate",
         f"coalesce(lead(rate) {along}, rate) AS next_rate",
     )
-    pieces = steps.selectExpr(
-        "model_id",
-        "stack(2, low, high, rate, rate, high, next_low, rate, next_rate) AS (score_from, score_to, value_from, value_to)",
-    )
+    flat, rising = "low, high, rate, rate", "high, next_low, rate, next_rate"
+    pieces = steps.selectExpr("model_id", f"stack(2, {flat}, {rising}) AS (score_from, score_to, value_from, value_to)")
     return storage.materialize(pieces.where("score_from < score_to"))
 
 

@@ -70,8 +70,9 @@ def price_by_purpose(approved: DataFrame, terms: DataFrame) -> DataFrame:
     current = storage.materialize(current)
     loans = lookup_join(approved, current.toDF("loan_intent", "_own"), ["loan_intent"], "left")
     other = current.where(F.col("purpose") == ANY_OTHER_PURPOSE).select("terms.*").first()
-    terms_id, *numbers = (F.coalesce(F.col("_own")[name], F.lit(other and other[name])) for name in ("terms_id", *TERMS))
-    return price(loans.withColumn("terms_id", terms_id), PricingPolicy(*numbers)).drop("_own")
+    chosen = (F.coalesce(F.col("_own")[name], F.lit(other and other[name])) for name in ("terms_id", *TERMS))
+    terms_id, *numbers = chosen
+    return price(loans.withColumn("terms_id", terms_id.cast("bigint")), PricingPolicy(*numbers)).drop("_own")
 
 
 def swap_sets(

@@ -120,9 +120,9 @@ def _split_many_classes(frame: DataFrame, label: Column, draw: Column, test_size
     spare = places - shares.agg(F.sum("train")).first()[0]
     by_remainder = row_numbers(shares, [], [F.desc("remainder"), "label"])
     quotas = storage.materialize(by_remainder.selectExpr("label", f"count - train - int(position <= {spare}) AS quota"))
-    ends = F.expr("max(IF(position <= quota, draw, NULL)) AS cut"), F.expr("min(IF(position > quota, draw, NULL)) AS next")
+    ends = ("max(IF(position <= quota, draw, NULL)) AS cut", "min(IF(position > quota, draw, NULL)) AS next")
     ranked = lookup_join(row_numbers(draws, ["label"], ["draw"]), quotas, ["label"])
-    cuts = storage.materialize(ranked.groupBy("label").agg(*ends))
+    cuts = storage.materialize(ranked.groupBy("label").agg(*map(F.expr, ends)))
     if not cuts.where("cut = next").isEmpty():
         raise ValueError("the split needs keys that tell all rows apart")
 

@@ -114,7 +114,9 @@ class BatchTable:
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         schema = self.schema.toNullable()
-        return self.spark.read.schema(schema).parquet(*folders) if folders else storage.local_frame(self.spark, [], schema)
+        if not folders:
+            return storage.local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema.toNullable().fields)).add(kind, "long")

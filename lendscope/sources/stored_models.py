@@ -25,7 +25,8 @@ _TABLES = ("model_versions", "model_terms", "model_nodes")
 
 def load_stored_models(spark: SparkSession, folder: str) -> list[StoredModel]:
     """The registered models that have terms or nodes, by ascending id."""
-    return map_concurrently(spark, lambda entry: _load(spark, folder, *entry), sorted(_intercepts(spark, folder).items()))
+    intercepts = _intercepts(spark, folder)
+    return map_concurrently(spark, lambda model: _load(spark, folder, model, intercepts[model]), sorted(intercepts))
 
 
 def load_stored_model(spark: SparkSession, folder: str, model_id: int | None = None) -> StoredModel | None:

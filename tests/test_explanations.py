@@ -230,12 +230,12 @@ def test_arrays_give_the_very_scores_of_compiled_trees(spark, folder, monkeypatc
 def test_two_models_of_300_full_trees_are_scored_and_explained(spark, tmp_path, monkeypatch):
     rng, spans = np.random.default_rng(5), {"credit_score": (300, 900), "person_age": (18, 70)}
     nodes = [
-        (model, tree, number, name if number < 64 else None, rng.uniform(*spans[name]), tree > 99, rng.normal(0, 0.05), 3)
+        (model, tree, n, name if n < 64 else None, rng.uniform(*spans[name]), tree > 99, rng.normal(0, 0.05), 3)
         for model in (1, 2)
         for tree in range(300)
-        for number, name in enumerate(rng.choice(list(spans), 127).tolist(), start=1)
+        for n, name in enumerate(rng.choice(list(spans), 127).tolist(), start=1)
     ]
-    loans = [application(n, credit_score=300 + 30 * n, person_age=None if n % 5 == 0 else 70.0 - 2 * n) for n in range(20)]
+    loans = [application(n, credit_score=300 + 30 * n, person_age=70.0 - 2 * n if n % 5 else None) for n in range(20)]
     terms, versions = [(3, "dti", 0.0, 1.0)], [version(1, "archived"), version(2, "archived"), version(3)]
     folder = add_rows(tmp_path, loan_applications=loans, model_versions=versions, model_terms=terms, model_nodes=nodes)
     game = Game(pd.DataFrame(loans), 0.0, pd.DataFrame(), pd.read_parquet(f"{folder}/model_nodes.parquet")[38_100:])

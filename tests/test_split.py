@@ -35,7 +35,8 @@ def test_sides_have_their_exact_sizes(rows, any_size):
 
 
 def test_four_hundred_classes_get_exact_quotas_and_the_rows_with_the_lowest_draws(spark):
-    rows = spark.range(6001).selectExpr("id", "nullif(id % IF(id < 4000, 401, 37), 400) AS label", "xxhash64(42L, id) AS cut")
+    label = "nullif(id % IF(id < 4000, 401, 37), 400) AS label"
+    rows = spark.range(6001).selectExpr("id", label, "xxhash64(42L, id) AS cut")
     classes = rows.dropna().toPandas().sort_values("cut").groupby("label").id
     quotas = held_out_quotas(classes.size().to_dict(), 0.2)
     split = stratified_split(rows, "label", ["id"])
