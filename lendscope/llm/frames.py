@@ -1,6 +1,7 @@
 """Adding computed or looked-up columns to a table, whatever its other columns are called."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,20 +13,26 @@ from lendscope import storage
 from lendscope.functions.sql import unused_name
 from lendscope.operators import joins
 
+RESULTS_PER_BATCH = 256
+
 
 def row_function(compute: Callable, result: str) -> Callable[..., Column]:
     """A Python function of one row's values as a column function that moves its data in Arrow batches.
 
-    Values become Python objects one row at a time, so a batch of long texts is not held twice.
+    Values become Python objects one row at a time and results leave in small batches, so a task holds little
+    more than one batch of its input.
     """
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array([compute(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = zip(*batch) if isinstance(batch, tuple) else zip(batch)
+            for some in batched(rows, RESULTS_PER_BATCH):
+                yield pa.array([compute(*(value.as_py() for value in row)) for row in some], arrow_type)
 
     # The flag stops the optimizer from copying the call into filters, which would run it twice.
-    return F.arrow_udf(over_batch, spark_type).asNondeterministic()
+    return F.arrow_udf(over_batches, spark_type).asNondeterministic()
 
 
 def text_of(column: str | Column) -> Column:
