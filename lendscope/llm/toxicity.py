@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from lendscope import storage
 from lendscope.llm.frames import attach, broadcast_if_small, row_function, text_of
 from lendscope.llm.label_model import LabelModel
-from lendscope.llm.voters import VOTERS, Voter, mined_voters, telling_terms, terms_of, votes_of
+from lendscope.llm.voters import VOTERS, Ballot, TermFinder, Voter, mined_voters, telling_terms
 
 # The default voters can form 3 * 2**16 combinations of votes and label at most, and form a few hundred.
 MAX_VOTE_PATTERNS = 200_000
 
+# The classifier considers the terms whose texts are, on average, at least this likely to be toxic.
+TERM_PRECISION = 0.6
 # The price of a unit of weight, in log loss summed over the training rows.
 L1_PENALTY = 0.2
 SWEEPS = 15
@@ -42,10 +44,10 @@ class ToxicityModel:
 
         No weight is negative, so harmless words around an insult do not dilute it.
         """
-        intercept, weights = self.intercept, self.weights
+        intercept, weights, finder = self.intercept, self.weights, TermFinder(self.weights)
 
         def probability(content: str) -> float:
-            margin = intercept + math.fsum(weights[term] for term in terms_of(content) & weights.keys())
+            margin = intercept + math.fsum(weights[term] for term in finder.terms_in(content))
             return 1 / (1 + math.exp(-margin))
 
         return row_function(probability, "double")(text_of(text))
@@ -100,7 +102,7 @@ def _labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _voted_texts(texts: DataFrame, known: DataFrame | None, voters: Sequence[Voter]) -> DataFrame:
     """A stored table with the ``text_hash``, first ``id``, ``votes`` and ``label`` of each distinct text."""
-    votes = row_function(lambda content: votes_of(content, voters), "bigint")("text")
+    votes = row_function(Ballot(voters), "bigint")("text")
     voted = texts.withColumn("votes", votes).groupBy("text_hash", "votes").agg(F.min("id").alias("id"))
     if known is None:
         return storage.materialize(voted.withColumn("label", F.lit(None).cast("int")))
@@ -126,9 +128,8 @@ def _beliefs(voted: DataFrame, voters: Sequence[Voter], max_rows: int) -> tuple[
 
 
 def _fit_classifier(sample: DataFrame, max_terms: int) -> tuple[float, dict[str, float]]:
-    terms = telling_terms(sample, 0.75, max_terms)
-    places = {term: place for place, term in enumerate(terms)}
-    present = row_function(lambda text: sorted(places[term] for term in terms_of(text) & places.keys()), "array<int>")
+    terms = telling_terms(sample, TERM_PRECISION, max_terms)
+    present = row_function(TermFinder(terms).places_in, "array<int>")
     cases = sample.withColumn("present", present("text")).groupBy("present", "toxic", "chance").count().collect()
     intercept, weights = _sparse_logistic_fit(sorted(cases), len(terms))
     return intercept, {term: weight for term, weight in zip(terms, weights) if weight}

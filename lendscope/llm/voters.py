@@ -1,7 +1,7 @@
 """The weak signals of toxicity: hand-written lexicons and patterns, and lexicons mined from a few labels."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -42,29 +42,56 @@ VOTERS = (
 )
 
 WORD = re.compile(r"\w+")
-# A word of more letters than this also counts as its stem, written like "idio*", which covers its other forms.
-STEM_LETTERS = 4
+# A word also counts as its beginnings of these lengths, written like "idio*", which cover its forms and compounds.
+STEM_LETTERS = (4, 5, 6)
 
 # Mined terms are dealt into this many voters, which can then confirm each other.
 MINED_VOTERS = 5
+# A mined term is toxic in this share of its examples, and among the surest terms of this many.
+MINED_PRECISION = 0.8
 MIN_SUPPORT = 3
-NAMED_TERMS_PER_EXAMPLE = 3
+NAMED_TERMS_PER_EXAMPLE = 6
 
 
-def terms_of(text: str) -> set[str]:
-    """The distinct lower-case words of a text, and their stems."""
-    words = set(WORD.findall(text.lower()))
-    return words.union([stem + "*" for stem in {word[:STEM_LETTERS] for word in words if len(word) > STEM_LETTERS}])
+def terms_of(words: set[str]) -> set[str]:
+    """The words with their stems."""
+    return words.union(*([stem + "*" for stem in {word[:n] for word in words if len(word) > n}] for n in STEM_LETTERS))
 
 
-def votes_of(text: str, voters: Sequence[Voter]) -> int:
-    """A number whose n-th bit tells whether the n-th voter fires."""
-    terms = terms_of(text)
-    return sum(
-        1 << place
-        for place, voter in enumerate(voters)
-        if not (voter.terms and terms.isdisjoint(voter.terms)) and (not voter.pattern or voter.pattern.search(text))
-    )
+def words_of(text: str) -> set[str]:
+    """The distinct words of a text, in lower case."""
+    return set(WORD.findall(text.lower()))
+
+
+class TermFinder:
+    """Finds given terms in texts. Only words that begin like one of the terms are looked at closely."""
+
+    def __init__(self, terms: Iterable[str]):
+        self._places = {term: place for place, term in enumerate(terms)}
+        self._beginnings = {term[: STEM_LETTERS[0]] for term in self._places}
+
+    def terms_in(self, text: str) -> set[str]:
+        beginnings, length = self._beginnings, STEM_LETTERS[0]
+        return self._places.keys() & terms_of({word for word in words_of(text) if word[:length] in beginnings})
+
+    def places_in(self, text: str) -> list[int]:
+        """The positions, ascending, that the text's terms have among the given ones."""
+        return sorted(map(self._places.get, self.terms_in(text)))
+
+
+class Ballot:
+    """Gives for a text a number whose n-th bit tells whether the n-th voter fires."""
+
+    def __init__(self, voters: Sequence[Voter]):
+        self._voters, self._finder = voters, TermFinder(term for voter in voters for term in voter.terms)
+
+    def __call__(self, text: str) -> int:
+        terms = self._finder.terms_in(text)
+        return sum(
+            1 << place
+            for place, voter in enumerate(self._voters)
+            if not (voter.terms and terms.isdisjoint(voter.terms)) and (not voter.pattern or voter.pattern.search(text))
+        )
 
 
 def telling_terms(examples: DataFrame, min_precision: float, limit: int) -> list[str]:
@@ -72,7 +99,7 @@ def telling_terms(examples: DataFrame, min_precision: float, limit: int) -> list
 
     Terms are ranked by the Wilson lower bound of the share of toxic examples among those that hold them.
     """
-    terms = row_function(lambda text: " ".join(terms_of(text)), "string")("text")
+    terms = row_function(lambda text: " ".join(terms_of(words_of(text))), "string")("text")
     held = examples.select("toxic", terms.alias("terms")).selectExpr("toxic", "explode(split(terms, ' ')) AS term")
     tallies = held.groupBy("term").agg(F.count("*").alias("n"), F.round(F.sum("toxic"), 3).alias("k"))
     telling = tallies.where(f"term != '' AND n >= {MIN_SUPPORT} AND k >= {min_precision} * n")
@@ -86,13 +113,9 @@ def mined_voters(examples: DataFrame, max_terms: int) -> list[Voter]:
     The rare words of a much-copied toxic text look as telling as its insults. So every toxic example names only
     its surest few terms, and a term must be named by several examples.
     """
-    terms = telling_terms(examples, 0.9, max_terms)
-    ranks = {term: rank for rank, term in enumerate(terms)}
-
-    def surest(text: str) -> list[int]:
-        return sorted(ranks[term] for term in terms_of(text) & ranks.keys())[:NAMED_TERMS_PER_EXAMPLE]
-
-    named = examples.where("toxic = 1").select(row_function(surest, "array<int>")("text").alias("ranks"))
+    terms = telling_terms(examples, MINED_PRECISION, max_terms)
+    ranks = row_function(TermFinder(terms).places_in, "array<int>")("text")
+    named = examples.where("toxic = 1").select(F.slice(ranks, 1, NAMED_TERMS_PER_EXAMPLE).alias("ranks"))
     backed = named.select(F.explode("ranks").alias("rank")).groupBy("rank").count().where(f"count >= {MIN_SUPPORT}")
     lexicon = [terms[rank] for rank in sorted(row.rank for row in backed.collect())]
     return [

@@ -6,7 +6,7 @@ import pytest
 from lendscope import storage
 from lendscope.llm.label_model import LabelModel
 from lendscope.llm.toxicity import train_toxicity
-from lendscope.llm.voters import VOTERS, votes_of
+from lendscope.llm.voters import VOTERS, Ballot
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -50,7 +50,7 @@ def test_the_label_model_finds_accuracies_and_discounts_an_echo():
     ],
 )
 def test_voters(text, names):
-    assert {voter.name for place, voter in enumerate(VOTERS) if votes_of(text, VOTERS) >> place & 1} == names
+    assert {voter.name for place, voter in enumerate(VOTERS) if Ballot(VOTERS)(text) >> place & 1} == names
 
 
 def test_without_labels_the_classifier_learns_from_the_voters(spark):
