@@ -6,7 +6,6 @@ All of them work on cases: a model's latest valid score for a loan that was repa
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.concurrency import run_concurrently
