@@ -3,7 +3,6 @@
 import random
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
