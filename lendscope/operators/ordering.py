@@ -11,7 +11,7 @@ import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendscope import storage
@@ -70,7 +70,7 @@ def running_totals(
         ordered = Window.partitionBy(*by).orderBy(direction(value))
         return _by_group(frame, by).withColumns(
             _sums(counts, "cum_", ordered.rowsBetween(Window.unboundedPreceding, 0))
-            | _sums(counts, "total_", _whole(ordered))
+            | _sums(counts, "total_", whole(ordered))
         )
 
     ranged = with_ranges(frame, {_RANGE: (value, cuts)})
@@ -78,7 +78,7 @@ def running_totals(
     across = Window.partitionBy(*by).orderBy(direction(_RANGE))
     carried = subtotals.withColumns(
         _sums(counts, "", across.rowsBetween(Window.unboundedPreceding, -1))
-        | _sums(counts, "total_", _whole(across))
+        | _sums(counts, "total_", whole(across))
     )
     # What earlier ranges add up to enters each range as an extra first row, which spares a join.
     opened = ranged.unionByName(carried, allowMissingColumns=True)
@@ -100,7 +100,7 @@ def row_numbers(frame: DataFrame, by: Sequence[str], order: Sequence[str | Colum
     ranges = _range_count(stored)
     if ranges == 1:
         ordered = Window.partitionBy(*by).orderBy(*order)
-        position, size = F.row_number().over(ordered).cast("bigint"), F.count("*").over(_whole(ordered))
+        position, size = F.row_number().over(ordered).cast("bigint"), F.count("*").over(whole(ordered))
         return _by_group(stored, by).withColumns({"position": position, "group_size": size})
 
     # Spark draws the bounds of the ranges anew for every plan, so the numbered rows are stored.
@@ -115,7 +115,7 @@ def row_numbers(frame: DataFrame, by: Sequence[str], order: Sequence[str | Colum
         *by,
         _RANGE,
         (F.sum("_rows").over(across) - F.col("_last")).alias("_shift"),
-        F.sum("_rows").over(_whole(across)).alias("group_size"),
+        F.sum("_rows").over(whole(across)).alias("group_size"),
     )
     shifted = lookup_join(numbered, storage.materialize(shifts), [*by, _RANGE])
     return shifted.select(*frame.columns, F.expr("_row + _shift AS position"), "group_size")
@@ -145,6 +145,11 @@ def with_ranges(frame: DataFrame, searches: Mapping[str, tuple[str, Sequence[flo
     return found.selectExpr(*kept, *(f"int({name}) AS {name}" for name in map(quoted, searches)))
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """The window's whole partition, in the same order, so that it shares a sort with the window's running sums."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _range_count(stored: DataFrame) -> int:
     size = storage.stored_bytes(stored)
     if size < MIN_RANGES * MIN_RANGE_BYTES:
@@ -162,7 +167,3 @@ def _by_group(small: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _sums(counts: Sequence[str], prefix: str, window) -> dict[str, Column]:
     return {prefix + name: F.sum(name).over(window) for name in counts}
-
-
-def _whole(window):
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -17,7 +17,7 @@ from lendscope.functions.periods import day_of
 from lendscope.functions.sql import quoted
 from lendscope.operators.features import add_solvency_features, clean_features
 from lendscope.operators.ordering import top_rows
-from lendscope.operators.sketches import for_sketching
+from lendscope.operators.sketches import merge_group
 from lendscope.schema import EmptyDatasetError, require_columns, require_rows
 
 # 2^14 registers per sketch give a standard error of 0.8%.
@@ -84,19 +84,23 @@ def summarize_groups(frame: DataFrame, by: Sequence[str], columns: Sequence[str]
 
 def summarize_approximately(frame: DataFrame) -> DataFrame:
     """Exact missing counts and sketched cardinalities, in one scan that shuffles only the sketches."""
-    figures = []
-    for field in frame.schema:
+    partial, figures = [F.expr("count(*) AS n")], []
+    for place, field in enumerate(frame.schema):
         value = _present_value(field)
-        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})"
+        partial += [
+            F.expr(f"count({value}) AS present_{place}"),
+            F.expr(f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS}) AS sketch_{place}"),
+        ]
         figures.append(
             F.struct(
                 F.lit(field.name).alias("column_name"),
-                F.expr("count(*) AS n_rows"),
-                F.expr(f"count(*) - count({value}) AS n_missing"),
-                F.expr(f"hll_sketch_estimate({sketch}) AS cardinality"),
+                F.expr("coalesce(sum(n), 0) AS n_rows"),
+                F.expr(f"coalesce(sum(n - present_{place}), 0) AS n_missing"),
+                F.expr(f"hll_sketch_estimate(hll_union_agg(sketch_{place})) AS cardinality"),
             )
         )
-    return for_sketching(frame).agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    merged = frame.groupBy(merge_group()).agg(*partial).agg(F.array(*figures).alias("columns"))
+    return merged.select(F.inline("columns"))
 
 
 def class_distribution(frame: DataFrame, target: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Estimates with a known error, for screening tables that are too large to sort.
 
-Each takes one scan into mergeable quantile sketches. A distribution is then stood in for by a fixed
-number of equally heavy points, so the error is one of rank, and neither ties nor outliers affect it.
+Each takes one scan into quantile sketches, which are merged in two levels: first within groups of tasks, each
+of which is then stood in for by a fixed number of points, and then across the groups by weighing their points.
+The error is one of rank, so neither ties nor outliers affect it, and it does not grow with the number of groups.
 """
 
 from collections.abc import Sequence
@@ -10,29 +11,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.distributions import finite_values
+from lendscope.operators.ordering import whole
 
 # A sketch misplaces a rank by 1/ACCURACY of the rows at most, and the points add 1/(2*POINTS). Two
 # sketched distributions thus give an AUC or a KS statistic within 0.0014 of the exact one.
 ACCURACY = 5_000
 POINTS = 1_000
-# One task merges the sketches of all the others, so their number must not grow with the table.
-MAX_SKETCHING_TASKS = 4_096
+# One task merges the sketches of this many others, however many the scan has.
+TASKS_PER_MERGE = 1_024
 
 
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """The same rows in a bounded number of tasks, without a shuffle."""
-    return frame.coalesce(MAX_SKETCHING_TASKS)
+def merge_group() -> Column:
+    """A grouping key that is the same for the rows of :data:`TASKS_PER_MERGE` neighbouring tasks."""
+    return F.expr(f"spark_partition_id() DIV {TASKS_PER_MERGE}")
 
 
 def approximate_percentiles(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature and ``percent`` from 1 to 99: the exact count ``n`` and a value ``edge`` near that rank."""
-    sketched = (
-        for_sketching(finite_values(frame, features))
-        .groupBy("feature")
-        .agg(F.count("*").alias("n"), _sketch([percent / 100 for percent in range(1, 100)]).alias("edges"))
+    ordered = Window.partitionBy("feature").orderBy("point")
+    stepped = _weighted_points(finite_values(frame, features), ["feature"]).withColumns(
+        {
+            "cum": F.sum("weight").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "total": F.sum("weight").over(whole(ordered)),
+        }
+    )
+    spans = stepped.selectExpr("*", "100 * (cum - weight) DIV total + 1 AS low", "100 * cum DIV total AS high")
+    listed = spans.where("low <= high").selectExpr(
+        "feature", "explode(sequence(int(low), int(high))) AS percent", f"total DIV {POINTS} AS n", "point AS edge"
     )
-    listed = sketched.selectExpr("feature", "n", "posexplode(edges) AS (place, edge)")
-    return listed.selectExpr("feature", "place + 1 AS percent", "n", "edge")
+    return listed.where("percent < 100")
 
 
 def approximate_ks(expected: DataFrame, actual: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -48,30 +55,33 @@ def approximate_ranking(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     return compared.selectExpr(*by, "n_0 + n_1 AS n", "n_1 AS positives", "auc", "2 * auc - 1 AS gini", "ks")
 
 
-def _sketch(shares: Sequence[float]) -> Column:
-    listed = F.split(F.lit(",".join(map(repr, shares))), ",").cast("array<double>")
-    return F.percentile_approx("value", listed, ACCURACY)
+def _weighted_points(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and merge group, :data:`POINTS` rows: a ``point`` each, with the group's count as their ``weight``."""
+    midpoints = F.split(F.lit(",".join(repr((step + 0.5) / POINTS) for step in range(POINTS))), ",")
+    points = F.percentile_approx("value", midpoints.cast("array<double>"), ACCURACY)
+    sketched = values.groupBy(*keys, merge_group()).agg(F.count("*").alias("weight"), points.alias("points"))
+    return sketched.select(*keys, "weight", F.explode("points").alias("point"))
 
 
 def _compare_sides(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The largest gap between sides 0 and 1, and the chance that a value of side 1 is the higher one."""
-    midpoints = [(step + 0.5) / POINTS for step in range(POINTS)]
-    sides = for_sketching(values).groupBy(*keys, "side")
-    sketched = sides.agg(F.count("*").alias("n"), _sketch(midpoints).alias("points"))
-    # Each window holds 2 * POINTS rows at most. Tied points enter its running sums together.
+    # Each window holds 2 * POINTS rows per merge group. Tied points enter its running sums together.
     up_to = Window.partitionBy(*keys).orderBy("point")
-    tied = up_to.rangeBetween(Window.currentRow, Window.currentRow)
-    stepped = sketched.select(*keys, "side", "n", F.explode("points").alias("point")).withColumns(
+    frames = {"cum": up_to, "tied": up_to.rangeBetween(Window.currentRow, Window.currentRow), "all": whole(up_to)}
+    stepped = _weighted_points(values, [*keys, "side"]).withColumns(
         {
-            "cum_0": F.sum(1 - F.col("side")).over(up_to),
-            "cum_1": F.sum("side").over(up_to),
-            "tied_0": F.sum(1 - F.col("side")).over(tied),
+            f"{name}_{side}": F.sum(F.expr(f"IF(side = {side}, weight, 0)")).over(frame)
+            for name, frame in frames.items()
+            for side in (0, 1)
         }
     )
-    compared = stepped.groupBy(*keys).agg(
-        F.expr("max(IF(side = 0, n, NULL)) AS n_0"),
-        F.expr("max(IF(side = 1, n, NULL)) AS n_1"),
-        F.expr(f"max(abs(cum_0 - cum_1)) / {POINTS} AS ks"),
-        F.expr(f"sum(side * (cum_0 - tied_0 / 2)) / {POINTS * POINTS} AS auc"),
+    pairs_won = "sum(side * weight * (cum_0 - tied_0 / 2))"
+    return (
+        stepped.where("all_0 > 0 AND all_1 > 0")
+        .groupBy(*keys)
+        .agg(
+            *(F.expr(f"max(all_{side}) DIV {POINTS} AS n_{side}") for side in (0, 1)),
+            F.expr("round(max(abs(cum_0 / all_0 - cum_1 / all_1)), 12) AS ks"),
+            F.expr(f"round({pairs_won} / max(all_0) / max(all_1), 12) AS auc"),
+        )
     )
-    return compared.where("n_0 IS NOT NULL AND n_1 IS NOT NULL")
