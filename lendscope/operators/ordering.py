@@ -64,7 +64,7 @@ def running_totals(
     ``frame`` is a stored table with one row per group and numeric, non-null ``value``.
     """
     direction = F.desc_nulls_first if descending else F.asc_nulls_first
-    ranges = _range_count(frame)
+    ranges = range_count(frame)
     cuts = balanced_cuts(frame, value, ranges)
     if not cuts:
         ordered = Window.partitionBy(*by).orderBy(direction(value))
@@ -96,8 +96,12 @@ def row_numbers(frame: DataFrame, by: Sequence[str], order: Sequence[str | Colum
     ``order`` has to tell all rows of a group apart. Its later columns also cut long runs of ties in the
     first one into ranges.
     """
-    stored = storage.materialize(frame)
-    ranges = _range_count(stored)
+    return number_stored(storage.materialize(frame), by, order)
+
+
+def number_stored(stored: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """As :func:`row_numbers`, for a table that is stored already."""
+    ranges = range_count(stored)
     if ranges == 1:
         ordered = Window.partitionBy(*by).orderBy(*order)
         position, size = F.row_number().over(ordered).cast("bigint"), F.count("*").over(whole(ordered))
@@ -118,7 +122,7 @@ def row_numbers(frame: DataFrame, by: Sequence[str], order: Sequence[str | Colum
         F.sum("_rows").over(whole(across)).alias("group_size"),
     )
     shifted = lookup_join(numbered, storage.materialize(shifts), [*by, _RANGE])
-    return shifted.select(*frame.columns, F.expr("_row + _shift AS position"), "group_size")
+    return shifted.select(*stored.columns, F.expr("_row + _shift AS position"), "group_size")
 
 
 def balanced_cuts(frame: DataFrame, value: str, ranges: int) -> list[float]:
@@ -150,7 +154,8 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _range_count(stored: DataFrame) -> int:
+def range_count(stored: DataFrame) -> int:
+    """Into how many ranges a stored table is cut; 1 if it is small enough for a plain window."""
     size = storage.stored_bytes(stored)
     if size < MIN_RANGES * MIN_RANGE_BYTES:
         return 1
