@@ -16,8 +16,8 @@ from math import exp, log, sqrt
 import pytest
 
 from lendscope.plans import drift, encoding, evaluation, lending, profiling, scoring
-from lendscope.streaming import requests, scores
-from tests.support import NAN, add_rows, application, logged, outcome, run_selected_jobs, version
+from lendscope.streaming import applications, requests, scores
+from tests.support import NAN, add_rows, application, logged, outcome, rows_of, run_selected_jobs, version
 
 SCORES = (0.9, 0.6, 0.6, 0.3, 0.2, 0.1, 0.1, 0.1, 0.1, 0.0)
 JANUARY, MARCH, JUNE = date(2025, 1, 1), date(2024, 3, 31), date(2024, 6, 30)
@@ -83,6 +83,18 @@ EXPECTED = {
     evaluation.precision_recall_curve: ("threshold == 0.6", "n_flagged precision recall f1", [(3, 2 / 3, 1, 0.8)]),
     evaluation.average_precision: ("n == 10", "model_id average_precision", [(1, 1 / 2 + 1 / 3), (2, 0.2)]),
     evaluation.ks_separation: ("ks >= 0", "ks threshold grade", [(0, 0.1, "weak"), (7 / 8, 0.6, "exceptional")]),
+    drift.ks_drift_approx: (
+        f"feature == 'credit_score' and abs(ks - {SCORE_KS}) <= 0.0014",
+        "n_expected n_actual ks_alert",
+        [(11, 4, True)],
+    ),
+    # The credit scores of 2024 have a mean of 550 and a variance of 1,000.
+    applications.stream_features: (
+        "application_id in (6, 15)",
+        "norm_credit_score credit_score_band risky_default_score dti estimated_monthly_payment is_female",
+        [(0, "Poor", 100, 0.25, 120, 1), (150 / sqrt(1000), "Good", -50, 0.25, 120, 0)],
+    ),
+    applications.stream_drift: ("feature == 'credit_score'", "week_start psi", [(date(2024, 12, 30), SCORE_PSI)]),
     evaluation.ranking_metrics_approx: ("model_id == 1", "auc ks", [(15.5 / 16, 7 / 8)]),
     evaluation.best_thresholds: (
         "model_id == 1 and threshold == 0.6",
@@ -258,3 +270,18 @@ def test_result(job, results):
     condition, columns, expected = EXPECTED[job]
     found = results[job].result().to_pandas().query(condition)[columns.split()]
     assert sorted(found.itertuples(index=False, name=None)) == [pytest.approx(row, nan_ok=True) for row in expected]
+
+
+def test_a_threshold_that_was_perfect_before_production(spark, tmp_path):
+    # Every criterion picks 0.6. Of the later loans, it flags both on that very score and misses one default.
+    earlier, later = [(0.8, 1), (0.6, 1), (0.4, 0)], [(0.6, 1), (0.6, 0), (0.59, 1), (0.2, 0), (0.1, 0)]
+    cases = [(*case, "2024-12-31 23:59:59") for case in earlier] + [(*case, "2025-01-01") for case in later]
+    folder = add_rows(
+        tmp_path,
+        model_scores=[logged(number, 1, number, score, when) for number, (score, _, when) in enumerate(cases)],
+        loan_outcomes=[outcome(number, defaulted) for number, (_, defaulted, _) in enumerate(cases)],
+    )
+    delivered = {"f1": 1 / 2, "ks": 1 / 2 - 1 / 3, "mcc": 1 / 6, "youden": 1 / 2 - 1 / 3}
+    columns = "criterion threshold tuned_value later_value tp fp fn tn".split()
+    expected = [pytest.approx((criterion, 0.6, 1, value, 1, 1, 1, 2)) for criterion, value in delivered.items()]
+    assert rows_of(evaluation.threshold_backtest(spark, folder), *columns) == expected
