@@ -20,7 +20,7 @@ from lendscope import storage
 from lendscope.functions.codegen import in_short_methods
 from lendscope.functions.numeric import sigmoid
 from lendscope.functions.sql import balanced_sum, double
-from lendscope.models import Fork, Leaf
+from lendscope.models import Fork, Leaf, StoredModel, Term
 from lendscope.settings import Backend
 
 # A Newton step this small leaves an error of about its square.
@@ -30,11 +30,15 @@ MAX_NEWTON_STEPS = 25
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept and one weight per predictor, and whether the search for them met its tolerance."""
+    """An intercept and one weight per predictor, and whether the search for them met its tolerance.
+
+    ``means`` are those of the predictors in training. They play no part in a prediction, only in its explanation.
+    """
 
     intercept: float
     weights: Sequence[float]
     converged: bool
+    means: Sequence[float] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int, penalty: float, *, standardize: bool) -> Self:
@@ -48,6 +52,7 @@ class LogisticModel:
         for _ in range(MAX_NEWTON_STEPS):
             loss, gradient, curvature = _derivatives(rows, coefficients)
             if ridge is None:
+                means = _means(curvature).tolist()
                 ridge = np.diag([*(2 * penalty * (_variances(curvature) if standardize else np.ones(width))), 0.0])
             loss += coefficients @ ridge @ coefficients / 2
             if loss > lowest + 1e-12:
@@ -59,13 +64,18 @@ class LogisticModel:
             if converged := bool(np.abs(step).max() <= LAST_NEWTON_STEP):
                 break
         *weights, intercept = coefficients.tolist()
-        return cls(intercept, weights, converged)
+        return cls(intercept, weights, converged, means)
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1."""
         terms = [f"features[{place}] * {double(weight)}" for place, weight in enumerate(self.weights)]
         return rows.withColumn("probability", in_short_methods(sigmoid(F.expr(balanced_sum(terms)) + self.intercept)))
 
+    def as_stored(self, spark: SparkSession, features: Sequence[str]) -> StoredModel:
+        """The same margin over the named predictors, as terms that are 0 at the means."""
+        terms = tuple(map(Term, features, self.means or [0.0] * len(features), self.weights))
+        return StoredModel(0, self.intercept + math.fsum(term.center * term.weight for term in terms), terms, {})
+
     def save(self, spark: SparkSession, folder: str) -> None:
         storage.write_document(spark, f"{folder}/coefficients.json", asdict(self))
 
@@ -110,6 +120,10 @@ class BoostedTrees:
         """Each predictor's share of the trees' impurity gain."""
         return self.ensemble.featureImportances.toArray().tolist()
 
+    def as_stored(self, spark: SparkSession, features: Sequence[str]) -> StoredModel:
+        """The same margin over the named predictors."""
+        return StoredModel(0, 0.0, (), self.plain_trees(spark, features))
+
     def plain_trees(self, spark: SparkSession, features: Sequence[str]) -> dict[int, Fork | Leaf]:
         """The trees of a stored model with the same margin, numbered from 1.
 
@@ -187,9 +201,14 @@ def _derivatives(rows: DataFrame, coefficients: np.ndarray) -> tuple[float, np.n
     return means[0], means[1 : 1 + size], means[1 + size :].reshape(size, size)
 
 
+def _means(curvature: np.ndarray) -> np.ndarray:
+    """The predictors' means, of which the intercept's row of the Hessian at zero holds a quarter."""
+    return 4 * curvature[-1, :-1]
+
+
 def _variances(curvature: np.ndarray) -> np.ndarray:
     """The predictors' variances, from the Hessian at zero: a quarter of their second moments. A constant counts 1."""
-    variances = 4 * curvature.diagonal()[:-1] - (4 * curvature[-1, :-1]) ** 2
+    variances = 4 * curvature.diagonal()[:-1] - _means(curvature) ** 2
     return np.where(variances > 1e-10, variances, 1.0)
 
 

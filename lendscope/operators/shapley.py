@@ -49,23 +49,29 @@ def base_value(model: StoredModel) -> float:
     return model.intercept + math.fsum(reached)
 
 
+def as_sql(inputs: DataFrame, models: Sequence[StoredModel]) -> tuple[DataFrame, dict[tuple[int, str], str]]:
+    """The inputs with working columns, and over these the SQL of each Shapley value by model id and feature."""
+    widened, columns = _tree_effects(inputs, models, order=1)
+    values = {}
+    for model in models:
+        for feature in model.features:
+            terms = [term_value(term) for term in model.terms if term.feature == feature]
+            values[model.model_id, feature] = " + ".join([columns.get((model.model_id, feature), "0D"), *terms])
+    return widened, values
+
+
 def with_contributions(inputs: DataFrame, models: Sequence[StoredModel]) -> DataFrame:
     """Add the array ``contributions``, with one struct per model and feature.
 
     Its fields are ``model_id``, ``feature``, ``feature_value``, ``contribution`` and ``base_value``. A
     model's base value and its contributions add up to the row's margin.
     """
-    effects, columns = _tree_effects(inputs, models, order=1)
-    entries = []
-    for model in models:
-        base = double(base_value(model))
-        for feature in model.features:
-            parts = [columns.get((model.model_id, feature), "0D")]
-            parts += [term_value(term) for term in model.terms if term.feature == feature]
-            entries.append(f"{model.model_id}L, '{feature}', {feature}, {' + '.join(parts)}, {base}")
+    widened, values = as_sql(inputs, models)
+    bases = {model.model_id: double(base_value(model)) for model in models}
+    entries = [f"{model}L, '{name}', {name}, {value}, {bases[model]}" for (model, name), value in values.items()]
     fields = "model_id: bigint, feature: string, feature_value: double, contribution: double, base_value: double"
     structs = [f"CAST(struct({entry}) AS struct<{fields}>)" for entry in entries]
-    return effects.select(*inputs.columns, array_of(structs, f"struct<{fields}>").alias("contributions"))
+    return widened.select(*inputs.columns, array_of(structs, f"struct<{fields}>").alias("contributions"))
 
 
 def contributions(inputs: DataFrame, models: Sequence[StoredModel], keep: Sequence[str] = ()) -> DataFrame:
@@ -79,8 +85,8 @@ def with_interactions(inputs: DataFrame, models: Sequence[StoredModel]) -> tuple
 
     Also returns the model id and the two features that each place of the array stands for.
     """
-    effects, columns = _tree_effects(inputs, models, order=2)
-    return effects.select(*inputs.columns, array_of(columns.values(), "double").alias("interactions")), list(columns)
+    widened, columns = _tree_effects(inputs, models, order=2)
+    return widened.select(*inputs.columns, array_of(columns.values(), "double").alias("interactions")), list(columns)
 
 
 def _tree_effects(inputs: DataFrame, models: Sequence[StoredModel], order: int) -> tuple[DataFrame, dict]:

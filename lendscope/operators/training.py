@@ -1,7 +1,7 @@
 """Binary classifiers that are fitted, saved and applied together with the preparation of their inputs."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.functions import confusion
+from lendscope.functions.sql import double
+from lendscope.operators import shapley
 from lendscope.operators.learners import BoostedTrees, LogisticModel
 from lendscope.operators.preparation import PREPARATIONS, Preparation
 from lendscope.operators.ranking import ranking_metrics
@@ -86,6 +88,26 @@ class Classifier:
         """The ``keep`` columns and the ``probability`` of class 1, whatever is missing or unseen."""
         return self.model.with_probability(self.preparation.transform(loans, keep)).select(*keep, "probability")
 
+    def explain(self, loans: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Per loan and input or ``feature``: the ``keep`` columns, its ``contribution`` and the ``base_value``.
+
+        A contribution sums the exact Shapley values of the predictors that encode the feature. Those of a loan
+        and the base value add up to the log-odds of its :meth:`predict`.
+        """
+        sources = {f"_predictor_{place}": one.source for place, one in enumerate(self.preparation.predictors)}
+        model = self.model.as_stored(loans.sparkSession, list(sources))
+        columns = [F.col("features")[place].alias(name) for place, name in enumerate(sources)]
+        effects, values = shapley.as_sql(self.preparation.transform(loans, keep).select(*keep, *columns), [model])
+        parts = defaultdict(list)
+        for name, source in sources.items():
+            parts[source].append(values.get((model.model_id, name), "0D"))
+        entries = ", ".join(f"'{source}', {' + '.join(terms)}" for source, terms in parts.items())
+        return effects.select(
+            *keep,
+            F.expr(f"stack({len(parts)}, {entries}) AS (feature, contribution)"),
+            F.expr(f"{double(shapley.base_value(model))} AS base_value"),
+        )
+
     def importances(self) -> dict[str, float]:
         """Each input's or feature's share of the trees' gain, largest first; empty for a model without trees."""
         gains = Counter()

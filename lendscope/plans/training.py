@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.concurrency import map_concurrently
+from lendscope.functions.sql import array_of, double
 from lendscope.models import StoredModel
 from lendscope.operators import scoring
 from lendscope.operators.contests import judge_champion
@@ -18,7 +19,8 @@ from lendscope.operators.preparation import AllFeatures, AsTheyAre, Standardized
 from lendscope.operators.scores import latest_scores
 from lendscope.operators.training import Classifier, TrainingSet, class_sizes, held_out_metrics
 from lendscope.plans import inputs
-from lendscope.schema import INPUTS, KEY, TARGET, require_columns
+from lendscope.plans.scoring import DEFAULT_GRIDS
+from lendscope.schema import INPUTS, KEY, NUMERIC_INPUTS, TARGET, require_columns
 from lendscope.settings import DEFAULTS, Backend, Settings
 from lendscope.sources.loan_files import read_loans
 from lendscope.sources.registry import CANDIDATE, CHALLENGER, lineup
@@ -234,13 +236,66 @@ def apply_trained_model(
 
     ``input_path`` names CSV or JSON files to score instead of the table of applications.
     """
+    model, loans, keep = _registered_with_loans(spark, data_dir, settings, name, input_path)
+    return model.predict(loans, keep)
+
+
+def explain_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    name: str = "approval",
+    input_path: str | None = None,
+) -> DataFrame:
+    """Split each application's log-odds under a registered model into exact Shapley contributions by feature.
+
+    The model and the applications are chosen as for ``apply_trained_model``.
+    """
+    model, loans, keep = _registered_with_loans(spark, data_dir, settings, name, input_path)
+    return model.explain(storage.spread(loans, *keep), keep)
+
+
+def vary_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    name: str = "approval",
+    input_path: str | None = None,
+    feature: str = "credit_score",
+    grid: Sequence[float] | None = None,
+    average: bool = False,
+) -> DataFrame:
+    """Give each application's probability under a registered model along a grid of one numeric input.
+
+    The features that derive from the input follow it, and a whole-numbered input takes the grid's whole parts.
+    With ``average``, the curves are averaged into the model's partial dependence.
+    """
+    require_columns(NUMERIC_INPUTS, [feature], "the set of numeric inputs")
+    points = dict.fromkeys(grid or DEFAULT_GRIDS.get(feature, ()))
+    if not points:
+        raise ValueError("at least one grid value is needed")
+    model, loans, keep = _registered_with_loans(spark, data_dir, settings, name, input_path)
+    copies = storage.spread(loans, *keep).withColumn("grid_value", F.explode(array_of(map(double, points), "double")))
+    changed = copies.withColumn(feature, F.col("grid_value").try_cast(loans.schema[feature].dataType))
+    curves = model.predict(changed, [*keep, "grid_value"])
+    if not average:
+        return curves
+    return curves.groupBy("grid_value").agg(F.count("*").alias("n"), F.avg("probability").alias("mean_probability"))
+
+
+def _registered_with_loans(
+    spark: SparkSession, data_dir: str, settings: Settings, name: str, input_path: str | None
+) -> tuple[Classifier, DataFrame, list[str]]:
+    """The newest model of a name, the loans to apply it to, and the columns that identify these."""
     registry = Workspace(spark, settings.output_dir).registry()
     model_id = registry.find(name)
     if model_id is None:
         raise LookupError(f"no model named {name!r} is registered in the output folder")
     loans = read_loans(spark, input_path) if input_path else inputs.applications(spark, data_dir, [KEY, *INPUTS])
     keep = [KEY] if KEY in loans.columns else loans.columns
-    return Classifier.load(spark, registry.model_path(model_id)).predict(loans, keep)
+    return Classifier.load(spark, registry.model_path(model_id)), loans, keep
 
 
 class _Attempt(NamedTuple):

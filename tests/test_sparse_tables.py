@@ -30,6 +30,7 @@ NEED_TRAINING_ROWS = {
     "challenge_champion",
     "compare_backends",
 }
+NEED_A_TRAINED_MODEL = {"apply_trained_model", "explain_trained_model", "vary_trained_model"}
 
 every_job = pytest.mark.parametrize("job", all_jobs().values(), ids=all_jobs())
 
@@ -91,10 +92,10 @@ def check(job, run, folder: str, lacking_rows: set[str], lacking_a_model: set[st
 @every_job
 def test_on_empty_tables(job, empty_tables, on_empty_tables):
     # A request is answered only once, so it must not be answered without a model.
-    lacking_a_model = {"apply_trained_model", "score_requests"}
+    lacking_a_model = NEED_A_TRAINED_MODEL | {"score_requests"}
     check(job, on_empty_tables[job], empty_tables, NEED_ROWS | NEED_LABELS | NEED_TRAINING_ROWS, lacking_a_model)
 
 
 @every_job
 def test_on_blank_tables(job, blank_tables, on_blank_tables):
-    check(job, on_blank_tables[job], blank_tables, NEED_LABELS | NEED_TRAINING_ROWS, {"apply_trained_model"})
+    check(job, on_blank_tables[job], blank_tables, NEED_LABELS | NEED_TRAINING_ROWS, NEED_A_TRAINED_MODEL)
