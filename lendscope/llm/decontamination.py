@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from lendscope import storage
 from lendscope.functions.sql import array_of
 from lendscope.llm import simhash
-from lendscope.llm.frames import attach, spare_name, text_of
+from lendscope.llm.frames import attach, text_of
+from lendscope.llm.selection import rows_in, rows_not_in
 
 # The window widths, in words. They are odd, so that no bit of a fingerprint is ever tied.
 WIDTHS = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
@@ -53,7 +54,7 @@ def find_leaks(
 
     places = _candidates(texts, items, radius).groupBy("id", "text_hash")
     places = storage.materialize(places.agg(F.collect_set(F.struct("item", "length", "begin")).alias("places")))
-    suspects = attach(texts, places, "inner", id=F.col("id"), text_hash=F.col("text_hash"))
+    suspects = rows_in(texts, places, id=F.col("id"), text_hash=F.col("text_hash"))
     compared = _compared(suspects, _weighted_shingles(items, shingle_words), shingle_words)
     best = F.expr("max(struct(similarity, -first_word, first_word)) AS best")
     leaks = compared.groupBy("id", "text_hash", "item").agg(best).where(F.col("best.similarity") >= threshold)
@@ -80,10 +81,8 @@ def flag_leaks(documents: DataFrame, leaks: DataFrame, *, key: str = "doc_id", t
 
 def drop_leaks(documents: DataFrame, leaks: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows without a leak, unchanged."""
-    mark = spare_name(documents)
-    leaking = leaks.groupBy(F.col(key).alias("id"), "text_hash").agg(F.count("*").alias(mark))
-    marked = attach(documents, storage.materialize(leaking), id=F.col(key), text_hash=F.xxhash64(text))
-    return marked.where(F.col(mark).isNull()).drop(mark)
+    leaking = storage.materialize(leaks.select(F.col(key).alias("id"), "text_hash").distinct())
+    return rows_not_in(documents, leaking, id=F.col(key), text_hash=F.xxhash64(text))
 
 
 def _words(text: str) -> Column:

@@ -84,26 +84,3 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     seen = Observation()
     stored = storage.materialize(frame.observe(seen, *(value.alias(name) for name, value in measures.items())))
     return stored, seen.get
-
-
-def new_contents(contents: DataFrame, digests: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows of ``contents`` whose ``digest`` is not among the ``known`` ones.
-
-    ``digests`` is a stored table with the digest of every row of ``contents``. It tells which contents occur
-    only once, and these, usually the bulk, need no shuffle to be made distinct.
-    """
-    marked = digests.selectExpr("digest", "false AS known").union(known.selectExpr("digest", "true"))
-    kind = F.expr("CASE WHEN bool_or(known) THEN 'known' WHEN count(*) = 1 THEN 'single' ELSE 'repeated' END")
-    kinds = storage.materialize(marked.groupBy("digest").agg(kind.alias("kind")))
-    counts = dict.fromkeys(("known", "single", "repeated"), 0) | dict(kinds.groupBy("kind").count().collect())
-
-    def matched(condition: str, how: str) -> DataFrame:
-        return attach(contents, storage.materialize(kinds.where(condition)), how, digest=F.col("digest"))
-
-    if counts["single"] <= counts["known"] + counts["repeated"]:
-        single = matched("kind = 'single'", "inner")
-    else:
-        single = matched("kind != 'single'", "left").where("kind IS NULL")
-    if not counts["repeated"]:
-        return single.drop("kind")
-    return single.drop("kind").unionByName(matched("kind = 'repeated'", "inner").drop("kind").distinct())

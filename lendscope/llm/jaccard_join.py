@@ -25,6 +25,7 @@ from lendscope import storage
 from lendscope.llm.components import connected_components
 from lendscope.llm.frames import attach, broadcast_if_small, bytes_of, is_small, row_function, spare_name, with_fields
 from lendscope.llm.partenum import PartEnum, parity_sketch, sketch_distances
+from lendscope.llm.selection import rows_in, rows_not_in
 from lendscope.llm.shingles import hashed_set, shingle_set
 
 # A bucket is dealt by hash into blocks of about this many members; a task holds two blocks at a time.
@@ -69,7 +70,7 @@ class JaccardJoin:
         suspects = storage.materialize(suspects.select("id", "text_hash", "node", "size", "sketch"))
         self._sketches = suspects.select("node", "size", "sketch")
         wanted = suspects.select("id", "text_hash", "node")
-        fetched = attach(texts, wanted, "inner", id=F.col("id"), text_hash=F.col("text_hash"))
+        fetched = rows_in(texts, wanted, id=F.col("id"), text_hash=F.col("text_hash"))
         self._texts = storage.materialize(fetched.select("node", "text").distinct())
 
     def groups(self) -> DataFrame:
@@ -91,10 +92,12 @@ class JaccardJoin:
         fate = spare_name(self._documents)
         verdict = F.when(~F.bool_or(stays), "goes").when(F.count("*") > 1, "repeats").alias(fate)
         fates = storage.materialize(grouped.groupBy("id", "text_hash").agg(verdict).dropna(subset=fate))
-        single = attach(self._documents, fates, **self._identity).where(F.col(fate).isNull())
+        single = rows_not_in(self._documents, fates, **self._identity)
         repeats = fates.where(F.col(fate) == "repeats").withColumn(fate, F.struct("id", "text_hash"))
-        repeated = attach(self._documents, repeats, "inner", **self._identity).dropDuplicates([fate])
-        return single.drop(fate).unionByName(repeated.drop(fate))
+        if repeats.isEmpty():
+            return single
+        repeated = rows_in(self._documents, storage.materialize(repeats), **self._identity).dropDuplicates([fate])
+        return single.unionByName(repeated.drop(fate))
 
     def classes(self) -> DataFrame:
         """Per input row: its id, and as ``class_id`` the smallest id among the rows with the same non-empty set."""

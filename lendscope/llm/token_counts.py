@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.llm.frames import attach, new_contents, row_function, text_of
+from lendscope.llm.frames import attach, row_function, text_of
+from lendscope.llm.selection import new_contents
 from lendscope.llm.vocabularies import read_vocabulary
 
 # The library that reads each kind of tokenizer file.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendscope import storage
 from lendscope.llm.frames import attach, broadcast_if_small, row_function, text_of
 from lendscope.llm.label_model import LabelModel
+from lendscope.llm.selection import rows_in
 from lendscope.llm.voters import VOTERS, Ballot, TermFinder, Voter, mined_voters, telling_terms
 
 # The default voters can form 3 * 2**16 combinations of votes and label at most, and form a few hundred.
@@ -89,7 +90,7 @@ def train_toxicity(
 
 
 def _fetch(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    return attach(texts, chosen, "inner", id=F.col("id"), text_hash=F.col("text_hash"))
+    return rows_in(texts, chosen, id=F.col("id"), text_hash=F.col("text_hash"))
 
 
 def _labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import storage
-from lendscope.llm.frames import attach, bytes_of, new_contents, text_of
+from lendscope.llm.frames import attach, bytes_of, text_of
+from lendscope.llm.selection import new_contents
 
 # Fixed texts of the format.
 LINE_END = "\r\n"
