@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.llm.components import connected_components
-from lendscope.llm.frames import attach, broadcast_if_small, bytes_of, is_small, row_function, spare_name, with_fields
+from lendscope.llm.frames import attach, broadcast_if_small, bytes_of, row_function, spare_name, with_fields
 from lendscope.llm.partenum import PartEnum, parity_sketch, sketch_distances
-from lendscope.llm.selection import rows_in, rows_not_in
+from lendscope.llm.selection import rows_in, rows_not_in, with_matches
 from lendscope.llm.shingles import hashed_set, shingle_set
 
 # A bucket is dealt by hash into blocks of about this many members; a task holds two blocks at a time.
@@ -66,8 +66,9 @@ class JaccardJoin:
         nodes = profiles.where("row = node")
         self._rows = profiles.select("id", "text_hash", "size", "node")
         self._members = _bucket_members(nodes)
-        suspects = nodes.join(broadcast_if_small(self._members.select("node")), "node", "left_semi")
-        suspects = storage.materialize(suspects.select("id", "text_hash", "node", "size", "sketch"))
+        in_buckets = self._members.where("rank = 1").select("node")
+        sketched = nodes.select("id", "text_hash", "node", "size", "sketch")
+        suspects = storage.materialize(rows_in(sketched, in_buckets, node=F.col("node")))
         self._sketches = suspects.select("node", "size", "sketch")
         wanted = suspects.select("id", "text_hash", "node")
         fetched = rows_in(texts, wanted, id=F.col("id"), text_hash=F.col("text_hash"))
@@ -186,9 +187,7 @@ def _with_nodes(profiles: DataFrame) -> DataFrame:
     """Add ``node``: the number of the first row with the same non-empty set."""
     sets = profiles.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("n"))
     copied = storage.materialize(sets.where("n > 1").drop("n"))
-    named = attach(profiles, copied, digest=F.col("digest")).withColumn("node", F.coalesce("node", "row"))
-    # The result is read several times, which must not repeat a shuffle.
-    return named if is_small(copied) else storage.materialize(named)
+    return with_matches(profiles, copied, digest=F.col("digest")).withColumn("node", F.coalesce("node", "row"))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -197,7 +196,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     shared = signed.groupBy("bucket").agg(F.count("*").alias("n_members"), F.bit_xor(F.xxhash64("node")).alias("who"))
     buckets = shared.where("n_members > 1").groupBy("who", "n_members")
     buckets = buckets.agg(F.min("bucket").alias("bucket"), F.count("*").alias("n_signatures")).drop("who")
-    members = attach(signed, storage.materialize(buckets), "inner", bucket=F.col("bucket"))
+    members = rows_in(signed, storage.materialize(buckets), bucket=F.col("bucket"))
     own = Window.partitionBy("node")
     rank = F.row_number().over(own.orderBy(F.desc("n_members"), "bucket"))
     counted = members.withColumns({"n_shared": F.sum("n_signatures").over(own), "rank": rank})

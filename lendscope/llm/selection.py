@@ -42,6 +42,16 @@ def rows_not_in(frame: DataFrame, table: DataFrame, **keys: Column) -> DataFrame
     return unmatched(frame)
 
 
+def with_matches(frame: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
+    """All rows, with the table's other columns, which are null without a match. Rereading them repeats no shuffle."""
+    if blocks := _filter_blocks(table):
+        passed, ruled_out = _sieved(frame, table, keys, blocks)
+        ruled_out = ruled_out.drop(*(column for column in table.columns if column not in keys))
+        return storage.materialize(attach(passed, table, **keys)).unionByName(ruled_out, allowMissingColumns=True)
+    joined = attach(frame, table, **keys)
+    return joined if is_small(table) else storage.materialize(joined)
+
+
 def new_contents(contents: DataFrame, digests: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows of ``contents`` whose ``digest`` is not among the ``known`` ones.
 

@@ -26,6 +26,9 @@ def test_the_size_of_the_filter_changes_no_result(spark, as_if_large, monkeypatc
     assert Counter(row[:2] for row in outside.collect()) == Counter(row for row in rows if row[0] not in named)
     assert all(row.note == str(row.doc_id) for row in inside) and outside.dtypes == documents.dtypes
     assert_columns_untouched(outside)
+    noted = selection.with_matches(documents.withColumn("note", F.lit("stale")), table, id=F.col("doc_id"))
+    expected = Counter((*row, str(row[0]) if row[0] in named else None) for row in rows)
+    assert Counter((*row[:2], row.note) for row in noted.collect()) == expected
 
 
 def test_few_rows_without_a_match_reach_the_join(spark, as_if_large, monkeypatch):
