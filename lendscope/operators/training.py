@@ -42,13 +42,21 @@ class TrainingSet:
 
     @classmethod
     def build(
-        cls, loans: DataFrame, label: str, preparation: Preparation, *, balance_classes: bool = False, max_rows: int = 0
+        cls,
+        loans: DataFrame,
+        label: str,
+        preparation: Preparation,
+        *,
+        balance_classes: bool = False,
+        max_rows: int = 0,
+        sizes: tuple[int, int] | None = None,
     ) -> Self:
         """Prepare loans whose ``label`` is 0 or 1, optionally giving both classes the same total weight.
 
-        Of more than ``max_rows`` loans, unless that is 0, about so many are drawn by a hash of their id.
+        Of more than ``max_rows`` loans, unless that is 0, about so many are drawn by a hash of their id. A caller
+        that has counted the :func:`class_sizes` passes them as ``sizes``, which spares a scan.
         """
-        negatives, positives = class_sizes(loans, label)
+        negatives, positives = sizes or class_sizes(loans, label)
         size = negatives + positives
         if not size:
             raise EmptyDatasetError("the training set")

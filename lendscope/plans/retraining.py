@@ -118,10 +118,12 @@ class _Windows:
 
         def model() -> Classifier | None:
             rows = inputs.labelled(window)
-            if not all(class_sizes(rows, TARGET)):
+            sizes = class_sizes(rows, TARGET)
+            if not all(sizes):
                 return None
             preparation = AllFeatures.fit(rows).suited_to(self.backend)
-            training = TrainingSet.build(rows, TARGET, preparation, max_rows=self.settings.row_limit(self.backend))
+            max_rows = self.settings.row_limit(self.backend)
+            training = TrainingSet.build(rows, TARGET, preparation, max_rows=max_rows, sizes=sizes)
             return Classifier.fit(training, self.backend, self.settings.seed)
 
         version = _Version(*run_concurrently(window.sparkSession, baseline, model))

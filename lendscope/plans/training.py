@@ -83,9 +83,10 @@ def train_logistic_model(
     """
     earlier, later = inputs.periods(inputs.applications(spark, data_dir), settings)
     rows = inputs.labelled(earlier)
-    if not all(class_sizes(rows, TARGET)):
+    sizes = class_sizes(rows, TARGET)
+    if not all(sizes):
         return storage.local_frame(spark, [], f"{KEY} bigint, probability double")
-    training = TrainingSet.build(rows, TARGET, Standardized.fit(rows, predictors))
+    training = TrainingSet.build(rows, TARGET, Standardized.fit(rows, predictors), sizes=sizes)
     model = Classifier.fit(training, Backend("logistic", penalty=penalty))
     _register(spark, settings, "train_logistic_model", "approval_logistic", model, converged=model.model.converged)
     return model.predict(later, [KEY])
