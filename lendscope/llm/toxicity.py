@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from lendscope import storage
 from lendscope.llm.frames import attach, broadcast_if_small, row_function, text_of
 from lendscope.llm.label_model import LabelModel
+from lendscope.llm.near_copies import near_copy_groups
 from lendscope.llm.selection import rows_in
-from lendscope.llm.voters import VOTERS, Ballot, TermFinder, Voter, mined_voters, telling_terms
+from lendscope.llm.voters import VOTERS, Ballot, TermFinder, Voter, mined_voters, named_terms
 
 # The default voters can form 3 * 2**16 combinations of votes and label at most, and form a few hundred.
 MAX_VOTE_PATTERNS = 200_000
@@ -60,39 +61,44 @@ def train_toxicity(
     *,
     voters: Sequence[Voter] = VOTERS,
     max_training_rows: int = 20_000,
-    max_terms: int = 2_000,
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Train on a corpus, of which ``labels`` (id and 0 or 1) may cover any part or none.
 
-    Lexicons are mined from all labelled texts and the label model counts all texts. The classifier has up to
-    ``max_terms`` terms and is fitted on about ``max_training_rows`` texts at most, drawn by hash, half from each side.
+    Lexicons are mined from all labelled texts and the label model counts all texts. The classifier is fitted on
+    about ``max_training_rows`` texts at most, drawn by hash, half from each side. It is offered the surest terms of
+    every toxic one among them and the terms of all lexicons, however many that makes.
 
-    Copies of a text count once and take their majority label. Ties, nulls and other values are no label. A corpus
-    without any sign of toxicity, or without rows, gives a model that scores every text low.
+    Copies of a text count once and take their majority label. Ties, nulls and other values are no label. Near copies
+    keep their own labels, but count once where terms are ranked and voters are judged. A corpus without any sign
+    of toxicity, or without rows, gives a model that scores every text low.
     """
     texts = documents.select(key, F.xxhash64(text), text_of(text)).toDF("id", "text_hash", "text")
-    known = None
+    groups, known = near_copy_groups(texts), None
     if labels is not None:
         known = _labelled_texts(texts, labels.select(F.col(key).cast(texts.schema["id"].dataType), label))
-        voters = [*voters, *mined_voters(_fetch(texts, known), max_terms)]
+        voters = [*voters, *mined_voters(_fetch(texts, _with_groups(known, groups)))]
     if not 0 < len(voters) < 64:
         raise ValueError("between 1 and 63 voters are needed")
 
-    voted = _voted_texts(texts, known, voters)
+    voted = _with_groups(_voted_texts(texts, known, voters), groups)
     label_model, beliefs = _beliefs(voted, voters, max_training_rows)
     believed = attach(voted, beliefs, votes=F.col("votes"), label=F.col("label"))
     drawn = believed.where(F.pmod("text_hash", F.lit(1 << 40)) < F.col("chance") * (1 << 40))
     sample = storage.materialize(_fetch(texts, storage.materialize(drawn)).drop("id", "votes", "label").distinct())
-    return ToxicityModel(*_fit_classifier(storage.spread(sample, "text_hash"), max_terms), voters, label_model)
+    return ToxicityModel(*_fit_classifier(storage.spread(sample, "text_hash"), voters), voters, label_model)
 
 
 def _fetch(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows_in(texts, chosen, id=F.col("id"), text_hash=F.col("text_hash"))
 
 
+def _with_groups(distinct_texts: DataFrame, groups: DataFrame) -> DataFrame:
+    return storage.materialize(distinct_texts.join(broadcast_if_small(groups), "text_hash", "left"))
+
+
 def _labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """A stored table with the ``text_hash``, first ``id`` and label ``toxic`` of each labelled text."""
     valid = labels.toDF("id", "toxic").where("id IS NOT NULL AND toxic IN (0, 1)").distinct()
@@ -102,23 +108,25 @@ def _labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _voted_texts(texts: DataFrame, known: DataFrame | None, voters: Sequence[Voter]) -> DataFrame:
-    """A stored table with the ``text_hash``, first ``id``, ``votes`` and ``label`` of each distinct text."""
+    """The ``text_hash``, first ``id``, ``votes`` and ``label`` of each distinct text."""
     votes = row_function(Ballot(voters), "bigint")("text")
     voted = texts.withColumn("votes", votes).groupBy("text_hash", "votes").agg(F.min("id").alias("id"))
     if known is None:
-        return storage.materialize(voted.withColumn("label", F.lit(None).cast("int")))
+        return voted.withColumn("label", F.lit(None).cast("int"))
     labels = broadcast_if_small(known.selectExpr("text_hash", "toxic AS label"))
-    return storage.materialize(voted.join(labels, "text_hash", "left"))
+    return voted.join(labels, "text_hash", "left")
 
 
 def _beliefs(voted: DataFrame, voters: Sequence[Voter], max_rows: int) -> tuple[LabelModel, DataFrame]:
     """The label model, and by ``votes`` and ``label`` the probability ``toxic`` and the ``chance`` to be sampled."""
-    rows = storage.collect_bounded(voted.groupBy("votes", "label").count(), MAX_VOTE_PATTERNS, "vote patterns")
+    n_groups = F.count_distinct(F.coalesce("copy_group", "text_hash")).alias("n_groups")
+    patterns = voted.groupBy("votes", "label").agg(F.count("*").alias("count"), n_groups)
+    rows = storage.collect_bounded(patterns, MAX_VOTE_PATTERNS, "vote patterns")
     rows.sort(key=str)
     votes = np.array([row.votes for row in rows], np.int64)[:, None] >> np.arange(len(voters)) & 1
     counts, labels = np.array([row["count"] for row in rows]), np.array([row.label for row in rows], float)
     guesses = (votes * [voter.trust for voter in voters]).max(axis=1, initial=0.001)
-    model = LabelModel.fit(votes, counts, guesses, labels)
+    model = LabelModel.fit(votes, np.array([row.n_groups for row in rows]), guesses, labels)
 
     toxic = np.where(np.isnan(labels), model.posterior(votes), labels)
     side_sizes = np.where(toxic >= 0.5, counts[toxic >= 0.5].sum(), counts[toxic < 0.5].sum())
@@ -128,8 +136,10 @@ def _beliefs(voted: DataFrame, voters: Sequence[Voter], max_rows: int) -> tuple[
     return model, storage.local_frame(voted.sparkSession, beliefs, schema)
 
 
-def _fit_classifier(sample: DataFrame, max_terms: int) -> tuple[float, dict[str, float]]:
-    terms = telling_terms(sample, TERM_PRECISION, max_terms)
+def _fit_classifier(sample: DataFrame, voters: Sequence[Voter]) -> tuple[float, dict[str, float]]:
+    # The terms of a pattern voter, such as "you", are no abuse by themselves.
+    lexicons = sorted(term for voter in voters if not voter.pattern for term in voter.terms)
+    terms = list(dict.fromkeys([*named_terms(sample, TERM_PRECISION), *lexicons]))
     present = row_function(TermFinder(terms).places_in, "array<int>")
     cases = sample.withColumn("present", present("text")).groupBy("present", "toxic", "chance").count().collect()
     intercept, weights = _sparse_logistic_fit(sorted(cases), len(terms))

@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.frames import row_function
+from lendscope import storage
+from lendscope.llm.frames import attach, row_function
 
 
 class Voter(NamedTuple):
@@ -94,31 +95,48 @@ class Ballot:
         )
 
 
-def telling_terms(examples: DataFrame, min_precision: float, limit: int) -> list[str]:
-    """The terms that best mark toxicity in examples of ``text`` and ``toxic`` (0 to 1), the surest first.
+def telling_terms(examples: DataFrame, min_precision: float) -> DataFrame:
+    """A stored table of every ``term`` that marks toxicity, with its ``sureness`` and the ``n_texts`` that hold it.
 
-    Terms are ranked by the Wilson lower bound of the share of toxic examples among those that hold them.
+    Examples have a ``text``, ``toxic`` (0 to 1) and a ``copy_group``, which is null without near copies. Sureness is
+    the Wilson lower bound of the share of toxic examples among those that hold the term. A group counts once in
+    that share, or the ordinary words of a much-copied toxic text would outrank all insults.
     """
-    terms = row_function(lambda text: " ".join(terms_of(words_of(text))), "string")("text")
-    held = examples.select("toxic", terms.alias("terms")).selectExpr("toxic", "explode(split(terms, ' ')) AS term")
-    tallies = held.groupBy("term").agg(F.count("*").alias("n"), F.round(F.sum("toxic"), 3).alias("k"))
-    telling = tallies.where(f"term != '' AND n >= {MIN_SUPPORT} AND k >= {min_precision} * n")
-    sureness = F.expr("(k + 2 - 2 * sqrt(k * (n - k) / n + 1)) / (n + 4)")
-    return [row.term for row in telling.orderBy(sureness.desc(), "term").select("term").take(limit)]
+    groups = _held_terms(examples, "toxic", "copy_group").groupBy("term", "copy_group")
+    groups = groups.agg(F.count("*").alias("n_texts"), F.avg("toxic").alias("toxic"))
+    counted = groups.withColumn("n", F.expr("if(copy_group IS NULL, n_texts, 1)")).groupBy("term")
+    tallies = counted.agg(*map(F.expr, ("sum(n_texts) AS n_texts", "sum(n) AS n", "round(sum(n * toxic), 3) AS k")))
+    telling = tallies.where(f"term != '' AND n_texts >= {MIN_SUPPORT} AND k >= {min_precision} * n")
+    sureness = "(k + 2 - 2 * sqrt(k * (n - k) / n + 1)) / (n + 4) AS sureness"
+    return storage.materialize(telling.selectExpr("term", sureness, "n_texts"))
+
+
+def named_terms(examples: DataFrame, min_precision: float, min_namers: int = 1) -> list[str]:
+    """The :func:`telling_terms` that are among the surest of ``min_namers`` toxic examples, the surest first.
+
+    Examples are told apart by ``text_hash``. Each chooses among all the terms it holds, so none crowds out another's.
+    """
+    held = _held_terms(examples.where("toxic >= 0.5"), "text_hash")
+    held = attach(held, telling_terms(examples, min_precision), "inner", term=F.col("term"))
+    ranked = F.sort_array(F.collect_set(F.struct(-F.col("sureness"), -F.col("n_texts"), "term")))
+    named = held.groupBy("text_hash").agg(F.slice(ranked, 1, NAMED_TERMS_PER_EXAMPLE).alias("ranks"))
+    backed = named.select(F.explode("ranks").alias("rank")).groupBy("rank").count().where(f"count >= {min_namers}")
+    return [rank.term for rank in sorted(row.rank for row in backed.collect())]
 
 
-def mined_voters(examples: DataFrame, max_terms: int) -> list[Voter]:
-    """Lexicons learnt from examples of ``text`` and ``toxic`` (0 or 1), for abuse that no hand-written list knows.
+def mined_voters(examples: DataFrame) -> list[Voter]:
+    """Lexicons learnt from examples whose ``toxic`` is 0 or 1, for abuse that no hand-written list knows.
 
     The rare words of a much-copied toxic text look as telling as its insults. So every toxic example names only
     its surest few terms, and a term must be named by several examples.
     """
-    terms = telling_terms(examples, MINED_PRECISION, max_terms)
-    ranks = row_function(TermFinder(terms).places_in, "array<int>")("text")
-    named = examples.where("toxic = 1").select(F.slice(ranks, 1, NAMED_TERMS_PER_EXAMPLE).alias("ranks"))
-    backed = named.select(F.explode("ranks").alias("rank")).groupBy("rank").count().where(f"count >= {MIN_SUPPORT}")
-    lexicon = [terms[rank] for rank in sorted(row.rank for row in backed.collect())]
+    lexicon = named_terms(examples, MINED_PRECISION, MIN_SUPPORT)
     return [
         Voter(f"mined_{place}", frozenset(lexicon[place::MINED_VOTERS]))
         for place in range(min(MINED_VOTERS, len(lexicon)))
     ]
+
+
+def _held_terms(examples: DataFrame, *carried: str) -> DataFrame:
+    terms = row_function(lambda text: " ".join(terms_of(words_of(text))), "string")("text")
+    return examples.select(*carried, terms.alias("terms")).selectExpr(*carried, "explode(split(terms, ' ')) AS term")

@@ -7,7 +7,7 @@ from lendscope import storage
 from lendscope.llm.label_model import LabelModel
 from lendscope.llm.toxicity import train_toxicity
 from lendscope.llm.voters import VOTERS, Ballot
-from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents_of, edited, prose, with_clashing_columns
 from tests.support import rows_of
 
 KNOWN_ABUSE = ("idiot", "stupid", "scum", "moron", "pathetic", "trash")
@@ -68,6 +68,27 @@ def test_a_few_labels_teach_abuse_that_no_list_knows(spark, any_size):
     assert flagged(spark, model, unseen) == [1, *range(600, 700, 5)]
 
 
+@pytest.mark.parametrize(("abuse", "labelled"), [(INVENTED_ABUSE, True), (KNOWN_ABUSE, False)])
+def test_near_copies_of_a_long_toxic_text_hide_no_other_abuse(spark, abuse, labelled):
+    long_text = " ".join([prose(1000, 300), *(f"{n}word" for n in range(2500)), "bastard vermin loser"])
+    copies = [(n, edited(long_text, n, 5)) for n in range(1000, 1300)]
+    rows = [*corpus(abuse, 0, 600), *copies]
+    marks = [(n, int(n % 5 == 0 or n >= 1000)) for n, _ in rows if n % 3]
+    labels = storage.local_frame(spark, marks, "doc_id bigint, toxic int") if labelled else None
+    model = train_toxicity(documents_of(spark, rows), labels)
+    unseen = [*corpus(abuse, 600, 700), (2000, edited(long_text, 2000, 5))]
+    assert flagged(spark, model, unseen) == [*range(600, 700, 5), 2000]
+
+
+def test_thousands_of_insults_are_all_learnt_and_so_is_a_rare_listed_one(spark):
+    insults = [f"z{n:03x}" for n in range(2100)]
+    toxic = [*insults * 3, "trottel", "trottel"]
+    rows = [(n, f"{prose(n, 12)} {insult}") for n, insult in enumerate([*toxic, *[""] * 9000])]
+    labels = storage.local_frame(spark, [(n, int(n < len(toxic))) for n, _ in rows], "doc_id bigint, toxic int")
+    model = train_toxicity(documents_of(spark, rows), labels)
+    assert flagged(spark, model, enumerate([*insults, "trottel", prose(1, 40)])) == [*range(2101)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "a calm text")]])
 def test_a_corpus_without_abuse_gives_low_scores(spark, rows):
     model = train_toxicity(documents_of(spark, rows), storage.local_frame(spark, [], "doc_id bigint, toxic int"))
