@@ -1,21 +1,23 @@
 """Finding benchmark items inside training documents, with built-in functions only.
 
-Each item gets a window width to match its length, and all of its windows are indexed by their SimHash. Documents
-are fingerprinted in windows of the same widths, a few words apart. A window within the Hamming radius of an item's
-tells where in the document that item would begin. The item-sized span there is then compared exactly: the
-similarity is the weighted share of the item's distinct shingles that the span holds. A shingle weighs less the more
-items have it, so a template that many items share convicts no document.
-
-An unbroken quotation of at least ``threshold`` of an item's shingles always becomes a candidate. An edited one
-does if one of its windows stays within the radius. Words are runs of letters and digits in lower case, so case,
-punctuation and layout do not matter. An item shorter than a shingle is its own only shingle. Items and documents
-that are null or have no words match nothing. Each row is judged by its own text, also where ids repeat or are null.
+The similarity of a document to an item is the largest weighted share of the item's distinct shingles that one span
+holds, a span being a fifth longer than the item. A shingle weighs less the more items have it, so a template that
+many items share convicts no document.
+
+Every shingle is indexed by the SimHash of a window that lies within it, and documents are fingerprinted at every
+word. So each shingle that a document holds is a hit, whatever was edited around it. The hits bound a span's
+similarity from above, and each span that could reach ``threshold`` is compared exactly. The result is that of
+comparing all spans with all items; the Hamming radius adds hits, but never changes it.
+
+Words are runs of letters and digits in lower case, so case, punctuation and layout do not matter. An item shorter
+than a shingle is its own only shingle. Items and documents that are null or have no words match nothing. Each row
+is judged by its own text, also where ids repeat or are null.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope import storage
@@ -26,7 +28,8 @@ from lendscope.llm.selection import rows_in, rows_not_in
 
 # The window widths, in words. They are odd, so that no bit of a fingerprint is ever tied.
 WIDTHS = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
-MAX_STRIDE = 4
+# Bounds on a similarity leave this much room for rounding.
+SLACK = 1e-8
 # A benchmark whose index would list more fingerprints is searched in several passes, a share of the items in each.
 INDEX_ENTRIES_PER_PASS = 12_000_000
 
@@ -49,13 +52,13 @@ def find_leaks(
     if not 0 < threshold <= 1 or shingle_words < 1 or radius < 0:
         raise ValueError("the threshold must lie in (0, 1], with shingles of a word or more and a radius of 0 or more")
     named = benchmark.select("item_id", _words("text").alias("words")).withColumn("item", F.xxhash64("words"))
-    items = _items(named, shingle_words, threshold)
+    shingles = _weighted_shingles(named, shingle_words)
     texts = documents.select(key, F.xxhash64(text), text).toDF("id", "text_hash", "text")
 
-    places = _candidates(texts, items, radius).groupBy("id", "text_hash")
+    places = _candidates(texts, shingles, shingle_words, threshold, radius).groupBy("id", "text_hash")
     places = storage.materialize(places.agg(F.collect_set(F.struct("item", "length", "begin")).alias("places")))
     suspects = rows_in(texts, places, id=F.col("id"), text_hash=F.col("text_hash"))
-    compared = _compared(suspects, _weighted_shingles(items, shingle_words), shingle_words)
+    compared = _compared(suspects, _tiers(shingles), shingle_words)
     best = F.expr("max(struct(similarity, -first_word, first_word)) AS best")
     leaks = compared.groupBy("id", "text_hash", "item").agg(best).where(F.col("best.similarity") >= threshold)
     names = storage.materialize(named.select("item", "item_id").distinct())
@@ -96,48 +99,78 @@ def _shingles(shingle_words: int) -> Column:
     return F.expr(f"transform({starts}, start -> array_join(slice(words, start, {size}), ' '))")
 
 
-def _items(named: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The distinct items, with their ``length`` and that of the shortest quotation that must be found (``run``)."""
-    items = named.selectExpr("item", "words", "size(words) AS length").where("length > 0").distinct()
-    run = F.ceil(threshold * (F.col("length") - shingle_words + 1) - 1e-9) + shingle_words - 1
-    return storage.materialize(items.withColumn("run", F.least("length", run)))
+def _span_words() -> Column:
+    """A fifth more than the item's ``length`` leaves room for inserted words."""
+    return F.expr("int(length + 2 * (length DIV 10))")
 
 
-def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``item`` its shingles in ``tiers`` of equal weight, which is the inverse item frequency."""
-    held = items.select("item", F.explode(F.array_distinct(_shingles(shingle_words))).alias("shingle"))
+def _weighted_shingles(named: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct ``shingle`` of each ``item`` of some ``length``. Its ``weight`` is the inverse item frequency."""
+    items = named.selectExpr("item", "words", "size(words) AS length").where("length > 0")
+    items = storage.materialize(items.distinct())
+    held = items.select("item", "length", F.explode(F.array_distinct(_shingles(shingle_words))).alias("shingle"))
     common = storage.materialize(held.groupBy("shingle").count().where("count > 1"))
     weight = F.log1p(items.count() / F.coalesce("count", F.lit(1))).alias("weight")
-    tiers = attach(held, common, shingle=F.col("shingle")).groupBy("item", weight)
-    tiers = tiers.agg(F.collect_list("shingle").alias("shingles")).groupBy("item")
+    return storage.materialize(attach(held, common, shingle=F.col("shingle")).select(*held.columns, weight))
+
+
+def _tiers(shingles: DataFrame) -> DataFrame:
+    """Per ``item`` its shingles in ``tiers`` of equal weight."""
+    tiers = shingles.groupBy("item", "weight").agg(F.collect_list("shingle").alias("shingles")).groupBy("item")
     return storage.materialize(tiers.agg(F.collect_list(F.struct("weight", "shingles")).alias("tiers")))
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Rows of a document's ``id`` and ``text_hash``, an ``item``, its ``length``, and where it would ``begin``."""
-    shortest, n_words = items.agg(F.min("run"), F.sum("length")).first()
-    stride = min(max((shortest or 0) // 3, 1), MAX_STRIDE)
-    # Wherever a quotation stands, it holds a whole window of the document if that is this much shorter.
-    fitting = F.filter(array_of(WIDTHS, "int"), lambda width: width <= F.col("run") - stride + 1)
-    items = items.withColumn("own_width", F.array_max(fitting))
-    widths = sorted(items.agg(F.collect_set("own_width")).first()[0]) or [1]
+def _windows(shingles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Per ``item`` the fingerprints (``near``) of its shingles, with their ``width`` and ``share`` of its weight.
 
-    windows = simhash.window_fingerprints(items, ["item", "length", "own_width"], widths, 1).where("width = own_width")
-    windows = storage.materialize(windows.selectExpr("item", "length", "start AS offset", "width", "fingerprint"))
-    probes = simhash.window_fingerprints(texts.withColumn("words", _words("text")), ["id", "text_hash"], widths, stride)
-    passes = math.ceil((n_words or 1) * simhash.entries_per_fingerprint(radius) / INDEX_ENTRIES_PER_PASS)
-    shares = [windows.where(F.pmod(F.xxhash64("fingerprint"), F.lit(passes)) == turn) for turn in range(passes)]
-    hits = [storage.materialize(simhash.within_radius(probes, share, radius).distinct()) for share in shares]
-    matched = attach(reduce(DataFrame.union, hits), windows, "inner", width=F.col("width"), fingerprint=F.col("near"))
-    return matched.selectExpr("id", "text_hash", "item", "length", "start - offset AS begin")
+    The rarest are each an ``anchor``, so many of them that the others together stay below the threshold.
+    """
+    own = Window.partitionBy("item")
+    whole = F.sum("weight").over(own)
+    reached = F.sum("weight").over(own.orderBy("weight", F.length("shingle"), "shingle")) / whole
+    widths = [width for width in WIDTHS if width <= shingle_words]
+    fitting = F.filter(array_of(widths, "int"), lambda width: width <= F.col("length"))
+    marks = {"share": F.col("weight") / whole, "anchor": reached >= threshold - SLACK, "widest": F.array_max(fitting)}
+    marked = shingles.withColumns({**marks, "words": F.split("shingle", " ")})
+    windows = simhash.window_fingerprints(marked, ["item", "length", *marks], widths, 1)
+    windows = windows.where("start = 0 AND width = widest").withColumnRenamed("fingerprint", "near")
+    totals = F.sum("share").alias("share"), F.bool_or("anchor").alias("anchor")
+    return storage.materialize(windows.groupBy("item", "length", "width", "near").agg(*totals))
+
+
+def _hits(texts: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
+    """A row for each ``start`` of a window in a document and each indexed fingerprint that is ``near`` its own."""
+    n_windows, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
+    worded = texts.withColumn("words", _words("text"))
+    probes = simhash.window_fingerprints(worded, ["id", "text_hash"], sorted(widths) or [1], 1)
+    indexed = windows.selectExpr("width", "near AS fingerprint")
+    passes = math.ceil((n_windows or 1) * simhash.entries_per_fingerprint(radius) / INDEX_ENTRIES_PER_PASS)
+    shares = [indexed.where(F.pmod(F.xxhash64("fingerprint"), F.lit(passes)) == turn) for turn in range(passes)]
+    hits = [simhash.within_radius(probes, share, radius).drop("fingerprint").distinct() for share in shares]
+    return reduce(DataFrame.union, map(storage.materialize, hits))
+
+
+def _candidates(texts: DataFrame, shingles: DataFrame, shingle_words: int, threshold: float, radius: int) -> DataFrame:
+    """Rows of a document's ``id`` and ``text_hash``, an ``item``, its ``length``, and where a span would ``begin``.
+
+    A span loses nothing by beginning at its first shingle of the item, so only those that begin at a hit are tried.
+    """
+    windows = _windows(shingles, shingle_words, threshold)
+    hits = _hits(texts, windows, radius)
+    same_window = {"width": F.col("width"), "near": F.col("near")}
+    # Going through the anchors spares a document with a common phrase a row for each item that has the phrase.
+    anchored = attach(hits, windows.where("anchor"), "inner", **same_window).select("text_hash", "item")
+    paired = attach(hits, storage.materialize(anchored.distinct()), "inner", text_hash=F.col("text_hash"))
+    matched = attach(paired, windows, "inner", item=F.col("item"), **same_window)
+    in_span = Window.partitionBy("id", "text_hash", "item").orderBy(F.col("start") / _span_words()).rangeBetween(0, 1)
+    hopeful = matched.withColumn("bound", F.sum("share").over(in_span)).where(F.col("bound") >= threshold - SLACK)
+    return hopeful.selectExpr("id", "text_hash", "item", "length", "start AS begin")
 
 
 def _compared(suspects: DataFrame, weighted: DataFrame, shingle_words: int) -> DataFrame:
     """For each of a document's ``places``: the ``item``, its exact ``similarity`` there, and its ``first_word``."""
     placed = suspects.withColumn("words", _words("text")).select("id", "text_hash", "words", F.inline("places"))
-    # A tenth of the item's length on either side leaves room for inserted words.
-    spans = placed.withColumn("begin", F.expr("int(greatest(begin - length DIV 10, 0))"))
-    spans = spans.withColumn("words", F.expr("slice(words, begin + 1, length + 2 * (length DIV 10))"))
+    spans = placed.withColumn("words", F.slice("words", F.col("begin") + 1, _span_words()))
     both = attach(spans.withColumn("held", _shingles(shingle_words)), weighted, "inner", item=F.col("item"))
     found = "aggregate(tiers, 0D, (sum, tier) -> sum + tier.weight * size(array_intersect(tier.shingles, held)))"
     whole = "aggregate(tiers, 0D, (sum, tier) -> sum + tier.weight * size(tier.shingles))"

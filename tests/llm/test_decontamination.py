@@ -2,13 +2,14 @@
 
 import math
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
 
 from lendscope import storage
 from lendscope.llm import decontamination, simhash
-from tests.llm.corpus import ODD_TEXTS, assert_columns_untouched, documents_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, assert_columns_untouched, documents_of, edited, prose, with_clashing_columns
 from tests.support import rows_of
 
 ALL_BITS = 2**64 - 1
@@ -22,6 +23,23 @@ def benchmark_of(spark, items):
     return storage.local_frame(spark, items, "item_id bigint, text string")
 
 
+def leaks_by_brute_force(rows, items) -> list[tuple]:
+    def shingles(text: str) -> list[tuple]:
+        return list(zip(*(text.split()[place:] for place in range(5))))
+
+    holders, leaks = Counter(shingle for _, item in items for shingle in set(shingles(item))), []
+    for number, item in items:
+        weights = {shingle: math.log1p(len(items) / holders[shingle]) for shingle in shingles(item)}
+        room = len(item.split()) + 2 * (len(item.split()) // 10) - 4
+        for document, text in rows:
+            held = shingles(text)
+            spans = {at: weights.keys() & held[at : at + room] for at in range(len(held)) if held[at] in weights}
+            shares = {at: round(sum(map(weights.get, span)) / sum(weights.values()), 9) for at, span in spans.items()}
+            if max(shares.values(), default=0) >= 0.8:
+                leaks.append((document, number, pytest.approx(max(shares.values())), max(shares, key=shares.get)))
+    return sorted(leaks)
+
+
 def test_a_fingerprint_is_the_bitwise_majority_of_its_features(spark):
     words = prose(1, 70).replace("ba", "").replace("lo", " the ").split()[:70]
     texts = storage.local_frame(spark, [(words,)], "words array<string>")
@@ -80,6 +98,22 @@ def test_edits_are_tolerated_and_a_shared_template_convicts_nobody(spark):
     assert rows_of(leaks, "doc_id", "item_id") == [*((n, 99) for n in range(50)), (101, 4)]
 
 
+def test_edited_items_are_found_at_every_offset_as_by_brute_force(spark):
+    items = [(length, prose(length, length)) for length in range(20, 61)]
+    items += [*((n, f"{prose(1, 30)} {prose(n, 12)}") for n in range(100, 108)), (200, f"{prose(2, 9)} " * 4)]
+    quotations = [edited(item, 10 * number + turn, 1 + turn % 3) for number, item in items for turn in range(9)]
+    for number, item in items:
+        words = item.split()
+        middle = len(words) // 2
+        for removed, added in ((1, 1), (2, 2), (3, 0), (0, len(words) // 10), (0, len(words) // 5)):
+            quotations.append(" ".join([*words[:middle], prose(1000 + number, added), *words[middle + removed :]]))
+    rows = list(enumerate("lead " * before + quoted + " end" * 9 for quoted in quotations for before in range(4)))
+    leaks = decontamination.find_leaks(documents_of(spark, rows), benchmark_of(spark, items))
+    found, expected = rows_of(leaks, "doc_id", "item_id", "similarity", "first_word"), leaks_by_brute_force(rows, items)
+    assert len(found) == len(expected) > 500
+    assert found == expected
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose(1, 20)
     items = [(1, item), (1, item), (2, item.upper()), (None, "only three words"), (3, None), (4, "?!")]
