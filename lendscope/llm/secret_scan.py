@@ -40,6 +40,8 @@ DIGEST = re.compile(
 DIGEST_LABEL = re.compile(r"""\b(md5|sha-?\d{1,3}|checksum|digest|etag)["']? ?[:=] ?["']?\Z""", re.IGNORECASE)
 # One piece of a name or path: a word in capitals, lower case or camel case, with digits only at its ends.
 NAME_PIECE = re.compile(r"\d*+([A-Z]++|[a-z]*+([A-Z]{1,5}+[a-z]{2,}+)*+[A-Z]{0,4}+)\d*+")
+# A piece this long may be a key that only has the shape of a word, so it takes the token test by itself.
+LONG_PIECE = re.compile(r"[A-Za-z0-9]{16,}")
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -51,8 +53,9 @@ def find_secrets(
 
     ``vocabulary`` is a tiktoken rank file. A run of 16 or more key characters is 'random' if it is neither a
     digest nor an identifier, is not covered by a finding of another kind, and has fewer characters per token
-    than the limit. A run of letters in one case counts as a word. Findings are ordered by start, then kind, and
-    may overlap. Null and empty texts have none. Each row is scanned by itself and in full, without a shuffle.
+    than the limit. A run shaped like a word or identifier is 'random' if an unbroken piece of 16 or more characters
+    is below the limit. Findings are ordered by start, then kind, and may overlap. Null and empty texts have none.
+    Each row is scanned by itself and in full, without a shuffle.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     return documents.withColumn("secrets", row_function(_Scanner(ranks, max_chars_per_token), SPANS)(text_of(text)))
@@ -112,7 +115,7 @@ class _Scanner:
         for run in KEY_LIKE.finditer(text):
             spans += [("access", *match.span()) for match in ACCESS_KEY.finditer(text, *run.span())]
             spans += [("hex", *match.span()) for match in HEX_STRING.finditer(text, *run.span())]
-            if not _is_harmless(run) and self._tokenizes_badly(run[0]):
+            if self._is_random(run):
                 spans.append(("random", *run.span()))
 
         findings, covered = [], 0
@@ -122,16 +125,16 @@ class _Scanner:
             covered = max(covered, end)
         return findings
 
+    def _is_random(self, run: re.Match) -> bool:
+        if DIGEST.fullmatch(run[0]) or DIGEST_LABEL.search(run.string, max(run.start() - 16, 0), run.start()):
+            return False
+        segments = [segment for segment in run[0].rstrip("=").split("/") if not DIGEST.fullmatch(segment)]
+        pieces = [piece for segment in segments for piece in re.split("[-_+]", segment)]
+        if not all(map(NAME_PIECE.fullmatch, pieces)):
+            return self._tokenizes_badly(run[0])
+        return any(LONG_PIECE.match(piece) and not piece.isdigit() and self._tokenizes_badly(piece) for piece in pieces)
+
     def _tokenizes_badly(self, run: str) -> bool:
         # Merging can take quadratic time within one piece, so a very long run is counted in stretches.
         tokens = sum(len(self.encoding.encode_ordinary(run[at : at + 1024])) for at in range(0, len(run), 1024))
         return len(run) < self.max_chars_per_token * tokens
-
-
-def _is_harmless(run: re.Match) -> bool:
-    if DIGEST.fullmatch(run[0]) or DIGEST_LABEL.search(run.string, max(run.start() - 16, 0), run.start()):
-        return True
-    return all(
-        DIGEST.fullmatch(segment) or all(map(NAME_PIECE.fullmatch, re.split("[-_+]", segment)))
-        for segment in run[0].rstrip("=").split("/")
-    )
