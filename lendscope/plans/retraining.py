@@ -122,8 +122,8 @@ class _Windows:
             if not all(sizes):
                 return None
             preparation = AllFeatures.fit(rows).suited_to(self.backend)
-            max_rows = self.settings.row_limit(self.backend)
-            training = TrainingSet.build(rows, TARGET, preparation, max_rows=max_rows, sizes=sizes)
+            max_rows, samples = self.settings.row_limit(self.backend), self.backend.kind != "logistic"
+            training = TrainingSet.build(rows, TARGET, preparation, max_rows=max_rows, sizes=sizes, fixed_order=samples)
             return Classifier.fit(training, self.backend, self.settings.seed)
 
         version = _Version(*run_concurrently(window.sparkSession, baseline, model))

@@ -2,12 +2,15 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lendscope import storage
 from lendscope.operators import joins
+from lendscope.operators.distributions import quantile_lists
 from lendscope.operators.joins import key_ranges, look_up_text, lookup_join
+from lendscope.operators.learners import LogisticModel
 from lendscope.operators.ordering import row_numbers, running_totals
 from lendscope.plans import evaluation, features, lending, scoring
 from tests.support import dataset, plan_of, spark_settings
@@ -114,3 +117,37 @@ def test_a_value_that_many_groups_share_is_summed_by_many_tasks(skewed, as_if_la
 def test_a_hot_group_of_ties_is_numbered_by_many_tasks(skewed, as_if_large, many_tasks):
     numbered = row_numbers(skewed, ["key"], ["n", "id"])
     assert largest_share(numbered.where("key != 0 OR position = id / 2 + 1")) < 0.3
+
+
+def test_quantiles_of_a_large_table_are_exact_without_storing_its_values(skewed, as_if_large, monkeypatch):
+    columns = {
+        "wide": "sinh((id - 9000) / 4000)",
+        "tied": "key",
+        "holed": "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN double('nan') WHEN 2 THEN double('inf') ELSE -id / 7 END",
+        "blank": "double(NULL)",
+    }
+    table = storage.materialize(skewed.selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items())))
+    stored, materialize = [], storage.materialize
+    monkeypatch.setattr(storage, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    found, values = quantile_lists(table, list(columns), 20), table.toPandas()
+    assert set(found) == {"wide", "tied", "holed"}
+    for name, quantiles in found.items():
+        finite = values[name][np.isfinite(values[name])]
+        np.testing.assert_allclose(quantiles, np.quantile(finite, np.arange(21) / 20), rtol=1e-10)
+    assert max(frame.count() for frame in stored) < ROWS / 3
+
+
+def test_a_logistic_fit_prepares_each_row_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(800, numPartitions=2).selectExpr(
+        "int(id % 8 IN (0, 1, 3, 5)) AS label", "1D AS weight", "array(double(id % 2), 2.5D) AS features"
+    )
+    model = LogisticModel.fit(rows.mapInArrow(counted, rows.schema), 2, 1e-9, standardize=False)
+    assert reads.value == 800
+    assert [model.intercept, *model.weights] == pytest.approx([-np.log(3), np.log(9), 0], abs=1e-5)
