@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import contextmanager
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,9 @@ from lendscope import storage
 from lendscope.models import Leaf
 from lendscope.operators import boosting
 from lendscope.operators.learners import BoostedTrees
+from lendscope.plans.training import compare_backends
 from lendscope.settings import Backend
-from tests.support import pairwise_auc
+from tests.support import add_rows, application, pairwise_auc
 
 
 @contextmanager
@@ -71,3 +73,17 @@ def test_sampled_trees_depend_on_neither_the_tasks_nor_the_blocks(rows, monkeypa
         assert all(tree.rows[0] == pytest.approx(1600, abs=80) for tree in trees)
         results.append([(tree.forks, tree.values.tolist()) for tree in trees])
     assert results[0] == results[1]
+
+
+def test_a_comparison_checkpoints_only_the_rows_of_its_trees(spark, tmp_path, settings, monkeypatch):
+    # Made-up applications, of which those with a credit score of 600 or more are approved.
+    loans = [
+        application(n, f"{2024 + n % 2}-06-01", credit_score=400 + n, loan_status=int(n >= 200)) for n in range(400)
+    ]
+    backends = {"linear": Backend("logistic"), "trees": Backend("boosted_trees", trees=17)}
+    stored, checkpoint = [], storage.checkpoint
+    monkeypatch.setattr(storage, "checkpoint", lambda frame: stored.append(frame) or checkpoint(frame))
+    folder = add_rows(tmp_path, loan_applications=loans)
+    scored = compare_backends(spark, folder, replace(settings, backends=backends)).toPandas()
+    assert scored.backend.value_counts().to_dict() == dict.fromkeys(backends, 200) and scored.auc.min() >= 0.98
+    assert len(stored) == 1
